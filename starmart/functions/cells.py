@@ -2,6 +2,9 @@
 
 Every cast sits behind a pattern, because Spark's own casts accept too much: ``7d`` and ``0x1p3``
 are doubles to Java, and ``2024`` is a date.
+
+The readers take a column's name. Nearly every query starts with a dozen of them, so they are put
+together as SQL text, which reaches the JVM in one call instead of hundreds.
 """
 
 from collections.abc import Sequence
@@ -9,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnOrName, column
-from starmart.functions.text import strip_whitespace, title_case
+from starmart.functions.columns import quoted, sql_string
+from starmart.functions.text import strip_sql, title_sql
 
 # What spreadsheets and data-frame libraries write for "no value". Case and padding matter.
 MISSING_MARKERS = (
@@ -35,65 +38,75 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
+_MARKERS = ", ".join(map(sql_string, MISSING_MARKERS))
 _NUMBER = r"([+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
 _INTEGER = r"([+-]?[0-9]++)"
 _ISO_DATE = r"((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
 _PLAIN_TIDY_LABEL = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
-_INFINITY = float("inf")
 
 
-def _unpadded(cell: ColumnOrName, pattern: str) -> Column:
+def _unpadded(name: str, pattern: str) -> str:
     """The pattern's first group if the pattern spans the stripped cell, else an empty string."""
-    return F.regexp_extract(cell, rf"(?U)\A\s*+{pattern}\s*+\z", 1)
+    return rf"regexp_extract({quoted(name)}, r'(?U)\A\s*+{pattern}\s*+\z', 1)"
+
+
+def _whole_number(name: str, pattern: str) -> Column:
+    # A failing cast is slow, and many cells may be no integers at all.
+    return F.expr(f"try_cast(nullif({_unpadded(name, pattern)}, '') AS bigint)")
 
 
-def is_missing(cell: ColumnOrName) -> Column:
+def is_missing(name: str) -> Column:
     """Whether the cell is null, empty or a missing-value marker. Never null itself."""
-    return column(cell).isNull() | column(cell).isin(*MISSING_MARKERS)
+    return F.expr(f"{quoted(name)} IS NULL OR {quoted(name)} IN ({_MARKERS})")
 
 
-def to_text(cell: ColumnOrName) -> Column:
+def to_text(name: str) -> Column:
     """The cell exactly as stored, or null if it is missing."""
-    return F.when(~column(cell).isin(*MISSING_MARKERS), column(cell))
+    return F.expr(f"CASE WHEN {quoted(name)} NOT IN ({_MARKERS}) THEN {quoted(name)} END")
 
 
-def to_label(cell: ColumnOrName) -> Column:
+def to_label(name: str) -> Column:
     """The cell stripped and in title case, or null if it is missing before or after that."""
-    text = to_text(cell)
-    # Most labels are tidy already, and recognising that is far cheaper than changing case.
-    return F.when(column(cell).rlike(_PLAIN_TIDY_LABEL), text).otherwise(
-        to_text(title_case(strip_whitespace(text)))
+    cell = quoted(name)
+    # Most labels are tidy already, and recognising that is far cheaper than changing case. For the
+    # others, the one-element array lets the tidy form be tested without computing it twice.
+    return F.expr(
+        f"""CASE WHEN {cell} IN ({_MARKERS}) THEN NULL
+            WHEN {cell} RLIKE r'{_PLAIN_TIDY_LABEL}' THEN {cell}
+            ELSE get(filter(array({title_sql(strip_sql(cell))}), t -> t NOT IN ({_MARKERS})), 0)
+        END"""
     )
 
 
-def to_number(cell: ColumnOrName) -> Column:
+def to_number(name: str) -> Column:
     """A finite double written in decimal or exponent notation."""
-    value = _unpadded(cell, _NUMBER).try_cast("double")
-    return F.nullif(F.nullif(value, F.lit(_INFINITY)), F.lit(-_INFINITY))
+    value = f"try_cast({_unpadded(name, _NUMBER)} AS double)"
+    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
 
 
-def to_count(cell: ColumnOrName) -> Column:
+def to_count(name: str) -> Column:
     """A number rounded to a 32-bit integer, halves to even."""
-    return F.rint(to_number(cell)).try_cast("int")
+    return F.expr(f"try_cast(rint(try_cast({_unpadded(name, _NUMBER)} AS double)) AS int)")
 
 
-def to_integer(cell: ColumnOrName) -> Column:
+def to_integer(name: str) -> Column:
     """Optionally signed digits that fit 64 bits."""
-    return F.nullif(_unpadded(cell, _INTEGER), F.lit("")).try_cast("bigint")
+    return _whole_number(name, _INTEGER)
 
 
-def to_id(cell: ColumnOrName) -> Column:
+def to_id(name: str) -> Column:
     """A 64-bit id, also in the form ``17.0`` that a detour through a float column leaves.
 
     It is never read as a double, which would lose digits above 2**53.
     """
-    return F.nullif(_unpadded(cell, _INTEGER + r"(?:\.0)?"), F.lit("")).try_cast("bigint")
+    return _whole_number(name, _INTEGER + r"(?:\.0)?")
 
 
-def to_date(cell: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
+def to_date(name: str, other_formats: Sequence[str] = ()) -> Column:
     """A real day written year-month-day, or else in the first of ``other_formats`` that fits."""
-    iso = _unpadded(cell, _ISO_DATE).try_cast("date")
-    return F.coalesce(iso, *(F.try_to_date(strip_whitespace(cell), fmt) for fmt in other_formats))
+    readings = [f"try_cast({_unpadded(name, _ISO_DATE)} AS date)"]
+    readings += [f"try_to_date({strip_sql(quoted(name))}, {sql_string(f)})" for f in other_formats]
+    return F.expr(f"coalesce({', '.join(readings)})")
 
 
 _READERS = {
@@ -105,8 +118,6 @@ _READERS = {
 }
 
 
-def read_as(cell: ColumnOrName, data_type: str) -> Column:
+def read_as(name: str, data_type: str) -> Column:
     """Read a string cell as the given Spark SQL type."""
-    if data_type in _READERS:
-        return _READERS[data_type](cell)
-    return to_text(cell).try_cast(data_type)
+    return _READERS[data_type](name) if data_type in _READERS else to_text(name).try_cast(data_type)

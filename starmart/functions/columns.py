@@ -1,4 +1,4 @@
-"""Accepting either a column or its name, as Spark's own functions do."""
+"""Helpers for naming columns and for writing small pieces of Spark SQL."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A name in backticks, so that dots and spaces in it are not read as syntax."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """Text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,9 +1,9 @@
-"""Text clean-up that covers all of Unicode."""
+"""Text clean-up that covers all of Unicode. The ``_sql`` forms take and return Spark SQL."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import ColumnOrName
+from starmart.functions.columns import ColumnOrName, quoted, sql_string
 
 # The code points with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -12,21 +12,31 @@ WHITE_SPACE = (
 )
 
 
-def strip_whitespace(text: ColumnOrName) -> Column:
-    """Remove outer white space. Spark's ``trim`` leaves tabs and no-break spaces behind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip_sql(text: str) -> str:
+    """The SQL behind `strip_whitespace`."""
+    return f"btrim({text}, {sql_string(WHITE_SPACE)})"
 
 
-def title_case(text: ColumnOrName) -> Column:
-    """Put the first of each run of letters in upper case and the others in lower case.
+def title_sql(text: str) -> str:
+    """The SQL behind `title_case`.
 
     ``initcap`` starts a word only after a space and would give ``South-west``, so every run of
     letters borrows a space for the duration of the call.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
+    spaced = rf"regexp_replace({text}, r'\pL+', ' $0')"
     # A dotted capital I would become "i" plus a combining dot, which ends the run of letters.
-    spaced = F.regexp_replace(spaced, "(?<! )İ", "i")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    spaced = f"regexp_replace({spaced}, '(?<! )İ', 'i')"
+    return rf"regexp_replace(initcap({spaced}), r' (?=\pL)', '')"
+
+
+def strip_whitespace(name: str) -> Column:
+    """Remove outer white space. Spark's ``trim`` leaves tabs and no-break spaces behind."""
+    return F.expr(strip_sql(quoted(name)))
+
+
+def title_case(name: str) -> Column:
+    """Put the first of each run of letters in upper case and the others in lower case."""
+    return F.expr(title_sql(quoted(name)))
 
 
 def lower_case(text: ColumnOrName) -> Column:

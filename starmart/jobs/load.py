@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.jobs.quarantine import quarantine
 from starmart.jobs.rebuild import create_star, row_counts
 from starmart.operators import keys
-from starmart.operators.cleaning import conform
+from starmart.operators.cleaning import conform, typed
 from starmart.operators.joins import keys_near, lookup
 from starmart.runtime import cached, literal_rows, pin_and_measure, run_together
 from starmart.schema import Star, Table
@@ -69,20 +69,25 @@ def _parents_after_load(
     return keys.parent_keys(star, table, ids)
 
 
+def _check_batch(
+    warehouse: Warehouse, table: Table, batch: DataFrame, parents: keys.ParentKeys
+) -> BatchCheck:
+    stored = batch.limit(0)
+    if warehouse.has(table.name):
+        stored = keys_near(warehouse.read(table.name), batch, table.key)
+    counts = keys.count_violations(batch, table.key, stored, parents).first()
+    log.info("%s: %d source rows", table.name, counts.offered_rows)
+    return BatchCheck(table.name, **counts.asDict())
+
+
 def enforce_keys(
     warehouse: Warehouse, star: Star, batches: Batches, foreign_keys: bool = True
 ) -> list[BatchCheck]:
     """Check the batches against each other and the warehouse; raise if any row breaks a key."""
 
     def check(table: Table) -> BatchCheck:
-        batch = batches[table.name]
-        stored = batch.limit(0)
-        if warehouse.has(table.name):
-            stored = keys_near(warehouse.read(table.name), batch, table.key)
         parents = _parents_after_load(warehouse, star, table, batches) if foreign_keys else {}
-        counts = keys.count_violations(batch, table.key, stored, parents).first()
-        log.info("%s: %d source rows", table.name, counts.offered_rows)
-        return BatchCheck(table.name, **counts.asDict())
+        return _check_batch(warehouse, table, batches[table.name], parents)
 
     checks = run_together(warehouse.spark, [partial(check, table) for table in star.tables])
     if not all(check.passed for check in checks):
@@ -91,16 +96,32 @@ def enforce_keys(
 
 
 def append_checked(warehouse: Warehouse, star: Star, batches: Batches) -> list[BatchCheck]:
-    """Append a batch to each table, dimensions first, or to none if any row breaks a key."""
+    """Append a batch to each table, dimensions first, or to none if any row breaks a key.
+
+    The checks read the key columns and the write all, so a batch must give the same rows each time.
+    """
     batches = {table.name: conform(batches[table.name], table) for table in star.tables}
-    with cached(*batches.values()):
-        checks = enforce_keys(warehouse, star, batches)
-        create_star(warehouse, star)
-        for table in star.tables:
-            warehouse.append(table.name, batches[table.name])
+    checks = enforce_keys(warehouse, star, batches)
+    create_star(warehouse, star)
+    for table in star.tables:
+        warehouse.append(table.name, batches[table.name])
     return checks
 
 
+def load_table(
+    warehouse: Warehouse, table: Table, rows: DataFrame, as_of: datetime.date | None = None
+) -> BatchCheck:
+    """Type, enrich, check and append the rows of one table whose parents are already stored."""
+    batch = conform(derive(typed(rows, table), table.enriched, as_of), table)
+    with cached(batch):
+        check = _check_batch(warehouse, table, batch, warehouse.parent_keys(table))
+        if not check.passed:
+            raise KeyViolationError([check])
+        warehouse.create(table)
+        warehouse.append(table.name, batch)
+    return check
+
+
 def compare_row_counts(warehouse: Warehouse, expected: Mapping[str, int]) -> DataFrame:
     """Count the stored tables and mark each PASS or FAIL. A FAIL is logged and stops nothing."""
     actual = row_counts(warehouse, list(expected))
@@ -118,6 +139,17 @@ def _record_row_counts(warehouse: Warehouse, expected: Mapping[str, int]) -> Dat
     return findings
 
 
+def read_batches(
+    spark: SparkSession, star: Star, prepared_folder: str, as_of: datetime.date | None = None
+) -> Batches:
+    """A star's prepared CSV files as typed rows, with the enriched columns added."""
+
+    def read(table: Table) -> tuple[str, DataFrame]:
+        return table.name, derive(read_prepared(spark, prepared_folder, table), table.enriched, as_of)
+
+    return dict(run_together(spark, [partial(read, table) for table in star.tables]))
+
+
 def load_star(
     spark: SparkSession,
     star: Star,
@@ -131,15 +163,11 @@ def load_star(
     before anything is written. Returns PASS or FAIL per table, as kept in ``row_count_checks``.
     """
     warehouse = Warehouse(spark, location, star.name)
-    files = run_together(
-        spark, [partial(read_prepared, spark, prepared_folder, table) for table in star.tables]
-    )
-    batches = {
-        table.name: derive(rows, table.enriched, as_of) for table, rows in zip(star.tables, files)
-    }
+    batches = read_batches(spark, star, prepared_folder, as_of)
     expected = row_counts(warehouse, star.table_names)
-    for check in append_checked(warehouse, star, batches):
-        expected[check.table_name] += check.offered_rows
+    with cached(*batches.values()):
+        for check in append_checked(warehouse, star, batches):
+            expected[check.table_name] += check.offered_rows
     return _record_row_counts(warehouse, expected)
 
 

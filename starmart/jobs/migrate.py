@@ -16,7 +16,7 @@ def schema_version(warehouse: Warehouse, name: str) -> int:
     return warehouse.properties(name).get("schema_version", BASE_VERSION)
 
 
-def migrate_to_enriched(warehouse: Warehouse, as_of: datetime.date) -> None:
+def migrate_to_enriched(warehouse: Warehouse, as_of: datetime.date | None = None) -> None:
     """Add tenure up to ``as_of``, price tier, year and quarter to a loaded retail warehouse.
 
     Each table switches over in one step together with its version, and only if its row count is

@@ -88,6 +88,13 @@ def _revenue_rankings(files: _RetailFiles) -> list[DataFrame]:
     )
 
 
+def _in_rank_order(ranking: DataFrame, label: str, measure: str) -> DataFrame:
+    """A ranking for people to read: a double would be written as ``1.2E7``, a decimal is not."""
+    is_double = dict(ranking.dtypes)[measure] == "double"
+    figure = F.col(measure).cast("decimal(38, 2)") if is_double else measure
+    return ranking.orderBy("rank_no").select(label, figure)
+
+
 def _export(spark: SparkSession, output_folder: str, reports: dict[str, DataFrame]) -> None:
     run_together(
         spark, [partial(write_csv, rows, f"{output_folder}/{name}") for name, rows in reports.items()]
@@ -131,9 +138,9 @@ def concentration_report(
             ],
         )
     reports = {
-        "sales_by_region": regions.orderBy("rank_no").select("region", "revenue"),
-        "sales_by_category": categories.orderBy("rank_no").select("category", "revenue"),
-        "top_customers": top.orderBy("rank_no").select("customer_name", "revenue"),
+        "sales_by_region": _in_rank_order(regions, "region", "revenue"),
+        "sales_by_category": _in_rank_order(categories, "category", "revenue"),
+        "top_customers": _in_rank_order(top, "customer_name", "revenue"),
     }
     _export(spark, output_folder, reports)
     _log_share(top.first(), top_n)
@@ -168,6 +175,6 @@ def production_report(spark: SparkSession, location: str, output_folder: str) ->
     warehouse = Warehouse(spark, location, PRODUCTION.name)
     rankings = production_rankings(*(warehouse.read(t.name) for t in (RUNS, LINES, FOOD_PRODUCTS)))
     insights = rankings.insights()
-    reports = {name: ranking.orderBy("rank_no") for name, ranking in vars(rankings).items()}
+    reports = {name: _in_rank_order(rows, *rows.columns[:2]) for name, rows in vars(rankings).items()}
     _export(spark, output_folder, reports | {"insights": insights.toDF("Metric", "Value", "Detail")})
     return insights

@@ -41,9 +41,14 @@ def _staging(table: Table) -> Table:
     return replace(table, name=f"staged_{table.name}", foreign_keys={})
 
 
+def has_begun(warehouse: Warehouse) -> bool:
+    """Whether the inputs of a load are staged, so that it can be resumed."""
+    return warehouse.has(FINISHED_STAGES.name)
+
+
 def begin_load(warehouse: Warehouse, star: Star, batches: Batches) -> None:
     """Stage and check the rows for a star whose tables are absent or empty."""
-    if warehouse.has(FINISHED_STAGES.name) or any(row_counts(warehouse, star.table_names).values()):
+    if has_begun(warehouse) or any(row_counts(warehouse, star.table_names).values()):
         raise ValueError(f"{star.name} is loaded or being loaded; resume that load or rebuild it")
     run_together(
         warehouse.spark,

@@ -11,7 +11,6 @@ from starmart.functions.business import defect_rate_pct, has_plausible_counts
 from starmart.models.quality import record_quality
 from starmart.operators.cleaning import without_nulls
 from starmart.operators.joins import lookup
-from starmart.operators.reports import totals_by_attribute
 from starmart.runtime import pin, pin_and_measure, spool, union_all
 from starmart.schema import Table
 from starmart.sources.warehouse import Warehouse
@@ -141,32 +140,35 @@ def rate_intervals(runs: DataFrame, products: DataFrame, confidence: float = 0.9
     three moments. The Cornish-Fisher expansion turns those into percentiles, so one pass does the
     work of thousands of resamples. Sums are decimal, which makes a rerun repeat every digit.
     """
-    rate = F.col("rate")
-    powers = {f"sum_{n}": F.sum((rate**n).cast("decimal(24, 17)")) for n in (1, 2, 3)}
-    sums = totals_by_attribute(
-        runs.where(has_plausible_counts()).withColumn("rate", defect_rate_pct()),
-        without_nulls(products, "category"),
-        "product_id",
-        ["category"],
-        run_count=F.count("*"),
-        **powers,
+    rate, count = defect_rate_pct(), F.col("run_count")
+    categories = without_nulls(products, "category").select("product_id", "category")
+    sums = (
+        lookup(runs.where(has_plausible_counts()), categories, "product_id", "inner")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.min(rate).alias("lowest"),
+            F.max(rate).alias("highest"),
+            *(F.sum((rate**n).cast("decimal(28, 17)")).alias(f"sum_{n}") for n in (1, 2, 3)),
+        )
     )
-    count = F.col("run_count")
-    mean, second, third = (F.col(name).cast("double") / count for name in powers)
-    # A variance this small next to the squares is rounding noise: the rates are all equal.
-    variance = F.when(second - mean**2 > second * 1e-14 + 1e-16, second - mean**2)
+
+    def within_range(value: Column) -> Column:
+        return F.greatest(F.least(value, "highest"), "lowest")
+
+    mean, second, third = (F.col(f"sum_{n}").cast("double") / count for n in (1, 2, 3))
+    variance = F.when(second > mean**2, second - mean**2)
     skewness = (third - 3 * mean * variance - mean**3) / F.sqrt(variance**3 * count)
 
     def percentile(z: float) -> Column:
         shift = F.greatest(F.least(skewness, F.lit(1.0)), F.lit(-1.0)) * (z * z - 1) / 6
-        bound = mean + F.zeroifnull(F.sqrt(variance / count) * (z + shift))
-        return F.greatest(F.least(bound, F.lit(100.0)), F.lit(0.0))
+        return within_range(mean + F.zeroifnull(F.sqrt(variance / count) * (z + shift)))
 
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     return sums.select(
         "category",
         count,
-        mean.alias("mean_rate_pct"),
+        within_range(mean).alias("mean_rate_pct"),
         percentile(-z).alias("low_pct"),
         percentile(z).alias("high_pct"),
     )

@@ -8,9 +8,9 @@ import datetime
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +62,8 @@ def _fit(examples: DataFrame) -> dict[str, float]:
     if not (lapsed and stayed):
         return {_INTERCEPT: math.log((lapsed + 1) / (stayed + 1))}
     features = _features()
-    model = LogisticRegression(regParam=0.001).fit(
+    # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4).fit(
         examples.select(
             array_to_vector(F.array(*features.values())).alias("features"),
             F.col("lapsed").cast("double").alias("label"),

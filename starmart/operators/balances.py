@@ -7,15 +7,20 @@ these outcomes in parallel, a short walk over the lists finds each slice's true
 and all slices are then settled in parallel.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ordered import SLICE, cut_into_slices
 
+# The functions below run in Python workers, which need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # An entry adds `amount` to the balance of `key` at `place` in its order. It stands for `entries`
 # rows, and for `closed` periods before it, so an opening balance is just another entry.
 ENTRY = "key bigint, place bigint, entry_id bigint, amount double, entries bigint, closed bigint"

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.cells import read_as, to_label, to_text
@@ -39,16 +39,13 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     """
     given = dict(rows.dtypes)
 
-    def cast(name: str, data_type: str) -> Column:
-        needs_rounding = given.get(name) in _FLOATING and data_type in _INTEGRAL
-        return (F.rint(name) if needs_rounding else F.col(name)).cast(data_type).alias(name)
+    def cast(name: str, data_type: str) -> str:
+        value = quoted(name)
+        if given.get(name) in _FLOATING and data_type in _INTEGRAL:
+            value = f"rint({value})"
+        return f"cast({value} AS {data_type}) AS {quoted(name)}"
 
-    return rows.select(
-        *(
-            name if given.get(name) == data_type else cast(name, data_type)
-            for name, data_type in table.columns.items()
-        )
-    )
+    return rows.selectExpr(*(cast(name, data_type) for name, data_type in table.columns.items()))
 
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
@@ -56,7 +53,7 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
     cells = {}
     for name, data_type in rows.dtypes:
         if data_type == "string":
-            cells[name] = to_text(quoted(name))
+            cells[name] = to_text(name)
         elif data_type in _FLOATING:
             cells[name] = F.nanvl(quoted(name), F.lit(None))
     return rows.withColumns(cells)
@@ -64,7 +61,7 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
 
 def normalize_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip and title-case the given columns."""
-    return rows.withColumns({name: to_label(quoted(name)) for name in columns})
+    return rows.withColumns({name: to_label(name) for name in columns})
 
 
 def fill_missing(rows: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
@@ -81,12 +78,7 @@ def first_per_key(
     sides of the shuffle, so each input partition sends one row per key however often it repeats.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return (
-        without_nulls(rows, *keys)
-        .withColumn("_place", place)
-        .where(F.col("_place") == 1)
-        .drop("_place")
-    )
+    return without_nulls(rows, *keys).withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def latest_changes(changes: DataFrame, *keys: str) -> DataFrame:

@@ -50,11 +50,16 @@ class Baskets:
     def frequent_sets(self, min_support: int, max_size: int) -> Iterator[tuple[int, DataFrame]]:
         """For each size from 2, the sets in at least ``min_support`` baskets, with ``support``."""
         occurrences = self._members
+        frequent = spool(_frequent(occurrences, 1, min_support))
         for size in range(2, max_size + 1):
-            frequent = _frequent(occurrences, size - 1, min_support)
-            kept = spool(lookup(occurrences, frequent, item_columns(size - 1), "left_semi"))
+            kept = spool(occurrences.join(frequent, item_columns(size - 1), "left_semi"))
             occurrences = self._grow(kept, size, min_support)
-            yield size, _frequent(occurrences, size, min_support)
+            if size > 2:
+                # The set without its first item has to be frequent too, which rules out most.
+                rest = item_columns(size)[1:]
+                occurrences = occurrences.join(frequent.toDF(*rest, SUPPORT), rest, "left_semi")
+            frequent = spool(_frequent(occurrences, size, min_support))
+            yield size, frequent
 
     def _grow(self, occurrences: DataFrame, size: int, min_support: int) -> DataFrame:
         """Occurrences of sets one item larger, complete for every set that is frequent."""

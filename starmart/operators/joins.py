@@ -13,16 +13,11 @@ def lookup(
 
     Spark broadcasts ``per_key`` if its size allows, and otherwise splits oversized partitions of
     ``rows`` among several tasks. It can only split them when both sides come straight out of a
-    shuffle, which a side that was just grouped by the join key does not. Rebalancing that side,
-    the smaller one, restores the condition.
+    shuffle, and it skips the shuffle for a side that was just grouped by the join key. Passing the
+    key through an expression that changes nothing hides that grouping.
     """
-    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
-
-
-def flag_matches(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether ``keys``, which has no repeats, holds the key."""
-    marked = lookup(rows, keys.select(key, F.lit(True).alias(flag)), key)
-    return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(per_key.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
 def keys_near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

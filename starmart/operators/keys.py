@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import quoted
 from starmart.operators.cleaning import ROW_NO, missing_as_null, without_nulls
-from starmart.operators.joins import flag_matches, lookup
+from starmart.operators.joins import lookup
 from starmart.schema import Star, Table
 
 IS_ORPHAN = "is_orphan"
@@ -27,20 +28,16 @@ def parent_keys(star: Star, table: Table, frames: Mapping[str, DataFrame]) -> Pa
 
 def flag_orphans(rows: DataFrame, parents: ParentKeys) -> DataFrame:
     """Add ``is_orphan``: whether a non-null foreign key of the row has no parent."""
-    flagged = rows.withColumn(IS_ORPHAN, F.lit(False))
+    joined = rows
     for name, keys in parents.items():
-        dangles = F.col(name).isNotNull() & ~F.col("_has_parent")
-        flagged = (
-            flag_matches(flagged, keys, name, "_has_parent")
-            .withColumn(IS_ORPHAN, F.col(IS_ORPHAN) | dangles)
-            .drop("_has_parent")
-        )
-    return flagged
+        joined = lookup(joined, keys.selectExpr("*", f"true AS _known_{name}"), name)
+    dangling = " OR ".join(f"(`{name}` IS NOT NULL AND _known_{name} IS NULL)" for name in parents)
+    return joined.selectExpr(*map(quoted, rows.columns), f"{dangling or 'false'} AS {IS_ORPHAN}")
 
 
 def without_orphans(rows: DataFrame, parents: ParentKeys) -> DataFrame:
     """The rows whose foreign keys are all either null or known."""
-    return flag_orphans(rows, parents).where(~F.col(IS_ORPHAN)).drop(IS_ORPHAN)
+    return flag_orphans(rows, parents).where(f"NOT {IS_ORPHAN}").drop(IS_ORPHAN) if parents else rows
 
 
 def with_drop_reason(raw: DataFrame, key: str, parents: ParentKeys) -> DataFrame:

@@ -19,6 +19,8 @@ from starmart.runtime import literal_rows, union_all
 
 Tables = Mapping[str, DataFrame]
 
+_MISSING, _UNREADABLE, _ROUNDED, _READABLE = range(4)
+
 
 def for_each_table(tables: Tables, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The findings of ``profile`` for every table, with ``table_name`` in front."""
@@ -123,9 +125,9 @@ def numeric_summary(tables: Tables) -> DataFrame:
         names = numeric_columns(rows)
         values = F.array(*(F.col(quoted(name)).cast("double") for name in names))
         cells.append(
-            rows.select(F.posexplode(values.cast("array<double>")).alias("place", "cell")).select(
-                (F.col("place") + len(columns)).alias("column_id"), "cell"
-            )
+            rows.select(F.posexplode(values.cast("array<double>")).alias("place", "cell"))
+            .where("NOT isnan(cell)")
+            .select((F.col("place") + len(columns)).alias("column_id"), "cell")
         )
         columns += [(len(columns) + place, table_name, name) for place, name in enumerate(names)]
 
@@ -159,34 +161,36 @@ def coercion_failures(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     Unreadable cells are those that a lenient load turns into nulls although they held something;
     the commonest of them usually tells what went wrong upstream.
     """
+    outcomes = {}
+    for name, data_type in types.items():
+        readable = F.lit(_READABLE)
+        if data_type == "int":
+            readable = F.when(to_number(name) % 1 != 0, _ROUNDED).otherwise(readable)
+        outcome = F.when(is_missing(name), _MISSING).when(read_as(name, data_type).isNull(), _UNREADABLE)
+        outcomes[name] = F.struct(outcome.otherwise(readable).alias("is"), F.col(quoted(name)).alias("cell"))
+    outcome = F.col("outcome.is")
+    counts = (
+        raw.select(_per_column(outcomes, "outcome"))
+        .groupBy("column_name", outcome, F.when(outcome == _UNREADABLE, F.col("outcome.cell")).alias("text"))
+        .count()
+    )
+    every_column = literal_rows(raw.sparkSession, [(name,) for name in types], "column_name string")
 
-    def outcome(name: str, data_type: str) -> Column:
-        cell = F.col(quoted(name))
-        rounded = to_number(cell) % 1 != 0 if data_type == "int" else F.lit(False)
-        return F.struct(
-            cell.alias("cell"),
-            read_as(cell, data_type).isNotNull().alias("readable"),
-            rounded.alias("fractional"),
-        )
+    def cells(*kinds: int) -> Column:
+        return F.sum(F.when(F.col("is").isin(*kinds), F.col("count")).otherwise(0))
 
-    outcomes = raw.select(
-        _per_column({name: outcome(name, kind) for name, kind in types.items()}, "outcome")
-    ).select("column_name", "outcome.*")
-    readable, missing = F.col("readable"), is_missing("cell")
-    per_text = outcomes.groupBy(
-        "column_name", F.when(~readable & ~missing, F.col("cell")).alias("text")
-    ).agg(
-        F.count_if(missing).alias("missing"),
-        F.count_if(readable).alias("readable"),
-        F.count_if(~readable & ~missing).alias("unreadable"),
-        F.count_if(readable & F.col("fractional")).alias("rounded"),
-    )
-    return per_text.groupBy("column_name").agg(
-        *(
-            F.sum(kind).alias(f"{kind}_cells")
-            for kind in ("missing", "readable", "unreadable", "rounded")
-        ),
-        F.min_by("text", F.struct(-F.col("unreadable"), "text")).alias("commonest_unreadable"),
+    return (
+        union_all([counts, every_column])
+        .groupBy("column_name")
+        .agg(
+            cells(_MISSING).alias("missing_cells"),
+            cells(_READABLE, _ROUNDED).alias("readable_cells"),
+            cells(_UNREADABLE).alias("unreadable_cells"),
+            cells(_ROUNDED).alias("rounded_cells"),
+            F.min_by("text", F.struct(F.isnull("text"), -F.col("count"), "text")).alias(
+                "commonest_unreadable"
+            ),
+        )
     )
 
 

@@ -25,6 +25,11 @@ def _about(table: Table, findings: DataFrame) -> DataFrame:
     return findings.select(F.lit(table.source).alias("table_name"), "*")
 
 
+def dataset_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and of business columns in each raw table."""
+    return profiling.shapes(_business_columns(Landed(spark, data_dir).raw))
+
+
 def inspect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw table's shape, column names and first five rows, one cell per row."""
     return profiling.preview(_business_columns(Landed(spark, data_dir).raw, cleaning.ROW_NO))

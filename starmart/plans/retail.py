@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.analytics import customers, sales
+from starmart.operators.profiling import shapes
 from starmart.sources.landed import Landed
-from starmart.stars import CUSTOMERS, PRODUCTS, SALES
+from starmart.stars import CUSTOMERS, PRODUCTS, RETAIL, SALES
 
 
 def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,20 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("rank_no", "customer_name", "revenue", F.col("share_pct").alias("top_share_pct"))
 
 
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the revenue of the top five names in the raw tables, the total, and their share."""
+    landed = Landed(spark, data_dir)
+    return sales.revenue_concentration(landed.typed(SALES), landed.typed(CUSTOMERS))
+
+
+def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape of each raw retail table, beside the top five names' share of revenue."""
+    landed = Landed(spark, data_dir)
+    tables = {t.source: landed.raw(t).select(*t.source_columns) for t in RETAIL.tables}
+    share = revenue_concentration(spark, data_dir).select("share_pct")
+    return shapes(tables).withColumn("top_share_pct", share.scalar())
+
+
 def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data behind a bar chart of the mean sale amount per category."""
     landed = Landed(spark, data_dir)

@@ -31,7 +31,11 @@ def clean_tables(landed: Landed, star: Star) -> dict[str, DataFrame]:
 
 def raw_files(landed: Landed, star: Star) -> str:
     """A new folder with the star's raw exports as CSV files."""
-    files = {t.source_name: landed.raw(t).select(ROW_NO, *t.source_columns) for t in star.tables}
+    # A CSV file is read by one task. Rebalancing evens out their sizes, whatever the source's were.
+    files = {
+        table.source_name: landed.raw(table).hint("rebalance", ROW_NO).drop("received_at")
+        for table in star.tables
+    }
     return _csv_folder(landed.spark, "raw", files)
 
 

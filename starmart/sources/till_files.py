@@ -8,7 +8,8 @@ be in double quotes with inner quotes doubled, and never span lines.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cells import is_missing, read_as, to_integer, to_number
+from starmart.functions.cells import is_missing, to_integer, to_number
+from starmart.operators.cleaning import typed
 from starmart.schema import Table
 
 MALFORMED = "malformed"
@@ -92,17 +93,18 @@ def parse_lines(files: DataFrame, table: Table) -> DataFrame:
         .when(F.array_size("fields") < F.array_size("header"), "short")
         .otherwise("ok")
     )
-    return (
+    cells = (
         _lines(files)
         .where("is_data")
         .select(
             "file_name",
             "line_no",
             status.alias("status"),
-            *(read_as(cell(name), table.columns[name]).alias(name) for name in table.source_columns),
+            *(cell(name).alias(name) for name in table.source_columns),
             F.when(is_malformed, F.col("line")).alias("line_text"),
         )
     )
+    return typed(cells, table)
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from starmart.functions.columns import sql_string
 from starmart.functions.dates import month_label
 from starmart.operators.cleaning import conform
 from starmart.operators.keys import ParentKeys
@@ -31,6 +32,14 @@ _MARKER = "_table.json"
 _PART = "part"
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that the database does not hold."""
+
+
+class RowCountError(RuntimeError):
+    """A write would have lost or doubled rows, and was not made visible."""
+
+
 def short_digest(text: str) -> str:
     """Twelve hex digits that stand for a path in the name of a database or a part."""
     return hashlib.sha256(text.encode()).hexdigest()[:12]
@@ -175,7 +184,7 @@ class Warehouse:
 
         The database is created if it is absent, and follows all later changes.
         """
-        location = _sql_text(self._storage.folder)
+        location = sql_string(self._storage.folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
         for name in self.table_names():
             self._register(self._live(name))
@@ -193,7 +202,7 @@ class Warehouse:
     def _live(self, name: str) -> _Version:
         if versions := self._versions(name):
             return versions[-1]
-        raise LookupError(f"there is no table {name} in {self._storage.folder}")
+        raise MissingTableError(f"there is no table {name} in {self._storage.folder}")
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
@@ -233,21 +242,13 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {self.database}.{table.name} ({table.ddl}) USING parquet "
             f"OPTIONS (recursiveFileLookup true) "
-            f"LOCATION {_sql_text(self._storage.path(version.slot))} TBLPROPERTIES ("
-            + ", ".join(f"{_sql_text(name)} = {_sql_text(value)}" for name, value in keys.items())
+            f"LOCATION {sql_string(self._storage.path(version.slot))} TBLPROPERTIES ("
+            + ", ".join(f"{sql_string(name)} = {sql_string(value)}" for name, value in keys.items())
             + ")"
         )
 
 
-class RowCountError(RuntimeError):
-    """A write would have lost or doubled rows, and was not made visible."""
-
-
 def months_of(rows: DataFrame, day: str) -> list[str]:
     """The labels of the months in a date column, in order. The calendar bounds their number."""
     labels = rows.select(day).distinct().select(month_label(day)).distinct()
     return sorted(label for (label,) in labels.collect())
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,6 +4,7 @@ Spark hands a batch over again if it stopped before noting the batch as done. Ev
 given a name for the batch that stays the same then, and uses it to make a repeat harmless.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def start(
     settings = dict(_STATE_SETTINGS)
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
-    with _settings(stream.sparkSession, settings):
+    with _STARTING, _settings(stream.sparkSession, settings):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", progress_folder)
