@@ -47,7 +47,9 @@ def concentration_by_region(sales: DataFrame, customers: DataFrame) -> DataFrame
     """Per region and year: the leading customer, the top five's share and the Gini coefficient."""
     by_year = without_nulls(sales, "sale_date").withColumn("sale_year", F.year("sale_date"))
     group = ["region", "sale_year"]
-    totals = cents_by(by_year, without_nulls(customers, "region"), "customer_id", *group, "customer_id")
+    totals = cents_by(
+        by_year, without_nulls(customers, "region"), "customer_id", *group, "customer_id"
+    )
     ranks = sliced_window(
         _positive_cents(totals), group, highest_first("cents", "customer_id"), rank_no=position()
     )
@@ -149,7 +151,9 @@ def revenue_by_region_then_and_now(
     """
     just_before = F.col("changed_at") - F.expr("interval 1 microsecond")
     in_force_from = F.date_add(just_before.cast("date"), 1)
-    moves = latest_changes(updates.withColumn("sale_date", in_force_from), "customer_id", "sale_date")
+    moves = latest_changes(
+        updates.withColumn("sale_date", in_force_from), "customer_id", "sale_date"
+    )
     # The struct tells a move to a null region from a row that is no move.
     state = F.struct("region").alias("state")
     timeline = union_all(
@@ -169,7 +173,10 @@ def revenue_by_region_then_and_now(
 
     return (
         timeline.withColumns(
-            {"region_then": region(Window.currentRow), "region_now": region(Window.unboundedFollowing)}
+            {
+                "region_then": region(Window.currentRow),
+                "region_now": region(Window.unboundedFollowing),
+            }
         )
         .where(F.col("sale_count").isNotNull())
         .groupBy(F.year("sale_date").alias("sale_year"), "region_then", "region_now")

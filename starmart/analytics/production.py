@@ -64,7 +64,9 @@ def mean_defect_rate_by_category(runs: DataFrame, products: DataFrame) -> DataFr
 
 def total_downtime_by_shift(runs: DataFrame) -> DataFrame:
     """Shifts ranked by minutes of downtime."""
-    totals = runs.groupBy("shift_name").agg(total("downtime_minutes").alias("total_downtime_minutes"))
+    totals = runs.groupBy("shift_name").agg(
+        total("downtime_minutes").alias("total_downtime_minutes")
+    )
     return ranked(totals, "total_downtime_minutes", "shift_name")
 
 
@@ -80,7 +82,9 @@ class Rankings:
         """The leader of each ranking as a ``metric``, its ``value`` and a ``detail``, in order."""
         findings = [
             leader(self.units_by_line, "units_produced", "line_name").select(
-                F.lit("Highest-volume line"), "line_name", format_quantity("units_produced", "units")
+                F.lit("Highest-volume line"),
+                "line_name",
+                format_quantity("units_produced", "units"),
             ),
             leader(self.defect_rate_by_category, "avg_defect_rate_pct", "category").select(
                 F.lit("Highest avg defect rate category"),
@@ -300,8 +304,8 @@ def changeover_effects(runs: DataFrame, products: DataFrame) -> DataFrame:
         switches = lookup(
             switches, categories.toDF(f"{side}_product", f"{side}_category"), f"{side}_product"
         )
-    is_changeover = F.col("from_product") != F.col("to_product")
-    return switches.groupBy("from_category", "to_category", is_changeover.alias("is_changeover")).agg(
+    is_changeover = (F.col("from_product") != F.col("to_product")).alias("is_changeover")
+    return switches.groupBy("from_category", "to_category", is_changeover).agg(
         F.sum("run_count").alias("run_count"),
         (F.sum("lost") / 100 / F.sum("run_count")).alias("mean_downtime"),
         percent(F.sum("rated_defects"), F.sum("rated_units")).alias("pooled_defect_pct"),

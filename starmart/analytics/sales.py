@@ -27,6 +27,8 @@ from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.reports import ranked, top_n, totals_by_attribute
 from starmart.runtime import pin, pin_and_measure, union_all
 
+_PERIOD_LEVELS = {"all": [], "year": ["sale_year"], "quarter": ["quarter"]}
+
 
 def revenue() -> Column:
     """Aggregate over partial sums: the column ``revenue``."""
@@ -124,7 +126,9 @@ def reconcile_revenue(sales: DataFrame, customers: DataFrame, products: DataFram
         .agg(*(sum_hundredths(stage).alias(stage) for stage in stages))
     )
     listings = (
-        union_all([customers, first_per_key(customers, ["customer_id"]).withColumn("first", F.lit(1))])
+        union_all(
+            [customers, first_per_key(customers, ["customer_id"]).withColumn("first", F.lit(1))]
+        )
         .groupBy("customer_id", "region")
         .agg(F.count_if(F.isnull("first")).alias("listed"), F.count("first").alias("first"))
     )
@@ -166,45 +170,62 @@ def amount_outliers(sales: DataFrame, times_median: float = 10) -> DataFrame:
 def cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, distinct customers and revenue by region, category and period, with all subtotals.
 
-    A customer has one region, so distinct customers add up across regions. Only the six groupings
-    of category and period are therefore worked out per customer, and from rows that are already
-    reduced to one per customer, category and quarter.
+    Distinct counts do not add up, so a plain cube would copy every sale into twelve groups. Here
+    one row of each customer in each group is marked instead, and the marks do add up. A customer
+    has one region, and at most one row per category and quarter by the time they are marked.
     """
-    per_quarter = (
+    per_buyer = (
         lookup(sales, products.select("product_id", "category"), "product_id")
         .groupBy("customer_id", "category", quarter_start("sale_date").alias("quarter"))
         .agg(F.count("*").alias("sale_count"), sum_hundredths("sale_amount").alias("cents"))
-        .withColumns({"sale_year": F.year("quarter"), "sale_quarter": quarter_label("quarter")})
-        .join(customers.select("customer_id", "region"), "customer_id", "left")
+        .withColumn("sale_year", F.year("quarter"))
     )
-    periods = ([], ["sale_year"], ["sale_year", "sale_quarter"])
-    buyer, axes = ["customer_id", "region"], ["category", "sale_year", "sale_quarter"]
-    level = (
-        F.when(F.grouping("sale_quarter") == 0, "quarter")
-        .when(F.grouping("sale_year") == 0, "year")
-        .otherwise("all")
-    )
-    sums = [F.sum(name).alias(name) for name in ("sale_count", "cents")]
-    cell = ["by_category", "period_level", *axes]
-    per_region = (
-        per_quarter.groupingSets(
-            [[*buyer, *category, *period] for category in ([], ["category"]) for period in periods],
-            *buyer,
-            *axes,
+    marks = {}
+    for by_category, category in ((False, []), (True, ["category"])):
+        in_order = Window.partitionBy("customer_id").orderBy(*category, "quarter")
+        for level, period in _PERIOD_LEVELS.items():
+            group = F.struct("customer_id", *category, *period)
+            is_first = ~group.eqNullSafe(F.lag(group).over(in_order))
+            marks[by_category, level] = is_first & F.isnotnull("customer_id")
+    names = [f"mark_{number}" for number in range(len(marks))]
+    axes = ["region", "category", "sale_year", "quarter"]
+    cells = (
+        per_buyer.withColumns(dict(zip(names, marks.values())))
+        .join(customers.select("customer_id", "region"), "customer_id", "left")
+        .groupBy(*axes)
+        .agg(
+            F.sum("sale_count").alias("sale_count"),
+            F.sum("cents").alias("cents"),
+            *(F.count_if(name).alias(name) for name in names),
         )
-        .agg((F.grouping("category") == 0).alias("by_category"), level.alias("period_level"), *sums)
-        .groupBy("region", *cell)
-        .agg(F.count("customer_id").alias("customer_count"), *sums)
     )
-    counts = ("sale_count", "customer_count")
+    groupings = [
+        F.struct(
+            F.lit(by_region).alias("by_region"),
+            F.lit(by_category).alias("by_category"),
+            F.lit(level).alias("period_level"),
+            F.col(name).alias("buyers"),
+        )
+        for by_region in (False, True)
+        for (by_category, level), name in zip(marks, names)
+    ]
+    level = F.col("period_level")
     return (
-        per_region.groupingSets([cell, ["region", *cell]], "region", *cell)
+        cells.select("*", F.inline(F.array(*groupings)))
+        .groupBy(
+            "by_region",
+            "by_category",
+            level,
+            F.when(F.col("by_region"), F.col("region")).alias("region"),
+            F.when(F.col("by_category"), F.col("category")).alias("category"),
+            F.when(level != "all", F.col("sale_year")).alias("sale_year"),
+            F.when(level == "quarter", quarter_label("quarter")).alias("sale_quarter"),
+        )
         .agg(
-            (F.grouping("region") == 0).alias("by_region"),
-            *(F.sum(name).alias(name) for name in counts),
+            F.sum("sale_count").alias("sale_count"),
+            F.sum("buyers").alias("customer_count"),
             revenue(),
         )
-        .select("by_region", "by_category", "period_level", "region", *axes, *counts, "revenue")
     )
 
 
@@ -245,7 +266,9 @@ def quarterly_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
     def growth(quarters: int) -> Column:
-        base = F.lag("revenue", quarters).over(Window.partitionBy("category").orderBy("quarter_start"))
+        base = F.lag("revenue", quarters).over(
+            Window.partitionBy("category").orderBy("quarter_start")
+        )
         return ratio((F.col("revenue") - base) * 100, base)
 
     return (

@@ -21,7 +21,7 @@ from starmart.jobs.rebuild import list_columns, rebuild_star
 from starmart.jobs.scan import scan_till_files
 from starmart.plans.catalogue import all_queries
 from starmart.runtime import build_session
-from starmart.schema import DeclarationError, Star
+from starmart.schema import Star
 from starmart.sources.landed import Landed
 from starmart.sources.warehouse import MissingTableError, RowCountError, Warehouse, short_digest
 from starmart.stars import RETAIL, STARS
@@ -31,13 +31,7 @@ from starmart.streaming.sales import start_sales_load
 log = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 50
-_REFUSALS = (
-    DeclarationError,
-    FileNotFoundError,
-    MissingTableError,
-    RowCountError,
-    load.KeyViolationError,
-)
+_REFUSALS = (ValueError, FileNotFoundError, MissingTableError, RowCountError)
 _ARGUMENTS = {
     "star": {"choices": list(STARS)},
     "location": {"help": "the folder that holds the warehouse's databases"},
@@ -96,7 +90,7 @@ def _load_declared(spark: SparkSession, json_file: str, data_dir: str, location:
     declaration = json.loads(Path(json_file).read_text(encoding="utf-8"))
     tables = Star.from_declaration(declaration).tables
     sources = {table.name: Landed(spark, data_dir).raw(table) for table in tables}
-    return load.load_declaration(spark, declaration, sources, location)
+    return load.load_declaration(spark, declaration, sources, location, short_digest(data_dir))
 
 
 def _list(spark: SparkSession, database: str, location: str) -> DataFrame:
@@ -202,7 +196,9 @@ _COMMANDS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmart", description="Star-schema warehouses on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="starmart", description="Star-schema warehouses on Spark."
+    )
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, run in _COMMANDS.items():
         command = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)

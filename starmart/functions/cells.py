@@ -39,20 +39,18 @@ MISSING_MARKERS = (
 )
 
 _MARKERS = ", ".join(map(sql_string, MISSING_MARKERS))
-_NUMBER = r"([+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
-_INTEGER = r"([+-]?[0-9]++)"
-_ISO_DATE = r"((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
+_NUMBER = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_INTEGER = r"[+-]?\d++"
+_ISO_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
 _PLAIN_TIDY_LABEL = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
 
 
-def _unpadded(name: str, pattern: str) -> str:
-    """The pattern's first group if the pattern spans the stripped cell, else an empty string."""
-    return rf"regexp_extract({quoted(name)}, r'(?U)\A\s*+{pattern}\s*+\z', 1)"
-
-
-def _whole_number(name: str, pattern: str) -> Column:
-    # A failing cast is slow, and many cells may be no integers at all.
-    return F.expr(f"try_cast(nullif({_unpadded(name, pattern)}, '') AS bigint)")
+def _matching(name: str, pattern: str) -> str:
+    """The stripped cell if the pattern spans it, else null. Most cells need no stripping."""
+    cell = quoted(name)
+    return rf"""CASE WHEN {cell} RLIKE r'\A{pattern}\z' THEN {cell}
+        WHEN {cell} RLIKE r'\A(?U:\s)*+{pattern}(?U:\s)*+\z' THEN {strip_sql(cell)}
+    END"""
 
 
 def is_missing(name: str) -> Column:
@@ -80,18 +78,18 @@ def to_label(name: str) -> Column:
 
 def to_number(name: str) -> Column:
     """A finite double written in decimal or exponent notation."""
-    value = f"try_cast({_unpadded(name, _NUMBER)} AS double)"
+    value = f"try_cast({_matching(name, _NUMBER)} AS double)"
     return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
 
 
 def to_count(name: str) -> Column:
     """A number rounded to a 32-bit integer, halves to even."""
-    return F.expr(f"try_cast(rint(try_cast({_unpadded(name, _NUMBER)} AS double)) AS int)")
+    return F.expr(f"try_cast(rint(try_cast({_matching(name, _NUMBER)} AS double)) AS int)")
 
 
 def to_integer(name: str) -> Column:
     """Optionally signed digits that fit 64 bits."""
-    return _whole_number(name, _INTEGER)
+    return F.expr(f"try_cast({_matching(name, _INTEGER)} AS bigint)")
 
 
 def to_id(name: str) -> Column:
@@ -99,12 +97,13 @@ def to_id(name: str) -> Column:
 
     It is never read as a double, which would lose digits above 2**53.
     """
-    return _whole_number(name, _INTEGER + r"(?:\.0)?")
+    digits = _matching(name, _INTEGER + r"(?:\.0)?")
+    return F.expr(f"try_cast(substring_index({digits}, '.', 1) AS bigint)")
 
 
 def to_date(name: str, other_formats: Sequence[str] = ()) -> Column:
     """A real day written year-month-day, or else in the first of ``other_formats`` that fits."""
-    readings = [f"try_cast({_unpadded(name, _ISO_DATE)} AS date)"]
+    readings = [f"try_cast({_matching(name, _ISO_DATE)} AS date)"]
     readings += [f"try_to_date({strip_sql(quoted(name))}, {sql_string(f)})" for f in other_formats]
     return F.expr(f"coalesce({', '.join(readings)})")
 

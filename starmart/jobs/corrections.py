@@ -18,7 +18,9 @@ from starmart.stars import SALES, derive
 PENDING_MONTHS = "pending_fact_sales"
 
 
-def merge_corrections(warehouse: Warehouse, corrections: DataFrame, batch: str = "all") -> DataFrame:
+def merge_corrections(
+    warehouse: Warehouse, corrections: DataFrame, batch: str = "all"
+) -> DataFrame:
     """Let the latest usable correction of each transaction delete, replace or insert its sale.
 
     Corrections without a transaction id, or that would make an orphan, are quarantined under the
@@ -32,7 +34,11 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, batch: str =
     is_void, was_stored = F.col("is_void"), F.col("old_month").isNotNull()
 
     usable = _set_aside_unusable(warehouse, fact, corrections, batch)
-    located = warehouse.read(fact.name).select(fact.key, month_label("sale_date").alias("old_month"))
+    located = (
+        warehouse.read(fact.name)
+        .join(corrections.select(fact.key).distinct(), fact.key, "left_semi")
+        .select(fact.key, month_label("sale_date").alias("old_month"))
+    )
     decisions = spool(typed(latest_changes(usable, fact.key), fact).join(located, fact.key, "left"))
     inserts, deletes, old_months, new_months = decisions.agg(
         F.count_if(~is_void & ~was_stored),
@@ -46,7 +52,8 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, batch: str =
     outcomes = decisions.select(
         fact.key, F.when(was_stored, "corrected").otherwise("inserted").alias("outcome")
     )
-    return warehouse.read(fact.name).join(outcomes, fact.key, "left").fillna({"outcome": "untouched"})
+    merged = warehouse.read(fact.name)
+    return merged.join(outcomes, fact.key, "left").fillna({"outcome": "untouched"})
 
 
 def apply_decisions(sales: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def merge_customer_updates(
     """
     table = warehouse.declaration(CUSTOMERS.name)
     state = F.struct(*_ATTRIBUTES)
-    stored = warehouse.read(table.name).select(table.key, state.alias("old"))
+    stored = warehouse.read(table.name).withColumn("old", state)
     latest = typed(latest_changes(updates, table.key), table).select(table.key, state.alias("new"))
     # Structs compare field by field with nulls equal; only an absent struct makes the test null.
     outcome = (
@@ -76,8 +76,8 @@ def merge_customer_updates(
     )
     merged = spool(
         stored.join(latest, table.key, "full")
-        .select(table.key, F.coalesce("new", "old").alias("state"), outcome.alias("outcome"))
-        .select(table.key, "state.*", "outcome")
+        .withColumns({name: F.coalesce("new", "old")[name] for name in _ATTRIBUTES})
+        .select(*table.source_columns, outcome.alias("outcome"))
     )
     warehouse.replace(table, derive(merged, table.enriched, as_of))
     return warehouse.read(table.name).join(merged.select(table.key, "outcome"), table.key)
@@ -103,7 +103,9 @@ def store_customer_history(warehouse: Warehouse, customers: DataFrame, updates:
         .where(~F.col("state").eqNullSafe(F.col("earlier")))
         .select("customer_id", "state.*", "valid_from")
     )
-    versions = sliced_window(changes, *timeline, version_no=position(), valid_to=following("valid_from"))
+    versions = sliced_window(
+        changes, *timeline, version_no=position(), valid_to=following("valid_from")
+    )
     warehouse.replace(CUSTOMER_HISTORY, versions.withColumn("is_current", F.isnull("valid_to")))
 
 

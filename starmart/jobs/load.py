@@ -14,7 +14,7 @@ from starmart.jobs.rebuild import create_star, row_counts
 from starmart.operators import keys
 from starmart.operators.cleaning import conform, typed
 from starmart.operators.joins import keys_near, lookup
-from starmart.runtime import cached, literal_rows, pin_and_measure, run_together
+from starmart.runtime import cached, literal_rows, pin_and_measure, run_together, union_all
 from starmart.schema import Star, Table
 from starmart.sources.csv_files import read_prepared
 from starmart.sources.warehouse import Warehouse
@@ -24,7 +24,15 @@ log = logging.getLogger(__name__)
 
 ROW_COUNT_CHECKS = Table(
     "row_count_checks",
-    {"table_name": "string", "expected_rows": "bigint", "actual_rows": "bigint", "status": "string"},
+    {
+        "table_name": "string",
+        "source_rows": "bigint",
+        "refused_rows": "bigint",
+        "rows_before": "bigint",
+        "expected_rows": "bigint",
+        "actual_rows": "bigint",
+        "status": "string",
+    },
 )
 
 # The rows offered to a warehouse, by table name.
@@ -42,18 +50,32 @@ class BatchCheck(NamedTuple):
     orphan_rows: int
 
     @property
-    def passed(self) -> bool:
-        """Whether the batch may be appended."""
-        return not (
-            self.null_key_rows or self.repeated_rows or self.stored_key_rows or self.orphan_rows
-        )
+    def violations(self) -> list[str]:
+        """What keeps the batch from being appended, in words. Empty if nothing does."""
+        found = {
+            "have no key": self.null_key_rows,
+            "repeat a key": self.repeated_rows,
+            "have a key that is already stored": self.stored_key_rows,
+            "are orphans": self.orphan_rows,
+        }
+        return [f"{rows} rows of {self.table_name} {what}" for what, rows in found.items() if rows]
+
+
+class Intake(NamedTuple):
+    """What a load did to a table, as far as its row count is concerned."""
+
+    table_name: str
+    source_rows: int
+    refused_rows: int = 0
+    rows_before: int = 0
 
 
 class KeyViolationError(ValueError):
     """A load was refused, and nothing was written. ``checks`` has the counts for every table."""
 
     def __init__(self, checks: Sequence[BatchCheck]):
-        super().__init__(f"load refused: {[check for check in checks if not check.passed]}")
+        violations = [violation for check in checks for violation in check.violations]
+        super().__init__("load refused: " + "; ".join(violations))
         self.checks = checks
 
 
@@ -63,9 +85,8 @@ def _parents_after_load(
     """The ids that the table may refer to: those already stored and those offered."""
     ids = {}
     for parent in map(star.table, table.foreign_keys.values()):
-        ids[parent.name] = batches[parent.name].select(parent.key)
-        if warehouse.has(parent.name):
-            ids[parent.name] = ids[parent.name].union(warehouse.read(parent.name).select(parent.key))
+        stored = [warehouse.read(parent.name)] if warehouse.has(parent.name) else []
+        ids[parent.name] = union_all([batches[parent.name], *stored])
     return keys.parent_keys(star, table, ids)
 
 
@@ -90,7 +111,7 @@ def enforce_keys(
         return _check_batch(warehouse, table, batches[table.name], parents)
 
     checks = run_together(warehouse.spark, [partial(check, table) for table in star.tables])
-    if not all(check.passed for check in checks):
+    if any(check.violations for check in checks):
         raise KeyViolationError(checks)
     return checks
 
@@ -115,26 +136,28 @@ def load_table(
     batch = conform(derive(typed(rows, table), table.enriched, as_of), table)
     with cached(batch):
         check = _check_batch(warehouse, table, batch, warehouse.parent_keys(table))
-        if not check.passed:
+        if check.violations:
             raise KeyViolationError([check])
         warehouse.create(table)
         warehouse.append(table.name, batch)
     return check
 
 
-def compare_row_counts(warehouse: Warehouse, expected: Mapping[str, int]) -> DataFrame:
+def compare_row_counts(warehouse: Warehouse, intakes: Sequence[Intake]) -> DataFrame:
     """Count the stored tables and mark each PASS or FAIL. A FAIL is logged and stops nothing."""
-    actual = row_counts(warehouse, list(expected))
+    stored = row_counts(warehouse, [intake.table_name for intake in intakes])
     findings = []
-    for name, rows in expected.items():
-        status, level = ("PASS", logging.INFO) if actual[name] == rows else ("FAIL", logging.WARNING)
-        log.log(level, "%s: %s has %d rows, expected %d", status, name, actual[name], rows)
-        findings.append((name, rows, actual[name], status))
+    for intake in intakes:
+        expected = intake.rows_before + intake.source_rows - intake.refused_rows
+        actual = stored[intake.table_name]
+        status, level = ("PASS", logging.INFO) if actual == expected else ("FAIL", logging.WARNING)
+        log.log(level, "%s: %s has %d of %d rows", status, intake.table_name, actual, expected)
+        findings.append((*intake, expected, actual, status))
     return literal_rows(warehouse.spark, findings, ROW_COUNT_CHECKS.ddl)
 
 
-def _record_row_counts(warehouse: Warehouse, expected: Mapping[str, int]) -> DataFrame:
-    findings = compare_row_counts(warehouse, expected)
+def _record_row_counts(warehouse: Warehouse, intakes: Sequence[Intake]) -> DataFrame:
+    findings = compare_row_counts(warehouse, intakes)
     warehouse.replace(ROW_COUNT_CHECKS, findings)
     return findings
 
@@ -145,7 +168,8 @@ def read_batches(
     """A star's prepared CSV files as typed rows, with the enriched columns added."""
 
     def read(table: Table) -> tuple[str, DataFrame]:
-        return table.name, derive(read_prepared(spark, prepared_folder, table), table.enriched, as_of)
+        rows = read_prepared(spark, prepared_folder, table)
+        return table.name, derive(rows, table.enriched, as_of)
 
     return dict(run_together(spark, [partial(read, table) for table in star.tables]))
 
@@ -164,34 +188,37 @@ def load_star(
     """
     warehouse = Warehouse(spark, location, star.name)
     batches = read_batches(spark, star, prepared_folder, as_of)
-    expected = row_counts(warehouse, star.table_names)
+    before = row_counts(warehouse, star.table_names)
     with cached(*batches.values()):
-        for check in append_checked(warehouse, star, batches):
-            expected[check.table_name] += check.offered_rows
-    return _record_row_counts(warehouse, expected)
+        checks = append_checked(warehouse, star, batches)
+    intakes = [Intake(c.table_name, c.offered_rows, 0, before[c.table_name]) for c in checks]
+    return _record_row_counts(warehouse, intakes)
 
 
 def load_declaration(
-    spark: SparkSession, declaration: Mapping[str, Any], sources: Batches, location: str
+    spark: SparkSession,
+    declaration: Mapping[str, Any],
+    sources: Batches,
+    location: str,
+    batch: str = "all",
 ) -> DataFrame:
     """Create and load a user's own tables, declared as data (see `Star.from_declaration`).
 
     A broken primary key refuses the whole load. A row whose parent is absent, or was itself
-    refused, goes to ``quarantine_<table>`` and the load carries on. Returns PASS or FAIL per table
-    for whether stored and refused rows add up to the source.
+    refused, is quarantined under the name ``batch`` and the load carries on. Returns PASS or FAIL
+    per table for whether stored and refused rows add up to the source.
     """
     star = Star.from_declaration(declaration)
     warehouse = Warehouse(spark, location, star.name)
     batches = {table.name: conform(sources[table.name], table) for table in star.tables}
     checks = enforce_keys(warehouse, star, batches, foreign_keys=False)
-    expected = row_counts(warehouse, star.table_names)
+    before = row_counts(warehouse, star.table_names)
     create_star(warehouse, star)
+    intakes = []
     for table, check in zip(star.tables, checks):
-        refused = _append_or_quarantine(
-            warehouse, table, batches[table.name], f"after-{expected[table.name]}"
-        )
-        expected[table.name] += check.offered_rows - refused
-    return _record_row_counts(warehouse, expected)
+        refused = _append_or_quarantine(warehouse, table, batches[table.name], batch)
+        intakes.append(Intake(table.name, check.offered_rows, refused, before[table.name]))
+    return _record_row_counts(warehouse, intakes)
 
 
 def _append_or_quarantine(warehouse: Warehouse, table: Table, rows: DataFrame, batch: str) -> int:
@@ -212,20 +239,13 @@ def _append_or_quarantine(warehouse: Warehouse, table: Table, rows: DataFrame, b
 def audit_row_counts(warehouse: Warehouse, star: Star, raw: Batches) -> DataFrame:
     """Compare each stored table with the number of distinct ids in its raw export."""
 
-    def count_source(table: Table) -> tuple[str, int, int]:
-        counts = raw[table.name].agg(F.count("*"), F.count_distinct(table.key)).first()
-        return table.name, *counts
-
-    sources = run_together(warehouse.spark, [partial(count_source, t) for t in star.tables])
-    source_rows = F.create_map(*(F.lit(value) for name, rows, _ in sources for value in (name, rows)))
-    return compare_row_counts(warehouse, {name: ids for name, _, ids in sources}).select(
-        F.lit(star.name).alias("star"),
-        "table_name",
-        source_rows[F.col("table_name")].cast("bigint").alias("source_rows"),
-        "expected_rows",
-        "actual_rows",
-        "status",
-    )
+    def intake(table: Table) -> Intake:
+        rows, ids = raw[table.name].agg(F.count("*"), F.count_distinct(table.key)).first()
+        return Intake(table.name, rows, refused_rows=rows - ids)
+
+    intakes = run_together(warehouse.spark, [partial(intake, table) for table in star.tables])
+    findings = compare_row_counts(warehouse, intakes).drop("refused_rows", "rows_before")
+    return findings.select(F.lit(star.name).alias("star"), "*")
 
 
 def read_denormalized(warehouse: Warehouse, name: str) -> DataFrame:

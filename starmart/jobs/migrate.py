@@ -12,7 +12,7 @@ BASE_VERSION, ENRICHED_VERSION = 1, 2
 
 
 def schema_version(warehouse: Warehouse, name: str) -> int:
-    """The schema version recorded with a table. One that was never migrated has the base version."""
+    """The schema version recorded with a table, which is the base version until a migration."""
     return warehouse.properties(name).get("schema_version", BASE_VERSION)
 
 
@@ -23,11 +23,16 @@ def migrate_to_enriched(warehouse: Warehouse, as_of: datetime.date | None = None
     unchanged. A second run therefore just finishes the tables that a stop left behind.
     """
 
-    def migrate(table: Table) -> None:
-        if schema_version(warehouse, table.name) >= ENRICHED_VERSION:
+    def migrate(target: Table) -> None:
+        if schema_version(warehouse, target.name) >= ENRICHED_VERSION:
             return
-        stored = warehouse.read(table.name)
-        enriched = derive(stored, [c for c in table.enriched if c not in stored.columns], as_of)
-        warehouse.replace(table, enriched, stored.count(), schema_version=ENRICHED_VERSION)
+        table, rows = warehouse.declaration(target.name), warehouse.read(target.name)
+        added = {name: target.columns[name] for name in target.enriched if name not in rows.columns}
+        warehouse.replace(
+            table.enriched_with(**added),
+            derive(rows, added, as_of),
+            expected_rows=rows.count(),
+            schema_version=ENRICHED_VERSION,
+        )
 
     run_together(warehouse.spark, [partial(migrate, table) for table in ENRICHED.tables])

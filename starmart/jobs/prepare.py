@@ -16,13 +16,18 @@ from starmart.sources.csv_files import find_file, prepared_name, read_csv, read_
 from starmart.sources.storage import Storage
 from starmart.stars import derive
 
-_DROPPED = {"null_id_rows": keys.NULL_ID, "repeated_rows": keys.REPEATED, "orphan_rows": keys.ORPHAN}
+_DROPPED = {
+    "null_id_rows": keys.NULL_ID,
+    "repeated_rows": keys.REPEATED,
+    "orphan_rows": keys.ORPHAN,
+}
 _FIGURES = ("rows_in", *_DROPPED, "kept_rows", "labels_changed", "null_cells")
 
 
 def completed(rows: DataFrame, table: Table) -> DataFrame:
     """Typed rows with the table's defaults filled in and its computed columns added."""
-    return derive(fill_missing(rows, table.defaults), table.computed).select(*table.prepared_columns)
+    filled = fill_missing(rows, table.defaults)
+    return derive(filled, table.computed).select(*table.prepared_columns)
 
 
 def loadable_tables(star: Star, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -97,7 +97,8 @@ def _in_rank_order(ranking: DataFrame, label: str, measure: str) -> DataFrame:
 
 def _export(spark: SparkSession, output_folder: str, reports: dict[str, DataFrame]) -> None:
     run_together(
-        spark, [partial(write_csv, rows, f"{output_folder}/{name}") for name, rows in reports.items()]
+        spark,
+        [partial(write_csv, rows, f"{output_folder}/{name}") for name, rows in reports.items()],
     )
 
 
@@ -129,6 +130,8 @@ def concentration_report(
 
     Returns the top names with their joint share of revenue and the size of the inputs.
     """
+    if top_n < 1:
+        raise ValueError(f"the number of customers must be at least 1, not {top_n}")
     with _retail_files(spark, raw_folder) as files:
         top, (regions, categories) = run_together(
             spark,
@@ -175,6 +178,10 @@ def production_report(spark: SparkSession, location: str, output_folder: str) ->
     warehouse = Warehouse(spark, location, PRODUCTION.name)
     rankings = production_rankings(*(warehouse.read(t.name) for t in (RUNS, LINES, FOOD_PRODUCTS)))
     insights = rankings.insights()
-    reports = {name: _in_rank_order(rows, *rows.columns[:2]) for name, rows in vars(rankings).items()}
-    _export(spark, output_folder, reports | {"insights": insights.toDF("Metric", "Value", "Detail")})
+    reports = {
+        name: _in_rank_order(rows, *rows.columns[:2]) for name, rows in vars(rankings).items()
+    }
+    _export(
+        spark, output_folder, reports | {"insights": insights.toDF("Metric", "Value", "Detail")}
+    )
     return insights

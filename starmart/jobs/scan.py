@@ -19,5 +19,7 @@ def scan_till_files(warehouse: Warehouse, files: DataFrame | str, batch: str = "
         files = read_files(warehouse.spark, files)
     lines = pin(parse_lines(files, SALES))
     malformed = lines.where(F.col("status") == MALFORMED)
-    quarantine(warehouse, "till_lines", batch, malformed.select("file_name", "line_no", "line_text"))
+    quarantine(
+        warehouse, "till_lines", batch, malformed.select("file_name", "line_no", "line_text")
+    )
     return lines.drop("line_text")

@@ -10,7 +10,6 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.jobs.load import Batches, enforce_keys
 from starmart.jobs.rebuild import create_star, row_counts
@@ -72,7 +71,9 @@ class StagedLoad:
             for month in (warehouse.parts(_staging(table).name) if table.month_of else [None])
         ]
         done = {stage.stage_no for stage in finished}
-        self.pending = [Stage(n, *piece) for n, piece in enumerate(pieces, start=1) if n not in done]
+        self.pending = [
+            Stage(n, *piece) for n, piece in enumerate(pieces, start=1) if n not in done
+        ]
 
     def finished_stages(self) -> DataFrame:
         """The durable record: one row per finished stage, with the attempt that finished it."""

@@ -105,7 +105,9 @@ def estimate_buyers(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def store_sample(warehouse: Warehouse, sales: DataFrame, fraction: float = 0.1, seed: int = 0) -> None:
+def store_sample(
+    warehouse: Warehouse, sales: DataFrame, fraction: float = 0.1, seed: int = 0
+) -> None:
     """Keep each sale that has an amount with chance ``fraction``.
 
     A hash of ``row_no`` decides, so the sample does not depend on partitioning or on retries.
@@ -134,4 +136,6 @@ def estimate_revenue(warehouse: Warehouse, sales: DataFrame, products: DataFrame
         cents=sum_hundredths("sampled_amount"),
     )
     estimate = (F.col("cents") * scale / 100).alias("estimated_revenue")
-    return totals.where(F.col("row_count") > 0).select("category", "row_count", "sample_rows", estimate)
+    return totals.where(F.col("row_count") > 0).select(
+        "category", "row_count", "sample_rows", estimate
+    )

@@ -26,7 +26,9 @@ def _with_expected(cells: DataFrame, factors: Mapping[str, DataFrame]) -> DataFr
     """Add ``expected``: the ``exposure`` times each factor that the cell has one of."""
     expected = F.col("exposure")
     for name, table in factors.items():
-        cells = cells.join(table.select(name, F.col("factor").alias(f"{name}_factor")), name, "left")
+        cells = cells.join(
+            table.select(name, F.col("factor").alias(f"{name}_factor")), name, "left"
+        )
         expected *= F.coalesce(f"{name}_factor", F.lit(1.0))
     return cells.withColumn("expected", expected)
 
@@ -72,7 +74,9 @@ def line_and_product_factors(runs: DataFrame, sweeps: int = 10) -> DataFrame:
     )
 
 
-def train_rate_model(warehouse: Warehouse, runs: DataFrame, products: DataFrame, sweeps: int = 3) -> None:
+def train_rate_model(
+    warehouse: Warehouse, runs: DataFrame, products: DataFrame, sweeps: int = 3
+) -> None:
     """Learn the mean defect rate and a factor on it per shift, product and line, and store them.
 
     A product without runs takes the mean factor of its category.
@@ -93,7 +97,9 @@ def train_rate_model(warehouse: Warehouse, runs: DataFrame, products: DataFrame,
     factors["product_id"] = factors["product_id"].union(untried.select("product_id", "factor"))
 
     stored = union_all(
-        table.select(F.lit(name), F.col(name).cast("string"), "factor").toDF(*DEFECT_RATE_MODEL.columns)
+        table.select(F.lit(name), F.col(name).cast("string"), "factor").toDF(
+            *DEFECT_RATE_MODEL.columns
+        )
         for name, table in factors.items()
     )
     warehouse.replace(DEFECT_RATE_MODEL, without_nulls(stored, "factor"), mean_rate=mean_rate)
@@ -103,7 +109,9 @@ def predict_rates(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     """Add ``predicted_rate_pct`` from the stored model. What it has not seen counts as average."""
     model, types = warehouse.read(DEFECT_RATE_MODEL.name), dict(runs.dtypes)
     factors = {
-        name: model.where(F.col("attribute") == name).withColumn(name, F.col("member").try_cast(types[name]))
+        name: model.where(F.col("attribute") == name).withColumn(
+            name, F.col("member").try_cast(types[name])
+        )
         for name in _PREDICTORS
     }
     mean_rate = warehouse.properties(DEFECT_RATE_MODEL.name)["mean_rate"]
@@ -116,7 +124,9 @@ def backtest_rate_model(
     warehouse: Warehouse, runs: DataFrame, products: DataFrame, cutoff: datetime.date
 ) -> DataFrame:
     """Train on the runs before ``cutoff``, predict the later ones, and record the errors."""
-    usable = spool(without_nulls(runs, "run_date").where(has_plausible_counts()).drop("downtime_minutes"))
+    usable = spool(
+        without_nulls(runs, "run_date").where(has_plausible_counts()).drop("downtime_minutes")
+    )
     is_earlier = F.col("run_date") < cutoff
     train_rate_model(warehouse, usable.where(is_earlier), products)
     actual = F.col("actual_rate_pct")

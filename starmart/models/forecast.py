@@ -21,11 +21,10 @@ _PRIOR_SALES = 20
 
 
 def backtest_revenue(sales: DataFrame, products: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Forecast the last ``horizon_days`` of sales from those before, beside what really happened."""
-    daily, measured = pin_and_measure(_daily(sales, products), last=F.max(F.unix_date("sale_date")))
-    first_day = F.date_from_unix_date(F.lit(measured["last"]).cast("int") - (horizon_days - 1))
+    """Forecast the last ``horizon_days`` of sales from those before, beside what happened."""
+    daily, last_day = _daily(sales, products)
     return (
-        _forecast(daily, first_day, horizon_days)
+        _forecast(daily, F.date_sub(last_day, horizon_days - 1), horizon_days)
         .join(daily, ["category", "sale_date"], "left")
         .select(
             "category",
@@ -38,12 +37,13 @@ def backtest_revenue(sales: DataFrame, products: DataFrame, horizon_days: int =
 
 def forecast_revenue(sales: DataFrame, products: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Forecast the ``horizon_days`` that follow the latest sale."""
-    daily, measured = pin_and_measure(_daily(sales, products), last=F.max(F.unix_date("sale_date")))
-    return _forecast(daily, F.date_from_unix_date(F.lit(measured["last"]).cast("int") + 1), horizon_days)
+    daily, last_day = _daily(sales, products)
+    return _forecast(daily, F.date_add(last_day, 1), horizon_days)
 
 
-def _daily(sales: DataFrame, products: DataFrame) -> DataFrame:
-    return totals_by_attribute(
+def _daily(sales: DataFrame, products: DataFrame) -> tuple[DataFrame, Column]:
+    """Totals per category and day, and the latest of those days."""
+    totals = totals_by_attribute(
         without_nulls(sales, "sale_date"),
         without_nulls(products, "category"),
         "product_id",
@@ -51,6 +51,8 @@ def _daily(sales: DataFrame, products: DataFrame) -> DataFrame:
         sale_count=F.count("*"),
         cents=sum_hundredths("sale_amount"),
     )
+    daily, measured = pin_and_measure(totals, last=F.max(F.unix_date("sale_date")))
+    return daily, F.date_from_unix_date(F.lit(measured["last"]))
 
 
 def _sum_aged(value: str, youngest: int, oldest: int) -> Column:
@@ -61,7 +63,9 @@ def _forecast(daily: DataFrame, first_day: Column, horizon_days: int) -> DataFra
     history = daily.withColumn("age", F.datediff(first_day, "sale_date")).where(F.col("age") > 0)
     days_known, day_factors = _calendar_factors(history, horizon_days)
     per_day = _sum_aged("sale_count", 1, _RECENT_DAYS) / min(days_known, _RECENT_DAYS)
-    mean_cents = F.try_divide(_sum_aged("cents", 1, _YEAR_DAYS), _sum_aged("sale_count", 1, _YEAR_DAYS))
+    mean_cents = F.try_divide(
+        _sum_aged("cents", 1, _YEAR_DAYS), _sum_aged("sale_count", 1, _YEAR_DAYS)
+    )
     return (
         history.groupBy("category")
         .agg(F.greatest(per_day * mean_cents / 100, F.lit(0.0)).alias("level"))

@@ -56,7 +56,9 @@ def excess_defect_causes(
     findings = []
     expected = F.col("units_produced") * ((totals["defects"] or 0) / (totals["units"] or 1))
     for rank_no in range(1, causes + 1):
-        best = _strongest(cells.withColumn("expected", expected), totals["defects"] or 0, max_attributes)
+        best = _strongest(
+            cells.withColumn("expected", expected), totals["defects"] or 0, max_attributes
+        )
         if best is None:
             break
         risk = best.defect_units / best.expected
@@ -79,12 +81,17 @@ def _strongest(cells: DataFrame, all_defects: int, max_attributes: int) -> Row |
     ]
     named = sum(F.col(name).isNotNull().cast("int") for name in _ATTRIBUTES)
     observed, expected = F.col("defect_units"), F.col("expected")
-    evidence = _surprise(observed, expected) + _surprise(all_defects - observed, all_defects - expected)
+    evidence = (
+        _surprise(observed, expected) + _surprise(all_defects - observed, all_defects - expected)
+    )
     return (
         cells.groupingSets(groupings, *_ATTRIBUTES)
         .agg(
             (len(_ATTRIBUTES) - F.bit_count(F.grouping_id())).alias("grouped"),
-            *(F.sum(n).alias(n) for n in ("run_count", "units_produced", "defect_units", "expected")),
+            *(
+                F.sum(n).alias(n)
+                for n in ("run_count", "units_produced", "defect_units", "expected")
+            ),
         )
         .withColumn("evidence", evidence)
         .where((named == F.col("grouped")) & (observed > expected) & (evidence >= _MIN_EVIDENCE))

@@ -61,9 +61,8 @@ def _cluster(weighted: DataFrame, k: int) -> list[list[float]]:
     vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
     for seed in range(_MAX_STARTS):
         start = "random" if seed else "k-means||"
-        model = KMeans(k=k, weightCol="weight", initMode=start, seed=seed, tol=0.01, maxIter=50).fit(
-            vectors
-        )
+        k_means = KMeans(k=k, weightCol="weight", initMode=start, seed=seed, tol=0.01, maxIter=50)
+        model = k_means.fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             break
     return [centre.tolist() for centre in model.clusterCenters()]
@@ -76,4 +75,6 @@ def assign_segments(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
         gap = _scaled(row.feature, row.mean, row.deviation) - row.centre
         distances[row.segment] = distances.get(row.segment, F.lit(0.0)) + gap * gap
     squared = F.array(*distances.values()).cast("array<double>")
-    return profiles.withColumn("segment", F.array_position(squared, F.array_min(squared)).cast("int"))
+    return profiles.withColumn(
+        "segment", F.array_position(squared, F.array_min(squared)).cast("int")
+    )

@@ -79,8 +79,8 @@ def _outcomes(rows: pd.DataFrame, limit: float) -> Iterator[tuple[float, float,
     level = 0.0
     for row in np.flatnonzero(amounts):
         level += amounts[row]
-        left = rest[row + 1]
-        yield limit - level, amount_from[left], entries_from[left], closed_before + 1 + closes[row + 1]
+        left, closed = rest[row + 1], closed_before + 1 + closes[row + 1]
+        yield limit - level, amount_from[left], entries_from[left], closed
         if level >= limit:
             break
 

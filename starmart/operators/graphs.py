@@ -63,7 +63,9 @@ def _walk(links: DataFrame) -> DataFrame:
             )
         advanced = F.col("ended") | (F.col("lowest") < F.col("lowest_before"))
         walks, measured = spool_and_measure(
-            union_all([extended.select(*columns, advanced.alias("advanced")), walks.where("ended")]),
+            union_all(
+                [extended.select(*columns, advanced.alias("advanced")), walks.where("ended")]
+            ),
             advanced=F.count_if("advanced"),
             still_open=F.count_if(~F.col("ended")),
         )
@@ -101,7 +103,9 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every child up to its parent's lowest parent."""
     above = _lowest_parents(links).withColumnRenamed("child", "parent")
-    return lookup(links, above, "parent").select("child", F.coalesce("lowest", "parent").alias("parent"))
+    return lookup(links, above, "parent").select(
+        "child", F.coalesce("lowest", "parent").alias("parent")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:

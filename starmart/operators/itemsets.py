@@ -74,9 +74,13 @@ class Baskets:
             .where(F.col("place") < min_support)
             .select(*basket, *items)
         )
-        paired_up = oversized.select(*basket, *items).join(held_back, [*basket, *items], "left_anti")
+        paired_up = oversized.select(*basket, *items).join(
+            held_back, [*basket, *items], "left_anti"
+        )
         met = spool(
-            self._pair_up(ordinary, ordinary, size).unionByName(self._pair_up_in_tiles(paired_up, size))
+            self._pair_up(ordinary, ordinary, size).unionByName(
+                self._pair_up_in_tiles(paired_up, size)
+            )
         )
 
         def as_either_half(rows: DataFrame) -> list[tuple[DataFrame, list[str]]]:
@@ -101,12 +105,14 @@ class Baskets:
         )
 
     def _pair_up_in_tiles(self, occurrences: DataFrame, size: int) -> DataFrame:
-        """`_pair_up` with each basket salted into tiles of ordinary size, for many tasks to share."""
+        """`_pair_up` with each basket salted into tiles of ordinary size, to share among tasks."""
         *prefix, last = item_columns(size - 1)
         group = [*self._basket, *prefix]
         tiles = F.ceil(F.count("*") / self._ordinary_size).alias("tiles")
         tiled = lookup(occurrences, occurrences.groupBy(*group).agg(tiles), group, "inner")
-        in_every_tile = tiled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        in_every_tile = tiled.withColumn(
+            "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        )
         in_one_tile = tiled.withColumn("tile", F.pmod(F.xxhash64(last), "tiles"))
         return self._pair_up(in_every_tile, in_one_tile.hint("merge"), size, also_on=["tile"])
 

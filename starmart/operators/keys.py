@@ -37,7 +37,9 @@ def flag_orphans(rows: DataFrame, parents: ParentKeys) -> DataFrame:
 
 def without_orphans(rows: DataFrame, parents: ParentKeys) -> DataFrame:
     """The rows whose foreign keys are all either null or known."""
-    return flag_orphans(rows, parents).where(f"NOT {IS_ORPHAN}").drop(IS_ORPHAN) if parents else rows
+    if not parents:
+        return rows
+    return flag_orphans(rows, parents).where(f"NOT {IS_ORPHAN}").drop(IS_ORPHAN)
 
 
 def with_drop_reason(raw: DataFrame, key: str, parents: ParentKeys) -> DataFrame:

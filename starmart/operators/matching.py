@@ -33,7 +33,8 @@ def one_edit_links(rows: DataFrame, key: str, text: str, block: Sequence[str]) -
         .withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
         .select("node", F.unhex(F.sha2(pattern, 256)).alias("pattern"))
     )
-    return lookup(patterns, _shared(patterns, "pattern"), "pattern", "inner").select("node", "first")
+    shared = _shared(patterns, "pattern")
+    return lookup(patterns, shared, "pattern", "inner").select("node", "first")
 
 
 def _shared(rows: DataFrame, by: str) -> DataFrame:

@@ -161,23 +161,25 @@ def coercion_failures(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     Unreadable cells are those that a lenient load turns into nulls although they held something;
     the commonest of them usually tells what went wrong upstream.
     """
-    outcomes = {}
-    for name, data_type in types.items():
-        readable = F.lit(_READABLE)
+
+    def judged(name: str, data_type: str) -> Column:
+        kind = F.when(is_missing(name), _MISSING)
+        kind = kind.when(read_as(name, data_type).isNull(), _UNREADABLE)
         if data_type == "int":
-            readable = F.when(to_number(name) % 1 != 0, _ROUNDED).otherwise(readable)
-        outcome = F.when(is_missing(name), _MISSING).when(read_as(name, data_type).isNull(), _UNREADABLE)
-        outcomes[name] = F.struct(outcome.otherwise(readable).alias("is"), F.col(quoted(name)).alias("cell"))
-    outcome = F.col("outcome.is")
+            kind = kind.when(to_number(name) % 1 != 0, _ROUNDED)
+        return F.struct(kind.otherwise(_READABLE).alias("kind"), F.col(quoted(name)).alias("text"))
+
+    unreadable_text = F.when(F.col("cell.kind") == _UNREADABLE, F.col("cell.text"))
     counts = (
-        raw.select(_per_column(outcomes, "outcome"))
-        .groupBy("column_name", outcome, F.when(outcome == _UNREADABLE, F.col("outcome.cell")).alias("text"))
+        raw.select(_per_column({name: judged(name, types[name]) for name in types}, "cell"))
+        .groupBy("column_name", "cell.kind", unreadable_text.alias("text"))
         .count()
     )
-    every_column = literal_rows(raw.sparkSession, [(name,) for name in types], "column_name string")
+    # These rows count nothing, and keep the columns of an empty table in the result.
+    every_column = literal_rows(raw.sparkSession, zip(types), "column_name string")
 
     def cells(*kinds: int) -> Column:
-        return F.sum(F.when(F.col("is").isin(*kinds), F.col("count")).otherwise(0))
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
 
     return (
         union_all([counts, every_column])

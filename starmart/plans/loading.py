@@ -97,7 +97,7 @@ def _load_and_read_back(spark: SparkSession, data_dir: str, star: Star, fact: Ta
 
 
 def etl_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the retail warehouse from prepared files; return each stored sale with its attributes."""
+    """Load the retail warehouse; return each stored sale with its customer and product."""
     return _load_and_read_back(spark, data_dir, RETAIL, SALES)
 
 
@@ -117,8 +117,12 @@ def load_declared_star(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, location = Landed(spark, data_dir), scratch_folder(spark, "warehouse")
     sources = {table["name"]: landed.read(table["name"]) for table in ORDERS_DECLARATION["tables"]}
     load.load_declaration(spark, ORDERS_DECLARATION, sources, location)
-    orders = load.read_denormalized(Warehouse(spark, location, ORDERS_DECLARATION["name"]), "orders")
-    return orders.select("o_orderkey", "o_custkey", "o_totalprice", "c_name", "c_mktsegment", "n_name")
+    orders = load.read_denormalized(
+        Warehouse(spark, location, ORDERS_DECLARATION["name"]), "orders"
+    )
+    return orders.select(
+        "o_orderkey", "o_custkey", "o_totalprice", "c_name", "c_mktsegment", "n_name"
+    )
 
 
 def guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:

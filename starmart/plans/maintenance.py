@@ -16,7 +16,16 @@ from starmart.operators.profiling import shapes
 from starmart.plans import staging
 from starmart.runtime import pin, scratch_folder, spool, union_all
 from starmart.sources.landed import Landed
-from starmart.stars import CUSTOMERS, FOOD_PRODUCTS, LINES, PRODUCTION, PRODUCTS, RETAIL, RUNS, SALES
+from starmart.stars import (
+    CUSTOMERS,
+    FOOD_PRODUCTS,
+    LINES,
+    PRODUCTION,
+    PRODUCTS,
+    RETAIL,
+    RUNS,
+    SALES,
+)
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +85,9 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the sale corrections into the stored fact; return it with each row's outcome."""
     landed = Landed(spark, data_dir)
-    return merge_corrections(staging.loaded_warehouse(landed, RETAIL), landed.read("sale_corrections"))
+    return merge_corrections(
+        staging.loaded_warehouse(landed, RETAIL), landed.read("sale_corrections")
+    )
 
 
 def migrate_to_enriched_star(spark: SparkSession, data_dir: str) -> DataFrame:

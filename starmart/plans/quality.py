@@ -70,7 +70,9 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null or repeated id in the raw tables, and whether the rows that share it agree."""
     landed = Landed(spark, data_dir)
     return union_all(
-        _about(table, keys.primary_key_violations(landed.raw(table), table.key, table.source_columns))
+        _about(
+            table, keys.primary_key_violations(landed.raw(table), table.key, table.source_columns)
+        )
         for table in _EXPORTS
     )
 
@@ -120,7 +122,9 @@ def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of the tills' CSV files as one typed table, with broken lines quarantined."""
-    return scan_till_files(new_warehouse(spark, RETAIL), Landed(spark, data_dir).read("sales_files"))
+    return scan_till_files(
+        new_warehouse(spark, RETAIL), Landed(spark, data_dir).read("sales_files")
+    )
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

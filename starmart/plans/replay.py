@@ -16,7 +16,9 @@ _BATCHES_PER_SESSION = 2
 _SMALLEST_FILE, _LARGEST_FILE = 2**20, 128 * 2**20
 
 
-def replay(landed: Landed, orders: Mapping[str, str], start: Callable[..., StreamingQuery]) -> list[str]:
+def replay(
+    landed: Landed, orders: Mapping[str, str], start: Callable[..., StreamingQuery]
+) -> list[str]:
     """Deliver tables as files in several batches, with a stop and a restart halfway.
 
     ``orders`` names each table and the column that it arrives in the order of. ``start`` is called
@@ -31,7 +33,9 @@ def replay(landed: Landed, orders: Mapping[str, str], start: Callable[..., Strea
         in_order.write.parquet(storage.path(f"waiting/{name}"))
 
     inputs = [storage.path(f"arrived/{name}") for name in orders]
-    pace = Pace(files_per_batch=files_per_batch, state_partitions=files_per_batch * 2)
+    cores = spark.sparkContext.defaultParallelism
+    state_partitions = max(files_per_batch, min(cores, 4 * files_per_batch))
+    pace = Pace(files_per_batch=files_per_batch, state_partitions=state_partitions)
     # A stream takes files by age, so each gets a later time than the one before.
     clock = int(time.time() * 1000)
     for _ in range(_SESSIONS):

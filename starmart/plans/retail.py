@@ -25,7 +25,9 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five names with most revenue in the raw tables, and their joint share."""
     landed = Landed(spark, data_dir)
     top = sales.top_customer_names(landed.typed(SALES), landed.typed(CUSTOMERS))
-    return top.select("rank_no", "customer_name", "revenue", F.col("share_pct").alias("top_share_pct"))
+    return top.select(
+        "rank_no", "customer_name", "revenue", F.col("share_pct").alias("top_share_pct")
+    )
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why raw reports and the warehouse disagree: each region's revenue after each cleaning step."""
+    """Why raw reports and the warehouse disagree: regional revenue after each cleaning step."""
     landed = Landed(spark, data_dir)
     return sales.reconcile_revenue(*map(landed.typed, (SALES, CUSTOMERS, PRODUCTS)))
 

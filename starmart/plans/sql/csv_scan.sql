@@ -7,7 +7,8 @@ cells AS (
     SELECT file_name, line_no, status, name,
         if(status = 'malformed', NULL, fields[list_position(header, name)]) AS cell,
         TRY_CAST(regexp_extract($STRIPPED, '^([+-]?\d+)(\.0)?$', 1) AS BIGINT) AS id
-    FROM judged, (SELECT unnest(column_names) AS name FROM raw_tables WHERE table_name = 'raw_sales')
+    FROM judged,
+        (SELECT unnest(column_names) AS name FROM raw_tables WHERE table_name = 'raw_sales')
 )
 SELECT file_name, line_no::INT AS line_no, status,
     max(id) FILTER (name = 'transaction_id') AS transaction_id,

@@ -1,6 +1,7 @@
 WITH latest AS (
     SELECT * FROM updates WHERE customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
 )
 SELECT customer_id, u.customer_name, u.region, u.join_date, CASE
     WHEN c.row_no IS NULL THEN 'inserted'

@@ -29,7 +29,9 @@ def stream_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = loaded_warehouse(landed, ENRICHED, ENRICHED_CUSTOMERS, ENRICHED_PRODUCTS)
 
     def start(input_folder: str, progress_folder: str, pace: Pace) -> StreamingQuery:
-        return sales.start_sales_load(spark, input_folder, warehouse.location, progress_folder, pace)
+        return sales.start_sales_load(
+            spark, input_folder, warehouse.location, progress_folder, pace
+        )
 
     replay(landed, {"raw_sales": "row_no"}, start)
     return warehouse.read(ENRICHED_SALES.name)
@@ -39,7 +41,9 @@ def stream_daily_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     """Daily revenue per region after all sales have streamed in, with late ones shown apart."""
     landed = Landed(spark, data_dir)
     warehouse = loaded_warehouse(landed, RETAIL, CUSTOMERS)
-    replay(landed, {"raw_sales": "received_at"}, partial(sales.start_daily_region_revenue, warehouse))
+    replay(
+        landed, {"raw_sales": "received_at"}, partial(sales.start_daily_region_revenue, warehouse)
+    )
     return warehouse.read(sales.DAILY_REGION_REVENUE.name).drop("cents", "late_cents")
 
 

@@ -11,10 +11,11 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.sources.storage import Storage
+
 _MAX_CONCURRENT_JOBS = 8
 
 
@@ -69,10 +70,12 @@ def spool(rows: DataFrame) -> DataFrame:
     """Like `pin`, but as Parquet: later reads skip unused columns, and Spark knows the true size.
 
     Loops of joins need the latter, as the size estimate of a pinned frame compounds with each pass.
+    The new folder is removed when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "spool")
     rows.write.parquet(path)
+    Storage(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -114,9 +117,10 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame. Going through Arrow starts no Python workers."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), fields)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

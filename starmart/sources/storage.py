@@ -27,7 +27,8 @@ class Storage:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists(name):
             return []
-        entries = (entry.getPath().getName() for entry in self._files.listStatus(self._located(name)))
+        listing = self._files.listStatus(self._located(name))
+        entries = (status.getPath().getName() for status in listing)
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
     def size(self, name: str) -> int:
@@ -63,5 +64,9 @@ class Storage:
         """Set a file's modification time, where the file system allows it."""
         self._files.setTimes(self._located(name), epoch_millis, -1)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder, which the caller has just made, removed when the JVM ends."""
+        self._files.deleteOnExit(self._path(self.folder))
+
     def _located(self, name: str) -> JavaObject:
         return self._path(self.path(name))

@@ -24,6 +24,7 @@ from starmart.functions.columns import sql_string
 from starmart.functions.dates import month_label
 from starmart.operators.cleaning import conform
 from starmart.operators.keys import ParentKeys
+from starmart.runtime import literal_rows
 from starmart.schema import Table, check_name
 from starmart.sources.storage import Storage
 
@@ -55,6 +56,9 @@ class _Version:
     def slot(self) -> str:
         return f"{self.table.name}/{_SLOTS[self.generation % 2]}"
 
+    def successor(self, table: Table, properties: Mapping[str, Any]) -> "_Version":
+        return _Version(table, self.generation + 1, {**self.properties, **properties})
+
 
 class Warehouse:
     """The database ``name`` below ``location``. Databases at one location are independent."""
@@ -114,7 +118,7 @@ class Warehouse:
         if self.has(table.name):
             return
         version = _Version(table, 0, properties)
-        self._empty(version.slot)
+        self._truncate(table, version.slot)
         self._publish(version)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -145,7 +149,7 @@ class Warehouse:
         writer = self._writer(live.table, rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._storage.path(live.slot))
         for month in set(months) - set(filled):
-            self._empty(f"{live.slot}/{_PART}={month}")
+            self._truncate(live.table, f"{live.slot}/{_PART}={month}")
         self._refresh_catalog(name)
 
     def replace(
@@ -158,8 +162,7 @@ class Warehouse:
         """
         version = _Version(table, 0, properties)
         if versions := self._versions(table.name):
-            live = versions[-1]
-            version = _Version(table, live.generation + 1, {**live.properties, **properties})
+            version = versions[-1].successor(table, properties)
         writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._storage.path(version.slot))
         if expected_rows is not None:
@@ -169,13 +172,13 @@ class Warehouse:
         self._publish(version)
 
     def drop(self, name: str) -> None:
-        """Drop the table, if it exists, and overwrite its stored rows."""
-        versions = self._versions(name)
-        if not versions:
+        """Drop the table with its rows. A folder without a table marker is left alone."""
+        if not self.has(name):
             return
+        live = self._live(name)
         # The idle slot goes first: left over on its own, it would pass for the live one.
-        for slot in sorted((f"{name}/{slot}" for slot in _SLOTS), key=versions[-1].slot.__eq__):
-            self._empty(slot)
+        self._truncate(live.table, live.successor(live.table, {}).slot)
+        self._truncate(live.table, live.slot)
         if self._is_attached():
             self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
 
@@ -216,10 +219,10 @@ class Warehouse:
         by_month = rows.withColumn(_PART, month_label(table.month_of)).hint("rebalance", _PART)
         return by_month.write.partitionBy(_PART)
 
-    def _empty(self, folder: str) -> None:
+    def _truncate(self, table: Table, folder: str) -> None:
         if self._storage.exists(folder):
-            nothing = self.spark.range(0).toDF("_nothing")
-            nothing.write.mode("overwrite").parquet(self._storage.path(folder))
+            no_rows = literal_rows(self.spark, [], table.ddl)
+            no_rows.write.mode("overwrite").parquet(self._storage.path(folder))
 
     def _publish(self, version: _Version) -> None:
         self._storage.write_text(f"{version.slot}/{_MARKER}", json.dumps(asdict(version)))

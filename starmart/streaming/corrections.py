@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.cells import to_number
 from starmart.operators.cleaning import without_nulls
+from starmart.runtime import literal_rows
 from starmart.schema import Table
 from starmart.sources.landed import SCHEMAS
 from starmart.sources.warehouse import Warehouse
@@ -31,13 +32,13 @@ _IN_TIME = "changed_at BETWEEN received_at - interval 24 hours AND received_at +
 # The same period on the watermarked clocks, which tells Spark when a row can leave the state. The
 # margin covers daylight saving, which Spark applies when it adds an interval to these.
 _IN_STATE = "change_clock BETWEEN sale_clock - interval 2 days AND sale_clock + interval 15 days"
-# The rows of one transaction are spread over this many partitions of the state.
-_LANES = 4
 
 
 def _clock(local_time: str) -> Column:
     """A zoneless time as the timestamp that a watermark needs, whatever the session's zone."""
-    return F.concat(F.col(local_time).cast("string"), F.lit("Z")).cast("timestamp")
+    in_utc = F.concat(F.col(local_time).cast("string"), F.lit("Z")).cast("timestamp")
+    # Watermarks start in 1970, and would drop anything older as late.
+    return F.greatest(in_utc, F.timestamp_seconds(F.lit(1)))
 
 
 def _audited(corrections: DataFrame) -> DataFrame:
@@ -54,17 +55,22 @@ def start_correction_audit(
     progress_folder: str,
     pace: Pace = CATCH_UP,
     max_disorder: str = "1 hour",
+    lane_count: int = 4,
 ) -> StreamingQuery:
     """Append to ``correction_audit`` each match of a correction with a row of its transaction.
 
     A correction matches from 24 hours before the sale landed to 14 days after. One that found
     nothing is appended without a sale once both feeds have moved past its period. Each feed must
     arrive in time order, give or take ``max_disorder``; the state then spans about two weeks.
+
+    The join is salted: the rows of one transaction are spread over ``lane_count`` keys of the
+    state. That number must stay the same for as long as the progress folder is used.
     """
     spark = warehouse.spark
     warehouse.create(CORRECTION_AUDIT)
     if _END_OF_FEED in warehouse.parts(CORRECTION_AUDIT.name):
-        warehouse.write_part(CORRECTION_AUDIT, _END_OF_FEED, warehouse.read(CORRECTION_AUDIT.name, []))
+        no_entries = literal_rows(spark, [], CORRECTION_AUDIT.ddl)
+        warehouse.write_part(CORRECTION_AUDIT, _END_OF_FEED, no_entries)
 
     sales = (
         without_nulls(feeds.read_feed(spark, sales_folder, SALES.source, pace), "transaction_id")
@@ -72,7 +78,7 @@ def start_correction_audit(
             "row_no",
             "received_at",
             F.col("transaction_id").alias("sale_id"),
-            F.pmod(F.xxhash64("row_no"), _LANES).alias("sale_lane"),
+            F.pmod(F.xxhash64("row_no"), lane_count).alias("sale_lane"),
             to_number("sale_amount").alias("old_amount"),
             _clock("received_at").alias("sale_clock"),
         )
@@ -80,7 +86,7 @@ def start_correction_audit(
     )
     # A correction visits every lane. One without a transaction cannot match, and takes its own.
     lanes = F.when(F.isnull("transaction_id"), F.array("change_id")).otherwise(
-        F.lit(list(range(_LANES)))
+        F.lit(list(range(lane_count)))
     )
     corrections = (
         _audited(feeds.read_feed(spark, corrections_folder, _CORRECTIONS, pace))
@@ -101,7 +107,9 @@ def start_correction_audit(
         )
         warehouse.write_part(CORRECTION_AUDIT, batch, findings)
 
-    return feeds.start(visits.select(*CORRECTION_AUDIT.columns, "lanes"), record, progress_folder, pace)
+    return feeds.start(
+        visits.select(*CORRECTION_AUDIT.columns, "lanes"), record, progress_folder, pace
+    )
 
 
 def close_correction_audit(warehouse: Warehouse, corrections_folder: str) -> None:

@@ -24,16 +24,21 @@ def start_customer_upsert(
     The dimension gains ``last_change_id`` and ``last_changed_at``. An update wins only against an
     earlier one, so neither the order of arrival nor a repeated batch changes the outcome.
     """
-    stored = warehouse.declaration(CUSTOMERS.name)
-    table = replace(stored, columns={**stored.columns, **_LAST_CHANGE})
-    if table != stored:
+    declared = warehouse.declaration(CUSTOMERS.name)
+    table = replace(declared, columns={**declared.columns, **_LAST_CHANGE})
+    if table != declared:
         never_changed = dict.fromkeys(_LAST_CHANGE, F.lit(None))
         warehouse.replace(table, warehouse.read(table.name).withColumns(never_changed))
     newest_first = [F.desc_nulls_last("last_changed_at"), F.desc_nulls_last("last_change_id")]
 
     def merge(rows: DataFrame, batch: str) -> None:
-        states = union_all([warehouse.read(table.name), derive(rows, table.enriched)])
-        warehouse.replace(table, first_per_key(states, [table.key], newest_first), last_batch=batch)
+        stored, touched = warehouse.read(table.name), rows.select(table.key).distinct()
+        rivals = union_all(
+            [stored.join(touched, table.key, "left_semi"), derive(rows, table.enriched)]
+        )
+        winners = first_per_key(rivals, [table.key], newest_first)
+        others = stored.join(touched, table.key, "left_anti")
+        warehouse.replace(table, others.unionByName(winners), last_batch=batch)
 
     updates = feeds.read_feed(warehouse.spark, input_folder, "customer_updates", pace)
     states = typed(updates, table).withColumnsRenamed(

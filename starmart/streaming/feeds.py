@@ -20,8 +20,8 @@ from starmart.sources.warehouse import Warehouse, short_digest
 # A row that lands more than this many days after its own date is late.
 LATE_AFTER_DAYS = 7
 
-# State on local disk with a change log in shared storage, so that its size is not bound by the heap.
-_STATE_SETTINGS = {
+# State lives on disk, with a change log in shared storage, so the heap does not bound its size.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -69,10 +69,11 @@ def start(
     """Start or resume a stream that calls ``handle`` with the rows and the name of each batch."""
     stream_name = short_digest(progress_folder.rstrip("/"))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    settings = dict(_STATE_SETTINGS)
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
-    with _STARTING, _settings(stream.sparkSession, settings):
+    with _STARTING, _settings(spark, settings):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", progress_folder)

@@ -115,7 +115,9 @@ def start_maintenance_alerts(
     runs = feeds.read_feed(warehouse.spark, input_folder, RUNS.source, pace).select(
         "row_no", "run_id", "line_id", lost.alias("lost_hundredths")
     )
-    return feeds.start(runs, partial(_raise_alerts, warehouse, limit_minutes), progress_folder, pace)
+    return feeds.start(
+        runs, partial(_raise_alerts, warehouse, limit_minutes), progress_folder, pace
+    )
 
 
 def _raise_alerts(warehouse: Warehouse, limit_minutes: int, rows: DataFrame, batch: str) -> None:
@@ -129,22 +131,29 @@ def _raise_alerts(warehouse: Warehouse, limit_minutes: int, rows: DataFrame, bat
     entries = (
         warehouse.read(DOWNTIME_BALANCES.name)
         .select("line_id", start, start, "lost_hundredths", "run_count", "alerts")
-        .union(new_runs.select("line_id", "row_no", "run_id", "lost_hundredths", F.lit(1), F.lit(0)))
+        .union(
+            new_runs.select("line_id", "row_no", "run_id", "lost_hundredths", F.lit(1), F.lit(0))
+        )
         .toDF("key", "place", "entry_id", "amount", "entries", "closed")
     )
-    # Half a hundredth below the limit already rounds up to it.
+    # Half a hundredth below the limit is already rounded up to it.
     periods = pin(split_into_periods(without_nulls(entries, "key"), limit_minutes * 100 - 0.5))
 
-    alerts = periods.where("is_closed").select(
-        "key", "closed", "entry_id", "entries", from_hundredths("amount")
+    alerts = (
+        periods.where("is_closed")
+        .select("key", "closed", "entry_id", "entries", from_hundredths("amount"))
+        .toDF(*MAINTENANCE_ALERTS.columns)
+    )
+    balances = (
+        first_per_key(periods, ["key"], [F.desc("place")])
+        .selectExpr("key", "if(is_closed, 0, amount)", "if(is_closed, 0, entries)", "closed")
+        .toDF(*DOWNTIME_BALANCES.columns)
     )
-    carried = [F.when(F.col("is_closed"), 0).otherwise(F.col(c)) for c in ("amount", "entries")]
-    balances = first_per_key(periods, ["key"], [F.desc("place")]).select("key", *carried, "closed")
     run_together(
         warehouse.spark,
         [
             partial(warehouse.write_part, COUNTED_RUNS, batch, new_runs),
-            partial(warehouse.write_part, MAINTENANCE_ALERTS, batch, alerts.toDF(*MAINTENANCE_ALERTS.columns)),
+            partial(warehouse.write_part, MAINTENANCE_ALERTS, batch, alerts),
         ],
     )
-    warehouse.replace(DOWNTIME_BALANCES, balances.toDF(*DOWNTIME_BALANCES.columns), last_batch=batch)
+    warehouse.replace(DOWNTIME_BALANCES, balances, last_batch=batch)

@@ -55,7 +55,9 @@ SALES = [
     (None, "NA", None, None, None, None, "", AT),
 ]
 LINES = [(1, "  4th line", None, 0), (2, None, " none", 60), (3, "4TH LINE ", "Lone Plant", 90)]
-FOOD_PRODUCTS = [(1, "jam", None, "?", 2**31 - 1), (2, "tea", "brief", "1", 1), (3, "", "Idle", "", 0)]
+FOOD_PRODUCTS = [
+    (1, "jam", None, "?", 2**31 - 1), (2, "tea", "brief", "1", 1), (3, "", "Idle", "", 0)
+]
 RUNS = [
     (1, "2025-09-01", 1, 1, None, "2147483647", "-2147483648", "479.995", AT),
     (2, "2025-09-02", 1, 1, "NA", "2147483647.5", "2.5", "1e6", AT),

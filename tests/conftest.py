@@ -18,6 +18,10 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The inputs are tiny, so code that starts fast beats code that runs fast.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+            ),
             # A zone with daylight saving shows up anything that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

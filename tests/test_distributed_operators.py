@@ -46,7 +46,9 @@ def components(edges):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_group_is_spread_over_several_slices():
-    sliced, count = ordered.cut_into_slices(frame("g int, place int, v int", skewed_rows()), ["g", "place"])
+    sliced, count = ordered.cut_into_slices(
+        frame("g int, place int, v int", skewed_rows()), ["g", "place"]
+    )
     assert count == 8
     assert sliced.groupBy(ordered.SLICE).count().agg(F.max("count")).first()[0] < 150
 
@@ -69,7 +71,9 @@ def test_sliced_windows_equal_sequential_ones(partition_by):
     for members in by_group((g if partition_by else 0, *rest) for g, *rest in rows).values():
         places, values = zip(*members)
         numbers, totals = range(1, len(values) + 1), [sum(values)] * len(values)
-        expected += zip(places, numbers, accumulate(values), totals, (None, *values), (*values[1:], None))
+        expected += zip(
+            places, numbers, accumulate(values), totals, (None, *values), (*values[1:], None)
+        )
     assert rows_of(result.drop("g", "v")) == sorted(expected)
 
 
@@ -77,9 +81,14 @@ def test_sliced_windows_equal_sequential_ones(partition_by):
 def test_exact_quantiles_equal_numpy():
     rows = skewed_rows()
     values = frame("g int, place int, v int", [*rows, (5, -1, None), (99, -1, None)])
-    found = {g: rest for g, *rest in exact_quantiles(values, ["g"], "v", a=0, b=0.5, c=0.9, d=1).collect()}
+    found = {
+        g: rest
+        for g, *rest in exact_quantiles(values, ["g"], "v", a=0, b=0.5, c=0.9, d=1).collect()
+    }
     expected = {
-        group: pytest.approx([len(members), *np.quantile([v for _, v in members], [0, 0.5, 0.9, 1])])
+        group: pytest.approx(
+            [len(members), *np.quantile([v for _, v in members], [0, 0.5, 0.9, 1])]
+        )
         for group, members in by_group(rows).items()
     }
     assert found == expected
@@ -147,8 +156,12 @@ def test_one_edit_links_connect_what_all_pairs_would():
     rng = random.Random(5)
     rows = [(n, n % 12, "".join(rng.choices("a:é🌿", k=rng.randint(1, 6)))) for n in range(300)]
     rows += [(300, 0, "ab" * 1000), (301, 0, "ab" * 999 + "b"), (302, 0, "ab" * 999 + "xx")]
-    pairs = {(b[0], a[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and is_close(a[2], b[2])}
-    links = rows_of(one_edit_links(frame("id long, block int, s string", rows), "id", "s", ["block"]))
+    pairs = {
+        (b[0], a[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and is_close(a[2], b[2])
+    }
+    links = rows_of(
+        one_edit_links(frame("id long, block int, s string", rows), "id", "s", ["block"])
+    )
     assert {(one, other) for one, other in links if one != other} <= pairs
     assert components(links) == components(pairs)
 
@@ -156,7 +169,9 @@ def test_one_edit_links_connect_what_all_pairs_would():
 @pytest.mark.parametrize(("ordinary_size", "max_size"), [(100, 5), (4, 3)])
 def test_frequent_sets_equal_a_full_enumeration(ordinary_size, max_size):
     rng = random.Random(6)
-    contents = [sorted(rng.sample(range(18), size)) for size in [1, 2, 3, 4] * 6 + [7, 9, 9, 12, 18]]
+    contents = [
+        sorted(rng.sample(range(18), size)) for size in [1, 2, 3, 4] * 6 + [7, 9, 9, 12, 18]
+    ]
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
     members = frame("basket int, item long", [*rows, *rows[:9], (None, 1), (1, None)])
     baskets = Baskets(members, ["basket"], "item", ordinary_size)

@@ -46,7 +46,9 @@ def test_missing_markers_are_matched_exactly():
 
 
 def test_stripping_and_title_case_agree_with_python():
-    samples = [" south-west\t", "o'neil", "3rd  shift", "ÉTANG noir\u3000", "a_b.c", "モヌ", "ΟΔΟΣ", ""]
+    samples = [
+        " south-west\t", "o'neil", "3rd  shift", "ÉTANG noir\u3000", "a_b.c", "モヌ", "ΟΔΟΣ", ""
+    ]
     assert_maps(text.strip_whitespace("x"), "string", {value: value.strip() for value in samples})
     assert_maps(text.title_case("x"), "string", {value: value.title() for value in samples})
 
@@ -79,7 +81,9 @@ def test_a_share_of_nothing_is_zero():
 
 
 def test_formats():
-    assert_maps(measures.format_money("x"), "double", {1234567.5: "$1,234,567.50", -12.0: "$-12.00"})
+    assert_maps(
+        measures.format_money("x"), "double", {1234567.5: "$1,234,567.50", -12.0: "$-12.00"}
+    )
     assert_maps(measures.format_percent("x"), "double", {4.15: "4.15%", 4.1: "4.1%", 0.0: "0.0%"})
     minutes = {12344.5: "12,344 minutes", 12345.5: "12,346 minutes"}
     assert_maps(measures.format_quantity("x", "minutes"), "double", minutes)

@@ -59,7 +59,9 @@ def test_rebuilding_empties_one_star_and_leaves_the_others(spark, warehouse):
     assert set(rows_of(first, "rows_before", "rows_after")) == {(1, 0), (2, 0)}
     assert rows_of(again.drop("rows_before")) == rows_of(first.drop("rows_before"))
     assert not old_files & data_files(warehouse.location)
-    assert ("dim_products", "product_id", 1, "bigint", True, None, 1) in rows_of(list_columns(production))
+    assert ("dim_products", "product_id", 1, "bigint", True, None, 1) in rows_of(
+        list_columns(production)
+    )
 
 
 def test_preparation_accounts_for_every_row_and_is_idempotent(spark, raw_folder, tmp_path):
@@ -114,8 +116,12 @@ def test_a_later_batch_may_refer_to_stored_parents_only_if_they_exist(warehouse)
 
 def test_a_wrong_row_count_only_warns(warehouse, caplog):
     stock(warehouse)
-    findings = load.compare_row_counts(warehouse, {"dim_customers": 3, "fact_sales": 0})
-    assert rows_of(findings) == [("dim_customers", 3, 2, "FAIL"), ("fact_sales", 0, 0, "PASS")]
+    intakes = [load.Intake("dim_customers", 3), load.Intake("fact_sales", 0)]
+    findings = load.compare_row_counts(warehouse, intakes)
+    assert rows_of(findings, "table_name", "expected_rows", "actual_rows", "status") == [
+        ("dim_customers", 3, 2, "FAIL"),
+        ("fact_sales", 0, 0, "PASS"),
+    ]
     assert "FAIL: dim_customers" in caplog.text
 
 

@@ -159,6 +159,13 @@ def test_the_sample_is_repeatable_and_its_estimate_close(warehouse, many_sales,
     amount = F.col("sale_amount")
     exact = many_sales.join(products, "product_id", "left").groupBy("category")
     assert estimates == [
-        (name, n, pytest.approx(n / 10, abs=1.8 * n**0.5), pytest.approx(total, abs=18 * squares**0.5))
-        for name, n, total, squares in rows_of(exact.agg(F.count(amount), F.sum(amount), F.sum(amount**2)))
+        (
+            name,
+            n,
+            pytest.approx(n / 10, abs=1.8 * n**0.5),
+            pytest.approx(total, abs=18 * squares**0.5),
+        )
+        for name, n, total, squares in rows_of(
+            exact.agg(F.count(amount), F.sum(amount), F.sum(amount**2))
+        )
     ]

@@ -49,7 +49,9 @@ def test_segments_are_compact_and_all_used(landed):
     points = np.log1p(result[["recency_days", "active_days", "revenue"]].clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
     means = points.groupby(result.segment).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = pd.DataFrame(
+        {n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()}
+    )
     assert list(means.index) == [1, 2, 3, 4, 5]
     assert (distances.idxmin(axis=1) == result.segment).mean() >= 0.95
     within = ((points - means.loc[result.segment].to_numpy()) ** 2).to_numpy().sum()
@@ -71,7 +73,9 @@ def test_lapse_predictions_beat_the_baselines_without_seeing_the_future(warehous
     result = predict_lapses(warehouse, sales, cutoff).orderBy("customer_id").toPandas()
     auc = area_under_roc(result.lapse_probability, result.lapsed)
     assert auc >= area_under_roc(result.recency_days, result.lapsed) - 0.03
-    assert ((result.lapse_probability - result.lapsed) ** 2).mean() <= 0.8 * result.lapsed.var(ddof=0)
+    assert (
+        ((result.lapse_probability - result.lapsed) ** 2).mean() <= 0.8 * result.lapsed.var(ddof=0)
+    )
     recorded = dict(rows_of(warehouse.read("model_quality"), "figure", "value"))
     assert recorded["area_under_roc"] == pytest.approx(auc, abs=0.005)
 
@@ -142,7 +146,9 @@ def test_the_forecast_beats_repeating_last_week_without_seeing_the_horizon(lande
     daily = sales.join(products, "product_id").groupBy("category", "sale_date").sum("sale_amount")
     revenue = {(category, date): amount or 0 for category, date, amount in daily.collect()}
     last_week = [
-        revenue.get((row.category, start + datetime.timedelta((row.sale_date - start).days % 7 - 7)), 0)
+        revenue.get(
+            (row.category, start + datetime.timedelta((row.sale_date - start).days % 7 - 7)), 0
+        )
         for row in result.itertuples()
     ]
     assert len(result) == 28 * result.category.nunique()
@@ -184,7 +190,9 @@ def test_recommendations_are_new_and_hit_more_often_than_bestsellers(landed, sal
         assert len(set(rows.product_id) - owned[customer]) == 10
         wanted = later.get(customer, set())
         hits += not wanted.isdisjoint(rows.product_id)
-        baseline_hits += not wanted.isdisjoint([p for p in bestsellers if p not in owned[customer]][:10])
+        baseline_hits += not wanted.isdisjoint(
+            [p for p in bestsellers if p not in owned[customer]][:10]
+        )
     assert hits >= baseline_hits
 
 

@@ -61,10 +61,16 @@ def test_the_key_range_of_a_batch_reaches_the_scan(spark, tmp_path):
 
 
 def test_totals_by_attribute_equal_those_of_a_plain_join():
-    fact = frame("k long, own string, v long", [(1, "x", 1), (1, "y", 2), (9, "x", 4), (None, "x", 8)])
-    dimension = frame("k long, label string", [(1, "a"), (1, "a"), (1, None), (None, "b"), (2, "c")])
+    fact = frame(
+        "k long, own string, v long", [(1, "x", 1), (1, "y", 2), (9, "x", 4), (None, "x", 8)]
+    )
+    dimension = frame(
+        "k long, label string", [(1, "a"), (1, "a"), (1, None), (None, "b"), (2, "c")]
+    )
     for how in ("inner", "left"):
-        totals = reports.totals_by_attribute(fact, dimension, "k", ["label", "own"], how, v=F.sum("v"))
+        totals = reports.totals_by_attribute(
+            fact, dimension, "k", ["label", "own"], how, v=F.sum("v")
+        )
         plain = fact.join(dimension, "k", how).groupBy("label", "own").sum("v")
         assert rows_of(totals) == rows_of(plain)
 
@@ -83,16 +89,22 @@ def test_rankings_break_ties_by_label_and_put_nulls_last():
 
 def test_a_calendar_across_blocks_agrees_with_python():
     ends = frame("d date", [(day("1575-12-25"),), (None,), (day("1601-01-10"),)])
-    days = rows_of(calendar_spanning(ends, "d"), "calendar_date", "iso_year", "iso_week", "iso_weekday")
+    days = rows_of(
+        calendar_spanning(ends, "d"), "calendar_date", "iso_year", "iso_week", "iso_weekday"
+    )
     assert len(set(days)) == len(days) == (day("1601-01-10") - day("1575-12-25")).days + 1
     assert all(tuple(iso) == date.isocalendar() for date, *iso in days)
 
 
 def test_profiles_cope_with_odd_names_and_nan():
     rows = frame("`a.b` double, `c d` string", [(float("nan"), "NA"), (None, None), (1.0, " ")])
-    assert rows_of(profiling.missing_values({"t": rows})) == [("t", "a.b", 2, 4, 3), ("t", "c d", 2, 4, 3)]
+    assert rows_of(profiling.missing_values({"t": rows})) == [
+        ("t", "a.b", 2, 4, 3), ("t", "c d", 2, 4, 3)
+    ]
     assert rows_of(profiling.duplicate_rows({"t": rows})) == [("t", 3, 1, 1)]
-    assert rows_of(profiling.numeric_summary({"t": rows}), "value_count", "std_value") == [(1, None)]
+    assert rows_of(profiling.numeric_summary({"t": rows}), "value_count", "std_value") == [
+        (1, None)
+    ]
 
 
 def test_numeric_summary_interpolates_quartiles_and_skips_tables_without_numbers():

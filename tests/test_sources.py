@@ -56,7 +56,9 @@ def test_scratch_space_is_below_the_shared_folder_which_a_cluster_must_name(spar
 def test_any_text_survives_a_csv_file(spark, tmp_path):
     texts = [" padded\t", 'a "b", c', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "\0"]
     texts += ["", None, "NA", "🌿", "x" * 100_000]
-    rows = frame("first string, n string, last string", [(t, str(n), t) for n, t in enumerate(texts)])
+    rows = frame(
+        "first string, n string, last string", [(t, str(n), t) for n, t in enumerate(texts)]
+    )
     for _ in range(2):
         csv_files.write_csv(rows, str(tmp_path / "out"))
     assert rows_of(csv_files.read_csv(spark, str(tmp_path / "out"))) == rows_of(rows)
@@ -80,7 +82,9 @@ def test_raw_files_are_found_bound_by_header_and_numbered(spark, tmp_path):
 def test_a_folder_of_till_files_is_scanned_and_broken_lines_are_quarantined(warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/empty.csv").write_bytes(b"")
-    (tmp_path / "in/till 1.csv").write_bytes(b'\xef\xbb\xbfstore_id,note\r\n\r\n7,\xff\r\n8\r\n9,"x\r\n')
+    (tmp_path / "in/till 1.csv").write_bytes(
+        b'\xef\xbb\xbfstore_id,note\r\n\r\n7,\xff\r\n8\r\n9,"x\r\n'
+    )
     lines = scan_till_files(warehouse, str(tmp_path / "in"))
     statuses = [(3, "ok", 7), (4, "short", 8), (5, "malformed", None)]
     assert rows_of(lines, "line_no", "status", "store_id") == statuses
@@ -94,7 +98,9 @@ def test_a_failed_replacement_leaves_the_old_table(spark, warehouse):
         warehouse.replace(NUMBERS, spark.range(100).select(fails_late.alias("id")), note="second")
     with pytest.raises(RowCountError):
         warehouse.replace(NUMBERS, spark.range(9), expected_rows=3, note="third")
-    assert (warehouse.read("numbers").count(), warehouse.properties("numbers")) == (3, {"note": "first"})
+    assert (warehouse.read("numbers").count(), warehouse.properties("numbers")) == (
+        3, {"note": "first"}
+    )
 
     for _ in range(3):
         warehouse.replace(NUMBERS, warehouse.read("numbers").selectExpr("id + 1 AS id"))

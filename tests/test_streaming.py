@@ -86,7 +86,9 @@ def test_a_correction_waits_for_its_sale_and_then_expires(warehouse, tmp_path, i
     changes = str(tmp_path / "changes")
 
     def run():
-        corrections.start_correction_audit(warehouse, inbox, changes, progress, PACE).awaitTermination()
+        corrections.start_correction_audit(
+            warehouse, inbox, changes, progress, PACE
+        ).awaitTermination()
 
     def audit():
         return rows_of(warehouse.read(corrections.CORRECTION_AUDIT.name), "change_id", "row_no")
