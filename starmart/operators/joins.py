@@ -12,12 +12,13 @@ def lookup(
     """Join ``rows`` to ``per_key``, which is usually a dimension or an aggregate.
 
     Spark broadcasts ``per_key`` if its size allows, and otherwise splits oversized partitions of
-    ``rows`` among several tasks. It can only split them when both sides come straight out of a
-    shuffle, and it skips the shuffle for a side that was just grouped by the join key. Passing the
-    key through an expression that changes nothing hides that grouping.
+    ``rows`` among several tasks. It forgoes the split to save a shuffle whenever a side was just
+    grouped by the join key, or the result is grouped by it next. Passing the key through an
+    expression that changes nothing hides both from it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(per_key.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
+    same_key = {keys[0]: F.greatest(keys[0], keys[0])}
+    return rows.join(per_key.withColumns(same_key), keys, how).withColumns(same_key)
 
 
 def keys_near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

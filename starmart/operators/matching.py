@@ -27,11 +27,12 @@ def one_edit_links(rows: DataFrame, key: str, text: str, block: Sequence[str]) -
     # An even step puts the wildcard between two code points, an odd step over one.
     before = F.left("text", F.floor(F.col("step") / 2))
     after = F.substr("text", F.ceil(F.col("step") / 2) + 1)
-    pattern = F.concat_ws(":", "block", F.floor(F.col("step") / 2), before, after)
-    patterns = (
-        pin(_sharing_a_half(texts))
+    # A pattern travels as a 128-bit digest, since a long text has many patterns as long as itself.
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "block", before, after) for seed in (1, 2)))
+    patterns = pin(
+        _sharing_a_half(texts)
         .withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
-        .select("node", F.unhex(F.sha2(pattern, 256)).alias("pattern"))
+        .select("node", digest.alias("pattern"))
     )
     shared = _shared(patterns, "pattern")
     return lookup(patterns, shared, "pattern", "inner").select("node", "first")

@@ -38,7 +38,7 @@ def test_violations_of_each_kind_are_counted_independently():
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_lookup_splits_a_hot_key_even_against_a_freshly_grouped_side(spark, hot_key):
+def test_lookup_splits_a_hot_key_even_between_two_groupings_by_it(spark, hot_key):
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 1000)
     facts = spark.range(60_000, numPartitions=8).withColumn("key", key)
     per_key = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
@@ -48,8 +48,9 @@ def test_lookup_splits_a_hot_key_even_against_a_freshly_grouped_side(spark, hot_
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_thresholds):
-        joined = lookup(facts, per_key, "key").agg(F.count("*"), F.max("id"), F.max("count"))
-        assert rows_of(joined) == [(60_000, 59_999, 2)]
+        joined = lookup(facts, per_key, "key").groupBy("key").agg(F.sum("id"), F.max("count"))
+        matches = F.when(F.isnotnull("key"), 2)
+        assert rows_of(joined) == rows_of(facts.groupBy("key").agg(F.sum("id"), matches))
     assert "skew=true" in plan_of(joined)
 
 
