@@ -95,6 +95,8 @@ def _check_batch(
 ) -> BatchCheck:
     stored = batch.limit(0)
     if warehouse.has(table.name):
+        if warehouse.declaration(table.name).columns != table.columns:
+            raise ValueError(f"{table.name} is stored with other columns; rebuild the star first")
         stored = keys_near(warehouse.read(table.name), batch, table.key)
     counts = keys.count_violations(batch, table.key, stored, parents).first()
     log.info("%s: %d source rows", table.name, counts.offered_rows)

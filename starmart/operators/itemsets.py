@@ -74,25 +74,29 @@ class Baskets:
             .where(F.col("place") < min_support)
             .select(*basket, *items)
         )
-        paired_up = oversized.select(*basket, *items).join(
-            held_back, [*basket, *items], "left_anti"
-        )
+        others = oversized.join(held_back, [*basket, *items], "left_anti")
         met = spool(
-            self._pair_up(ordinary, ordinary, size).unionByName(
-                self._pair_up_in_tiles(paired_up, size)
+            union_all(
+                [self._pair_up(ordinary, ordinary, size), self._pair_up_in_tiles(others, size)]
             )
         )
+        return met.unionByName(self._look_up(met, held_back, oversized, size))
+
+    def _look_up(
+        self, met: DataFrame, held_back: DataFrame, oversized: DataFrame, size: int
+    ) -> DataFrame:
+        """Occurrences of the sets in ``met`` in the baskets that either half was held back from."""
+        first_half = item_columns(size - 1)
+        halves = (first_half, [*first_half[:-1], f"item_{size}"])
 
-        def as_either_half(rows: DataFrame) -> list[tuple[DataFrame, list[str]]]:
-            other = [*items[:-1], f"item_{size}"]
-            rows = rows.select(*basket, *items)
-            return [(rows, items), (rows.toDF(*basket, *other), other)]
+        def as_half(rows: DataFrame, half: list[str]) -> DataFrame:
+            return rows.select(*self._basket, *first_half).toDF(*self._basket, *half)
 
         candidates = met.select(*item_columns(size)).distinct()
-        probes = union_all(candidates.join(half, on) for half, on in as_either_half(held_back))
-        for half, on in as_either_half(oversized):
-            probes = probes.join(half, [*basket, *on], "left_semi")
-        return met.unionByName(probes.distinct())
+        found = union_all(candidates.join(as_half(held_back, half), half) for half in halves)
+        for half in halves:
+            found = found.join(as_half(oversized, half), [*self._basket, *half], "left_semi")
+        return found.distinct()
 
     def _pair_up(
         self, left: DataFrame, right: DataFrame, size: int, also_on: Sequence[str] = ()

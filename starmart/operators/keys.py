@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import quoted
 from starmart.operators.cleaning import ROW_NO, missing_as_null, without_nulls
 from starmart.operators.joins import lookup
+from starmart.runtime import spool
 from starmart.schema import Star, Table
 
 IS_ORPHAN = "is_orphan"
@@ -44,7 +45,8 @@ def without_orphans(rows: DataFrame, parents: ParentKeys) -> DataFrame:
 
 def with_drop_reason(raw: DataFrame, key: str, parents: ParentKeys) -> DataFrame:
     """Add ``reason``: the first of null id, repeated and orphan that applies, or null to keep."""
-    repeated_keys = (
+    # Once Spark knows how few keys repeat, it need not shuffle the rows to find them.
+    repeated_keys = spool(
         without_nulls(raw, key)
         .groupBy(key)
         .agg(F.min(ROW_NO).alias("_first"), F.count("*").alias("_copies"))

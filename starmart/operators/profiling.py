@@ -20,6 +20,8 @@ from starmart.runtime import literal_rows, union_all
 Tables = Mapping[str, DataFrame]
 
 _MISSING, _UNREADABLE, _ROUNDED, _READABLE = range(4)
+# One task merges the sketches of all partitions, so there must not be too many of those.
+_MAX_SKETCHES = 4096
 
 
 def for_each_table(tables: Tables, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -135,7 +137,8 @@ def numeric_summary(tables: Tables) -> DataFrame:
     mean = F.col("value_sum") / count
     deviation = value - mean
     statistics = {
-        "mean_value": F.max(mean),
+        # A sum of large ids loses digits. The mean of the deviations restores them.
+        "mean_value": F.max(mean) + F.sum(copies * deviation) / count,
         "std_value": F.sqrt(ratio(F.sum(copies * deviation * deviation), count - 1)),
         "min_value": F.min(value),
         "q25": quantile(0.25),
@@ -209,7 +212,7 @@ def label_variants(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_percentiles(
-    rows: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 99), accuracy: int = 10_000
+    rows: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 99), accuracy: int = 4000
 ) -> DataFrame:
     """Percentiles of each numeric column in one pass, within ``1 / accuracy`` of their rank."""
     fractions = [number / 100 for number in percentiles]
@@ -223,7 +226,8 @@ def approx_percentiles(
         for name in numeric_columns(rows)
     }
     return (
-        rows.agg(_per_column(sketches, "sketch"))
+        rows.coalesce(_MAX_SKETCHES)
+        .agg(_per_column(sketches, "sketch"))
         .select("*", F.posexplode("sketch.values").alias("place", "approx_value"))
         .select(
             "column_name",
@@ -240,7 +244,7 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     A first pass keeps ``2 / share`` counters per column, which cannot miss such a value. A second
     pass counts only these candidates. Neither shuffles the keys.
     """
-    sketch = rows.freqItems(list(columns), share / 2)
+    sketch = rows.coalesce(_MAX_SKETCHES).freqItems(list(columns), share / 2)
     candidates = sketch.select(
         _per_column({name: F.col(f"{name}_freqItems") for name in columns}, "values")
     ).select("column_name", F.explode("values").alias("key_value"))

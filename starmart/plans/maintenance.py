@@ -14,7 +14,7 @@ from starmart.jobs.staged_load import StagedLoad, begin_load
 from starmart.operators.cleaning import without_nulls
 from starmart.operators.profiling import shapes
 from starmart.plans import staging
-from starmart.runtime import pin, scratch_folder, spool, union_all
+from starmart.runtime import pin, scratch_folder, union_all
 from starmart.sources.landed import Landed
 from starmart.stars import (
     CUSTOMERS,
@@ -148,7 +148,7 @@ def build_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored store-by-month summary after corrections; return the restated figures."""
     landed, warehouse = Landed(spark, data_dir), staging.new_warehouse(spark, RETAIL)
-    sales = spool(landed.prepared(SALES).select(SALES.key, "store_id", "sale_date", "sale_amount"))
+    sales = landed.prepared_once(SALES, "transaction_id", "store_id", "sale_date", "sale_amount")
     summaries.store_monthly_revenue(warehouse, sales)
     return summaries.refresh_monthly_revenue(warehouse, sales, landed.read("sale_corrections"))
 

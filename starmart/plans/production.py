@@ -43,7 +43,8 @@ def production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_maintenance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's lines ranked by downtime, to show where maintenance should look first."""
     landed = Landed(spark, data_dir)
-    return production.maintenance_ranking(landed.prepared(RUNS), landed.prepared(LINES))
+    runs = landed.prepared_once(RUNS, "line_id", "run_date", "downtime_minutes")
+    return production.maintenance_ranking(runs, landed.prepared(LINES))
 
 
 def line_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def shift_downtime_concentration(spark: SparkSession, data_dir: str) -> DataFram
 
 def defect_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs with more defects than chance explains for their line and product."""
-    return production.runs_out_of_control(Landed(spark, data_dir).prepared(RUNS))
+    columns = ("run_id", "run_date", "line_id", "product_id", "units_produced", "defect_units")
+    return production.runs_out_of_control(Landed(spark, data_dir).prepared_once(RUNS, *columns))
 
 
 def downtime_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of more than ten times their product's median amount, which are likely mistyped."""
-    return sales.amount_outliers(Landed(spark, data_dir).prepared(SALES))
+    columns = ("transaction_id", "product_id", "sale_amount")
+    return sales.amount_outliers(Landed(spark, data_dir).prepared_once(SALES, *columns))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ numbers AS (
     FROM columns LEFT JOIN raw_cells USING (table_name, column_name)
     WHERE NOT regexp_matches(column_name, '_name|_date|region|category|plant')
 )
-SELECT table_name, column_name, count(value) AS value_count, round(avg(value), 2) AS mean_value,
+SELECT table_name, column_name, count(value) AS value_count, round(favg(value), 2) AS mean_value,
     round(stddev_samp(value), 2) AS std_value, round(min(value), 2) AS min_value,
     round(quantile_cont(value, 0.25), 2) AS q25, round(quantile_cont(value, 0.5), 2) AS q50,
     round(quantile_cont(value, 0.75), 2) AS q75, round(max(value), 2) AS max_value

@@ -27,6 +27,7 @@ def build_session(
         map={
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.checkpoint.compress": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import cleaning
+from starmart.runtime import spool
 from starmart.schema import Table
 from starmart.sources.storage import Storage
 
@@ -68,6 +69,10 @@ class Landed:
         """The first typed row per non-null id. Orphans are still there."""
         return cleaning.prepared(self.raw(table), table)
 
+    def prepared_once(self, table: Table, *columns: str) -> DataFrame:
+        """Some columns of `prepared`, set down for a job that reads them more than once."""
+        return spool(self.prepared(table).select(*columns))
+
     def changes(self, name: str, table: Table) -> DataFrame:
         """A log of changes to a table, typed like the table."""
         return cleaning.typed(self.read(name), table)

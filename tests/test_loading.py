@@ -106,6 +106,12 @@ def test_one_faulty_fact_keeps_even_the_dimensions_out(warehouse, faulty):
     assert warehouse.table_names() == []
 
 
+def test_a_load_into_outdated_tables_is_refused_instead_of_losing_columns(warehouse):
+    stock(warehouse)
+    with pytest.raises(ValueError, match="other columns"):
+        load.load_table(warehouse, ENRICHED.table(SALES.name), frame(SALES.ddl, [sale(1)]))
+
+
 def test_a_later_batch_may_refer_to_stored_parents_only_if_they_exist(warehouse):
     stock(warehouse, [sale(1)])
     load.load_table(warehouse, SALES, frame(SALES.ddl, [sale(2), sale(3, customer_id=None)]))

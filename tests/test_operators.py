@@ -114,6 +114,11 @@ def test_numeric_summary_interpolates_quartiles_and_skips_tables_without_numbers
     assert summary == [("t", "n", 4, 2.5, 1.29, 1.0, 1.75, 2.5, 3.25, 4.0)]
 
 
+def test_the_mean_of_many_large_ids_keeps_its_cents(spark):
+    ids = spark.range(3 * 10**12 + 1, 3 * 10**12 + 600_001, 3)
+    assert rows_of(profiling.numeric_summary({"t": ids}), "mean_value") == [(3e12 + 299_999.5,)]
+
+
 def test_approximate_percentiles_are_values_of_nearly_the_right_rank(spark):
     rows = spark.range(50_000, numPartitions=7).selectExpr(
         "if(id % 11 = 0, null, pow(id * 7919 % 50000, 2)) AS x", "double(null) AS empty"
