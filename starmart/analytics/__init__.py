@@ -1 +1 @@
-"""Reports on the retail and production stars. They take typed DataFrames and write nothing."""
+"""Reports on the retail and production stars. They take typed DataFrames and return one."""

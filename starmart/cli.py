@@ -19,9 +19,12 @@ from starmart.jobs.migrate import migrate_to_enriched
 from starmart.jobs.prepare import prepare_files
 from starmart.jobs.rebuild import list_columns, rebuild_star
 from starmart.jobs.scan import scan_till_files
+from starmart.operators import profiling
+from starmart.operators.cleaning import infer_types
 from starmart.plans.catalogue import all_queries
 from starmart.runtime import build_session
 from starmart.schema import Star
+from starmart.sources.csv_files import read_csv, with_file_order
 from starmart.sources.landed import Landed
 from starmart.sources.warehouse import MissingTableError, RowCountError, Warehouse, short_digest
 from starmart.stars import RETAIL, STARS
@@ -32,7 +35,14 @@ log = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 50
 _REFUSALS = (ValueError, FileNotFoundError, MissingTableError, RowCountError)
+_PROFILES = {
+    "preview": profiling.preview,
+    "missing": profiling.missing_values,
+    "duplicates": profiling.duplicate_rows,
+    "numbers": profiling.numeric_summary,
+}
 _ARGUMENTS = {
+    "check": {"choices": list(_PROFILES)},
     "star": {"choices": list(STARS)},
     "location": {"help": "the folder that holds the warehouse's databases"},
     "database": {"help": "the database at that location, named like its star"},
@@ -46,6 +56,13 @@ _ARGUMENTS = {
 }
 
 
+def _profile(spark: SparkSession, check: str, csv_path: str) -> DataFrame:
+    """Look into any headed CSV file, or folder of such files."""
+    cells = read_csv(spark, csv_path)
+    rows = with_file_order(cells) if check == "preview" else infer_types(cells)
+    return _PROFILES[check]({Path(csv_path).name: rows})
+
+
 def _rebuild(spark: SparkSession, star: str, location: str) -> DataFrame:
     """Drop a star's tables with their rows, and create them empty."""
     return rebuild_star(spark, STARS[star], location)
@@ -176,6 +193,7 @@ def _query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 
 
 _COMMANDS = {
+    "profile": _profile,
     "rebuild": _rebuild,
     "prepare": _prepare,
     "load": _load,

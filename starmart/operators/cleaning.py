@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.cells import read_as, to_label, to_text
+from starmart.functions.cells import read_as, to_integer, to_label, to_number, to_text
 from starmart.functions.columns import ColumnOrName, quoted
 from starmart.schema import Table
 
@@ -31,6 +31,27 @@ def typed(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def infer_types(rows: DataFrame) -> DataFrame:
+    """Type the string columns of a file that has no declaration, judging by all of its rows.
+
+    A column becomes bigint or double if every cell that is not missing reads as one. Spark's own
+    inference gives up at the first ``NA``.
+    """
+    names = [name for name, data_type in rows.dtypes if data_type == "string"]
+    if not names:
+        return rows
+    readers = (to_text, to_integer, to_number)
+    counts = rows.agg(*(F.array(*(F.count(read(name)) for read in readers)) for name in names))
+
+    def fitting_type(filled: int, integers: int, numbers: int) -> str:
+        if not filled or numbers < filled:
+            return "string"
+        return "bigint" if integers == filled else "double"
+
+    types = {name: fitting_type(*found) for name, found in zip(names, counts.first())}
+    return rows.withColumns({name: read_as(name, types[name]) for name in names})
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Select the table's columns by name and cast them strictly to their declared types.
 

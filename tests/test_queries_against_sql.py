@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, on the smallest tables plus the awkward rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,6 +9,7 @@ from starmart.plans.catalogue import all_queries
 from starmart.plans.sql import statements
 from tests.awkward_rows import write_with_awkward_rows
 from tests.comparison import assert_matches_sql
+from tests.frames import plan_of
 
 STATEMENTS = statements()
 
@@ -21,6 +23,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
     def compare(name):
         result = all_queries()[name](spark, str(folder))
         assert_matches_sql(name, result, STATEMENTS[name], str(folder))
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.cli import main
 from starmart.jobs.scan import scan_till_files
 from starmart.runtime import scratch_folder, shared_folder
 from starmart.schema import DeclarationError, Star, Table
@@ -79,6 +80,17 @@ def test_raw_files_are_found_bound_by_header_and_numbered(spark, tmp_path):
         csv_files.read_raw(spark, str(tmp_path), SALES)
 
 
+def test_any_csv_file_can_be_profiled_with_inferred_types(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("Item No.,Price,Note,Blank\n1,NA,7,\nN/A,2.5,x,\n3,4,8,\n")
+    for check in ("numbers", "preview"):
+        arguments = ["profile", check, str(tmp_path / "any.csv"), "--save", str(tmp_path / check)]
+        assert main(arguments) == 0
+    numbers = spark.read.parquet(str(tmp_path / "numbers"))
+    assert rows_of(numbers, "column_name", "mean_value") == [("Item No.", 2.0), ("Price", 3.25)]
+    first_row = spark.read.parquet(str(tmp_path / "preview")).where("preview_no = 1")
+    assert rows_of(first_row, "column_no", "cell") == [(1, "1"), (2, "NA"), (3, "7"), (4, None)]
+
+
 def test_a_folder_of_till_files_is_scanned_and_broken_lines_are_quarantined(warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/empty.csv").write_bytes(b"")
