@@ -25,7 +25,7 @@ def prose(seed: int, count: int) -> str:
 
 def sentences(seed: int, count: int, language: int = 0) -> str:
     """A text with capitals and full stops, whose words follow Zipf's law in a given language."""
-    draw, vocabulary = random.Random(seed), words(-1 - language, 300)
+    draw, vocabulary = random.Random(seed), _SYLLABLES[language::3] + words(-1 - language, 292)
     chosen = draw.choices(vocabulary, [1 / rank for rank in range(1, 301)], k=count)
     return " ".join(" ".join(chosen[at : at + 9]).capitalize() + "." for at in range(0, count, 9))
 
