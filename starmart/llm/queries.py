@@ -6,14 +6,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_contamination
+from starmart.llm.html_text import main_text
+from starmart.llm.jaccard import Similarity, near_duplicate_classes
+from starmart.llm.lm_scoring import score_texts
 from starmart.llm.mixing import schedule_sources
+from starmart.llm.quality import train_quality
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.token_files import read_token_files, token_manifest, write_token_files
 from starmart.llm.top_k import quantized, top_inner_products
+from starmart.llm.toxicity import train_toxicity
 from starmart.runtime import scratch_folder
 from starmart.sources.storage import Storage
 
@@ -26,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fold() -> Column:
+    """Which of five folds a ``doc_id`` belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 13-word windows of which benchmark items."""
     found = find_contamination(
@@ -64,6 +74,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_sources(read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model that never saw fold 1."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out=fold() == 1)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by its text, by its metadata and by both."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_quality(documents, read_table(spark, data_dir, "labels"))
+    return documents.select("doc_id", model.scores(documents).alias("by")).select("doc_id", "by.*")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class under a similarity of 0.9 on three-word shingles."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), Similarity(3, 0.9))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the labels of fold 0."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(fold() != 0))
+    return documents.select("doc_id", model.scores().alias("found")).select(
+        "doc_id",
+        (fold() == 0).alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        "found.abuse",
+        "found.quotation",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice."""
     return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=200).select(
@@ -81,3 +122,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", quantized(F.col("embedding"), 64).alias("vector")
     )
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text().alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
