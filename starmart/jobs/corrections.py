@@ -1,22 +1,18 @@
 """Apply later corrections and cancellations to the stored sales."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label
+from starmart.jobs.changes import accept_changes
 from starmart.jobs.quarantine import quarantine
 from starmart.operators import keys
-from starmart.operators.cleaning import latest_changes, typed
+from starmart.operators.cleaning import typed
 from starmart.runtime import spool
 from starmart.schema import Table
 from starmart.sources.warehouse import Warehouse
 from starmart.stars import SALES, derive
 
-# Holds the new content of the corrected months until all of them are in place.
-PENDING_MONTHS = "pending_fact_sales"
-
 
 def merge_corrections(
     warehouse: Warehouse, corrections: DataFrame, batch: str = "all"
@@ -24,12 +20,13 @@ def merge_corrections(
     """Let the latest usable correction of each transaction delete, replace or insert its sale.
 
     Corrections without a transaction id, or that would make an orphan, are quarantined under the
-    name ``batch``. The result is published only if it has the rows it should have. Merging the
-    same corrections again, also after a stop, gives the same sales.
+    name ``batch``, and one that is older than a correction merged before is ignored. Only the months
+    that a sale leaves or enters are rewritten. They all change in one step, and only if they have
+    the rows they should have. Merging the same corrections again, also after a stop, gives the
+    same sales.
 
     Returns the stored sales with an ``outcome`` of inserted, corrected or untouched.
     """
-    _publish_pending_months(warehouse)
     fact = warehouse.declaration(SALES.name)
     is_void, was_stored = F.col("is_void"), F.col("old_month").isNotNull()
 
@@ -39,7 +36,8 @@ def merge_corrections(
         .join(corrections.select(fact.key).distinct(), fact.key, "left_semi")
         .select(fact.key, month_label("sale_date").alias("old_month"))
     )
-    decisions = spool(typed(latest_changes(usable, fact.key), fact).join(located, fact.key, "left"))
+    accepted = typed(accept_changes(warehouse, fact, usable), fact)
+    decisions = spool(accepted.join(located, fact.key, "left"))
     inserts, deletes, old_months, new_months = decisions.agg(
         F.count_if(~is_void & ~was_stored),
         F.count_if(is_void & was_stored),
@@ -47,7 +45,9 @@ def merge_corrections(
         F.collect_set(F.when(~is_void, month_label("sale_date"))),
     ).first()
     if months := sorted({*old_months, *new_months}):
-        _rewrite(warehouse, fact, decisions, months, inserts - deletes)
+        before = warehouse.read(fact.name, months)
+        after = apply_decisions(before, derive(decisions, fact.enriched))
+        warehouse.replace_parts(fact.name, months, after, before.count() + inserts - deletes)
 
     outcomes = decisions.select(
         fact.key, F.when(was_stored, "corrected").otherwise("inserted").alias("outcome")
@@ -68,34 +68,7 @@ def _set_aside_unusable(
     reason = F.when(F.isnull(fact.key), keys.NULL_ID).when(
         F.col(keys.IS_ORPHAN) & ~F.col("is_void"), keys.ORPHAN
     )
-    judged = keys.flag_orphans(corrections, warehouse.parent_keys(fact)).select(
-        *corrections.columns, reason.alias(keys.REASON)
-    )
+    flagged = keys.flag_orphans(corrections, warehouse.parent_keys(fact))
+    judged = spool(flagged.select(*corrections.columns, reason.alias(keys.REASON)))
     quarantine(warehouse, "sale_corrections", batch, judged.where(F.isnotnull(keys.REASON)))
     return judged.where(F.isnull(keys.REASON)).drop(keys.REASON)
-
-
-def _rewrite(
-    warehouse: Warehouse, fact: Table, decisions: DataFrame, months: list[str], growth: int
-) -> None:
-    """Rewrite the touched months, or the whole table if that means writing less.
-
-    Months have to be written twice to be safe from a stop; a whole table only once.
-    """
-    decisions = derive(decisions, fact.enriched)
-    if 2 * len(months) >= len(warehouse.parts(fact.name)):
-        before = warehouse.read(fact.name)
-        warehouse.replace(fact, apply_decisions(before, decisions), before.count() + growth)
-        return
-    before = warehouse.read(fact.name, months)
-    pending = replace(fact, name=PENDING_MONTHS)
-    after = apply_decisions(before, decisions)
-    warehouse.replace(pending, after, before.count() + growth, months=months)
-    _publish_pending_months(warehouse)
-
-
-def _publish_pending_months(warehouse: Warehouse) -> None:
-    if warehouse.has(PENDING_MONTHS):
-        months = warehouse.properties(PENDING_MONTHS)["months"]
-        warehouse.overwrite_months(SALES.name, months, warehouse.read(PENDING_MONTHS))
-        warehouse.drop(PENDING_MONTHS)

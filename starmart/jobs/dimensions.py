@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.jobs.changes import accept_changes
 from starmart.operators.calendars import calendar_spanning
 from starmart.operators.cleaning import latest_changes, typed, without_nulls
 from starmart.operators.joins import lookup
@@ -61,13 +62,15 @@ def merge_customer_updates(
 ) -> DataFrame:
     """Overwrite or add each customer with their latest raw update, in one switch of the table.
 
-    Returns the stored customers with an ``outcome`` of inserted, updated or unchanged. If the
-    dimension is enriched, everyone's tenure is measured up to ``as_of``.
+    An update that is older than one merged before is ignored. Returns the stored customers with an
+    ``outcome`` of inserted, updated or unchanged. If the dimension is enriched, everyone's tenure
+    is measured up to ``as_of``.
     """
     table = warehouse.declaration(CUSTOMERS.name)
     state = F.struct(*_ATTRIBUTES)
     stored = warehouse.read(table.name).withColumn("old", state)
-    latest = typed(latest_changes(updates, table.key), table).select(table.key, state.alias("new"))
+    accepted = typed(accept_changes(warehouse, table, updates), table)
+    latest = accepted.select(table.key, state.alias("new"))
     # Structs compare field by field with nulls equal; only an absent struct makes the test null.
     outcome = (
         F.when(F.isnull("old"), "inserted")

@@ -12,8 +12,11 @@ def quarantine_name(source: str) -> str:
 
 
 def quarantine(warehouse: Warehouse, source: str, batch: str, rows: DataFrame) -> None:
-    """Keep the refused rows of one batch, in place of those from an earlier try of that batch."""
-    warehouse.write_part(Table(quarantine_name(source), dict(rows.dtypes)), batch, rows)
+    """Add refused rows under the name of their batch, but not those that it holds already."""
+    table = Table(quarantine_name(source), dict(rows.dtypes))
+    if warehouse.has(table.name) and batch in warehouse.parts(table.name):
+        rows = rows.exceptAll(warehouse.read(table.name, [batch]).select(*rows.columns))
+    warehouse.write_part(table, batch, rows, mode="append")
 
 
 def quarantined_before(warehouse: Warehouse, source: str, batch: str) -> DataFrame | None:

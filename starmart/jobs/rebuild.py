@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.profiling import shapes
 from starmart.runtime import literal_rows
 from starmart.schema import Star, parents_first
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import STORED_MONTH, STORED_PART, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,8 @@ def _catalog_columns(spark: SparkSession, database: str) -> list[tuple]:
     for entry in spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect():
         qualified = f"{database}.{entry.tableName}"
         keys = dict(spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
-        for number, (name, data_type) in enumerate(spark.table(qualified).dtypes, start=1):
+        declared = spark.table(qualified).drop(STORED_MONTH, STORED_PART)
+        for number, (name, data_type) in enumerate(declared.dtypes, start=1):
             is_key, parent = keys.get("primary_key") == name, keys.get(f"foreign_key.{name}")
             found.append((entry.tableName, name, number, data_type, is_key, parent))
     return found

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_label, month_start
+from starmart.functions.dates import month_start
 from starmart.functions.measures import sum_hundredths, total
 from starmart.jobs.corrections import apply_decisions
 from starmart.operators.cleaning import ROW_NO, latest_changes, typed, without_nulls
-from starmart.operators.joins import lookup
+from starmart.operators.joins import keys_near, lookup
 from starmart.operators.reports import totals_by_attribute
 from starmart.runtime import pin, spool, union_all
 from starmart.schema import Table
-from starmart.sources.warehouse import Warehouse, months_of
+from starmart.sources.warehouse import Warehouse, parts_touched
 from starmart.stars import SALES
 
 MONTHLY_REVENUE = Table(
@@ -36,25 +36,25 @@ def _monthly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def store_monthly_revenue(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Summarise all sales by store and month."""
-    warehouse.replace(MONTHLY_REVENUE, _monthly_revenue(sales))
+def store_monthly_revenue(warehouse: Warehouse) -> None:
+    """Summarise all stored sales by store and month."""
+    warehouse.replace(MONTHLY_REVENUE, _monthly_revenue(warehouse.read(SALES.name)))
 
 
-def refresh_monthly_revenue(
-    warehouse: Warehouse, sales: DataFrame, corrections: DataFrame
-) -> DataFrame:
-    """Bring the summary of ``sales`` up to date with raw corrections; return the restated groups.
+def refresh_monthly_revenue(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
+    """Restate the summary for the raw corrections that the stored sales lack; return what changed.
 
     The months that a corrected sale leaves or enters are recomputed rather than adjusted, so a
-    repeated refresh changes nothing. All other months stay as they are stored.
+    repeated refresh changes nothing. Of the other months only ids and dates near the corrected ids
+    are read, and their summaries stay as they are stored.
     """
     decisions = spool(typed(latest_changes(corrections, SALES.key), SALES))
+    nearby = keys_near(warehouse.read(SALES.name), decisions, SALES.key, "sale_date")
     old_and_new = union_all(
-        [sales.join(decisions, SALES.key, "left_semi"), decisions.where(~F.col("is_void"))]
+        [nearby.join(decisions, SALES.key, "left_semi"), decisions.where(~F.col("is_void"))]
     )
-    months = months_of(old_and_new, "sale_date")
-    affected = sales.where(month_label("sale_date").isin(months))
+    months = parts_touched(SALES, old_and_new)
+    affected = warehouse.read(SALES.name, months)
     sides = {
         "old": warehouse.read(MONTHLY_REVENUE.name, months),
         "new": _monthly_revenue(apply_decisions(affected, decisions)),
@@ -67,7 +67,7 @@ def refresh_monthly_revenue(
         .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in figures["old"] + figures["new"]))
     )
     fresh = compared.where(F.col("new_sales") > 0).select(*group, *figures["new"])
-    warehouse.overwrite_months(MONTHLY_REVENUE.name, months, fresh.toDF(*MONTHLY_REVENUE.columns))
+    warehouse.replace_parts(MONTHLY_REVENUE.name, months, fresh.toDF(*MONTHLY_REVENUE.columns))
     return compared.where("old_sales != new_sales OR old_revenue != new_revenue")
 
 

@@ -1,10 +1,14 @@
 """Joins from many rows to one row per key that hold up when a single key dominates."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_KEY_CELLS = 64
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -21,11 +25,28 @@ def lookup(
     return rows.join(per_key.withColumns(same_key), keys, how).withColumns(same_key)
 
 
-def keys_near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored keys that lie within the range of a batch's keys.
+def keys_near(stored: DataFrame, batch: DataFrame, key: str, *others: str) -> DataFrame:
+    """The stored keys, with any ``others`` columns, in the ranges where a batch has keys.
 
-    The range reaches the Parquet scan. Where ids rise over time, checking a new batch therefore
-    reads the recent files of a table and only the footers of the others.
+    The ranges reach the Parquet scan. Where ids rise over time, checking a new batch therefore
+    reads the recent files of a table, those around any old id that it repeats, and only the footers
+    of the others.
     """
+    stored = stored.select(key, *others)
+    if not stored.inputFiles():
+        return stored
     low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
+    ranges = [(low, high)]
+    if isinstance(low, int) and low < high:
+        cell = F.floor((F.col(key).cast("double") - low) / ((high - low) // _KEY_CELLS + 1))
+        cells = batch.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+        ranges = _joined_neighbours(sorted(cells))
+    return stored.where(reduce(or_, (F.col(key).between(F.lit(a), F.lit(b)) for a, b in ranges)))
+
+
+def _joined_neighbours(cells: Sequence[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """One range for each run of consecutive cells, given their number, lowest and highest key."""
+    numbers = {number for number, _, _ in cells}
+    lows = [low for number, low, _ in cells if number - 1 not in numbers]
+    highs = [high for number, _, high in cells if number + 1 not in numbers]
+    return list(zip(lows, highs, strict=True))

@@ -148,9 +148,9 @@ def build_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored store-by-month summary after corrections; return the restated figures."""
     landed, warehouse = Landed(spark, data_dir), staging.new_warehouse(spark, RETAIL)
-    sales = landed.prepared_once(SALES, "transaction_id", "store_id", "sale_date", "sale_amount")
-    summaries.store_monthly_revenue(warehouse, sales)
-    return summaries.refresh_monthly_revenue(warehouse, sales, landed.read("sale_corrections"))
+    warehouse.replace(SALES, landed.prepared(SALES))
+    summaries.store_monthly_revenue(warehouse)
+    return summaries.refresh_monthly_revenue(warehouse, landed.read("sale_corrections"))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

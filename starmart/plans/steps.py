@@ -71,7 +71,7 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored production runs, read through the catalog as a SQL user would read them."""
     database = staging.loaded_warehouse(Landed(spark, data_dir), PRODUCTION).attach()
-    return spark.table(f"{database}.{RUNS.name}")
+    return spark.table(f"{database}.{RUNS.name}").select(*RUNS.columns)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

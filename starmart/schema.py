@@ -36,6 +36,7 @@ class Table:
         enriched: Columns that prepared files lack and the load adds.
         header_aliases: For a column, another header that files may use for it.
         month_of: A date column by whose month the stored files are divided.
+        bucket_of: Or else a column by whose hash they are divided, into ``buckets`` parts.
     """
 
     name: str
@@ -49,6 +50,8 @@ class Table:
     enriched: Sequence[str] = ()
     header_aliases: Mapping[str, str] = field(default_factory=dict)
     month_of: str | None = None
+    bucket_of: str | None = None
+    buckets: int = 16
 
     def __post_init__(self) -> None:
         for name in (self.name, *self.columns):
@@ -56,8 +59,8 @@ class Table:
         for data_type in self.columns.values():
             if not _TYPE.fullmatch(data_type):
                 raise DeclarationError(f"{self.name} uses the unsupported type {data_type!r}")
-        mentioned = {self.key, self.month_of, *self.foreign_keys, *self.labels, *self.defaults}
-        mentioned.update(self.computed, self.enriched, self.header_aliases)
+        mentioned = {self.key, self.month_of, self.bucket_of, *self.foreign_keys, *self.labels}
+        mentioned.update(self.defaults, self.computed, self.enriched, self.header_aliases)
         if unknown := sorted(mentioned - {None, *self.columns}):
             raise DeclarationError(f"{self.name} has no column {', '.join(unknown)}")
 

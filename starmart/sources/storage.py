@@ -10,6 +10,7 @@ class Storage:
     """The file system that holds ``folder``, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path(folder)
         self._files: JavaObject = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -44,14 +45,17 @@ class Storage:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
+        """Create or replace a small file, whose content appears whole or not at all."""
         unfinished = f"{name}.{uuid.uuid4().hex}"
         stream = self._files.create(self._located(unfinished))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(unfinished, name)
+        if self.exists(name):
+            self._move_over(unfinished, name)
+        else:
+            self.move(unfinished, name)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file, creating the folder that it goes to."""
@@ -68,5 +72,12 @@ class Storage:
         """Have the folder, which the caller has just made, removed when the JVM ends."""
         self._files.deleteOnExit(self._path(self.folder))
 
+    def _move_over(self, name: str, existing: str) -> None:
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._located(name), self._located(existing), options)
+
     def _located(self, name: str) -> JavaObject:
         return self._path(self.path(name))

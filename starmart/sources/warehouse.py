@@ -6,21 +6,26 @@ leaves the old table intact, on any file system and without a metastore. The mar
 table's declaration, so a later session finds columns and keys where it finds the data::
 
     <location>/<database>/<table>/<blue or green>/_table.json
-    <location>/<database>/<table>/<blue or green>/part=<month or batch>/*.parquet
+    <location>/<database>/<table>/<blue or green>/part=<month, bucket or batch>/*.parquet
+
+Single parts are replaced in the same way. Each has a twin folder, ``part=<name>.b``, and the marker
+says which of the two is live, so any number of parts change in one step.
 
 One job at a time may write to a table.
 """
 
+import datetime
 import hashlib
 import json
 import re
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.functions.columns import sql_string
+from starmart.functions.columns import quoted, sql_string
 from starmart.functions.dates import month_label
 from starmart.operators.cleaning import conform
 from starmart.operators.keys import ParentKeys
@@ -28,9 +33,13 @@ from starmart.runtime import literal_rows
 from starmart.schema import Table, check_name
 from starmart.sources.storage import Storage
 
+# The partition columns that divided tables have in the catalog.
+STORED_MONTH, STORED_PART = "stored_month", "stored_part"
+
 _SLOTS = ("blue", "green")
-_MARKER = "_table.json"
-_PART = "part"
+# Revisions of a slot take turns, so the one before stays readable while the next is written.
+_MARKERS = ("_table.json", "_table.b.json")
+_PART, _TWIN = "part", ".b"
 
 
 class MissingTableError(LookupError):
@@ -46,11 +55,28 @@ def short_digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
+def part_of(table: Table) -> Column | None:
+    """The part in which a row is stored, if the table is divided by month or by hash."""
+    if table.month_of:
+        return month_label(table.month_of)
+    if table.bucket_of:
+        value = F.col(table.bucket_of).cast(table.columns[table.bucket_of])
+        return F.pmod(F.xxhash64(value), table.buckets).cast("string")
+    return None
+
+
+def parts_touched(table: Table, rows: DataFrame) -> list[str]:
+    """The parts of a table that some rows belong in. The calendar or the buckets bound them."""
+    return sorted(part for (part,) in rows.select(part_of(table)).distinct().collect())
+
+
 @dataclass(frozen=True)
 class _Version:
     table: Table
     generation: int
     properties: Mapping[str, Any]
+    revision: int = 0
+    in_twin: Sequence[str] = ()
 
     @property
     def slot(self) -> str:
@@ -59,6 +85,23 @@ class _Version:
     def successor(self, table: Table, properties: Mapping[str, Any]) -> "_Version":
         return _Version(table, self.generation + 1, {**self.properties, **properties})
 
+    def revised(self, parts: Collection[str], properties: Mapping[str, Any]) -> "_Version":
+        """The same slot, with these parts in their other folders."""
+        return replace(
+            self,
+            properties={**self.properties, **properties},
+            revision=self.revision + 1,
+            in_twin=sorted(set(self.in_twin) ^ set(parts)),
+        )
+
+    def label(self, part: str) -> str:
+        return part + _TWIN * (part in self.in_twin)
+
+    def folder(self, part: str) -> str:
+        if not re.fullmatch(r"[\w+-]+", part):
+            raise ValueError(f"{part!r} cannot name a part of {self.table.name}")
+        return f"{self.slot}/{_PART}={self.label(part)}"
+
 
 class Warehouse:
     """The database ``name`` below ``location``. Databases at one location are independent."""
@@ -86,21 +129,26 @@ class Warehouse:
         """What was recorded together with the table's content."""
         return self._live(name).properties
 
+    def fingerprint(self, name: str) -> str:
+        """A value that changes with every write to the table, found without opening its files."""
+        live = self._live(name)
+        return f"{live.generation}.{live.revision}.{self._storage.size(live.slot)}"
+
     def parts(self, name: str) -> list[str]:
-        """The months or batches into which the table's files are divided, in order."""
-        prefix = f"{_PART}="
-        entries = self._storage.names(self._live(name).slot)
-        return [entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)]
+        """The months, buckets or batches into which the table's files are divided, in order."""
+        return self._parts(self._live(name)) or []
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only some of its parts."""
-        live = self._live(name)
-        if parts is None:
-            return self._scan(live.table, [live.slot])
-        wanted = [part for part in self.parts(name) if part in parts]
-        if not wanted:
-            return self._scan(live.table, [live.slot]).limit(0)
-        return self._scan(live.table, [f"{live.slot}/{_PART}={part}" for part in wanted])
+        """The table as it is now, or only some of its parts; no other folder is then opened."""
+        return self._scan(self._live(name), parts)
+
+    def read_days(self, name: str, first: datetime.date, last: datetime.date) -> DataFrame:
+        """The rows from one day to another of a table divided by month, from those months alone."""
+        day = self.declaration(name).month_of
+        if day is None:
+            raise ValueError(f"{name} is not divided by month")
+        months = [m for m in self.parts(name) if first.isoformat()[:7] <= m <= last.isoformat()[:7]]
+        return self.read(name, months).where(F.col(day).between(first, last))
 
     def read_without(self, name: str, part: str) -> DataFrame:
         """The table apart from one part, which the caller is usually about to write."""
@@ -121,36 +169,45 @@ class Warehouse:
         self._truncate(table, version.slot)
         self._publish(version)
 
+    def record(self, name: str, **properties: Any) -> None:
+        """Record ``properties`` on top of earlier ones, leaving the content as it is."""
+        self._publish(self._live(name).revised([], properties))
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Checking keys is up to the caller."""
         live = self._live(name)
-        self._writer(live.table, rows).mode("append").parquet(self._storage.path(live.slot))
-        self._refresh_catalog(name)
+        self._writer(live, rows).mode("append").parquet(self._storage.path(live.slot))
+        self._update_catalog(live)
 
-    def write_part(self, table: Table, part: str, rows: DataFrame) -> None:
-        """Make these rows the content of one named part, so that writing twice doubles nothing."""
-        if not re.fullmatch(r"[\w-]+", part):
-            raise ValueError(f"{part!r} cannot name a part of {table.name}")
+    def write_part(self, table: Table, part: str, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Make these rows the content of one named part, or with ``"append"`` add them to it."""
         self.create(table)
-        path = self._storage.path(f"{self._live(table.name).slot}/{_PART}={part}")
-        conform(rows, table).write.mode("overwrite").parquet(path)
-        self._refresh_catalog(table.name)
-
-    def overwrite_months(self, name: str, months: Collection[str], rows: DataFrame) -> None:
-        """Make these rows the content of the given months, and leave all other months alone.
-
-        The months change one after another. ``rows`` must not be read from the table itself, so
-        that a stopped call can be repeated.
-        """
-        live = self._live(name)
-        filled = months_of(rows, live.table.month_of)
-        if stray := sorted(set(filled) - set(months)):
-            raise ValueError(f"rows for {name} lie outside the months to overwrite: {stray}")
-        writer = self._writer(live.table, rows).option("partitionOverwriteMode", "dynamic")
+        live = self._live(table.name)
+        conform(rows, table).write.mode(mode).parquet(self._storage.path(live.folder(part)))
+        self._update_catalog(live)
+
+    def replace_parts(
+        self,
+        name: str,
+        parts: Collection[str],
+        rows: DataFrame,
+        expected_rows: int | None = None,
+        **properties: Any,
+    ) -> None:
+        """Like `replace`, but for some months or buckets; the files of all others stay untouched."""
+        live, observation = self._live(name), Observation()
+        version, part = live.revised(parts, properties), part_of(live.table)
+        to_idle_folders = _divided(live.table, rows, ~part.isin(*live.in_twin))
+        observed = to_idle_folders.observe(observation, F.collect_set(part).alias("parts"))
+        writer = observed.write.partitionBy(_PART).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._storage.path(live.slot))
-        for month in set(months) - set(filled):
-            self._truncate(live.table, f"{live.slot}/{_PART}={month}")
-        self._refresh_catalog(name)
+        filled = set(observation.get["parts"])
+        if stray := sorted(filled - set(parts)):
+            raise ValueError(f"rows for {name} lie outside the parts to replace: {stray}")
+        for emptied in set(parts) - filled:
+            self._truncate(live.table, version.folder(emptied))
+        self._check_count(version, parts, expected_rows)
+        self._publish(version)
 
     def replace(
         self, table: Table, rows: DataFrame, expected_rows: int | None = None, **properties: Any
@@ -163,12 +220,9 @@ class Warehouse:
         version = _Version(table, 0, properties)
         if versions := self._versions(table.name):
             version = versions[-1].successor(table, properties)
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
+        writer = self._writer(version, rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._storage.path(version.slot))
-        if expected_rows is not None:
-            written = self._scan(table, [version.slot]).count()
-            if written != expected_rows:
-                raise RowCountError(f"{table.name}: wrote {written} rows, not {expected_rows}")
+        self._check_count(version, None, expected_rows)
         self._publish(version)
 
     def drop(self, name: str) -> None:
@@ -185,7 +239,9 @@ class Warehouse:
     def attach(self) -> str:
         """Make the tables readable through SQL, and return the name of their catalog database.
 
-        The database is created if it is absent, and follows all later changes.
+        The database is created if it is absent, and follows all later changes. A table divided by
+        month gains the partition column `STORED_MONTH`, such as ``2025-09``; a filter on it opens
+        only those months. Other divided tables gain `STORED_PART`.
         """
         location = sql_string(self._storage.folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
@@ -194,30 +250,47 @@ class Warehouse:
         return self.database
 
     def _versions(self, name: str) -> list[_Version]:
-        """The finished slots of a table, the live one last."""
-        markers = [f"{name}/{slot}/{_MARKER}" for slot in _SLOTS]
+        """The finished states of a table, the live one last."""
+        markers = [f"{name}/{slot}/{marker}" for slot in _SLOTS for marker in _MARKERS]
         found = [json.loads(self._storage.read_text(m)) for m in markers if self._storage.exists(m)]
-        return [
-            _Version(Table(**marker["table"]), marker["generation"], marker["properties"])
-            for marker in sorted(found, key=lambda marker: marker["generation"])
-        ]
+        versions = [_Version(**marker | {"table": Table(**marker["table"])}) for marker in found]
+        return sorted(versions, key=lambda version: (version.generation, version.revision))
 
     def _live(self, name: str) -> _Version:
         if versions := self._versions(name):
             return versions[-1]
         raise MissingTableError(f"there is no table {name} in {self._storage.folder}")
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self._storage.path, folders))
+    def _parts(self, version: _Version) -> list[str] | None:
+        """The parts that have a live folder, or None if the slot has no part folders at all."""
+        entries = (entry.partition("=") for entry in self._storage.names(version.slot))
+        labels = {label for column, _, label in entries if column == _PART}
+        parts = {label.removesuffix(_TWIN) for label in labels}
+        return sorted(part for part in parts if version.label(part) in labels) if labels else None
+
+    def _scan(self, version: _Version, wanted: Collection[str] | None) -> DataFrame:
+        ddl, root, stored = version.table.ddl, self._storage.path(version.slot), self._parts(version)
+        if stored is None and wanted is None:
+            return self.spark.read.schema(ddl).parquet(root)
+        parts = [part for part in stored or [] if wanted is None or part in wanted]
+        if not parts:
+            return literal_rows(self.spark, [], ddl)
+        reader = self.spark.read.schema(f"{ddl}, {_PART} string").option("basePath", root)
+        files = reader.parquet(*(self._storage.path(version.folder(part)) for part in parts))
+        labels = ", ".join(sql_string(version.label(part)) for part in parts)
+        return files.where(f"{_PART} IN ({labels})").drop(_PART)
+
+    def _check_count(
+        self, version: _Version, parts: Collection[str] | None, expected: int | None
+    ) -> None:
+        if expected is not None and (written := self._scan(version, parts).count()) != expected:
+            raise RowCountError(f"{version.table.name}: wrote {written} rows, not {expected}")
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = conform(rows, table)
-        if table.month_of is None:
-            return rows.write
-        # Rebalancing gives a small month one file and spreads a large one over many tasks.
-        by_month = rows.withColumn(_PART, month_label(table.month_of)).hint("rebalance", _PART)
-        return by_month.write.partitionBy(_PART)
+    def _writer(self, version: _Version, rows: DataFrame) -> DataFrameWriter:
+        part = part_of(version.table)
+        if part is None:
+            return conform(rows, version.table).write
+        return _divided(version.table, rows, part.isin(*version.in_twin)).write.partitionBy(_PART)
 
     def _truncate(self, table: Table, folder: str) -> None:
         if self._storage.exists(folder):
@@ -225,33 +298,43 @@ class Warehouse:
             no_rows.write.mode("overwrite").parquet(self._storage.path(folder))
 
     def _publish(self, version: _Version) -> None:
-        self._storage.write_text(f"{version.slot}/{_MARKER}", json.dumps(asdict(version)))
-        if self._is_attached():
-            self._register(version)
+        marker = f"{version.slot}/{_MARKERS[version.revision % 2]}"
+        self._storage.write_text(marker, json.dumps(asdict(version)))
+        self._update_catalog(version)
 
     def _is_attached(self) -> bool:
         return self.spark.catalog.databaseExists(self.database)
 
-    def _refresh_catalog(self, name: str) -> None:
-        qualified = f"{self.database}.{name}"
-        if self._is_attached() and self.spark.catalog.tableExists(qualified):
-            self.spark.catalog.refreshTable(qualified)
+    def _update_catalog(self, version: _Version) -> None:
+        if self._is_attached():
+            self._register(version)
 
     def _register(self, version: _Version) -> None:
-        table = version.table
+        table, parts = version.table, self._parts(version)
+        qualified = f"{self.database}.{quoted(table.name)}"
+        column = STORED_MONTH if table.month_of else STORED_PART
+        is_divided = parts is not None or part_of(table) is not None
         keys = {f"foreign_key.{name}": parent for name, parent in table.foreign_keys.items()}
         keys["primary_key"] = table.key or ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{table.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.sql(
-            f"CREATE TABLE {self.database}.{table.name} ({table.ddl}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) "
-            f"LOCATION {sql_string(self._storage.path(version.slot))} TBLPROPERTIES ("
+            f"CREATE TABLE {qualified} ({table.ddl}) USING parquet "
+            + (f"PARTITIONED BY ({column} string) " if is_divided else "")
+            + f"LOCATION {sql_string(self._storage.path(version.slot))} TBLPROPERTIES ("
             + ", ".join(f"{sql_string(name)} = {sql_string(value)}" for name, value in keys.items())
             + ")"
         )
-
-
-def months_of(rows: DataFrame, day: str) -> list[str]:
-    """The labels of the months in a date column, in order. The calendar bounds their number."""
-    labels = rows.select(day).distinct().select(month_label(day)).distinct()
-    return sorted(label for (label,) in labels.collect())
+        if parts:
+            partitions = " ".join(
+                f"PARTITION ({column} = {sql_string(part)}) "
+                f"LOCATION {sql_string(self._storage.path(version.folder(part)))}"
+                for part in parts
+            )
+            self.spark.sql(f"ALTER TABLE {qualified} ADD {partitions}")
+
+
+def _divided(table: Table, rows: DataFrame, to_twin: Column) -> DataFrame:
+    """The table's columns, and the label of the folder that each row goes to."""
+    label = F.concat(part_of(table), F.when(to_twin, _TWIN).otherwise(""))
+    # Rebalancing gives a small part one file and spreads a large one over many tasks.
+    return conform(rows, table).withColumn(_PART, label).hint("rebalance", _PART)

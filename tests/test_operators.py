@@ -59,6 +59,9 @@ def test_the_key_range_of_a_batch_reaches_the_scan(spark, tmp_path):
     near = keys_near(spark.read.parquet(str(tmp_path / "stored")), spark.range(98, 120), "id")
     assert rows_of(near) == [(98,), (99,)]
     assert "GreaterThanOrEqual(id,98)" in plan_of(near)
+    with_an_old_id = spark.range(98, 120).union(spark.range(3, 4))
+    near = keys_near(spark.read.parquet(str(tmp_path / "stored")), with_an_old_id, "id")
+    assert rows_of(near) == [(3,), (98,), (99,)]
 
 
 def test_totals_by_attribute_equal_those_of_a_plain_join():

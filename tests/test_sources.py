@@ -13,7 +13,7 @@ from starmart.schema import DeclarationError, Star, Table
 from starmart.sources import csv_files
 from starmart.sources.warehouse import MissingTableError, RowCountError, Warehouse
 from starmart.stars import CUSTOMERS, RETAIL, SALES
-from tests.frames import data_files, frame, rows_of, sale, stock
+from tests.frames import data_files, day, frame, plan_of, rows_of, sale, stock
 
 NUMBERS = Table("numbers", {"id": "bigint"}, key="id")
 
@@ -148,12 +148,39 @@ def test_overwriting_months_touches_no_other_month(warehouse):
     january = data_files(warehouse.location, "2024-01")
     february = frame(SALES.ddl, [sale(4, "2024-02-06")])
     with pytest.raises(ValueError, match="outside"):
-        warehouse.overwrite_months(SALES.name, ["2024-03"], february)
-    warehouse.overwrite_months(SALES.name, ["2024-02", "2024-03"], february)
+        warehouse.replace_parts(SALES.name, ["2024-03"], february)
+    warehouse.replace_parts(SALES.name, ["2024-02", "2024-03"], february)
     assert rows_of(warehouse.read(SALES.name), "transaction_id") == [(1,), (4,)]
     assert data_files(warehouse.location, "2024-01") == january
 
 
+def test_parts_take_turns_between_their_folders_and_appends_follow(spark, warehouse):
+    stock(warehouse, [sale(1), sale(2, "2024-02-05")])
+    name = f"{warehouse.attach()}.{SALES.name}"
+    for turn in range(3):
+        doubled = warehouse.read(SALES.name, ["2024-01"]).withColumn("store_id", F.lit(turn))
+        warehouse.replace_parts(SALES.name, ["2024-01"], doubled, turn + 1, turn=turn)
+        warehouse.append(SALES.name, frame(SALES.ddl, [sale(10 + turn)]))
+    with pytest.raises(RowCountError):
+        warehouse.replace_parts(SALES.name, ["2024-01"], frame(SALES.ddl, [sale(5)]), 2, turn=9)
+    expected = [(1, 2), (2, 7), (10, 2), (11, 2), (12, 7)]
+    for stored in (warehouse.read(SALES.name), spark.table(name)):
+        assert rows_of(stored, "transaction_id", "store_id") == expected
+    assert warehouse.properties(SALES.name) == {"turn": 2}
+
+
+def test_reading_one_month_opens_no_other(spark, warehouse):
+    stock(warehouse, [sale(n, f"2024-0{n}-05") for n in (1, 2, 3)] + [sale(4, "2024-02-20")])
+    table = f"{warehouse.attach()}.{SALES.name}"
+    for file in data_files(warehouse.location, "2024-01") | data_files(warehouse.location, "2024-03"):
+        Path(file).write_text("made unreadable by the test")
+    by_sql = f"SELECT * FROM {table} WHERE stored_month = '2024-02' AND sale_date < '2024-02-10'"
+    by_days = warehouse.read_days(SALES.name, day("2024-02-01"), day("2024-02-09"))
+    for february in (by_days, spark.sql(by_sql)):
+        assert rows_of(february, "transaction_id") == [(2,)]
+        assert "PartitionFilters: [isnotnull" in plan_of(february)
+
+
 def test_a_folder_that_is_no_table_is_never_overwritten(warehouse):
     notes = Path(warehouse.location, RETAIL.name, "notes", "blue", "keep.txt")
     notes.parent.mkdir(parents=True)
