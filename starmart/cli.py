@@ -27,7 +27,7 @@ from starmart.schema import Star
 from starmart.sources.csv_files import read_csv, with_file_order
 from starmart.sources.landed import Landed
 from starmart.sources.warehouse import MissingTableError, RowCountError, Warehouse, short_digest
-from starmart.stars import RETAIL, STARS
+from starmart.stars import ENRICHED, RETAIL, STARS
 from starmart.streaming.feeds import Pace
 from starmart.streaming.sales import start_sales_load
 
@@ -181,10 +181,12 @@ def _stream_sales(
     location: str,
     progress_folder: str,
     every: str | None = None,
+    database: str = ENRICHED.name,
 ) -> None:
-    """Load arriving Parquet files of raw sales into the enriched fact."""
+    """Load arriving Parquet files of raw sales into the stored fact."""
     pace = Pace(every=every)
-    start_sales_load(spark, input_folder, location, progress_folder, pace).awaitTermination()
+    stream = start_sales_load(spark, input_folder, location, progress_folder, pace, database)
+    stream.awaitTermination()
 
 
 def _query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:

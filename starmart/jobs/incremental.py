@@ -1,21 +1,25 @@
 """Add new deliveries of raw sales to the stored fact, each transaction once."""
 
 import datetime
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import total
+from starmart.functions.cells import to_number
+from starmart.functions.measures import from_hundredths, sum_hundredths
 from starmart.jobs.quarantine import quarantine
 from starmart.operators import keys
 from starmart.operators.cleaning import ROW_NO, typed
 from starmart.operators.joins import keys_near
-from starmart.runtime import pin_and_measure, run_together
+from starmart.runtime import literal_rows, pin_and_measure, run_together
 from starmart.schema import Table
 from starmart.sources.warehouse import Warehouse
 from starmart.stars import SALES, derive
 
+log = logging.getLogger(__name__)
+
 _KNOWN, _INSERTED = "known", "inserted"
 _COUNTS = ("rows_in", "null_id_rows", "known_rows", "repeated_rows", "orphan_rows", "inserted_rows")
 
@@ -32,11 +36,12 @@ LOAD_LOG = Table(
 
 def admit_sales(
     warehouse: Warehouse, batch: str, raw: DataFrame, also_known: DataFrame | None = None
-) -> dict[str, int]:
+) -> dict[str, float]:
     """Append the first row of each new transaction, and count the rows by what became of them.
 
     Rows without an id and orphans are quarantined under the name ``batch``. Ids that are stored,
-    or listed in ``also_known``, are skipped, so repeating a stopped call doubles nothing.
+    or listed in ``also_known``, are skipped, so repeating a stopped call doubles nothing. The counts
+    come with ``inserted_cents``, the revenue that was added.
     """
     fact = warehouse.declaration(SALES.name)
     key, reason, copies = F.col(fact.key), F.col(keys.REASON), F.col("_copies")
@@ -65,6 +70,7 @@ def admit_sales(
         repeated_rows=F.sum(F.when(reason != _KNOWN, copies - 1)),
         orphan_rows=F.count_if(reason == keys.ORPHAN),
         inserted_rows=F.count_if(reason == _INSERTED),
+        inserted_cents=sum_hundredths(F.when(reason == _INSERTED, to_number("sale_amount"))),
     )
     inserted = derive(typed(judged.where(reason == _INSERTED), fact), fact.enriched)
     refused = judged.where(reason.isin(keys.NULL_ID, keys.ORPHAN)).drop(copies)
@@ -75,20 +81,29 @@ def admit_sales(
             partial(quarantine, warehouse, fact.name, batch, refused),
         ],
     )
-    return {name: counts[name] or 0 for name in _COUNTS}
+    return {name: figure or 0 for name, figure in counts.items()}
 
 
 def load_delivery(warehouse: Warehouse, delivery: datetime.date, raw: DataFrame) -> None:
     """`admit_sales`, with an entry in ``load_log`` that also measures the fact afterwards.
 
-    A transaction that an earlier delivery had refused is judged afresh.
+    A transaction that an earlier delivery had refused is judged afresh. The fact's totals are
+    carried from one delivery to the next, and counted anew only if anything else has written to it.
     """
-    counts = admit_sales(warehouse, delivery.isoformat(), raw)
-    entry = warehouse.read(SALES.name).agg(
-        F.lit(delivery).alias("delivery"),
-        *(F.lit(rows).alias(name) for name, rows in counts.items()),
-        F.count("*").alias("rows_after"),
-        total("sale_amount").alias("revenue_after"),
-    )
     warehouse.create(LOAD_LOG)
-    warehouse.append(LOAD_LOG.name, entry)
+    rows, cents = _totals_so_far(warehouse)
+    figures = admit_sales(warehouse, delivery.isoformat(), raw)
+    rows, cents = rows + figures["inserted_rows"], cents + figures["inserted_cents"]
+    entry = [(delivery, *(figures[name] for name in _COUNTS), rows, cents)]
+    in_cents = literal_rows(warehouse.spark, entry, LOAD_LOG.ddl)
+    revenue = from_hundredths("revenue_after")
+    warehouse.append(LOAD_LOG.name, in_cents.withColumn("revenue_after", revenue))
+    warehouse.record(LOAD_LOG.name, fact=warehouse.fingerprint(SALES.name), rows=rows, cents=cents)
+
+
+def _totals_so_far(warehouse: Warehouse) -> tuple[int, float]:
+    carried = warehouse.properties(LOAD_LOG.name)
+    if carried.get("fact") == warehouse.fingerprint(SALES.name):
+        return carried["rows"], carried["cents"]
+    log.info("Counting all rows of %s", SALES.name)
+    return tuple(warehouse.read(SALES.name).agg(F.count("*"), sum_hundredths("sale_amount")).first())

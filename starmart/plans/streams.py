@@ -66,13 +66,12 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every correction with the sale rows that it met in time, or alone if it met none."""
     landed, warehouse = Landed(spark, data_dir), new_warehouse(spark, RETAIL)
-    _, corrections_folder = replay(
+    folders = replay(
         landed,
         {"raw_sales": "received_at", "sale_corrections": "changed_at"},
         partial(corrections.start_correction_audit, warehouse),
     )
-    corrections.close_correction_audit(warehouse, corrections_folder)
-    return warehouse.read(corrections.CORRECTION_AUDIT.name)
+    return corrections.close_correction_audit(warehouse, *folders)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Pair arriving corrections with the sales that they change, and expose those that find none."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.cells import to_number
 from starmart.operators.cleaning import without_nulls
-from starmart.runtime import literal_rows
+from starmart.runtime import literal_rows, pin_and_measure
 from starmart.schema import Table
 from starmart.sources.landed import SCHEMAS
 from starmart.sources.warehouse import Warehouse
@@ -14,6 +16,8 @@ from starmart.stars import SALES
 from starmart.streaming import feeds
 from starmart.streaming.feeds import CATCH_UP, Pace
 
+log = logging.getLogger(__name__)
+
 CORRECTION_AUDIT = Table(
     "correction_audit",
     {
@@ -48,6 +52,15 @@ def _audited(corrections: DataFrame) -> DataFrame:
     )
 
 
+def _matchable(sales: DataFrame) -> DataFrame:
+    return without_nulls(sales, "transaction_id").select(
+        "row_no",
+        "received_at",
+        F.col("transaction_id").alias("sale_id"),
+        to_number("sale_amount").alias("old_amount"),
+    )
+
+
 def start_correction_audit(
     warehouse: Warehouse,
     sales_folder: str,
@@ -60,8 +73,9 @@ def start_correction_audit(
     """Append to ``correction_audit`` each match of a correction with a row of its transaction.
 
     A correction matches from 24 hours before the sale landed to 14 days after. One that found
-    nothing is appended without a sale once both feeds have moved past its period. Each feed must
-    arrive in time order, give or take ``max_disorder``; the state then spans about two weeks.
+    nothing is appended without a sale once both feeds have moved past its period, so the state spans
+    about two weeks. A row that comes more than ``max_disorder`` out of time order cannot enter the
+    state; `close_correction_audit` finds its matches.
 
     The join is salted: the rows of one transaction are spread over ``lane_count`` keys of the
     state. That number must stay the same for as long as the progress folder is used.
@@ -73,15 +87,9 @@ def start_correction_audit(
         warehouse.write_part(CORRECTION_AUDIT, _END_OF_FEED, no_entries)
 
     sales = (
-        without_nulls(feeds.read_feed(spark, sales_folder, SALES.source, pace), "transaction_id")
-        .select(
-            "row_no",
-            "received_at",
-            F.col("transaction_id").alias("sale_id"),
-            F.pmod(F.xxhash64("row_no"), lane_count).alias("sale_lane"),
-            to_number("sale_amount").alias("old_amount"),
-            _clock("received_at").alias("sale_clock"),
-        )
+        _matchable(feeds.read_feed(spark, sales_folder, SALES.source, pace))
+        .withColumn("sale_lane", F.pmod(F.xxhash64("row_no"), lane_count))
+        .withColumn("sale_clock", _clock("received_at"))
         .withWatermark("sale_clock", max_disorder)
     )
     # A correction visits every lane. One without a transaction cannot match, and takes its own.
@@ -112,16 +120,31 @@ def start_correction_audit(
     )
 
 
-def close_correction_audit(warehouse: Warehouse, corrections_folder: str) -> None:
-    """After the stream has worked off both feeds, enter the corrections still waiting as unmatched.
+def close_correction_audit(
+    warehouse: Warehouse, sales_folder: str, corrections_folder: str
+) -> DataFrame:
+    """After the stream has worked off both feeds, append what it could not, and return the audit.
 
-    Starting the stream again withdraws these entries, since their sales may then still come.
+    That is the corrections still waiting, as unmatched, and the matches of rows that came too far
+    out of order, which are also logged. The table is only ever appended to, so a correction that
+    expired before its late sale came keeps its unmatched entry there; the result leaves it out.
+
+    Starting the stream again withdraws these entries, since more sales may then still come.
     """
-    streamed = warehouse.read_without(CORRECTION_AUDIT.name, _END_OF_FEED)
-    waiting = (
-        _audited(warehouse.spark.read.schema(SCHEMAS[_CORRECTIONS]).parquet(corrections_folder))
-        .distinct()
-        .join(streamed.select("change_id").distinct(), "change_id", "left_anti")
-        .withColumns({"row_no": F.lit(None), "old_amount": F.lit(None)})
+    reader, name = warehouse.spark.read, CORRECTION_AUDIT.name
+    sales = _matchable(reader.schema(SCHEMAS[SALES.source]).parquet(sales_folder))
+    changes = _audited(reader.schema(SCHEMAS[_CORRECTIONS]).parquet(corrections_folder)).distinct()
+    entry = F.struct("change_id", "row_no").alias("entry")
+    missing, measured = pin_and_measure(
+        changes.join(sales, F.expr(f"transaction_id = sale_id AND {_IN_TIME}"), "left")
+        .select(*CORRECTION_AUDIT.columns, entry)
+        .join(warehouse.read_without(name, _END_OF_FEED).select(entry), "entry", "left_anti"),
+        late_matches=F.count("row_no"),
     )
-    warehouse.write_part(CORRECTION_AUDIT, _END_OF_FEED, waiting)
+    if measured["late_matches"]:
+        log.warning("%d matches involve rows that came out of order", measured["late_matches"])
+    warehouse.write_part(CORRECTION_AUDIT, _END_OF_FEED, missing)
+
+    matched_late = without_nulls(missing, "row_no").withColumn("row_no", F.lit(None).cast("bigint"))
+    audit = warehouse.read(name).select("*", entry)
+    return audit.join(matched_late.select(entry).distinct(), "entry", "left_anti").drop("entry")

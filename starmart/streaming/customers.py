@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.cleaning import first_per_key, typed
 from starmart.runtime import union_all
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, parts_touched
 from starmart.stars import CUSTOMERS, derive
 from starmart.streaming import feeds
 from starmart.streaming.feeds import CATCH_UP, Pace
@@ -22,23 +22,26 @@ def start_customer_upsert(
     """Merge each batch of updates into the stored ``dim_customers``.
 
     The dimension gains ``last_change_id`` and ``last_changed_at``. An update wins only against an
-    earlier one, so neither the order of arrival nor a repeated batch changes the outcome.
+    earlier one, so neither the order of arrival nor a repeated batch changes the outcome. It is also
+    divided into buckets by id, and a batch rewrites only those that it touches.
     """
     declared = warehouse.declaration(CUSTOMERS.name)
-    table = replace(declared, columns={**declared.columns, **_LAST_CHANGE})
+    table = replace(declared, columns={**declared.columns, **_LAST_CHANGE}, bucket_of=declared.key)
     if table != declared:
-        never_changed = dict.fromkeys(_LAST_CHANGE, F.lit(None))
+        table = feeds.with_buckets(warehouse.spark, table, pace)
+        never_changed = {name: F.lit(None) for name in _LAST_CHANGE if name not in declared.columns}
         warehouse.replace(table, warehouse.read(table.name).withColumns(never_changed))
     newest_first = [F.desc_nulls_last("last_changed_at"), F.desc_nulls_last("last_change_id")]
 
     def merge(rows: DataFrame, batch: str) -> None:
-        stored, touched = warehouse.read(table.name), rows.select(table.key).distinct()
+        buckets = parts_touched(table, rows)
+        stored, touched = warehouse.read(table.name, buckets), rows.select(table.key).distinct()
         rivals = union_all(
             [stored.join(touched, table.key, "left_semi"), derive(rows, table.enriched)]
         )
         winners = first_per_key(rivals, [table.key], newest_first)
         others = stored.join(touched, table.key, "left_anti")
-        warehouse.replace(table, others.unionByName(winners), last_batch=batch)
+        warehouse.replace_parts(table.name, buckets, others.unionByName(winners), last_batch=batch)
 
     updates = feeds.read_feed(warehouse.spark, input_folder, "customer_updates", pace)
     states = typed(updates, table).withColumnsRenamed(

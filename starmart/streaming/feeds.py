@@ -7,7 +7,7 @@ given a name for the batch that stays the same then, and uses it to make a repea
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +39,8 @@ class Pace:
         files_per_batch: The most files of one feed in a batch; by default all that are new.
         every: An interval such as ``"5 minutes"`` to keep running at. By default the stream works
             off what has arrived and then stops.
-        state_partitions: The number of partitions for state, fixed at a stream's first start; by
-            default the session's number of shuffle partitions.
+        state_partitions: The number of partitions or table buckets for state, fixed at a stream's
+            first start; by default the session's number of shuffle partitions.
     """
 
     files_per_batch: int | None = None
@@ -59,12 +59,14 @@ def read_feed(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFr
     return reader.parquet(folder)
 
 
+def with_buckets(spark: SparkSession, table: Table, pace: Pace) -> Table:
+    """A table of state, with one bucket per state partition."""
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return replace(table, buckets=pace.state_partitions or default)
+
+
 def start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    progress_folder: str,
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], progress_folder: str, pace: Pace
 ) -> StreamingQuery:
     """Start or resume a stream that calls ``handle`` with the rows and the name of each batch."""
     stream_name = short_digest(progress_folder.rstrip("/"))
@@ -75,8 +77,7 @@ def start(
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     with _STARTING, _settings(spark, settings):
         return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", progress_folder)
+            stream.writeStream.option("checkpointLocation", progress_folder)
             .foreachBatch(lambda rows, number: handle(rows, f"{stream_name}-{number:08d}"))
             .trigger(**trigger)
             .start()

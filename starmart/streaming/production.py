@@ -15,9 +15,9 @@ from starmart.operators.balances import OPENING_PLACE, split_into_periods
 from starmart.operators.cleaning import first_per_key, without_nulls
 from starmart.operators.joins import keys_near
 from starmart.operators.keys import IS_ORPHAN, flag_orphans
-from starmart.runtime import pin, run_together
+from starmart.runtime import pin, pin_and_measure, run_together
 from starmart.schema import Table
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, part_of
 from starmart.stars import RUNS
 from starmart.streaming import feeds
 from starmart.streaming.feeds import CATCH_UP, Pace
@@ -48,9 +48,11 @@ DOWNTIME_BALANCES = Table(
     "downtime_balances",
     {"line_id": "bigint", "lost_hundredths": "double", "run_count": "bigint", "alerts": "bigint"},
     key="line_id",
+    bucket_of="line_id",
 )
-COUNTED_RUNS = Table("counted_runs", {"run_id": "bigint"}, key="run_id")
+COUNTED_RUNS = Table("counted_runs", {"run_id": "bigint", "batch": "string"})
 
+_BATCHES_PER_COMPACTION = 100
 _CONVERTED_CELLS = ("run_date", "units_produced", "defect_units", "downtime_minutes")
 
 
@@ -109,7 +111,8 @@ def start_maintenance_alerts(
     Files must arrive in ``row_no`` order. Only the first row of a run counts, however late its
     repeats come, and negative downtime counts as none.
     """
-    for table in (MAINTENANCE_ALERTS, DOWNTIME_BALANCES, COUNTED_RUNS):
+    balances = feeds.with_buckets(warehouse.spark, DOWNTIME_BALANCES, pace)
+    for table in (MAINTENANCE_ALERTS, balances, COUNTED_RUNS):
         warehouse.create(table)
     lost = hundredths(F.greatest(to_number("downtime_minutes"), F.lit(0.0)))
     runs = feeds.read_feed(warehouse.spark, input_folder, RUNS.source, pace).select(
@@ -121,15 +124,21 @@ def start_maintenance_alerts(
 
 
 def _raise_alerts(warehouse: Warehouse, limit_minutes: int, rows: DataFrame, batch: str) -> None:
-    """Handle one batch. The balances are written last, and mark it as done."""
+    """Handle the lines of one batch. Their balances are written last, and mark it as done."""
     if feeds.is_applied(warehouse, DOWNTIME_BALANCES, batch):
         return
-    counted = keys_near(warehouse.read_without(COUNTED_RUNS.name, batch), rows, "run_id")
-    new_runs = pin(first_per_key(rows, ["run_id"]).join(counted, "run_id", "left_anti"))
+    earlier = warehouse.read(COUNTED_RUNS.name).where(F.col("batch") != batch)
+    counted = keys_near(earlier, rows, "run_id")
+    new_runs, touched = pin_and_measure(
+        first_per_key(rows, ["run_id"]).join(counted, "run_id", "left_anti"),
+        buckets=F.collect_set(part_of(warehouse.declaration(DOWNTIME_BALANCES.name))),
+    )
+    lines = new_runs.select("line_id").distinct()
+    stored = warehouse.read(DOWNTIME_BALANCES.name, touched["buckets"])
 
     start = F.lit(OPENING_PLACE)
     entries = (
-        warehouse.read(DOWNTIME_BALANCES.name)
+        stored.join(lines, "line_id", "left_semi")
         .select("line_id", start, start, "lost_hundredths", "run_count", "alerts")
         .union(
             new_runs.select("line_id", "row_no", "run_id", "lost_hundredths", F.lit(1), F.lit(0))
@@ -152,8 +161,20 @@ def _raise_alerts(warehouse: Warehouse, limit_minutes: int, rows: DataFrame, bat
     run_together(
         warehouse.spark,
         [
-            partial(warehouse.write_part, COUNTED_RUNS, batch, new_runs),
+            partial(_note_as_counted, warehouse, batch, new_runs),
             partial(warehouse.write_part, MAINTENANCE_ALERTS, batch, alerts),
         ],
     )
-    warehouse.replace(DOWNTIME_BALANCES, balances, last_batch=batch)
+    balances = balances.unionByName(stored.join(lines, "line_id", "left_anti"))
+    warehouse.replace_parts(DOWNTIME_BALANCES.name, touched["buckets"], balances, last_batch=batch)
+
+
+def _note_as_counted(warehouse: Warehouse, batch: str, runs: DataFrame) -> None:
+    """Append a batch's ids. Now and then the small files are merged, in the order of the ids."""
+    name = COUNTED_RUNS.name
+    warehouse.append(name, runs.withColumn("batch", F.lit(batch)))
+    appended = warehouse.properties(name).get("appended", 0) + 1
+    if appended < _BATCHES_PER_COMPACTION:
+        warehouse.record(name, appended=appended)
+    else:
+        warehouse.replace(COUNTED_RUNS, warehouse.read(name).orderBy("run_id"), appended=0)

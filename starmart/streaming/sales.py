@@ -1,6 +1,6 @@
 """Streams of raw sales: the fact table itself, daily revenue, and the top customers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +10,9 @@ from starmart.jobs.incremental import admit_sales
 from starmart.jobs.quarantine import quarantined_before
 from starmart.operators.cleaning import typed, without_nulls
 from starmart.operators.reports import top_n, totals_by_attribute
-from starmart.runtime import cached
+from starmart.runtime import pin_and_measure
 from starmart.schema import Table
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, part_of
 from starmart.stars import CUSTOMERS, ENRICHED, ENRICHED_SALES, SALES
 from starmart.streaming import feeds
 from starmart.streaming.feeds import CATCH_UP, Pace
@@ -40,6 +40,23 @@ TOP_CUSTOMERS = Table(
         "share_pct": "double",
     },
 )
+CUSTOMER_YEAR_TOTALS = Table(
+    "customer_year_totals",
+    {"sale_year": "int", "customer_id": "bigint", "cents": "double"},
+    bucket_of="customer_id",
+)
+# Each bucket's own top customers of each year, beside the bucket's total for that year.
+BUCKET_LEADERS = Table(
+    "customer_year_leaders",
+    {
+        "bucket": "string",
+        "sale_year": "int",
+        "rank_no": "bigint",
+        "customer_id": "bigint",
+        "revenue": "double",
+        "bucket_cents": "double",
+    },
+)
 
 
 def start_sales_load(
@@ -48,8 +65,9 @@ def start_sales_load(
     location: str,
     progress_folder: str,
     pace: Pace = CATCH_UP,
+    database: str = ENRICHED.name,
 ) -> StreamingQuery:
-    """Append arriving sales to the enriched fact at ``location``, whose dimensions are loaded.
+    """Append arriving sales to the fact of a retail database, with the columns that it has.
 
     The first row of a transaction decides whether it is stored or quarantined. The fact and the
     quarantine themselves are the memory of past ids, so a repeat is dropped however late it comes,
@@ -107,26 +125,50 @@ def start_top_customers(
 ) -> StreamingQuery:
     """Publish each year's top ``n`` customers and their revenue shares after every batch.
 
-    A refund can bring back any customer, so the stream's state keeps a total for all of them.
+    A refund can bring back any customer, so a total is kept for all of them, in buckets by id. A
+    batch rewrites and ranks only the buckets that it touches, and the overall ranking is drawn from
+    the leaders of all buckets.
     """
+    warehouse.create(feeds.with_buckets(warehouse.spark, CUSTOMER_YEAR_TOTALS, pace))
+    warehouse.create(BUCKET_LEADERS, n=n)
     warehouse.create(TOP_CUSTOMERS)
+    totals = warehouse.declaration(CUSTOMER_YEAR_TOTALS.name)
+    if warehouse.properties(BUCKET_LEADERS.name)["n"] != n:
+        _rank_buckets(warehouse, totals, warehouse.parts(totals.name), n)
 
-    def publish(totals: DataFrame, batch: str) -> None:
-        with cached(totals):
-            dated = without_nulls(totals, "sale_year")
-            years = dated.groupBy("sale_year").agg(from_hundredths(F.sum("cents")).alias("overall"))
-            revenues = dated.withColumn("revenue", from_hundredths("cents"))
-            ranking = (
-                top_n(revenues, "revenue", "customer_id", n, within=["sale_year"])
-                .join(years, "sale_year")
-                .withColumn("share_pct", share_pct("revenue", "overall"))
-            )
-            warehouse.replace(TOP_CUSTOMERS, ranking, last_batch=batch)
+    def add(rows: DataFrame, batch: str) -> None:
+        group = ["sale_year", "customer_id"]
+        increments, touched = pin_and_measure(
+            without_nulls(rows, *group)
+            .groupBy(*group)
+            .agg(sum_hundredths("sale_amount").alias("cents")),
+            buckets=F.collect_set(part_of(totals)),
+        )
+        if not feeds.is_applied(warehouse, totals, batch):
+            both = increments.unionByName(warehouse.read(totals.name, touched["buckets"]))
+            summed = both.groupBy(*group).agg(F.sum("cents").alias("cents"))
+            warehouse.replace_parts(totals.name, touched["buckets"], summed, last_batch=batch)
+        _rank_buckets(warehouse, totals, touched["buckets"], n)
 
     sales = typed(feeds.read_feed(warehouse.spark, input_folder, SALES.source, pace), SALES)
-    per_customer = (
-        without_nulls(sales, "customer_id")
-        .groupBy(F.year("sale_date").alias("sale_year"), "customer_id")
-        .agg(sum_hundredths("sale_amount").alias("cents"))
+    yearly = sales.select(F.year("sale_date").alias("sale_year"), "customer_id", "sale_amount")
+    return feeds.start(yearly, add, progress_folder, pace)
+
+
+def _rank_buckets(warehouse: Warehouse, totals: Table, buckets: list[str], n: int) -> None:
+    """Find the leaders of some buckets anew, and publish the ranking over all leaders."""
+    group = ["bucket", "sale_year"]
+    changed = warehouse.read(totals.name, buckets).withColumns(
+        {"bucket": part_of(totals), "revenue": from_hundredths("cents")}
+    )
+    sums = changed.groupBy(*group).agg(F.sum("cents").alias("bucket_cents"))
+    fresh = top_n(changed.drop("cents"), "revenue", "customer_id", n, group).join(sums, group)
+    unchanged = warehouse.read(BUCKET_LEADERS.name).where(~F.col("bucket").isin(buckets))
+    warehouse.replace(BUCKET_LEADERS, unchanged.unionByName(fresh), n=n)
+
+    once_per_bucket = F.when(F.col("rank_no") == 1, F.col("bucket_cents"))
+    overall = from_hundredths(F.sum(once_per_bucket).over(Window.partitionBy("sale_year")))
+    leaders = warehouse.read(BUCKET_LEADERS.name).select(
+        "sale_year", "customer_id", "revenue", share_pct("revenue", overall).alias("share_pct")
     )
-    return feeds.start(per_customer, publish, progress_folder, pace, output_mode="complete")
+    warehouse.replace(TOP_CUSTOMERS, top_n(leaders, "revenue", "customer_id", n, ["sale_year"]))

@@ -1,12 +1,15 @@
 """Jobs that change a loaded warehouse must be safe to repeat, also after a stop."""
 
+import logging
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs import dimensions, summaries
-from starmart.jobs.corrections import PENDING_MONTHS, merge_corrections
+from starmart.jobs.corrections import merge_corrections
 from starmart.jobs.incremental import load_delivery
 from starmart.jobs.migrate import migrate_to_enriched, schema_version
+from starmart.sources.warehouse import Warehouse
 from starmart.stars import ENRICHED, PRODUCTS, SALES
 from tests.frames import correction, data_files, day, frame, moment, raw_sale, rows_of, sale, stock
 from tests.stops import stopping_at
@@ -41,21 +44,68 @@ def test_corrections_rewrite_only_their_months_and_survive_a_stop(warehouse):
             correction(4, "2024-08-01", None),
         ],
     )
-    with stopping_at("overwrite_months", SALES.name):
+    with stopping_at("replace_parts", SALES.name):
         merge_corrections(warehouse, changes)
-    # The stop may have come when a month's old files were gone and its new ones not yet there.
-    warehouse.write_part(SALES, "2024-02", frame(SALES.ddl, []))
 
     for _ in range(2):
         merged = merge_corrections(warehouse, changes)
         expected = [sale(1, "2024-02-06", amount=55.0), SEVEN_MONTHS[1], *SEVEN_MONTHS[3:]]
         assert rows_of(merged.drop("outcome")) == expected
     assert data_files(warehouse.location, "2024-07") == july
-    assert not warehouse.has(PENDING_MONTHS)
     refused = rows_of(warehouse.read("quarantine_sale_corrections"), "change_id", "reason")
     assert refused == [(2, "orphan"), (4, "null id")]
 
 
+@pytest.mark.parametrize("months", [1, 6])
+def test_few_months_or_most_change_in_one_step(warehouse, monkeypatch, months):
+    stock(warehouse, SEVEN_MONTHS)
+    july = data_files(warehouse.location, "2024-07")
+    voids = frame("sale_corrections", [correction(n, "2024-08-01", n + 1) for n in range(months)])
+
+    def stop_before_the_switch(*arguments):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Warehouse, "_check_count", stop_before_the_switch)
+        merge_corrections(warehouse, voids)
+    assert rows_of(warehouse.read(SALES.name)) == SEVEN_MONTHS
+    assert rows_of(merge_corrections(warehouse, voids).drop("outcome")) == SEVEN_MONTHS[months:]
+    assert data_files(warehouse.location, "2024-07") == july
+
+
+def test_a_later_merge_neither_undoes_newer_changes_nor_erases_refused_ones(warehouse):
+    stock(warehouse, [sale(1), sale(2)])
+    newer = [(1, "2024-08-05", 1, "50"), (2, "2024-08-05", 2), (3, "2024-08-05", None)]
+    older = [(4, "2024-08-01", 1, "7"), (5, "2024-08-01", 2, "7"), (6, "2024-08-01", None)]
+    for log in (newer, older):
+        merge_corrections(warehouse, frame("sale_corrections", [correction(*row) for row in log]))
+    assert rows_of(warehouse.read(SALES.name)) == [sale(1, amount=50.0)]
+    assert rows_of(warehouse.read("quarantine_sale_corrections"), "change_id") == [(3,), (6,)]
+
+    for at, name in (("2024-02-01", "New"), ("2024-01-01", "Old")):
+        update = frame("customer_updates", [(1, moment(at), 1, name, None, None)])
+        merged = dimensions.merge_customer_updates(warehouse, update)
+    assert rows_of(merged, "customer_name") == [("Bo",), ("New",)]
+
+
+def test_a_delivery_recounts_the_fact_only_after_another_write(warehouse, caplog):
+    caplog.set_level(logging.INFO, "starmart")
+    stock(warehouse, [sale(1)])
+
+    def recounts(*rows):
+        caplog.clear()
+        load_delivery(warehouse, day("2024-01-01"), frame("raw_sales", rows))
+        return "Counting all rows" in caplog.text
+
+    assert recounts(raw_sale(1, 2), raw_sale(2, 8, customer_id=9))
+    assert not recounts(raw_sale(3, 3, amount="0.5"), raw_sale(4, 9, customer_id=9))
+    warehouse.append(SALES.name, frame(SALES.ddl, [sale(4)]))
+    assert recounts(raw_sale(5, 5))
+    totals = rows_of(warehouse.read("load_log"), "rows_after", "revenue_after")
+    assert totals == [(2, 20.0), (3, 20.5), (5, 40.5)]
+    assert rows_of(warehouse.read("quarantine_fact_sales"), "transaction_id") == [(8,), (9,)]
+
+
 def test_a_stopped_migration_is_finished_by_the_next_run_and_merges_still_work(warehouse):
     stock(warehouse, [sale(1, "2024-04-05")])
     with stopping_at("replace", SALES.name):
@@ -99,16 +149,16 @@ def test_surrogate_keys_have_no_gaps_and_never_change(warehouse):
 
 
 def test_a_refresh_removes_emptied_groups_and_leaves_other_months_as_stored(warehouse):
-    sales = frame(SALES.ddl, SEVEN_MONTHS[:3])
-    summaries.store_monthly_revenue(warehouse, sales)
+    stock(warehouse, SEVEN_MONTHS[:3])
+    summaries.store_monthly_revenue(warehouse)
     march = data_files(warehouse.location, "2024-03")
     moved = frame("sale_corrections", [correction(1, "2024-08-01", 1, "5", date="2024-02-06")])
 
-    assert rows_of(summaries.refresh_monthly_revenue(warehouse, sales, moved)) == [
+    assert rows_of(summaries.refresh_monthly_revenue(warehouse, moved)) == [
         (7, day("2024-01-01"), 1, 10.0, 0, 0.0),
         (7, day("2024-02-01"), 1, 10.0, 2, 15.0),
     ]
-    assert summaries.refresh_monthly_revenue(warehouse, sales, moved).isEmpty()
+    assert summaries.refresh_monthly_revenue(warehouse, moved).isEmpty()
     stored = rows_of(warehouse.read(summaries.MONTHLY_REVENUE.name))
     assert stored == [(7, day("2024-02-01"), 2, 15.0), (7, day("2024-03-01"), 1, 10.0)]
     assert data_files(warehouse.location, "2024-03") == march

@@ -10,7 +10,7 @@ from starmart.sources.warehouse import Warehouse
 from starmart.stars import ENRICHED, SALES
 from starmart.streaming import corrections, customers, production, sales
 from starmart.streaming.feeds import Pace
-from tests.frames import correction, day, frame, moment, raw_sale, rows_of, sale, stock
+from tests.frames import correction, data_files, day, frame, moment, raw_sale, rows_of, sale, stock
 from tests.stops import stopping_at
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -33,6 +33,10 @@ def arrive(folder, name, rows):
     pq.write_table(frame(name, rows).toArrow(), f"{folder}/{uuid.uuid4()}.parquet")
 
 
+def raw_run(row_no, run_id, minutes, line_id=1):
+    return (row_no, run_id, None, line_id, 1, None, None, None, minutes, moment("2025-09-01"))
+
+
 def test_the_first_row_of_a_transaction_decides_for_good(spark, tmp_path, inbox, progress):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), ENRICHED.name)
     stock(warehouse, [sale(5)])
@@ -98,7 +102,7 @@ def test_a_correction_waits_for_its_sale_and_then_expires(warehouse, tmp_path, i
     arrive(changes, "sale_corrections", [early, early, correction(2, "2024-01-05", 2)])
     run()
     assert audit() == []
-    corrections.close_correction_audit(warehouse, changes)
+    corrections.close_correction_audit(warehouse, inbox, changes)
     assert audit() == [(1, None), (2, None)]
 
     repeats = [raw_sale(row_no, 1, at="2024-01-06") for row_no in range(2, 12)]
@@ -107,15 +111,49 @@ def test_a_correction_waits_for_its_sale_and_then_expires(warehouse, tmp_path, i
     run()
     assert audit() == [*((1, row_no) for row_no in range(2, 12)), (2, None)]
 
+    # One sale is two hours out of order, and one so late that its correction has expired.
+    late = [raw_sale(13, 3, at="2024-02-29 22:00"), raw_sale(14, 2, at="2024-01-04")]
+    arrive(inbox, "raw_sales", late)
+    run()
+    closed = corrections.close_correction_audit(warehouse, inbox, changes)
+    assert rows_of(closed.where("change_id > 1"), "change_id", "row_no") == [(2, 14), (3, 13)]
+
+
+@pytest.mark.parametrize(
+    ("start", "feed", "table", "row"),
+    [
+        (sales.start_top_customers, "raw_sales", "year_totals", lambda n, k: raw_sale(n, n, k)),
+        (
+            customers.start_customer_upsert,
+            "customer_updates",
+            "dim_customers",
+            lambda n, k: (n, moment("2024-01-01"), k, "Name", None, None),
+        ),
+        (
+            production.start_maintenance_alerts,
+            "raw_runs",
+            "downtime_balances",
+            lambda n, k: raw_run(n, n, "5", k),
+        ),
+    ],
+)
+def test_a_batch_of_one_row_writes_one_bucket(warehouse, inbox, progress, start, feed, table, row):
+    stock(warehouse)
+    arrive(inbox, feed, [row(number, number) for number in range(60)])
+    start(warehouse, inbox, progress).awaitTermination()
+    before = data_files(warehouse.location, table)
+    arrive(inbox, feed, [row(60, 7)])
+    start(warehouse, inbox, progress).awaitTermination()
+    assert len(before) >= 8
+    assert len(data_files(warehouse.location, table) - before) == 1
+
 
 @pytest.mark.parametrize("after_writing", [False, True])
-def test_each_maintenance_alert_is_raised_once(warehouse, inbox, progress, after_writing):
-    def raw_run(row_no, run_id, minutes, line_id=1):
-        return (row_no, run_id, None, line_id, 1, None, None, None, minutes, moment("2025-09-01"))
-
+def test_each_alert_is_raised_once(warehouse, inbox, progress, after_writing, monkeypatch):
+    monkeypatch.setattr(production, "_BATCHES_PER_COMPACTION", 2)
     first = [raw_run(1, 1, "500"), raw_run(2, 2, "400"), raw_run(3, 3, "900", line_id=None)]
     arrive(inbox, "raw_runs", first)
-    with stopping_at("replace", production.DOWNTIME_BALANCES.name, after_writing):
+    with stopping_at("replace_parts", production.DOWNTIME_BALANCES.name, after_writing):
         production.start_maintenance_alerts(warehouse, inbox, progress).awaitTermination()
     arrive(inbox, "raw_runs", [raw_run(4, 3, "900"), raw_run(5, 4, "-1"), raw_run(6, 5, "79.995")])
     production.start_maintenance_alerts(warehouse, inbox, progress).awaitTermination()
