@@ -31,12 +31,12 @@ _MIN_EVIDENCE = 10.0
 
 
 def excess_defect_causes(
-    runs: DataFrame, lines: DataFrame, products: DataFrame, causes: int = 5, max_attributes: int = 2
+    runs: DataFrame, lines: DataFrame, products: DataFrame, causes: int = 5
 ) -> DataFrame:
     """Up to ``causes`` findings in order of evidence. An attribute that is null means "any".
 
-    All units start with the same expected defect rate. Each step scores every combination of up
-    to ``max_attributes`` values by the Poisson log-likelihood ratio of its defects against those
+    All units start with the same expected defect rate. Each step scores every combination of
+    values, of any depth, by the Poisson log-likelihood ratio of its defects against those
     expected, takes the best, and corrects the expectation for it. A later finding therefore
     explains something new, and is not a bad product showing up again under each of its lines.
     """
@@ -56,9 +56,7 @@ def excess_defect_causes(
     findings = []
     expected = F.col("units_produced") * ((totals["defects"] or 0) / (totals["units"] or 1))
     for rank_no in range(1, causes + 1):
-        best = _strongest(
-            cells.withColumn("expected", expected), totals["defects"] or 0, max_attributes
-        )
+        best = _strongest(cells.withColumn("expected", expected), totals["defects"] or 0)
         if best is None:
             break
         risk = best.defect_units / best.expected
@@ -71,11 +69,11 @@ def excess_defect_causes(
     return literal_rows(runs.sparkSession, findings, f"rank_no int, {attributes}, {_FIGURES}")
 
 
-def _strongest(cells: DataFrame, all_defects: int, max_attributes: int) -> Row | None:
+def _strongest(cells: DataFrame, all_defects: int) -> Row | None:
     """The combination of non-null values with the most evidence of an excess, if any has enough."""
     groupings = [
         list(names)
-        for size in range(1, max_attributes + 1)
+        for size in range(1, len(_ATTRIBUTES) + 1)
         for names in combinations(_ATTRIBUTES, size)
         if not any(pair <= set(names) for pair in _IMPLIED)
     ]

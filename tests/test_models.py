@@ -139,6 +139,18 @@ def test_root_causes_find_what_was_planted_and_nothing_else(spark):
     ]
 
 
+def test_a_three_way_cause_is_found_whole(spark):
+    rng = np.random.default_rng(3)
+    runs = []
+    for n in range(3000):
+        cell = int(rng.integers(8)), int(rng.integers(6)), "DN"[n % 2]
+        defects = int(rng.binomial(1000, 0.05 if cell == (5, 2, "N") else 0.01))
+        runs.append(run(n, *cell[:2], defects, shift=cell[2]))
+    lines = frame(LINES.ddl, [(n, "", f"Plant {n % 2}", 1) for n in range(8)])
+    found = excess_defect_causes(frame(RUNS.ddl, runs), lines, foods("AABBCC"))
+    assert rows_of(found, "rank_no", "line_id", "product_id", "shift_name") == [(1, 5, 2, "N")]
+
+
 def test_the_forecast_beats_repeating_last_week_without_seeing_the_horizon(landed, sales):
     products = landed.prepared(PRODUCTS)
     result = backtest_revenue(sales, products).orderBy("category", "sale_date").toPandas()
