@@ -14,7 +14,7 @@ from starmart.jobs.rebuild import create_star, row_counts
 from starmart.operators import keys
 from starmart.operators.cleaning import conform, typed
 from starmart.operators.joins import keys_near, lookup
-from starmart.runtime import cached, literal_rows, pin_and_measure, run_together, union_all
+from starmart.runtime import literal_rows, pin_and_measure, run_together, spool, union_all
 from starmart.schema import Star, Table
 from starmart.sources.csv_files import read_prepared
 from starmart.sources.warehouse import Warehouse
@@ -96,7 +96,7 @@ def _check_batch(
     stored = batch.limit(0)
     if warehouse.has(table.name):
         if warehouse.declaration(table.name).columns != table.columns:
-            raise ValueError(f"{table.name} is stored with other columns; rebuild the star first")
+            raise ValueError(f"{table.name} is stored with other columns; migrate it first")
         stored = keys_near(warehouse.read(table.name), batch, table.key)
     counts = keys.count_violations(batch, table.key, stored, parents).first()
     log.info("%s: %d source rows", table.name, counts.offered_rows)
@@ -118,12 +118,23 @@ def enforce_keys(
     return checks
 
 
-def append_checked(warehouse: Warehouse, star: Star, batches: Batches) -> list[BatchCheck]:
+def as_stored(warehouse: Warehouse, table: Table) -> Table:
+    """The table's stored declaration if that only adds derived columns, as a migration does."""
+    stored = warehouse.declaration(table.name) if warehouse.has(table.name) else table
+    is_extension = table.columns.items() <= stored.columns.items()
+    return stored if is_extension and stored.prepared_columns == table.prepared_columns else table
+
+
+def append_checked(
+    warehouse: Warehouse, star: Star, batches: Batches, as_of: datetime.date | None = None
+) -> list[BatchCheck]:
     """Append a batch to each table, dimensions first, or to none if any row breaks a key.
 
+    The enriched columns that a table has are derived on the way, tenure up to ``as_of``.
     The checks read the key columns and the write all, so a batch must give the same rows each time.
     """
-    batches = {table.name: conform(batches[table.name], table) for table in star.tables}
+    star = Star(star.name, [as_stored(warehouse, table) for table in star.tables])
+    batches = {t.name: conform(derive(batches[t.name], t.enriched, as_of), t) for t in star.tables}
     checks = enforce_keys(warehouse, star, batches)
     create_star(warehouse, star)
     for table in star.tables:
@@ -135,13 +146,13 @@ def load_table(
     warehouse: Warehouse, table: Table, rows: DataFrame, as_of: datetime.date | None = None
 ) -> BatchCheck:
     """Type, enrich, check and append the rows of one table whose parents are already stored."""
-    batch = conform(derive(typed(rows, table), table.enriched, as_of), table)
-    with cached(batch):
-        check = _check_batch(warehouse, table, batch, warehouse.parent_keys(table))
-        if check.violations:
-            raise KeyViolationError([check])
-        warehouse.create(table)
-        warehouse.append(table.name, batch)
+    table = as_stored(warehouse, table)
+    batch = spool(conform(derive(typed(rows, table), table.enriched, as_of), table))
+    check = _check_batch(warehouse, table, batch, warehouse.parent_keys(table))
+    if check.violations:
+        raise KeyViolationError([check])
+    warehouse.create(table)
+    warehouse.append(table.name, batch)
     return check
 
 
@@ -158,7 +169,8 @@ def compare_row_counts(warehouse: Warehouse, intakes: Sequence[Intake]) -> DataF
     return literal_rows(warehouse.spark, findings, ROW_COUNT_CHECKS.ddl)
 
 
-def _record_row_counts(warehouse: Warehouse, intakes: Sequence[Intake]) -> DataFrame:
+def record_row_counts(warehouse: Warehouse, intakes: Sequence[Intake]) -> DataFrame:
+    """`compare_row_counts`, with the findings kept in ``row_count_checks``."""
     findings = compare_row_counts(warehouse, intakes)
     warehouse.replace(ROW_COUNT_CHECKS, findings)
     return findings
@@ -185,16 +197,16 @@ def load_star(
 ) -> DataFrame:
     """Load a star's prepared CSV files into its database at ``location``.
 
-    Enriched columns are derived on the way, tenure up to ``as_of``. Raises `KeyViolationError`
-    before anything is written. Returns PASS or FAIL per table, as kept in ``row_count_checks``.
+    Enriched columns, also those that a migration added, are derived on the way, tenure up to
+    ``as_of``. Raises `MalformedFileError` or `KeyViolationError` before anything is written. Returns
+    PASS or FAIL per table, as kept in ``row_count_checks``.
     """
     warehouse = Warehouse(spark, location, star.name)
     batches = read_batches(spark, star, prepared_folder, as_of)
     before = row_counts(warehouse, star.table_names)
-    with cached(*batches.values()):
-        checks = append_checked(warehouse, star, batches)
+    checks = append_checked(warehouse, star, batches, as_of)
     intakes = [Intake(c.table_name, c.offered_rows, 0, before[c.table_name]) for c in checks]
-    return _record_row_counts(warehouse, intakes)
+    return record_row_counts(warehouse, intakes)
 
 
 def load_declaration(
@@ -220,7 +232,7 @@ def load_declaration(
     for table, check in zip(star.tables, checks):
         refused = _append_or_quarantine(warehouse, table, batches[table.name], batch)
         intakes.append(Intake(table.name, check.offered_rows, refused, before[table.name]))
-    return _record_row_counts(warehouse, intakes)
+    return record_row_counts(warehouse, intakes)
 
 
 def _append_or_quarantine(warehouse: Warehouse, table: Table, rows: DataFrame, batch: str) -> int:

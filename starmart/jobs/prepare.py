@@ -4,15 +4,22 @@ from collections.abc import Mapping
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cells import to_label
 from starmart.operators import keys
 from starmart.operators.cleaning import fill_missing, prepared, typed
-from starmart.runtime import cached, literal_rows, pin_and_measure, run_together
+from starmart.runtime import literal_rows, run_together, spool, spool_and_measure
 from starmart.schema import Star, Table
-from starmart.sources.csv_files import find_file, prepared_name, read_csv, read_raw, write_csv
+from starmart.sources.csv_files import (
+    FAULT,
+    find_file,
+    prepared_name,
+    read_csv,
+    read_raw,
+    write_csv,
+)
 from starmart.sources.storage import Storage
 from starmart.stars import derive
 
@@ -21,7 +28,8 @@ _DROPPED = {
     "repeated_rows": keys.REPEATED,
     "orphan_rows": keys.ORPHAN,
 }
-_FIGURES = ("rows_in", *_DROPPED, "kept_rows", "labels_changed", "null_cells")
+_FIGURES = ("rows_in", *_DROPPED, "kept_rows", "labels_changed", "null_cells", "broken_rows")
+_LINE = "_line"
 
 
 def completed(rows: DataFrame, table: Table) -> DataFrame:
@@ -48,20 +56,24 @@ def prepare_files(
 ) -> DataFrame:
     """Write a prepared CSV output for each of the star's raw CSV files, replacing earlier ones.
 
-    A row is dropped if it has no id, repeats the id of an earlier row, or is an orphan. Dropped
-    rows go to ``<prepared_folder>/quarantine`` as they came, with the reason. Returns one row of
-    counts per input.
+    A row is dropped if its line is broken (it does not fit the header, or has an unreadable id), if
+    it has no id, repeats the id of an earlier row, or is an orphan. Dropped rows go to
+    ``<prepared_folder>/quarantine`` as they came, with the reason. Returns one row of counts per
+    input.
     """
     output = Storage(spark, prepared_folder)
     for table in star.tables:
         if find_file(spark, raw_folder, table.source_name) == output.path(prepared_name(table)):
             raise ValueError(f"preparing {table.source_name} would overwrite its own input")
-    readers = [partial(read_raw, spark, raw_folder, table) for table in star.tables]
-    raw = {table.name: rows for table, rows in zip(star.tables, run_together(spark, readers))}
-    with cached(*raw.values()):
-        accounts = run_together(
-            spark, [partial(_prepare_table, star, table, raw, output) for table in star.tables]
-        )
+
+    def parse(table: Table) -> tuple[str, DataFrame]:
+        rows = read_raw(spark, raw_folder, table)
+        return table.name, spool(rows.withColumn(_LINE, F.monotonically_increasing_id()))
+
+    raw = dict(run_together(spark, [partial(parse, table) for table in star.tables]))
+    accounts = run_together(
+        spark, [partial(_prepare_table, star, table, raw, output) for table in star.tables]
+    )
     schema = ", ".join(["table_name string", *(f"{name} bigint" for name in _FIGURES)])
     return literal_rows(spark, accounts, schema)
 
@@ -69,19 +81,25 @@ def prepare_files(
 def _prepare_table(
     star: Star, table: Table, raw: Mapping[str, DataFrame], output: Storage
 ) -> tuple:
-    reason = F.col(keys.REASON)
-    relabelled = (~to_label(name).eqNullSafe(F.col(name)) for name in table.labels)
-    judged, figures = pin_and_measure(
-        keys.with_drop_reason(raw[table.name], table.key, keys.parent_keys(star, table, raw)),
-        rows_in=F.count("*"),
-        labels_changed=F.count_if(reason.isNull() & reduce(or_, relabelled, F.lit(False))),
+    reason, rows = F.col(keys.REASON), raw[table.name]
+    sound = {name: lines.where(F.isnull(FAULT)).drop(FAULT) for name, lines in raw.items()}
+    judged = keys.with_drop_reason(sound[table.name], table.key, keys.parent_keys(star, table, sound))
+    dropped, figures = spool_and_measure(
+        judged.unionByName(rows.withColumnRenamed(FAULT, keys.REASON)).where(reason.isNotNull()),
+        broken_rows=F.count_if(~reason.isin(*_DROPPED.values())),
         **{name: F.count_if(reason == why) for name, why in _DROPPED.items()},
     )
-    spark, path = judged.sparkSession, output.path(prepared_name(table))
-    write_csv(judged.where(reason.isNotNull()), output.path(f"quarantine/{table.source_name}"))
-    write_csv(completed(typed(judged.where(reason.isNull()), table), table), path)
+    write_csv(dropped.drop(_LINE), output.path(f"quarantine/{table.source_name}"))
+
+    path, labels = output.path(prepared_name(table)), Observation()
+    relabelled = (~to_label(name).eqNullSafe(F.col(name)) for name in table.labels)
+    others = rows.join(dropped.select(_LINE), _LINE, "left_anti").observe(
+        labels, F.count_if(reduce(or_, relabelled, F.lit(False))).alias("labels_changed")
+    )
+    write_csv(completed(typed(others, table), table), path)
 
-    written = read_csv(spark, path)
+    written = read_csv(rows.sparkSession, path)
     kept, *filled = written.agg(F.count("*"), *map(F.count, table.source_columns)).first()
-    figures |= {"kept_rows": kept, "null_cells": kept * len(filled) - sum(filled)}
+    figures |= labels.get | {"rows_in": rows.count(), "kept_rows": kept}
+    figures["null_cells"] = kept * len(filled) - sum(filled)
     return (table.source_name, *(figures[name] for name in _FIGURES))

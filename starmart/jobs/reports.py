@@ -1,8 +1,6 @@
 """Report jobs: read raw files or the warehouse, log the findings, and export them as CSV."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,9 +10,9 @@ from pyspark.sql import functions as F
 from starmart.analytics import production
 from starmart.analytics.sales import revenue_by_category, revenue_by_region, top_customer_names
 from starmart.operators.cleaning import first_per_key, typed
-from starmart.runtime import cached, literal_rows, pin, run_together, union_all
+from starmart.runtime import literal_rows, pin, run_together, union_all
 from starmart.schema import Table
-from starmart.sources.csv_files import read_raw, write_csv
+from starmart.sources.csv_files import FAULT, LINE_TEXT, read_raw, without_faults, write_csv
 from starmart.sources.warehouse import Warehouse
 from starmart.stars import CUSTOMERS, FOOD_PRODUCTS, LINES, PRODUCTION, PRODUCTS, RUNS, SALES
 
@@ -31,37 +29,26 @@ class _RetailFiles:
     row_counts: dict[str, int]
 
 
-@contextmanager
-def _retail_files(spark: SparkSession, raw_folder: str) -> Iterator[_RetailFiles]:
-    """Parse the three raw files once for all reports made within the block."""
-    customers, products, sales = run_together(
-        spark,
-        [
-            partial(read_raw, spark, raw_folder, CUSTOMERS),
-            partial(read_raw, spark, raw_folder, PRODUCTS),
-            partial(read_raw, spark, raw_folder, SALES, ordered=False),
-        ],
-    )
-    sales = typed(sales.select("customer_id", "product_id", "sale_amount"), SALES)
-    with cached(sales):
-        counts = run_together(
-            spark,
-            [
-                partial(_count_dimension, customers, CUSTOMERS),
-                partial(_count_dimension, products, PRODUCTS),
-                sales.count,
-            ],
-        )
-        row_counts = {}
-        for table, rows in zip((CUSTOMERS, PRODUCTS, SALES), counts):
-            log.info("%s: %d rows, %d columns", table.source, rows, len(table.source_columns))
-            row_counts[table.source] = rows
-        yield _RetailFiles(
-            sales,
-            typed(first_per_key(customers, [CUSTOMERS.key]), CUSTOMERS),
-            first_per_key(products, [PRODUCTS.key]),
-            row_counts,
-        )
+def _retail_files(spark: SparkSession, raw_folder: str) -> _RetailFiles:
+    """Parse the three raw files once for all reports, refusing any that has a broken line."""
+
+    def dimension(table: Table) -> tuple[DataFrame, int]:
+        rows = without_faults(read_raw(spark, raw_folder, table), table.source)
+        return first_per_key(rows, [table.key]), _count_dimension(rows, table)
+
+    def fact() -> tuple[DataFrame, int]:
+        raw = read_raw(spark, raw_folder, SALES, ordered=False)
+        needed = raw.select("customer_id", "product_id", "sale_amount", FAULT, LINE_TEXT)
+        rows = without_faults(typed(needed, SALES), SALES.source)
+        return rows, rows.count()
+
+    readers = [partial(dimension, CUSTOMERS), partial(dimension, PRODUCTS), fact]
+    (customers, products, sales), counts = zip(*run_together(spark, readers))
+    row_counts = {}
+    for table, rows in zip((CUSTOMERS, PRODUCTS, SALES), counts):
+        log.info("%s: %d rows, %d columns", table.source, rows, len(table.source_columns))
+        row_counts[table.source] = rows
+    return _RetailFiles(sales, typed(customers, CUSTOMERS), products, row_counts)
 
 
 def _count_dimension(raw: DataFrame, table: Table) -> int:
@@ -73,6 +60,7 @@ def _count_dimension(raw: DataFrame, table: Table) -> int:
 
 
 def _log_leader(ranking: DataFrame, label: str) -> DataFrame:
+    ranking = pin(ranking)
     if top := ranking.where(F.col("rank_no") == 1).first():
         log.info("Top %s: %s ($%s)", label, top[label], f"{top.revenue:,.2f}")
     return ranking
@@ -89,10 +77,10 @@ def _revenue_rankings(files: _RetailFiles) -> list[DataFrame]:
 
 
 def _in_rank_order(ranking: DataFrame, label: str, measure: str) -> DataFrame:
-    """A ranking for people to read: a double would be written as ``1.2E7``, a decimal is not."""
+    """A ranking for people to read, in which a double is not written as ``1.2E7``."""
     is_double = dict(ranking.dtypes)[measure] == "double"
-    figure = F.col(measure).cast("decimal(38, 2)") if is_double else measure
-    return ranking.orderBy("rank_no").select(label, figure)
+    in_full = F.replace(F.format_number(measure, 2), F.lit(",")).alias(measure)
+    return ranking.orderBy("rank_no").select(label, in_full if is_double else measure)
 
 
 def _export(spark: SparkSession, output_folder: str, reports: dict[str, DataFrame]) -> None:
@@ -107,8 +95,8 @@ def sales_report(spark: SparkSession, raw_folder: str) -> DataFrame:
 
     The result has one row per ``section`` and ``label``.
     """
-    with _retail_files(spark, raw_folder) as files:
-        rankings = dict(zip(("region", "category"), _revenue_rankings(files)))
+    files = _retail_files(spark, raw_folder)
+    rankings = dict(zip(("region", "category"), _revenue_rankings(files)))
     sections = [
         ranking.select(F.lit(label), label, "revenue", "rank_no")
         .toDF("section", "label", "figure", "rank_no")
@@ -132,14 +120,16 @@ def concentration_report(
     """
     if top_n < 1:
         raise ValueError(f"the number of customers must be at least 1, not {top_n}")
-    with _retail_files(spark, raw_folder) as files:
-        top, (regions, categories) = run_together(
-            spark,
-            [
-                lambda: pin(top_customer_names(files.sales, files.customers, top_n)),
-                partial(_revenue_rankings, files),
-            ],
-        )
+    files = _retail_files(spark, raw_folder)
+    top, (regions, categories) = run_together(
+        spark,
+        [
+            lambda: _log_leader(
+                top_customer_names(files.sales, files.customers, top_n), "customer_name"
+            ),
+            partial(_revenue_rankings, files),
+        ],
+    )
     reports = {
         "sales_by_region": _in_rank_order(regions, "region", "revenue"),
         "sales_by_category": _in_rank_order(categories, "category", "revenue"),
@@ -154,7 +144,9 @@ def concentration_report(
 
 
 def _log_share(top: Row | None, top_n: int) -> None:
-    log.info("The top %d customers hold %.1f%% of revenue", top_n, top.share_pct if top else 0)
+    share, part, whole = (top.share_pct, top.top_revenue, top.total_revenue) if top else (0, 0, 0)
+    amounts = f"${part:,.2f} of ${whole:,.2f}"
+    log.info("The top %d customers hold %.1f%% of revenue (%s)", top_n, share, amounts)
 
 
 def production_rankings(
@@ -165,9 +157,9 @@ def production_rankings(
         *run_together(
             runs.sparkSession,
             [
-                partial(production.units_by_line_name, runs, lines),
-                partial(production.mean_defect_rate_by_category, runs, products),
-                partial(production.total_downtime_by_shift, runs),
+                lambda: pin(production.units_by_line_name(runs, lines)),
+                lambda: pin(production.mean_defect_rate_by_category(runs, products)),
+                lambda: pin(production.total_downtime_by_shift(runs)),
             ],
         )
     )
@@ -177,7 +169,10 @@ def production_report(spark: SparkSession, location: str, output_folder: str) ->
     """Export the production warehouse's three rankings and their leaders, and return the latter."""
     warehouse = Warehouse(spark, location, PRODUCTION.name)
     rankings = production_rankings(*(warehouse.read(t.name) for t in (RUNS, LINES, FOOD_PRODUCTS)))
-    insights = rankings.insights()
+    findings = rankings.insights().collect()
+    for finding in findings:
+        log.info("%s: %s (%s)", *finding)
+    insights = literal_rows(spark, findings, "metric string, value string, detail string").coalesce(1)
     reports = {
         name: _in_rank_order(rows, *rows.columns[:2]) for name, rows in vars(rankings).items()
     }

@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -42,7 +41,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder for as long
+    as the application runs.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -51,6 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="starmart-")
+        Storage(spark, folder).remove_at_exit()
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -98,17 +99,6 @@ def _keep_and_measure(
     return keep(observed), observation.get
 
 
-@contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Cache frames for the length of a block that reads them more than once."""
-    fresh = [frame.persist() for frame in frames if not frame.is_cached]
-    try:
-        yield
-    finally:
-        for frame in fresh:
-            frame.unpersist()
-
-
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:

@@ -1,18 +1,30 @@
 """Headed CSV files. What is written here reads back unchanged, whatever the text holds."""
 
+import logging
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cells import read_as
+from starmart.functions.cells import is_missing, read_as
 from starmart.functions.columns import quoted
 from starmart.operators.cleaning import ROW_NO, typed
-from starmart.operators.ordered import position, sliced_window
+from starmart.operators.joins import lookup
+from starmart.operators.ordered import running_sum, sliced_window
+from starmart.runtime import spool, spool_and_measure
 from starmart.schema import Table
 from starmart.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
+# Why a line cannot be trusted, and its text in that case.
+FAULT, LINE_TEXT = "fault", "line_text"
+MALFORMED_LINE, UNREADABLE_ID = "malformed line", "unreadable id"
+
+_RAGGED = "_ragged_line"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -26,15 +38,29 @@ _NULL_VALUE = "\uffff"
 _MAX_ROWS_PER_FILE = 2_000_000
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+class MalformedFileError(ValueError):
+    """A file has lines that do not fit its header, or ids that cannot be read."""
+
+
+def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """A CSV file, or a folder of files with equal headers, with every cell as a string.
 
-    Pass ``multi_line=False`` if no field holds a line break; a large file is then read by many
-    tasks at once. A file whose header differs from the others is an error.
+    A file is read by many tasks at once unless a field holds a line break. By default a parallel
+    scan for unclosed quotes finds that out; ``multi_line`` saves the scan. A line with more or
+    fewer fields than the header is an error, and so is a header that differs from the others.
     """
-    return spark.read.csv(
-        path, multiLine=multi_line, nullValue=_NULL_VALUE, enforceSchema=False, **_DIALECT
-    )
+    return spark.read.options(**_options(spark, path, multi_line), mode="FAILFAST").csv(path)
+
+
+def _options(spark: SparkSession, path: str, multi_line: bool | None) -> dict:
+    if multi_line is None:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+        unclosed = spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1))
+        if multi_line := unclosed.count() > 0:
+            log.info("%s has fields that span lines; each of its files is read by one task", path)
+    # With columns pruned, the parser would not notice a line that has too many fields.
+    strictness = {"enforceSchema": False, "columnPruning": False}
+    return {"multiLine": multi_line, "nullValue": _NULL_VALUE, **strictness, **_DIALECT}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -76,7 +102,7 @@ def bind_columns(cells: DataFrame, table: Table, names: Sequence[str]) -> DataFr
         return re.sub(r"[\W_]", "", name).lower()
 
     headers = {plain(header): header for header in reversed(cells.columns)}
-    bound = {ROW_NO: ROW_NO} if ROW_NO in cells.columns else {}
+    bound = {name: name for name in (ROW_NO, _RAGGED) if name in cells.columns}
     for name in names:
         alias = table.header_aliases.get(name, name)
         bound[name] = headers.get(plain(name)) or headers.get(plain(alias))
@@ -88,31 +114,60 @@ def bind_columns(cells: DataFrame, table: Table, names: Sequence[str]) -> DataFr
 def with_file_order(cells: DataFrame) -> DataFrame:
     """Give freshly read files a ``row_no``: their own, or else the row's place in the files."""
     if ROW_NO in cells.columns:
-        return cells.withColumn(ROW_NO, F.col(ROW_NO).cast("bigint"))
-    # Straight after the scan, the rising id follows the order of the rows in a block of a file.
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("within_block"),
-    )
-    placed = cells.select(F.struct("*").alias("cells"), place.alias("place"))
-    return sliced_window(placed, [], ["place"], row_no=position()).select(ROW_NO, "cells.*")
+        return cells.withColumn(ROW_NO, F.col(ROW_NO).try_cast("bigint"))
+    # Straight after the scan, the rising id counts the rows of a block of a file. So only the
+    # blocks need sorting, and not the rows.
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
+    rising = F.monotonically_increasing_id().alias("rising")
+    placed = spool(cells.select(F.struct("*").alias("cells"), block, rising))
+    blocks = placed.groupBy("block").agg(F.count("*").alias("size"), F.max("rising").alias("last"))
+    ends = sliced_window(blocks, [], ["block"], end=running_sum("size"))
+    shifts = spool(ends.select("block", (F.col("end") - F.col("last")).alias("shift")))
+    row_no = (F.col("rising") + F.col("shift")).alias(ROW_NO)
+    return lookup(placed, shifts, "block").select(row_no, "cells.*")
 
 
 def read_raw(spark: SparkSession, folder: str, table: Table, ordered: bool = True) -> DataFrame:
-    """A table's raw file with its keys typed and its other cells as written.
+    """A table's raw file with its keys typed, its other cells as written, and any `FAULT`.
 
-    ``ordered`` makes sure that there is a ``row_no``, which costs a sort if the file has none.
+    ``ordered`` makes sure that there is a ``row_no``.
     """
-    cells = read_csv(spark, find_file(spark, folder, table.source_name))
-    raw = bind_columns(with_file_order(cells) if ordered else cells, table, table.source_columns)
+    path = find_file(spark, folder, table.source_name)
+    raw = _read_checked(spark, path, table, table.source_columns, ordered)
     keys = (table.key, *table.foreign_keys)
     return raw.withColumns({name: read_as(name, table.columns[name]) for name in keys})
 
 
 def read_prepared(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table's prepared file in the declared types."""
-    names = table.prepared_columns
-    has_text = any(table.columns[name] == "string" for name in names)
-    cells = read_csv(spark, find_file(spark, folder, prepared_name(table)), multi_line=has_text)
-    return typed(bind_columns(cells, table, names).select(*names), table)
+    """A table's prepared file in the declared types, parsed once; see `without_faults`."""
+    path = find_file(spark, folder, prepared_name(table))
+    cells = _read_checked(spark, path, table, table.prepared_columns, ordered=False)
+    return without_faults(typed(cells.drop(ROW_NO), table), prepared_name(table))
+
+
+def without_faults(rows: DataFrame, name: str) -> DataFrame:
+    """Set the rows of a file down as Parquet, and raise `MalformedFileError` if any has a `FAULT`."""
+    example = F.concat(FAULT, F.lit(": "), F.left(LINE_TEXT, F.lit(200)))
+    stored, faults = spool_and_measure(rows, count=F.count(FAULT), example=F.min(example))
+    if faults["count"]:
+        raise MalformedFileError(f"{name} has {faults['count']} broken lines ({faults['example']})")
+    return stored.drop(FAULT, LINE_TEXT)
+
+
+def _read_checked(
+    spark: SparkSession, path: str, table: Table, names: Sequence[str], ordered: bool
+) -> DataFrame:
+    """The named cells of each line, with its `FAULT` and, if it has one, its `LINE_TEXT`."""
+    options = _options(spark, path, None)
+    header = spark.read.options(**options).csv(path).schema
+    reader = spark.read.schema(header.add(_RAGGED, "string"))
+    cells = reader.options(**options, columnNameOfCorruptRecord=_RAGGED).csv(path)
+    cells = bind_columns(with_file_order(cells) if ordered else cells, table, names)
+    ids = [name for name in names if table.columns[name] == "bigint"]
+    is_unreadable = (~is_missing(name) & read_as(name, "bigint").isNull() for name in ids)
+    fault = F.when(F.isnotnull(_RAGGED), MALFORMED_LINE).when(
+        reduce(or_, is_unreadable, F.lit(False)), UNREADABLE_ID
+    )
+    text = F.coalesce(_RAGGED, F.array_join(F.array(*names), ",", ""))
+    judged = cells.withColumn(FAULT, fault)
+    return judged.withColumn(LINE_TEXT, F.when(F.isnotnull(FAULT), text)).drop(_RAGGED)
