@@ -31,7 +31,7 @@ from starmart.functions.measures import (
 from starmart.operators.calendars import fill_gaps
 from starmart.operators.cleaning import without_nulls
 from starmart.operators.joins import lookup
-from starmart.operators.ordered import previous, sliced_window
+from starmart.operators.ordered import position, previous, sliced_window
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.reports import highest_first, leader, ranked, totals_by_attribute
 from starmart.runtime import pin_and_measure, union_all
@@ -182,7 +182,8 @@ def maintenance_ranking(runs: DataFrame, lines: DataFrame) -> DataFrame:
             ratio("stop_span", F.col("stop_days") - 1).alias("days_between_stops"),
         )
     )
-    return ranked(figures, "downtime_minutes", "line_id", within=["plant"])
+    worst_first = highest_first("downtime_minutes", "line_id")
+    return sliced_window(figures, ["plant"], worst_first, rank_no=position())
 
 
 def effectiveness(runs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from starmart.functions.measures import (
     ratio,
     share_pct,
     sum_hundredths,
+    whole_hundredths,
 )
 from starmart.operators.calendars import fill_gaps
 from starmart.operators.cleaning import first_per_key, normalize_text, without_nulls
@@ -62,11 +63,12 @@ def top_customer_names(sales: DataFrame, customers: DataFrame, n: int = 5) -> Da
     """The ``n`` names with most revenue, to show how much the business depends on a few accounts.
 
     Namesakes merge. Every row repeats ``top_revenue``, ``total_revenue`` and ``share_pct``; the
-    total covers named customers only.
+    total adds up the rounded revenues of all names.
     """
     named = without_nulls(customers, "customer_name")
     per_name, measured = pin_and_measure(
-        cents_by(sales, named, "customer_id", "customer_name"), total=revenue()
+        cents_by(sales, named, "customer_id", "customer_name"),
+        total=from_hundredths(F.sum(whole_hundredths("cents"))),
     )
     totals = per_name.select("customer_name", from_hundredths("cents").alias("revenue"))
     top_cents = F.sum(hundredths("revenue")).over(Window.partitionBy())

@@ -3,7 +3,7 @@
 Money and minutes are added up in hundredths. Whole hundredths are integers, which a double adds
 without error up to 2**53, so a total does not depend on partitioning or task retries, and partial
 totals can be stored, merged and subtracted freely. Unlike a decimal column this stays on Spark's
-fast aggregation path and has no magnitude at which it fails.
+fast aggregation path and raises no error: larger totals lose precision, and from 1e300 are infinite.
 """
 
 from pyspark.sql import Column
@@ -62,7 +62,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def share_pct(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``100 * part / whole``, or 0 if there is no whole to have a share of."""
-    return F.coalesce(percent(part, whole), F.lit(0.0))
+    return F.coalesce(F.try_divide(part, whole) * 100.0, F.lit(0.0))
 
 
 def format_money(amount: ColumnOrName) -> Column:

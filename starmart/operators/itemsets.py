@@ -53,18 +53,16 @@ class Baskets:
         frequent = spool(_frequent(occurrences, 1, min_support))
         for size in range(2, max_size + 1):
             kept = spool(occurrences.join(frequent, item_columns(size - 1), "left_semi"))
-            occurrences = self._grow(kept, size, min_support)
-            if size > 2:
-                # The set without its first item has to be frequent too, which rules out most.
-                rest = item_columns(size)[1:]
-                occurrences = occurrences.join(frequent.toDF(*rest, SUPPORT), rest, "left_semi")
+            occurrences = self._grow(kept, frequent, size, min_support)
             frequent = spool(_frequent(occurrences, size, min_support))
             yield size, frequent
 
-    def _grow(self, occurrences: DataFrame, size: int, min_support: int) -> DataFrame:
+    def _grow(
+        self, occurrences: DataFrame, frequent: DataFrame, size: int, min_support: int
+    ) -> DataFrame:
         """Occurrences of sets one item larger, complete for every set that is frequent."""
         if self._oversized is None:
-            return self._pair_up(occurrences, occurrences, size)
+            return spool(_pruned(self._pair_up(occurrences, occurrences, size), frequent, size))
         items, basket = item_columns(size - 1), self._basket
         ordinary = occurrences.join(self._oversized, basket, "left_anti")
         oversized = occurrences.join(self._oversized, basket)
@@ -75,11 +73,8 @@ class Baskets:
             .select(*basket, *items)
         )
         others = oversized.join(held_back, [*basket, *items], "left_anti")
-        met = spool(
-            union_all(
-                [self._pair_up(ordinary, ordinary, size), self._pair_up_in_tiles(others, size)]
-            )
-        )
+        pairs = [self._pair_up(ordinary, ordinary, size), self._pair_up_in_tiles(others, size)]
+        met = spool(_pruned(union_all(pairs), frequent, size))
         return met.unionByName(self._look_up(met, held_back, oversized, size))
 
     def _look_up(
@@ -121,6 +116,15 @@ class Baskets:
         return self._pair_up(in_every_tile, in_one_tile.hint("merge"), size, also_on=["tile"])
 
 
+def _pruned(candidates: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """The candidates all of whose subsets are frequent; the two that made them are known to be."""
+    items = item_columns(size)
+    for left_out in items[:-2]:
+        rest = [item for item in items if item != left_out]
+        candidates = candidates.join(frequent.toDF(*rest, SUPPORT), rest, "left_semi")
+    return candidates
+
+
 def _frequent(occurrences: DataFrame, size: int, min_support: int) -> DataFrame:
     support = occurrences.groupBy(*item_columns(size)).agg(F.count("*").alias(SUPPORT))
     return support.where(F.col(SUPPORT) >= min_support)

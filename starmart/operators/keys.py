@@ -88,8 +88,11 @@ def primary_key_violations(raw: DataFrame, key: str, columns: Sequence[str]) ->
     ``variants`` counts the different rows over ``columns`` that share the key: 1 means harmless
     copies, more means that somebody has to decide which row is right.
     """
+    # Only keys are shuffled to find the few offenders, whose rows can then be picked out in place.
+    repeated = spool(without_nulls(raw, key).groupBy(key).count().where("count > 1").select(key))
+    offenders = raw.join(repeated, key, "left_semi").unionByName(raw.where(F.isnull(key)))
     variants = (
-        missing_as_null(raw)
+        missing_as_null(offenders)
         .groupBy(*dict.fromkeys([key, *columns]))
         .agg(
             F.count("*").alias("_copies"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import without_nulls
 from starmart.operators.joins import lookup
-from starmart.operators.ordered import position, sliced_window
 
 
 def totals_by_attribute(
@@ -41,8 +40,12 @@ def highest_first(measure: str, label: str) -> list[Column]:
 
 
 def ranked(rows: DataFrame, measure: str, label: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank_no``, from 1 by `highest_first`, however many labels there are."""
-    return sliced_window(rows, within, highest_first(measure, label), rank_no=position())
+    """Add ``rank_no``, from 1 by `highest_first`, to one row per label of a vocabulary.
+
+    The labels of a group meet in one task. To rank customers or sales, use `sliced_window`.
+    """
+    order = Window.partitionBy(*within).orderBy(*highest_first(measure, label))
+    return rows.withColumn("rank_no", F.row_number().over(order).cast("bigint"))
 
 
 def top_n(
@@ -79,6 +82,6 @@ def mean_series(rows: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def ordered_series(rows: DataFrame, x: str, y: str) -> DataFrame:
-    """The data behind a line chart: `mean_series` with ``point_no`` counting along ``x``."""
-    points = sliced_window(mean_series(rows, x, y), [], [x], point_no=position())
-    return points.select(x, "point_no", "value_count", f"mean_{y}")
+    """The data behind a line chart: `mean_series` with ``point_no`` counting the days ``x``."""
+    point_no = F.row_number().over(Window.orderBy(x)).cast("bigint").alias("point_no")
+    return mean_series(rows, x, y).select(x, point_no, "value_count", f"mean_{y}")

@@ -1,6 +1,6 @@
 WITH top AS (
     SELECT customer_name, round(sum(amount), 2) AS revenue,
-        round(sum(sum(amount)) OVER (), 2) AS overall
+        sum(round(sum(amount), 2)) OVER () AS overall
     FROM all_sales JOIN customers USING (customer_id)
     WHERE customer_name IS NOT NULL
     GROUP BY customer_name ORDER BY revenue DESC, customer_name LIMIT 5

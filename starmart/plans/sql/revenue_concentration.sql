@@ -4,6 +4,6 @@ WITH names AS (
     WHERE customer_name IS NOT NULL GROUP BY customer_name
 )
 SELECT 5 AS top_n, coalesce(sum(round(spent, 2)) FILTER (place <= 5), 0)::DOUBLE AS top_revenue,
-    round(coalesce(sum(spent), 0), 2)::DOUBLE AS total_revenue,
+    coalesce(sum(round(spent, 2)), 0)::DOUBLE AS total_revenue,
     if(total_revenue = 0, 0, 100 * top_revenue / total_revenue) AS share_pct
 FROM names

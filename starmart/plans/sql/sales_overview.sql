@@ -5,7 +5,7 @@ WITH names AS (
 )
 SELECT table_name, count(row_no) AS row_count, len(column_names)::INT AS column_count,
     coalesce((
-        SELECT 100 * sum(round(spent, 2)) FILTER (place <= 5) / nullif(round(sum(spent), 2), 0)
+        SELECT 100 * sum(round(spent, 2)) FILTER (place <= 5) / nullif(sum(round(spent, 2)), 0)
         FROM names
     ), 0)::DOUBLE AS top_share_pct
 FROM raw_tables LEFT JOIN raw_rows USING (table_name)

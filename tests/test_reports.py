@@ -31,6 +31,16 @@ def test_a_customer_listed_twice_counts_twice_until_the_copy_is_removed():
     assert rows_of(sales.top_customer_names(bought, twice.distinct()), "revenue") == [(10.0,)]
 
 
+def test_all_names_together_hold_exactly_everything():
+    people = listed((1, "Ada", ""), (2, "Bo", ""))
+    found = sales.revenue_concentration(sales_to((1, 1.005), (2, 1.005)), people)
+    assert rows_of(found) == [(5, 2.02, 2.02, 100.0)]
+
+
+def test_a_ranking_of_few_labels_stays_lazy():
+    assert "Join" in plan_of(sales.revenue_by_region(sales_to((1, 1)), listed((1, "", "East"))))
+
+
 def test_the_top_share_merges_namesakes_and_ignores_orphans():
     people = listed((1, "Ada", ""), (2, "Ada", ""), (3, "Bo", ""))
     bought = sales_to((1, 30), (2, 30), (3, 40), (9, 100))
