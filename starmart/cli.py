@@ -19,6 +19,7 @@ from starmart.jobs.migrate import migrate_to_enriched
 from starmart.jobs.prepare import prepare_files
 from starmart.jobs.rebuild import list_columns, rebuild_star
 from starmart.jobs.scan import scan_till_files
+from starmart.jobs.whole_files import load_whole_files
 from starmart.operators import profiling
 from starmart.operators.cleaning import infer_types
 from starmart.plans.catalogue import all_queries
@@ -138,6 +139,12 @@ def _scan(spark: SparkSession, csv_folder: str, location: str) -> DataFrame:
     return scan_till_files(warehouse, csv_folder, short_digest(csv_folder))
 
 
+def _load_files(spark: SparkSession, csv_folder: str, location: str) -> DataFrame:
+    """Load each till file of a folder into the retail database, whole or not at all."""
+    warehouse = Warehouse(spark, location, RETAIL.name)
+    return load_whole_files(warehouse, csv_folder, short_digest(csv_folder))
+
+
 def _deliver(
     spark: SparkSession,
     delivery: datetime.date,
@@ -206,6 +213,7 @@ _COMMANDS = {
     "concentration-report": _concentration_report,
     "production-report": _production_report,
     "scan": _scan,
+    "load-files": _load_files,
     "deliver": _deliver,
     "merge-customers": _merge_customers,
     "merge-corrections": _merge_corrections,

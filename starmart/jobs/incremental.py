@@ -35,7 +35,11 @@ LOAD_LOG = Table(
 
 
 def admit_sales(
-    warehouse: Warehouse, batch: str, raw: DataFrame, also_known: DataFrame | None = None
+    warehouse: Warehouse,
+    batch: str,
+    raw: DataFrame,
+    also_known: DataFrame | None = None,
+    quarantine_as: str = SALES.name,
 ) -> dict[str, float]:
     """Append the first row of each new transaction, and count the rows by what became of them.
 
@@ -78,7 +82,7 @@ def admit_sales(
         warehouse.spark,
         [
             partial(warehouse.append, fact.name, inserted),
-            partial(quarantine, warehouse, fact.name, batch, refused),
+            partial(quarantine, warehouse, quarantine_as, batch, refused),
         ],
     )
     return {name: figure or 0 for name, figure in counts.items()}

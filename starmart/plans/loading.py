@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.jobs import load, reports
 from starmart.jobs.prepare import prepare_files
 from starmart.jobs.rebuild import rebuild_star, row_counts
+from starmart.jobs.whole_files import load_whole_files
 from starmart.operators.keys import parent_keys, without_orphans
 from starmart.plans import staging
 from starmart.runtime import literal_rows, run_together, scratch_folder, spool, union_all
@@ -14,7 +15,16 @@ from starmart.schema import Star, Table
 from starmart.sources.csv_files import read_prepared
 from starmart.sources.landed import Landed
 from starmart.sources.warehouse import Warehouse
-from starmart.stars import ENRICHED, ENRICHED_SALES, PRODUCTION, RETAIL, RUNS, SALES
+from starmart.stars import (
+    CUSTOMERS,
+    ENRICHED,
+    ENRICHED_SALES,
+    PRODUCTION,
+    PRODUCTS,
+    RETAIL,
+    RUNS,
+    SALES,
+)
 
 ORDERS_DECLARATION = {
     "name": "wholesale",
@@ -78,7 +88,9 @@ def rebuild_production_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the raw retail files, and account for the fate of every row."""
     raw_folder = staging.raw_files(Landed(spark, data_dir), RETAIL)
-    return prepare_files(spark, RETAIL, raw_folder, scratch_folder(spark, "prepared"))
+    accounts = prepare_files(spark, RETAIL, raw_folder, scratch_folder(spark, "prepared"))
+    # Files that were written from tables have no broken lines.
+    return accounts.drop("broken_rows")
 
 
 def prepare_production_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +166,13 @@ def guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refuse_broken_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each of the tills' files whole or not at all, and return what became of it."""
+    landed = Landed(spark, data_dir)
+    warehouse = staging.loaded_warehouse(landed, RETAIL, CUSTOMERS, PRODUCTS)
+    return load_whole_files(warehouse, landed.read("sales_files"))
+
+
 def verify_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit both loaded warehouses against their raw sources. A fact that lost orphans fails."""
     landed = Landed(spark, data_dir)

@@ -1,21 +1,26 @@
 """Keeping a loaded warehouse current: restarts, deliveries, merges, history and summaries."""
 
+import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label, quarter_start
 from starmart.functions.measures import total
-from starmart.jobs import dimensions, summaries
+from starmart.jobs import dimensions, load, readmission, summaries
 from starmart.jobs.corrections import merge_corrections
 from starmart.jobs.incremental import LOAD_LOG, load_delivery
-from starmart.jobs.load import read_denormalized
 from starmart.jobs.migrate import migrate_to_enriched
 from starmart.jobs.staged_load import StagedLoad, begin_load
-from starmart.operators.cleaning import without_nulls
+from starmart.operators.cleaning import first_per_key, latest_changes, without_nulls
+from starmart.operators.keys import parent_keys, without_orphans
 from starmart.operators.profiling import shapes
 from starmart.plans import staging
-from starmart.runtime import pin, scratch_folder, union_all
+from starmart.plans.replay import replay
+from starmart.runtime import pin, scratch_folder, spool, union_all
 from starmart.sources.landed import Landed
+from starmart.sources.warehouse import Warehouse
 from starmart.stars import (
     CUSTOMERS,
     FOOD_PRODUCTS,
@@ -26,6 +31,7 @@ from starmart.stars import (
     RUNS,
     SALES,
 )
+from starmart.streaming.sales import start_typed_sales_load
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +71,93 @@ def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create(SALES)
     warehouse.create(LOAD_LOG)
 
-    folder = scratch_folder(spark, "deliveries")
-    sales = landed.raw(SALES).withColumn("delivery", quarter_start(F.to_date("received_at")))
-    sales.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(folder)
-    deliveries = spark.read.schema(sales.schema).parquet(folder)
-    for (delivery,) in sorted(deliveries.select("delivery").distinct().collect()):
-        rows = deliveries.where(F.col("delivery") == delivery).drop("delivery")
-        load_delivery(warehouse, delivery, rows)
+    deliveries = _by_quarter(landed.raw(SALES), "received_at")
+    for quarter in _quarters(deliveries):
+        load_delivery(warehouse, quarter, _in_quarter(deliveries, quarter))
     return warehouse.read(LOAD_LOG.name)
 
 
+def _by_quarter(rows: DataFrame, time: str) -> DataFrame:
+    """The rows stored by the ``quarter`` of a time, so that each quarter can be read alone."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "deliveries")
+    rows = rows.withColumn("quarter", quarter_start(F.to_date(time)))
+    rows.hint("rebalance", "quarter").write.partitionBy("quarter").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _quarters(rows: DataFrame) -> list[datetime.date]:
+    return sorted(quarter for (quarter,) in rows.select("quarter").distinct().collect())
+
+
+def _in_quarter(rows: DataFrame, quarter: datetime.date) -> DataFrame:
+    return rows.where(F.col("quarter") == quarter).drop("quarter")
+
+
+def readmit_quarantined_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load sales and new customers quarter by quarter; return the sales that had to wait."""
+    landed = Landed(spark, data_dir)
+    warehouse = staging.loaded_warehouse(landed, RETAIL, CUSTOMERS, PRODUCTS)
+    readmission.open_quarantine(warehouse)
+    sales = _by_quarter(first_per_key(landed.typed(SALES), [SALES.key]), "received_at")
+    updates = _by_quarter(landed.changes("customer_updates", CUSTOMERS), "changed_at")
+    for quarter in _quarters(union_all([sales, updates])):
+        customers = latest_changes(_in_quarter(updates, quarter), CUSTOMERS.key)
+        readmission.run_cycle(warehouse, quarter, customers, _in_quarter(sales, quarter))
+    return readmission.quarantine_history(warehouse).drop("sale_date", "store_id", "campaign_id")
+
+
+def load_across_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, enrich, load again and stream into one warehouse; return its rows after each stage.
+
+    The first load has the sales received before 2025 with their customers and products, the second
+    the other customers and products and half a year of sales, and the stream the rest.
+    """
+    landed, warehouse = Landed(spark, data_dir), staging.new_warehouse(spark, RETAIL)
+    members = {table.name: spool(landed.prepared(table)) for table in (CUSTOMERS, PRODUCTS)}
+    first_rows = first_per_key(landed.typed(SALES), [SALES.key])
+    sales = spool(without_orphans(first_rows, parent_keys(RETAIL, SALES, members)))
+    is_early, is_late = F.year("received_at") < 2025, F.to_date("received_at") >= "2025-07-01"
+    first = {SALES.name: sales.where(is_early)}
+    second = {SALES.name: sales.where(~is_early & ~is_late)}
+    for key, name in SALES.foreign_keys.items():
+        used = first[SALES.name].select(key).distinct()
+        first[name], second[name] = (members[name].join(used, key, how) for how in ("semi", "anti"))
+    feed = Landed(spark, scratch_folder(spark, "feed"))
+    sales.where(is_late).select(*SALES.columns).write.parquet(f"{feed.folder}/sales.parquet")
+    stream = partial(replay, feed, {"sales": SALES.key}, partial(start_typed_sales_load, warehouse))
+    stages = [
+        (partial(load.append_checked, warehouse, RETAIL, first), first),
+        (partial(migrate_to_enriched, warehouse, staging.AS_OF), {}),
+        (partial(load.append_checked, warehouse, RETAIL, second, staging.AS_OF), second),
+        (stream, {SALES.name: feed.read("sales")}),
+    ]
+    delivered, censuses = dict.fromkeys(RETAIL.table_names, 0), []
+    for stage_no, (run, delivery) in enumerate(stages, start=1):
+        run()
+        for name, rows in delivery.items():
+            delivered[name] += rows.count()
+        load.record_row_counts(warehouse, [load.Intake(*entry) for entry in delivered.items()])
+        censuses.append(pin(_census(warehouse).select(F.lit(stage_no).alias("stage_no"), "*")))
+    return union_all(censuses)
+
+
+def _census(warehouse: Warehouse) -> DataFrame:
+    """The rows of the retail tables, by a band of their enriched columns once they have those."""
+    bands = {
+        CUSTOMERS.name: F.floor("customer_tenure_years"),
+        PRODUCTS.name: F.col("price_tier"),
+        SALES.name: F.concat("sale_year", F.lit("-"), "sale_quarter"),
+    }
+    counts = []
+    for name, band in bands.items():
+        table = warehouse.declaration(name)
+        band = (band if table.enriched else F.lit(None)).cast("string").alias("band")
+        grouped = warehouse.read(name).groupBy(F.lit(name).alias("table_name"), band)
+        column_count = F.lit(len(table.columns)).alias("column_count")
+        counts.append(grouped.agg(F.count("*").alias("row_count"), column_count))
+    return union_all(counts)
+
+
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer updates into the stored dimension; return it with each row's outcome."""
     landed = Landed(spark, data_dir)
@@ -95,7 +178,7 @@ def migrate_to_enriched_star(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = staging.loaded_warehouse(Landed(spark, data_dir), RETAIL)
     migrate_to_enriched(warehouse, staging.AS_OF)
     return (
-        read_denormalized(warehouse, SALES.name)
+        load.read_denormalized(warehouse, SALES.name)
         .groupBy("sale_year", "sale_quarter", "price_tier")
         .agg(
             F.count("*").alias("sale_count"),

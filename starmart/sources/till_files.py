@@ -20,12 +20,13 @@ _LINES_PER_CHUNK = 4096
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as rows of ``file_name`` and ``csv_text``."""
+    """The files of a folder as rows of ``file_name``, ``received_at`` and ``csv_text``."""
     return (
         spark.read.format("binaryFile")
         .load(folder)
         .select(
             F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("modificationTime").alias("received_at"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
         )
     )
@@ -75,8 +76,19 @@ def _lines(files: DataFrame) -> DataFrame:
     )
 
 
+def header_of(csv_text: str = "csv_text") -> Column:
+    """The names in a file's first non-empty line; null if there is none or it is badly quoted."""
+    text = F.regexp_replace(csv_text, r"\A\x{FEFF}?(?:\r?\n)*+", "")
+    return F.transform(_split_fields(F.nullif(F.split(text, r"\r?\n", 2)[0], F.lit(""))), _unquote)
+
+
 def parse_lines(files: DataFrame, table: Table) -> DataFrame:
-    """One row per data line, with the table's columns bound by header name and typed.
+    """`bind_lines`, with the cells typed."""
+    return typed(bind_lines(files, table), table)
+
+
+def bind_lines(files: DataFrame, table: Table) -> DataFrame:
+    """One row per data line, with the table's columns bound by header name.
 
     ``status`` is ``ok``, ``short`` if the line ends early, or ``malformed`` if it or its header is
     badly quoted or it has too many fields. A malformed line has no values, and keeps its text in
@@ -93,7 +105,7 @@ def parse_lines(files: DataFrame, table: Table) -> DataFrame:
         .when(F.array_size("fields") < F.array_size("header"), "short")
         .otherwise("ok")
     )
-    cells = (
+    return (
         _lines(files)
         .where("is_data")
         .select(
@@ -104,7 +116,6 @@ def parse_lines(files: DataFrame, table: Table) -> DataFrame:
             F.when(is_malformed, F.col("line")).alias("line_text"),
         )
     )
-    return typed(cells, table)
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:

@@ -51,9 +51,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, with the landed table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def read_feed(spark: SparkSession, folder: str, schema: str, pace: Pace) -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder. ``schema`` may name a landed table."""
+    reader = spark.readStream.schema(SCHEMAS.get(schema, schema))
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(folder)

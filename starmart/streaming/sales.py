@@ -8,7 +8,7 @@ from starmart.functions.dates import is_late
 from starmart.functions.measures import from_hundredths, share_pct, sum_hundredths
 from starmart.jobs.incremental import admit_sales
 from starmart.jobs.quarantine import quarantined_before
-from starmart.operators.cleaning import typed, without_nulls
+from starmart.operators.cleaning import ROW_NO, typed, without_nulls
 from starmart.operators.reports import top_n, totals_by_attribute
 from starmart.runtime import pin_and_measure
 from starmart.schema import Table
@@ -73,7 +73,7 @@ def start_sales_load(
     quarantine themselves are the memory of past ids, so a repeat is dropped however late it comes,
     and the stream holds no state that would grow.
     """
-    warehouse = Warehouse(spark, location, ENRICHED.name)
+    warehouse = Warehouse(spark, location, database)
     warehouse.create(ENRICHED_SALES)
 
     def load(rows: DataFrame, batch: str) -> None:
@@ -83,6 +83,20 @@ def start_sales_load(
     return feeds.start(sales, load, progress_folder, pace)
 
 
+def start_typed_sales_load(
+    warehouse: Warehouse, input_folder: str, progress_folder: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Like `start_sales_load`, for files that hold just the typed business columns of sales."""
+
+    def load(rows: DataFrame, batch: str) -> None:
+        # Such files have no row order, so a hash decides between rows that share an id.
+        numbered = rows.withColumn(ROW_NO, F.xxhash64(*rows.columns))
+        admit_sales(warehouse, batch, numbered, quarantine_as="typed_sales")
+
+    sales = feeds.read_feed(warehouse.spark, input_folder, SALES.ddl, pace)
+    return feeds.start(sales, load, progress_folder, pace)
+
+
 def start_daily_region_revenue(
     warehouse: Warehouse, input_folder: str, progress_folder: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:

@@ -8,12 +8,15 @@ import pytest
 
 from starmart.cli import main
 from starmart.jobs import load, reports
+from starmart.jobs.migrate import migrate_to_enriched
 from starmart.jobs.prepare import prepare_files
 from starmart.jobs.rebuild import list_columns, rebuild_star, row_counts
 from starmart.jobs.staged_load import StagedLoad, begin_load
+from starmart.jobs.whole_files import load_whole_files
+from starmart.sources.csv_files import MalformedFileError
 from starmart.sources.warehouse import Warehouse
 from starmart.stars import ENRICHED, FOOD_PRODUCTS, LINES, PRODUCTION, RETAIL, RUNS, SALES
-from tests.frames import data_files, day, frame, retail_batches, rows_of, sale, stock
+from tests.frames import data_files, day, frame, moment, raw_sale, retail_batches, rows_of, sale, stock
 
 RAW_FILES = {
     "customers.csv": (
@@ -67,9 +70,9 @@ def test_rebuilding_empties_one_star_and_leaves_the_others(spark, warehouse):
 def test_preparation_accounts_for_every_row_and_is_idempotent(spark, raw_folder, tmp_path):
     once, twice = tmp_path / "once", tmp_path / "twice"
     assert rows_of(prepare_files(spark, RETAIL, raw_folder, str(once))) == [
-        ("raw_customers", 4, 1, 1, 0, 2, 1, 1),
-        ("raw_products", 1, 0, 0, 0, 1, 1, 0),
-        ("raw_sales", 4, 0, 1, 1, 2, 0, 4),
+        ("raw_customers", 4, 1, 1, 0, 2, 1, 1, 0),
+        ("raw_products", 1, 0, 0, 0, 1, 1, 0, 0),
+        ("raw_sales", 4, 0, 1, 1, 2, 0, 4, 0),
     ]
     dropped = exported(once / "quarantine/raw_sales")[1:]
     assert sorted((row[0], row[-1]) for row in dropped) == [("2", "orphan"), ("3", "repeated")]
@@ -99,6 +102,76 @@ def test_the_command_line_prepares_and_loads_but_refuses_a_second_load(spark, ra
     assert rows_of(warehouse.read("row_count_checks"), "status") == [("PASS",)] * 3
 
 
+BROKEN_SALES = ["4,2024-04-01,C-999,1,7,,5", "5,2024-04-01,1,1,7,,1,200.50", "6,2024-04-01"]
+
+
+@pytest.mark.parametrize("star", [RETAIL, ENRICHED, PRODUCTION], ids=lambda star: star.name)
+def test_a_broken_line_refuses_the_load(spark, tmp_path, star):
+    for table in star.tables:
+        header, width = ",".join(table.prepared_columns), len(table.prepared_columns)
+        fact_file = tmp_path / f"{table.source.replace('raw', 'prepared')}.csv"
+        fact_file.write_text(header)
+    for line in ("1,,C-999" + "," * (width - 3), "1" + "," * width + "200.50", "1,2024-04-01"):
+        fact_file.write_text(f"{header}\n{line}\n")
+        with pytest.raises(MalformedFileError, match=line):
+            load.load_star(spark, star, str(tmp_path), str(tmp_path / "warehouse"))
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_preparation_quarantines_broken_lines_with_their_text(spark, raw_folder, tmp_path):
+    with open(f"{raw_folder}/sales.csv", "a") as sales:
+        sales.write("\n".join([*BROKEN_SALES, "5,2024-04-01,1,1,7,,1200.50"]))
+    accounts = prepare_files(spark, RETAIL, raw_folder, str(tmp_path / "out"))
+    assert rows_of(accounts, "rows_in", "kept_rows", "broken_rows")[-1] == (8, 3, 3)
+    dropped = exported(tmp_path / "out/quarantine/raw_sales")[1:]
+    reasons = ["unreadable id", "malformed line", "malformed line"]
+    assert sorted((row[-2], row[-1]) for row in dropped if row[-2]) == [*zip(BROKEN_SALES, reasons)]
+
+
+def test_loads_and_the_stream_go_on_after_a_migration(spark, warehouse, raw_folder, tmp_path):
+    load.append_checked(warehouse, RETAIL, {t.name: frame(t.ddl, []) for t in RETAIL.tables})
+    migrate_to_enriched(warehouse)
+    prepared, inbox, progress = (str(tmp_path / name) for name in ("prepared", "inbox", "progress"))
+    prepare_files(spark, RETAIL, raw_folder, prepared)
+    assert main(["load", RETAIL.name, prepared, warehouse.location, "--as-of", "2024-01-01"]) == 0
+    frame("raw_sales", [raw_sale(1, 9)]).write.parquet(inbox)
+    assert main(["stream-sales", inbox, warehouse.location, progress, "--database", "retail"]) == 0
+    stored = load.read_denormalized(warehouse, SALES.name)
+    columns = ("transaction_id", "sale_quarter", "customer_tenure_years")
+    assert rows_of(stored, *columns) == [(1, "Q2", 4.0), (3, None, None), (9, "Q1", 4.0)]
+
+
+def test_files_are_loaded_whole_in_their_order_or_refused(warehouse):
+    stock(warehouse, [sale(99)])
+    header = ",".join(SALES.columns)
+
+    def file(*ids, customer=1):
+        return "\n".join([header, *(f"{n},2024-01-05,{customer},1,7,,2.5" for n in ids)])
+
+    cases = [
+        ("", "bad_header", 0),
+        ("transaction_id\n1", "bad_header", 0),
+        (file(1) + ",extra", "bad_line", 0),
+        (file(1, customer="C-1"), "bad_id", 0),
+        (file(1, 1), "bad_key", 0),
+        (file(1, "NA"), "bad_key", 0),
+        (file(1, 99), "bad_key", 0),
+        (file(1, customer=9), "orphan", 0),
+        ("\ufeff\r\n" + file(1, "2.0"), "loaded", 2),
+        (file(2, 3), "bad_key", 0),
+        (file(3, 4), "loaded", 2),
+        (file(4, customer=9), "bad_key", 0),
+        (file(), "loaded", 0),
+    ]
+    rows = [(f"{n:02}", moment("2024-01-05"), text) for n, (text, _, _) in enumerate(cases)]
+    outcomes = rows_of(load_whole_files(warehouse, frame("sales_files", rows)))
+    assert [row[1:] for row in outcomes] == [(status, n, n * 2.5) for _, status, n in cases]
+    assert rows_of(warehouse.read("row_count_checks"), "actual_rows", "status") == [(5, "PASS")]
+    assert warehouse.read("quarantine_sales_files").count() == 10
+    load_whole_files(warehouse, frame("sales_files", rows))
+    assert rows_of(warehouse.read(SALES.name), SALES.key) == [(1,), (2,), (3,), (4,), (99,)]
+
+
 @pytest.mark.parametrize("faulty", [sale(1), sale(None), sale(2, customer_id=9)])
 def test_one_faulty_fact_keeps_even_the_dimensions_out(warehouse, faulty):
     with pytest.raises(load.KeyViolationError):
@@ -186,11 +259,22 @@ def test_the_concentration_report_exports_and_logs(spark, raw_folder, tmp_path,
     assert exported(tmp_path / "out/sales_by_category")[1:] == [[" home", "2005.00"]]
     regions = [["region", "revenue"], ["South-West", "1500.00"], ["East", "500.00"]]
     assert exported(tmp_path / "out/sales_by_region") == regions
-    for line in ("1 rows repeat an id", "South-West ($1,500.00)", "4 rows, 7 columns", "75.0%"):
+    for line in ("1 rows repeat an id", "South-West ($1,500.00)", "4 rows, 7 columns"):
         assert line in caplog.text
+    assert "Top customer_name:  Ada" in caplog.text
+    assert "75.0% of revenue ($1,500.00 of $2,000.00)" in caplog.text
 
 
-def test_the_production_report_exports_its_findings_in_order(spark, tmp_path):
+def test_a_huge_amount_is_exported(spark, raw_folder, tmp_path):
+    with open(f"{raw_folder}/sales.csv", "a") as sales:
+        sales.write("4,2024-04-01,2,1,7,,1e40\n")
+    reports.concentration_report(spark, raw_folder, str(tmp_path / "out"), top_n=1)
+    [(name, revenue)] = exported(tmp_path / "out/top_customers")[1:]
+    assert (name, float(revenue), revenue[-3:]) == ("Bo", pytest.approx(1e40), ".00")
+
+
+def test_the_production_report_exports_its_findings_in_order(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "starmart")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), PRODUCTION.name)
     runs = [
         (1, day("2025-09-01"), 1, 1, "Night", 10, 1, 1000.5, 10.0),
@@ -210,3 +294,4 @@ def test_the_production_report_exports_its_findings_in_order(spark, tmp_path):
     ]
     assert [row[0] for row in exported(tmp_path / "out/downtime_by_shift")[1:]] == ["Night", ""]
     assert set(Path(warehouse.location).rglob("*")) == stored
+    assert "Highest-volume line: Mixing (1,010 units)" in caplog.text

@@ -5,12 +5,12 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.jobs import dimensions, summaries
+from starmart.jobs import dimensions, readmission, summaries
 from starmart.jobs.corrections import merge_corrections
 from starmart.jobs.incremental import load_delivery
 from starmart.jobs.migrate import migrate_to_enriched, schema_version
 from starmart.sources.warehouse import Warehouse
-from starmart.stars import ENRICHED, PRODUCTS, SALES
+from starmart.stars import CUSTOMERS, ENRICHED, PRODUCTS, SALES
 from tests.frames import correction, data_files, day, frame, moment, raw_sale, rows_of, sale, stock
 from tests.stops import stopping_at
 
@@ -106,6 +106,29 @@ def test_a_delivery_recounts_the_fact_only_after_another_write(warehouse, caplog
     assert rows_of(warehouse.read("quarantine_fact_sales"), "transaction_id") == [(8,), (9,)]
 
 
+def test_held_sales_are_released_once_when_their_customer_arrives(warehouse):
+    stock(warehouse, [sale(1)])
+    readmission.open_quarantine(warehouse)
+    winter, spring = day("2024-01-01"), day("2024-04-01")
+
+    def cycle(name, customers, sales):
+        newcomers = frame(CUSTOMERS.ddl, [(number, None, None, None) for number in customers])
+        readmission.run_cycle(warehouse, name, newcomers, frame(SALES.ddl, sales))
+
+    first = [sale(2), sale(3, customer_id=8), sale(4, customer_id=8, product_id=9)]
+    cycle(winter, [], first)
+    with stopping_at("append", readmission.RELEASED_SALES.name):
+        cycle(spring, [1, 8], [sale(5, customer_id=8)])
+    cycle(spring, [1, 8], [sale(5, customer_id=8)])
+    cycle(winter, [], first)
+    history = readmission.quarantine_history(warehouse)
+    assert rows_of(history, SALES.key, "held_in", "reason", "released_in") == [
+        (3, winter, "customer", spring),
+        (4, winter, "both", None),
+    ]
+    assert rows_of(warehouse.read(SALES.name), SALES.key) == [(1,), (2,), (3,), (5,)]
+
+
 def test_a_stopped_migration_is_finished_by_the_next_run_and_merges_still_work(warehouse):
     stock(warehouse, [sale(1, "2024-04-05")])
     with stopping_at("replace", SALES.name):

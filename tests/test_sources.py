@@ -13,7 +13,7 @@ from starmart.schema import DeclarationError, Star, Table
 from starmart.sources import csv_files
 from starmart.sources.warehouse import MissingTableError, RowCountError, Warehouse
 from starmart.stars import CUSTOMERS, RETAIL, SALES
-from tests.frames import data_files, day, frame, plan_of, rows_of, sale, stock
+from tests.frames import data_files, day, frame, plan_of, rows_of, sale, settings, stock
 
 NUMBERS = Table("numbers", {"id": "bigint"}, key="id")
 
@@ -70,8 +70,8 @@ def test_raw_files_are_found_bound_by_header_and_numbered(spark, tmp_path):
         "\ufeffRegion,CustomerID,Extra,Name,JoinDate\r\neast,7.0,x,Ada,2024-01-05\r\n,7,x,Bo,\r\n"
     )
     assert rows_of(csv_files.read_raw(spark, str(tmp_path), CUSTOMERS)) == [
-        (1, 7, "Ada", "east", "2024-01-05"),
-        (2, 7, "Bo", None, None),
+        (1, 7, "Ada", "east", "2024-01-05", None, None),
+        (2, 7, "Bo", None, None, None, None),
     ]
     with pytest.raises(FileNotFoundError):
         csv_files.read_raw(spark, str(tmp_path), SALES)
@@ -80,6 +80,24 @@ def test_raw_files_are_found_bound_by_header_and_numbered(spark, tmp_path):
         csv_files.read_raw(spark, str(tmp_path), SALES)
 
 
+def test_one_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_path):
+    lines = (f'{number},2024-01-05,1,1,7,,"{number}"' for number in range(1, 5001))
+    (tmp_path / "sales.csv").write_text("\n".join([",".join(SALES.columns), *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        unordered = csv_files.read_raw(spark, str(tmp_path), SALES, ordered=False)
+        assert unordered.select(F.spark_partition_id()).distinct().count() > 4
+        numbered = csv_files.read_raw(spark, str(tmp_path), SALES)
+        assert rows_of(numbered, "row_no", SALES.key) == [(n, n) for n in range(1, 5001)]
+    assert "Sort" not in plan_of(numbered)
+
+
+def test_a_line_that_does_not_fit_the_header_is_an_error(spark, tmp_path):
+    for name, text in {"long": "a,b\n1,2,3\n", "spanning": 'a,b\n"1\n2",3\n'}.items():
+        (tmp_path / name).write_text(text)
+        with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+            csv_files.read_csv(spark, str(tmp_path / name), multi_line=False).select("a").collect()
+
+
 def test_any_csv_file_can_be_profiled_with_inferred_types(spark, tmp_path):
     (tmp_path / "any.csv").write_text("Item No.,Price,Note,Blank\n1,NA,7,\nN/A,2.5,x,\n3,4,8,\n")
     for check in ("numbers", "preview"):
