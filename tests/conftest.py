@@ -8,15 +8,16 @@ from pyspark.sql import SparkSession
 from starmart.runtime import build_session
 from starmart.sources.warehouse import Warehouse
 from starmart.stars import RETAIL
-from tests.frames import settings
+from tests.frames import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # The inputs are tiny, so code that starts fast beats code that runs fast.
             "spark.driver.extraJavaOptions": (
@@ -44,10 +45,6 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan small inputs like large ones: nothing is broadcast and no partitions are merged."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, large):
+    """Plan small inputs like large ones."""
+    with settings(spark, AS_IF_LARGE):
         yield

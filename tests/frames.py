@@ -2,8 +2,7 @@
 
 import datetime
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,12 @@ from starmart.stars import CUSTOMERS, PRODUCTS, SALES
 day = datetime.date.fromisoformat
 moment = datetime.datetime.fromisoformat
 
+# Plans small inputs like large ones: nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows with a schema string, or with the schema of the landed table of that name."""
@@ -69,9 +74,7 @@ def data_files(folder: str | Path, below: str = "") -> set[str]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan, which is the final one once the result has been collected."""
-    with redirect_stdout(StringIO()) as output:
-        result.explain()
-    return output.getvalue()
+    return result._jdf.queryExecution().simpleString()
 
 
 @contextmanager

@@ -4,6 +4,8 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from starmart.plans.catalogue import all_queries
 from starmart.plans.sql import statements
@@ -12,18 +14,47 @@ from tests.comparison import assert_matches_sql
 from tests.frames import plan_of
 
 STATEMENTS = statements()
+ESTIMATES = (
+    "approx_distinct_customers approx_heavy_keys approx_numeric_summary category_error_bars "
+    "customer_lapse_model defect_rate_model defect_root_causes revenue_forecast revenue_outlook "
+    "sampled_revenue_estimate"
+).split()
+
+
+def assert_scalable(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows))
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, tmp_path_factory):
+def guarded_plans():
+    """Also look at the plans that are checkpointed or written, which no result's plan shows."""
+
+    def guarded(method, frame_of):
+        def check_and_call(self, *arguments, **options):
+            assert_scalable(frame_of(self))
+            return method(self, *arguments, **options)
+
+        return check_and_call
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", guarded(DataFrame.checkpoint, lambda rows: rows))
+        patch.setattr(DataFrameWriter, "parquet", guarded(DataFrameWriter.parquet, lambda w: w._df))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, tmp_path_factory, guarded_plans):
     """The selected comparisons, run a few at a time since none of them fills the machine."""
     folder = tmp_path_factory.mktemp("landed")
     write_with_awkward_rows(data_root / "sf0.001", folder)
 
     def compare(name):
         result = all_queries()[name](spark, str(folder))
-        assert_matches_sql(name, result, STATEMENTS[name], str(folder))
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        if name in STATEMENTS:
+            assert_matches_sql(name, result, STATEMENTS[name], str(folder))
+        else:
+            assert result.collect()
+        assert_scalable(result)
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -37,3 +68,8 @@ def comparisons(request, spark, data_root, tmp_path_factory):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", ESTIMATES)
+def test_an_estimate_runs_on_the_awkward_rows(comparisons, name):
+    comparisons[name].result()
