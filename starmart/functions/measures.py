@@ -3,7 +3,8 @@
 Money and minutes are added up in hundredths. Whole hundredths are integers, which a double adds
 without error up to 2**53, so a total does not depend on partitioning or task retries, and partial
 totals can be stored, merged and subtracted freely. Unlike a decimal column this stays on Spark's
-fast aggregation path and raises no error: larger totals lose precision, and from 1e300 are infinite.
+fast aggregation path and raises no error: larger totals lose precision, and from 1e300 are
+infinite.
 """
 
 from pyspark.sql import Column

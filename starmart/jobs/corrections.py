@@ -20,9 +20,9 @@ def merge_corrections(
     """Let the latest usable correction of each transaction delete, replace or insert its sale.
 
     Corrections without a transaction id, or that would make an orphan, are quarantined under the
-    name ``batch``, and one that is older than a correction merged before is ignored. Only the months
-    that a sale leaves or enters are rewritten. They all change in one step, and only if they have
-    the rows they should have. Merging the same corrections again, also after a stop, gives the
+    name ``batch``, and one that is older than a correction merged before is ignored. Only the
+    months that a sale leaves or enters are rewritten. They all change in one step, and only if they
+    have the rows they should have. Merging the same corrections again, also after a stop, gives the
     same sales.
 
     Returns the stored sales with an ``outcome`` of inserted, corrected or untouched.

@@ -43,8 +43,8 @@ def admit_sales(
 ) -> dict[str, float]:
     """Append the first row of each new transaction, and count the rows by what became of them.
 
-    Rows without an id and orphans are quarantined under the name ``batch``. Ids that are stored,
-    or listed in ``also_known``, are skipped, so repeating a stopped call doubles nothing. The counts
+    Rows without an id and orphans are quarantined under the name ``batch``. Ids that are stored, or
+    listed in ``also_known``, are skipped, so repeating a stopped call doubles nothing. The counts
     come with ``inserted_cents``, the revenue that was added.
     """
     fact = warehouse.declaration(SALES.name)
@@ -110,4 +110,5 @@ def _totals_so_far(warehouse: Warehouse) -> tuple[int, float]:
     if carried.get("fact") == warehouse.fingerprint(SALES.name):
         return carried["rows"], carried["cents"]
     log.info("Counting all rows of %s", SALES.name)
-    return tuple(warehouse.read(SALES.name).agg(F.count("*"), sum_hundredths("sale_amount")).first())
+    fact = warehouse.read(SALES.name)
+    return tuple(fact.agg(F.count("*"), sum_hundredths("sale_amount")).first())

@@ -198,8 +198,8 @@ def load_star(
     """Load a star's prepared CSV files into its database at ``location``.
 
     Enriched columns, also those that a migration added, are derived on the way, tenure up to
-    ``as_of``. Raises `MalformedFileError` or `KeyViolationError` before anything is written. Returns
-    PASS or FAIL per table, as kept in ``row_count_checks``.
+    ``as_of``. Raises `MalformedFileError` or `KeyViolationError` before anything is written.
+    Returns PASS or FAIL per table, as kept in ``row_count_checks``.
     """
     warehouse = Warehouse(spark, location, star.name)
     batches = read_batches(spark, star, prepared_folder, as_of)

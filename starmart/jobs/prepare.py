@@ -83,7 +83,8 @@ def _prepare_table(
 ) -> tuple:
     reason, rows = F.col(keys.REASON), raw[table.name]
     sound = {name: lines.where(F.isnull(FAULT)).drop(FAULT) for name, lines in raw.items()}
-    judged = keys.with_drop_reason(sound[table.name], table.key, keys.parent_keys(star, table, sound))
+    parents = keys.parent_keys(star, table, sound)
+    judged = keys.with_drop_reason(sound[table.name], table.key, parents)
     dropped, figures = spool_and_measure(
         judged.unionByName(rows.withColumnRenamed(FAULT, keys.REASON)).where(reason.isNotNull()),
         broken_rows=F.count_if(~reason.isin(*_DROPPED.values())),

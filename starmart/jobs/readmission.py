@@ -31,7 +31,8 @@ def run_cycle(
     """Add the unknown ones of some typed ``customers``, then judge ``sales`` and all that wait.
 
     Both have one row per id, and no sale comes in two cycles. Repeating a cycle, also after a stop,
-    doubles nothing. Raises `RowCountError` unless stored and waiting sales add up to those delivered.
+    doubles nothing. Raises `RowCountError` unless stored and waiting sales add up to those
+    delivered.
     """
     key, dimension = SALES.key, warehouse.declaration(CUSTOMERS.name)
     newcomers = customers.join(warehouse.read(dimension.name), dimension.key, "left_anti")

@@ -172,7 +172,8 @@ def production_report(spark: SparkSession, location: str, output_folder: str) ->
     findings = rankings.insights().collect()
     for finding in findings:
         log.info("%s: %s (%s)", *finding)
-    insights = literal_rows(spark, findings, "metric string, value string, detail string").coalesce(1)
+    schema = "metric string, value string, detail string"
+    insights = literal_rows(spark, findings, schema).coalesce(1)
     reports = {
         name: _in_rank_order(rows, *rows.columns[:2]) for name, rows in vars(rankings).items()
     }

@@ -146,7 +146,7 @@ def read_prepared(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def without_faults(rows: DataFrame, name: str) -> DataFrame:
-    """Set the rows of a file down as Parquet, and raise `MalformedFileError` if any has a `FAULT`."""
+    """Set a file's rows down as Parquet, and raise `MalformedFileError` if any has a `FAULT`."""
     example = F.concat(FAULT, F.lit(": "), F.left(LINE_TEXT, F.lit(200)))
     stored, faults = spool_and_measure(rows, count=F.count(FAULT), example=F.min(example))
     if faults["count"]:

@@ -194,7 +194,7 @@ class Warehouse:
         expected_rows: int | None = None,
         **properties: Any,
     ) -> None:
-        """Like `replace`, but for some months or buckets; the files of all others stay untouched."""
+        """Like `replace`, for some months or buckets; the files of all others stay untouched."""
         live, observation = self._live(name), Observation()
         version, part = live.revised(parts, properties), part_of(live.table)
         to_idle_folders = _divided(live.table, rows, ~part.isin(*live.in_twin))
@@ -269,7 +269,8 @@ class Warehouse:
         return sorted(part for part in parts if version.label(part) in labels) if labels else None
 
     def _scan(self, version: _Version, wanted: Collection[str] | None) -> DataFrame:
-        ddl, root, stored = version.table.ddl, self._storage.path(version.slot), self._parts(version)
+        ddl, root = version.table.ddl, self._storage.path(version.slot)
+        stored = self._parts(version)
         if stored is None and wanted is None:
             return self.spark.read.schema(ddl).parquet(root)
         parts = [part for part in stored or [] if wanted is None or part in wanted]

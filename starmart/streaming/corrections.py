@@ -73,9 +73,9 @@ def start_correction_audit(
     """Append to ``correction_audit`` each match of a correction with a row of its transaction.
 
     A correction matches from 24 hours before the sale landed to 14 days after. One that found
-    nothing is appended without a sale once both feeds have moved past its period, so the state spans
-    about two weeks. A row that comes more than ``max_disorder`` out of time order cannot enter the
-    state; `close_correction_audit` finds its matches.
+    nothing is appended without a sale once both feeds have moved past its period, so the state
+    spans about two weeks. A row that comes more than ``max_disorder`` out of time order cannot
+    enter the state; `close_correction_audit` finds its matches.
 
     The join is salted: the rows of one transaction are spread over ``lane_count`` keys of the
     state. That number must stay the same for as long as the progress folder is used.

@@ -22,8 +22,8 @@ def start_customer_upsert(
     """Merge each batch of updates into the stored ``dim_customers``.
 
     The dimension gains ``last_change_id`` and ``last_changed_at``. An update wins only against an
-    earlier one, so neither the order of arrival nor a repeated batch changes the outcome. It is also
-    divided into buckets by id, and a batch rewrites only those that it touches.
+    earlier one, so neither the order of arrival nor a repeated batch changes the outcome. It is
+    also divided into buckets by id, and a batch rewrites only those that it touches.
     """
     declared = warehouse.declaration(CUSTOMERS.name)
     table = replace(declared, columns={**declared.columns, **_LAST_CHANGE}, bucket_of=declared.key)

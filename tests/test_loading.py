@@ -16,7 +16,17 @@ from starmart.jobs.whole_files import load_whole_files
 from starmart.sources.csv_files import MalformedFileError
 from starmart.sources.warehouse import Warehouse
 from starmart.stars import ENRICHED, FOOD_PRODUCTS, LINES, PRODUCTION, RETAIL, RUNS, SALES
-from tests.frames import data_files, day, frame, moment, raw_sale, retail_batches, rows_of, sale, stock
+from tests.frames import (
+    data_files,
+    day,
+    frame,
+    moment,
+    raw_sale,
+    retail_batches,
+    rows_of,
+    sale,
+    stock,
+)
 
 RAW_FILES = {
     "customers.csv": (

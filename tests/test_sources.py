@@ -190,7 +190,7 @@ def test_parts_take_turns_between_their_folders_and_appends_follow(spark, wareho
 def test_reading_one_month_opens_no_other(spark, warehouse):
     stock(warehouse, [sale(n, f"2024-0{n}-05") for n in (1, 2, 3)] + [sale(4, "2024-02-20")])
     table = f"{warehouse.attach()}.{SALES.name}"
-    for file in data_files(warehouse.location, "2024-01") | data_files(warehouse.location, "2024-03"):
+    for file in data_files(warehouse.location) - data_files(warehouse.location, "2024-02"):
         Path(file).write_text("made unreadable by the test")
     by_sql = f"SELECT * FROM {table} WHERE stored_month = '2024-02' AND sale_date < '2024-02-10'"
     by_days = warehouse.read_days(SALES.name, day("2024-02-01"), day("2024-02-09"))
