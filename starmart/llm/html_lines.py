@@ -44,18 +44,24 @@ _FEED_CHARS = 1 << 16
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element with what it inherits, and the range of lines that it holds."""
+    """An element with what it inherits, and the range of lines that it holds.
+
+    ``path`` is a hash of the names and classes from the root down to it.
+    """
 
     tag: str = ""
     first_line: int = 0
     end_line: int = 1 << 62
+    path: int = 0
     parent: "Element | None" = None
     container: "Element | None" = None
     article: "Element | None" = None
+    is_main: bool = False
     is_unseen: bool = False
     is_furniture: bool = False
     is_foreign: bool = False
     is_link: bool = False
+    is_title: bool = False
 
 
 @dataclass(slots=True)
@@ -130,17 +136,21 @@ class _LineReader(HTMLParser):
             label = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
             own = (name for name in label.split() if not _LAYOUT_CLASS.fullmatch(name))
             names = frozenset(map(str.lower, _NAME.findall(" ".join(own))))
-            is_hidden = "hidden" in attributes or bool(_HIDDEN.search(attributes.get("style") or ""))
-        is_article = tag in ("article", "main") or attributes.get("role") == "main"
-        is_title = tag == "h1" and parent.article is not None
+            style = attributes.get("style") or ""
+            is_hidden = "hidden" in attributes or bool(_HIDDEN.search(style))
+        is_main = tag in ("article", "main") or attributes.get("role") == "main"
+        is_headline = tag == "h1" and parent.is_main
         is_furniture = tag in _FURNITURE or not names.isdisjoint(_FURNITURE_NAMES)
         is_foreign = tag == "aside" or not names.isdisjoint(_FOREIGN_NAMES)
         is_insert = tag not in _BLOCKS and (is_furniture or is_foreign)
         child = Element(tag, len(self.lines), parent=parent)
         child.container = child if tag in _CONTAINERS else parent.container
-        child.article = child if is_article else parent.article
+        child.article = child if tag == "article" else parent.article
+        child.path = hash((parent.path, tag, attributes.get("class")))
+        child.is_main = parent.is_main or is_main
+        child.is_title = parent.is_title or tag == "h1"
         child.is_unseen = parent.is_unseen or tag in _UNSEEN or is_hidden or is_insert
-        child.is_furniture = (parent.is_furniture or is_furniture) and not (is_article or is_title)
+        child.is_furniture = (parent.is_furniture or is_furniture) and not (is_main or is_headline)
         child.is_foreign = parent.is_foreign or is_foreign
         child.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         return child

@@ -1,13 +1,14 @@
 """Extract the article of a web page by its text-to-tag ratios.
 
-See Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line's ratio is its
-characters outside links per tag; what the markup declares as furniture or comments counts as no
+See Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line's ratio is
+its characters outside links per tag; what the markup declares as furniture or comments counts as no
 text. The ratios are smoothed with a Gaussian and split in two clusters. The dense cluster marks the
 content, and its region is then widened to the element that holds most of it, so that headings and
 short paragraphs of the article stay. Pages are independent, so nothing is shuffled.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,11 @@ from pyspark.sql import Column
 from starmart.llm.html_lines import Element, Line, read_lines
 from starmart.llm.tasks import Columns, portion_udf, text_bytes
 
-# A region grows to its parent while the lines that this adds are this dense, and this long,
-# relative to its own.
-_SIBLING_DENSITY, _SIBLING_SHARE = 0.15, 0.25
+# Sparse lines only break ties. Text counts for more where the markup calls it the main content, and
+# where it stands beside the headline.
+_SPARSE_WEIGHT, _MAIN_WEIGHT, _HEADLINE_WEIGHT = 0.05, 3, 3
+# A region grows to an ancestor if elements like its own add this share of text at this density.
+_SIBLING_SHARE, _SIBLING_DENSITY = 0.25, 0.15
 
 
 def main_text(html_column: str = "html", sigma: float = 1.0) -> Column:
@@ -44,16 +47,8 @@ def article_of(html: str, sigma: float = 1.0) -> str:
         return ""
     tags = np.array([max(line.tags, 1) for line in lines])
     is_dense = dense_cluster(smoothed(np.log1p(chars / tags), sigma)) & (chars > 0)
-    region = _region(lines, chars, tags, is_dense)
-    span = slice(region.first_line, region.end_line)
-    # Links between paragraphs belong to the article. Runs of them, or at its edges, are menus.
-    has_prose = chars[span] > [line.link_chars // 4 for line in lines[span]]
-    is_framed = np.append(False, has_prose[:-1]) & np.append(has_prose[1:], False)
-    return " ".join(
-        line.text
-        for line, is_kept in zip(lines[span], has_prose | is_framed, strict=True)
-        if (is_kept or line.element.parent and line.element.parent.tag == "h1") and _is_own(line)
-    )
+    region = _region(lines, np.stack([chars, tags]) * np.where(is_dense, 1, _SPARSE_WEIGHT))
+    return " ".join(line.text for line in _lines_of(region, lines))
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -81,24 +76,45 @@ def _prose_chars(line: Line) -> int:
     return max(len(line.text) - line.link_chars, 0) if _is_own(line) else 0
 
 
-def _region(lines: list[Line], chars: np.ndarray, tags: np.ndarray, is_dense: np.ndarray) -> Element:
-    """The element that holds the content."""
-    # Sparse lines only break ties, and an element that calls itself the article counts double.
-    weighted, votes = np.stack([chars, tags]) * np.where(is_dense, 1.0, 0.05), Counter()
-    for line, weight in zip(lines, weighted[0].tolist(), strict=True):
-        article = line.element.article
-        votes[article or line.element.container] += weight * (2 if article else 1)
-    [(region, _)] = votes.most_common(1)
-    sums = np.cumsum(np.column_stack([np.zeros(2), weighted]), axis=1)
+def _region(lines: list[Line], weighted: np.ndarray) -> Element:
+    """The element that holds the content, given each line's weighted characters and tags."""
+    homes = [line.element.article or line.element.container for line in lines]
+    titled = {home for home, line in zip(homes, lines, strict=True) if _is_headline(line)}
+    votes = Counter()
+    for home, chars in zip(homes, weighted[0].tolist(), strict=True):
+        votes[home] += chars * _MAIN_WEIGHT**home.is_main * _HEADLINE_WEIGHT ** (home in titled)
+    declared = [home for home in votes if home.article and home in titled]
+    region = outer = max(declared or votes, key=votes.get)
+    is_alike = [home.path == region.path for home in homes]
+    sums = np.cumsum(np.column_stack([np.zeros(2), weighted * is_alike]), axis=1)
 
     def totals(element: Element) -> np.ndarray:
         return sums[:, min(element.end_line, len(lines))] - sums[:, element.first_line]
 
-    outer = region
     while outer.parent and not region.article:
         outer = outer.parent
-        (own_chars, own_tags), (more_chars, more_tags) = totals(region), totals(outer) - totals(region)
+        own_chars, own_tags = totals(region)
+        more_chars, more_tags = totals(outer) - totals(region)
         is_as_dense = more_chars * own_tags >= _SIBLING_DENSITY * own_chars * more_tags
-        if is_as_dense and more_chars >= _SIBLING_SHARE * own_chars:
+        if is_as_dense and more_chars >= _SIBLING_SHARE * own_chars and region not in titled:
             region = outer
     return region
+
+
+def _is_headline(line: Line) -> bool:
+    return line.element.is_title and _is_own(line)
+
+
+def _lines_of(region: Element, lines: list[Line]) -> Iterator[Line]:
+    """A region's own lines with any headline just above, but no menus and no nested articles."""
+    has_headline_above = region.first_line > 0 and _is_headline(lines[region.first_line - 1])
+    held = lines[region.first_line : region.end_line]
+    if has_headline_above and not any(map(_is_headline, held)):
+        yield lines[region.first_line - 1]
+    # A link between two paragraphs belongs to the article. In a run, or at its edge, it is a menu.
+    has_prose = [False, *(_prose_chars(line) > line.link_chars // 4 for line in held), False]
+    for place, line in enumerate(held, 1):
+        is_text = has_prose[place] or has_prose[place - 1] and has_prose[place + 1]
+        is_nested = line.element.article is not region.article
+        if (is_text or _is_headline(line)) and _is_own(line) and not is_nested:
+            yield line

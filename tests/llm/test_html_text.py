@@ -13,6 +13,7 @@ BLOCKS = ["A title", prose(1, 70), "Yes.", prose(2, 40), prose(3, 55), "The end.
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>\n" for block in BLOCKS[1:])
 MENU = "<ul>" + "<li><a href='/'>Section</a></li>" * 7 + "</ul>"
 ASIDE = prose(4, 9)
+SCRAPS = '< > </ <! <![ ]]> <p> </p> <div> <head> <a/> &# & ; x " ='.split()
 REPLIES = f"<div class='comment'><b>reader</b><p>{prose(5, 120)}</p></div>" * 4
 
 
@@ -20,13 +21,16 @@ REPLIES = f"<div class='comment'><b>reader</b><p>{prose(5, 120)}</p></div>" * 4
     "body",
     [
         f"<nav>{MENU}</nav><div class=ad>{ASIDE}</div><article>{STORY}</article><footer>{ASIDE}",
-        f"<div>{MENU}</div><div>{ASIDE}</div><div>{STORY}</div><div>{MENU}<span>{ASIDE}</span></div>",
+        f"<div>{MENU}</div><div>{ASIDE}</div><div>{STORY}</div><div>{MENU}<i>{ASIDE}</i></div>",
         f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}{MENU}</table>",
-        f"<div class='page has-sidebar'><div>{STORY}</div><div id=sideBar>{prose(6, 300)}</div></div>",
+        f"<div class=has-sidebar><div>{STORY}</div><div id=sideBar>{prose(6, 300)}</div></div>",
         f"<main><article>{STORY}<section id=comments>{REPLIES}</section></article></main>",
         f"<div id=post>{STORY}</div><div>{REPLIES}</div><div class=cookie-notice>{ASIDE}</div>",
         f"<form><header>{ASIDE}</header><main>{STORY}</main><button>Send</button></form>",
-        f"<article>{STORY}<aside>{ASIDE}</aside><form>{ASIDE}</form>{MENU}<p hidden>{ASIDE}</article>",
+        f"<article>{STORY}<aside>{ASIDE}</aside><form>{ASIDE}</form>{MENU}<p hidden>{ASIDE}",
+        f"<main><div>{STORY}</div><div>{REPLIES.replace('comment', 'x1')}</div></main>",
+        f"<article>{STORY}<section><article><p>{prose(5, 90)}</article></section></article>",
+        f"<div class=k>{STORY.replace('</h1>', '</h1><div>')}</div></div><div>{prose(6, 70)}",
         f"{MENU}{STORY}<script>var a = '<p>{ASIDE}</p>';</script><!-- {ASIDE} -->",
         f"<div>{MENU}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>{MENU}",
     ],
@@ -48,7 +52,7 @@ def test_smoothing_carries_a_short_line_into_the_dense_cluster():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ ]]> <p> </p> <div> <head> <a/> &# & ; x \" =".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     assert "  " not in article_of("".join(pieces))
 
