@@ -18,7 +18,8 @@ from starmart.llm.arrays import from_binaries, row_sums, run_starts, to_binaries
 from starmart.llm.tasks import PORTION_BYTES, Columns, map_groups, map_portions, table_maker
 from starmart.runtime import pin_and_measure
 
-# Gives a block's distinct 64-bit hashes in ascending order, and a count or a row of counts for each.
+# Gives a block's distinct 64-bit hashes in ascending order, and a count or a row of counts for
+# each.
 KeyCounter = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 

@@ -2,8 +2,8 @@
 
 A byte is a few binary decisions, the bits of its Huffman code. For each decision, several hashed
 contexts look up how often it went either way. A mixer adds their log-odds with a set of weights
-that a gate chooses by how familiar each context is, and an adaptive map refines the sum. Weights and
-map are learned online: predict, take a gradient step, and only then count what was seen.
+that a gate chooses by how familiar each context is, and an adaptive map refines the sum. Weights
+and map are learned online: predict, take a gradient step, and only then count what was seen.
 
 See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005).
 """
@@ -17,8 +17,8 @@ import numpy as np
 from starmart.llm.spelling import CONTEXTS, bytes_of, contexts_of
 
 _NODES = 255
-# The narrowest contexts choose the weights. Each is more familiar by one level at these multiples of
-# the count in a typical slot of its table.
+# The narrowest contexts choose the weights. Each is more familiar by one level at these multiples
+# of the count in a typical slot of its table.
 _GATING_CONTEXTS = 3
 _FAMILIARITY = (2, 8, 40, 400)
 _GATES = (len(_FAMILIARITY) + 1) ** _GATING_CONTEXTS
@@ -67,7 +67,7 @@ class ContextMixer:
     """The trained model. Once built it does not change, so a text's cost depends on no other."""
 
     def __init__(self, counters: Counters, counts: np.ndarray, tuning: np.ndarray):
-        """Learn the weights online from ``tuning``, a sequence of events that ``counts`` include."""
+        """Learn the weights online from ``tuning``, a run of events that ``counts`` include."""
         self._counters = counters
         totals = (counts[::2] + counts[1::2]).reshape(CONTEXTS, -1)
         typical = np.array([[np.median(table) + 0.5] for table in totals])
@@ -112,7 +112,7 @@ class ContextMixer:
 
 
 def _huffman_paths(weights: np.ndarray) -> list[list[int]]:
-    """Each byte's steps from the root. Heavier nodes get lower numbers, and so share cache lines."""
+    """Each byte's steps from the root. Heavy nodes get low numbers, and so share cache lines."""
     paths = [[] for _ in weights]
     trees = sorted((int(weight), [byte]) for byte, weight in enumerate(weights))
     for node in reversed(range(_NODES)):

@@ -100,7 +100,8 @@ class FmIndex:
         positions, pending, steps = np.empty(len(rows), np.int64), np.arange(len(rows)), 0
         while len(pending):
             arrived = self._is_sampled.at(rows)
-            positions[pending[arrived]] = self._samples[self._is_sampled.rank(rows[arrived])] + steps
+            sample = self._is_sampled.rank(rows[arrived])
+            positions[pending[arrived]] = self._samples[sample] + steps
             pending, rows = pending[~arrived], self._last_column.sorted_places(rows[~arrived])
             steps += 1
         return positions

@@ -85,10 +85,10 @@ def near_duplicate_classes(
     """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Documents that are already connected are not compared, so a huge group of near copies costs time
-    in proportion to its size. Texts of any length are handled whole. A row with a null id links with
-    nothing and has a null component. Repeated rows each get a result, and rows that share an id
-    share their links. Other columns are ignored, and an empty table gives no rows. ``block_bytes``
-    bounds memory and never changes the result.
+    in proportion to its size. Texts of any length are handled whole. A row with a null id links
+    with nothing and has a null component. Repeated rows each get a result, and rows that share an
+    id share their links. Other columns are ignored, and an empty table gives no rows.
+    ``block_bytes`` bounds memory and never changes the result.
     """
     membership, sets = _distinct_sets(documents, similarity, block_bytes)
     members = _groups(sets, similarity, block_bytes)
@@ -108,7 +108,9 @@ def near_duplicate_classes(
     return classes.select("doc_id", "n_shingles", component)
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE
+) -> DataFrame:
     """One row of each class of `near_duplicate_classes`, that of the smallest id, with all columns.
 
     Rows with a null id all stay. The texts are shuffled only if too many ids go to broadcast them.
@@ -224,7 +226,8 @@ def _verify(
     members, is_open = members.withColumn("is_open", is_open), F.col("is_open")
     opened, closed = F.col("opened"), F.col("closed")
     chunks = members.groupBy("group").agg(
-        _chunks(is_open, block_bytes).alias("opened"), _chunks(~is_open, block_bytes).alias("closed")
+        _chunks(is_open, block_bytes).alias("opened"),
+        _chunks(~is_open, block_bytes).alias("closed"),
     )
     spread = F.xxhash64("doc_id")
     own = F.when(is_open, F.pmod(spread, opened)).otherwise(opened + F.pmod(spread, closed))

@@ -64,9 +64,10 @@ class Lexicon:
         return best.astype(np.int32), best >> 32
 
     def _accepted(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        points = np.frombuffer(from_binaries(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        letters = from_binaries(words)[0].tobytes().decode()
+        points = np.frombuffer(letters.encode("utf-32-le"), "<u4")
         lengths = pc.utf8_length(words).to_numpy()
-        symbols = np.insert(self._symbol_of.take(points, mode="clip"), offsets_of(lengths)[1:], _END)
+        symbols = np.insert(self._symbol_of.take(points, mode="clip"), np.cumsum(lengths), _END)
         starts = offsets_of(lengths + 1)[:-1]
         cursor, node = starts, np.zeros(len(words), np.int32)
         for edits in range(self._max_edits + 1):

@@ -52,8 +52,8 @@ def score_texts(
     most ``tuning_texts`` distinct training texts of up to 16 KB.
 
     A null text is empty and has just the end token. A null ``held_out`` is false. Ids are only
-    carried along, so they may be null, and repeated rows count repeatedly. Other columns are ignored.
-    Without training rows all bytes are equally likely, and an empty table gives no rows.
+    carried along, so they may be null, and repeated rows count repeatedly. Other columns are
+    ignored. Without training rows all bytes are equally likely, and an empty table gives no rows.
     """
     if not (8 <= table_bits <= 24 and 0 <= token_weight < 1):
         raise ValueError("table_bits must be from 8 to 24, and token_weight from 0 to below 1")

@@ -45,7 +45,7 @@ _CALIBRATION_FOLD = 4
 
 @dataclass(frozen=True)
 class View:
-    """One view's coefficients, its Platt calibration, and how many pseudo-labels it learned from."""
+    """A view's coefficients, its Platt calibration, and how many pseudo-labels it learned from."""
 
     coefficients: np.ndarray
     calibration: np.ndarray
@@ -67,9 +67,9 @@ class QualityModel:
     def scores(self, documents: DataFrame) -> Column:
         """A struct of `SCORES` for each row of ``documents``, all from 0 to 1.
 
-        ``score`` multiplies the evidence of the two calibrated views, and ``accepted`` is whether it
-        reaches 0.5. A null text reads as empty, and null is a metadata value like any other. Equal
-        rows get equal scores, whatever their ids and other columns.
+        ``score`` multiplies the evidence of the two calibrated views, and ``accepted`` is whether
+        it reaches 0.5. A null text reads as empty, and null is a metadata value like any other.
+        Equal rows get equal scores, whatever their ids and other columns.
         """
 
         def score(rows: pa.Table) -> Columns:
@@ -98,9 +98,9 @@ def train_quality(
     """Co-train on ``documents`` and on ``labels`` with ``doc_id`` and ``quality``, 1 for good.
 
     At most ``max_labelled`` labels are used (see `sample_labels`), a quarter of them to calibrate;
-    all other documents are unlabelled. A view labels a document if it gives one class ``confidence``
-    or more. Together the unlabelled rows never outweigh the labelled ones. Rows that share a
-    labelled id count once. Without labels or documents, the model scores everything 0.5.
+    all other documents are unlabelled. A view labels a document if it gives one class
+    ``confidence`` or more. Together the unlabelled rows never outweigh the labelled ones. Rows that
+    share a labelled id count once. Without labels or documents, the model scores everything 0.5.
     """
 
     def describe(rows: pa.Table) -> Columns:
@@ -125,8 +125,8 @@ def train_quality(
         count, lessons = _exchange(described.where("label IS NULL"), views, confidence)
         weight = min(1.0, len(truth) / max(count, 1))
         views = tuple(
-            replace(_fit(own, truth, ridge, weight * curvature, weight * pull), pseudo_labels=taught)
-            for own, ridge, (curvature, pull, taught) in zip(features, _RIDGES, lessons, strict=True)
+            replace(_fit(own, truth, ridge, weight * curvature, weight * pull), pseudo_labels=size)
+            for own, ridge, (curvature, pull, size) in zip(features, _RIDGES, lessons, strict=True)
         )
     prior_logit = np.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1))
     return QualityModel(views, prior_logit, tuple(metadata))

@@ -107,7 +107,8 @@ class _Block:
     def shared_phrases(self, totals: np.ndarray, crowded_above: int) -> pa.Table:
         """One occurrence of each phrase whose trigger, by the corpus's ``totals``, is repeated.
 
-        What the block itself repeats is settled here, and added as runs of windows without a trigger.
+        What the block itself repeats is settled here, and added as runs of windows without a
+        trigger.
         """
         occurrences = totals[np.unique(self.trigger_keys(), return_inverse=True)[1]]
         is_ordinary = (occurrences > 1) & (occurrences <= crowded_above)
@@ -125,7 +126,7 @@ class _Block:
         return pa.concat_tables(tables, promote_options="default")
 
     def _distinct(self, parse: Parse) -> tuple[Parse, Parse]:
-        """By all the bytes that their windows cover: one of each phrase, and all that have copies."""
+        """By the bytes that their windows cover: one of each phrase, and all that have copies."""
         lengths = parse.windows + self._depth - 1
         contents = fingerprints(self._words, parse.start, lengths, int(lengths.max(initial=0)))
         found = np.unique_all(contents)
@@ -133,7 +134,7 @@ class _Block:
         return parse.take(np.sort(found.indices)), parse.take(has_copy)
 
     def _spelled(self, parse: Parse, width: int) -> pa.Table:
-        high, low = (fingerprints(self._words, parse.trigger, width, width, seed) for seed in (1, 2))
+        high, low = (fingerprints(self._words, parse.trigger, width, width, n) for n in (1, 2))
         end = parse.start + parse.windows + self._depth - 1
         return pa.table(
             {

@@ -70,7 +70,7 @@ class Spelling:
         )
 
     def _cues(self) -> np.ndarray:
-        """For each token, a hash of the latest short one; at the start of a text, of the end token."""
+        """For each token, a hash of the latest short one; the end token counts as short."""
         previous = np.roll(self.tokens, 1)
         is_short = (self.lengths <= _SHORT_TOKEN)[previous]
         latest = previous[np.maximum.accumulate(np.arange(len(previous)) * is_short)]

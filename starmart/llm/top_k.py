@@ -26,7 +26,7 @@ _INT64 = np.iinfo(np.int64)
 
 @dataclass
 class Leaders:
-    """The best rows so far, ordered by query, falling score and row, and each query's k-th score."""
+    """The best rows so far, by query, falling score and row, and each query's k-th score."""
 
     query: np.ndarray
     row: np.ndarray

@@ -71,7 +71,7 @@ class ToxicityModel:
         ``score`` runs from 0 to 1. ``abuse`` and ``quotation`` are weighted counts of hits, and
         ``terms`` are those hit, with a ``~`` if misspelled. A null or empty text has no hits.
         """
-        names = pa.array([f"{term}{mark}" for term in self.terms for mark in ("", "~")], pa.string())
+        names = pa.array([f"{term}{mark}" for term in self.terms for mark in ("", "~")], "string")
 
         def score(rows: pa.Table) -> Columns:
             hits = self.hits(rows["text"])
@@ -115,8 +115,8 @@ def train_toxicity(
     """Learn from the ``text`` of at most ``max_labelled`` documents whose ``toxic`` is labelled.
 
     See `sample_labels` for null and repeated labels. Copies and near copies count about once, so a
-    much-copied document cannot fill the lexicon, which holds the ``max_terms`` best-supported terms.
-    ``known_terms`` are trusted without evidence; with no labels they are the whole lexicon.
+    much-copied document cannot fill the lexicon, which holds the ``max_terms`` best-supported
+    terms. ``known_terms`` are trusted without evidence; with no labels they are the whole lexicon.
     """
     sample = sample_labels(documents, labels, "toxic", max_labelled)
     examples, measured = pin_and_measure(
@@ -178,7 +178,8 @@ class _Words:
         bare = pc.utf8_trim(spellings, _INNER_MARKS)
 
         def any_of(flags: pa.Array, columns: slice) -> np.ndarray:
-            return (flags.to_numpy(zero_copy_only=False)[entries] & is_inside)[:, columns].any(axis=1)
+            is_set = flags.to_numpy(zero_copy_only=False)[entries] & is_inside
+            return is_set[:, columns].any(axis=1)
 
         before, after = slice(reach + 1), slice(reach, None)
         is_opened = any_of(pc.match_substring_regex(spellings, f"^[{_QUOTES}]."), before)

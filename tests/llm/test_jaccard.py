@@ -19,7 +19,8 @@ from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns,
 
 def shingles(text, width):
     own = (text or "").encode().lower().split()
-    return frozenset(tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own))))
+    count = max(len(own) - width + 1, bool(own))
+    return frozenset(tuple(own[at : at + width]) for at in range(count))
 
 
 def links(sets, ratio):
@@ -49,7 +50,8 @@ def edited(draw, own, edits):
 
 def families(seed):
     """Texts of many sizes that drift apart by edits, so that many pairs lie near any threshold."""
-    draw, texts = random.Random(seed), [*ODD_TEXTS, "ONE", "a b", "a  B", "b a", "x " * 50, "x " * 9]
+    draw = random.Random(seed)
+    texts = [*ODD_TEXTS, "ONE", "a b", "a  B", "b a", "x " * 50, "x " * 9]
     for size in (4, 9, 12, 20, 29, 45, 64, 100, 150, 215, 330):
         family = [words(size, size)]
         for _ in range(14):

@@ -36,21 +36,24 @@ def mixer():
 def test_events_spell_the_texts():
     events = events_of(["The  CAT\tcatalogues the cat", None, "a \x00\x00 é"])
     ordered = events.in_reading_order()
-    assert bytes(bytes_of(ordered).tolist()).decode() == "the cat catalogues the cat \n\na \0\0 é \n"
+    spelled = bytes(bytes_of(ordered).tolist()).decode()
+    assert spelled == "the cat catalogues the cat \n\na \0\0 é \n"
     assert dict(zip(events.distinct, events.occurrences(), strict=True)) == Counter(ordered)
 
 
 def test_the_probabilities_of_the_next_byte_sum_to_one(mixer):
     every_byte = np.arange(256, dtype=np.uint64) << 56
     for event in events_of([TRAINING[0][:50]]).in_reading_order():
-        assert np.exp(-mixer.costs(event << 8 >> 8 | every_byte)).sum() == pytest.approx(1, abs=1e-4)
+        costs = mixer.costs(event << 8 >> 8 | every_byte)
+        assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_an_event_depends_neither_on_later_bytes_nor_on_other_texts():
     text = TRAINING[1][:203].strip()
     alone = events_of([text]).in_reading_order().tolist()
     assert events_of(["ab cd", text]).in_reading_order()[7:].tolist() == alone
-    assert events_of([text + "more words"]).in_reading_order()[: len(alone) - 2].tolist() == alone[:-2]
+    continued = events_of([text + "more words"]).in_reading_order()
+    assert continued[: len(alone) - 2].tolist() == alone[:-2]
 
 
 def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
@@ -81,7 +84,8 @@ def test_odd_rows_clashing_columns_and_no_training_rows(spark):
     rows = frame("doc_id bigint, text string", [(None, "a b"), (1, "a"), (1, "a"), (2, None)])
     rows = with_clashing_columns(rows, "held_out", "score", "block")
     found = rows_of(score_texts(rows, F.col("doc_id") == 2, 10))
-    assert [row[:5] for row in found[1:]] == [(1, False, 2, 2, 7), (2, True, 1, 1, 7), (None, False, 3, 3, 7)]
+    counts = [(1, False, 2, 2, 7), (2, True, 1, 1, 7), (None, False, 3, 3, 7)]
+    assert [row[:5] for row in found[1:]] == counts
     assert found[0] == found[1]
     untrained = score_texts(rows, F.lit(True), 10).collect()
     assert [row.bits_per_byte for row in untrained] == pytest.approx([8] * 4)

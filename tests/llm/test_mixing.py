@@ -22,7 +22,7 @@ def largest_lag(sequence, weights):
     served, lags = Counter(), []
     for slots, source in enumerate(sequence, 1):
         served[source] += 1
-        due = {name: Fraction(slots * weight, sum(weights.values())) for name, weight in weights.items()}
+        due = {name: Fraction(slots * own, sum(weights.values())) for name, own in weights.items()}
         lags += [abs(served[name] - due[name]) for name in weights]
     return max(lags)
 

@@ -30,7 +30,8 @@ def repetitive_texts(size):
     draw, base = random.Random(size), prose(1, 300)
     texts = [*ODD_TEXTS, "a" * size, "b" * (size + 1), "ab " * size, "\x00" * 3 * size, base]
     for seed in range(2, 80):
-        at, length = draw.randrange(500), draw.choice([size - 9, size - 1, size, size + 1, 3 * size])
+        at = draw.randrange(500)
+        length = draw.choice([size - 9, size - 1, size, size + 1, 3 * size])
         passage = base[at : at + length]
         texts.append(prose(seed, draw.randrange(40)) + passage + prose(1000 + seed, seed % 9))
     return [*texts, *texts[-3:], "".join(draw.choices("ab", k=3000))]

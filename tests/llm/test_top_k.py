@@ -37,7 +37,7 @@ def test_the_bound_stops_the_search_early():
 def test_quantizing_rounds_down_and_refuses_broken_vectors(spark):
     cells = [[0.5, -0.001, 0.999], None, [1.0, None], [float("nan")], [float("-inf")], [], [1e30]]
     rows = frame("vec_id int, embedding array<float>", enumerate(cells))
-    found = [vector for _, vector in rows_of(rows.select("vec_id", quantized(F.col("embedding"), 64)))]
+    found = [row[1] for row in rows_of(rows.select("vec_id", quantized(F.col("embedding"), 64)))]
     assert found == [[32, -1, 63], None, None, None, None, [], [2**62]]
 
 

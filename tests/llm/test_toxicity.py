@@ -36,7 +36,8 @@ def closest(word, terms, max_edits):
 
 
 def scored(model, rows):
-    return rows.select("doc_id", model.scores().alias("by")).orderBy("doc_id").select("by.*").collect()
+    found = rows.select("doc_id", model.scores().alias("by"))
+    return found.orderBy("doc_id").select("by.*").collect()
 
 
 def salted(seed, extras):
@@ -64,8 +65,8 @@ def test_held_out_abuse_is_caught_even_if_misspelled_and_quotation_is_not(spark)
     truth = [draw.random() < 0.15 for _ in range(900)]
     # "quibbed" is a harmless word one edit from an insult.
     texts = [
-        salted(seed, draw.choices(INSULTS, k=draw.randint(1, 3)) if toxic else ["quibbed"][: seed % 2])
-        for seed, toxic in enumerate(truth)
+        salted(n, draw.choices(INSULTS, k=draw.randint(1, 3)) if toxic else ["quibbed"][: n % 2])
+        for n, toxic in enumerate(truth)
     ]
     much_copied = [sentences(1, 60, language=2) + " snerdle"] * 300
     labels = [(n, int(t)) for n, t in enumerate(truth + [True] * 300) if not 600 <= n < 900]
@@ -84,7 +85,8 @@ def test_held_out_abuse_is_caught_even_if_misspelled_and_quotation_is_not(spark)
             ]
         ),
     )
-    assert min(abuse.score, misspelled.score) > 0.5 > max(quoted.score, harmless.score, bystander.score)
+    assert min(abuse.score, misspelled.score) > 0.5
+    assert max(quoted.score, harmless.score, bystander.score) < 0.5
     assert all(term.endswith("~") for term in misspelled.terms)
     assert quoted.quotation > quoted.abuse and abuse.abuse > abuse.quotation
 
@@ -92,7 +94,8 @@ def test_held_out_abuse_is_caught_even_if_misspelled_and_quotation_is_not(spark)
 def test_known_terms_odd_rows_clashing_columns_and_empty_tables(spark):
     long = sentences(1, 90_000) + " snerdle"
     cells = [*enumerate([*ODD_TEXTS, long]), (8, "you SNERDLES"), (8, "you SNERDLES"), (None, "'")]
-    rows = with_clashing_columns(frame("doc_id int, text string", cells), "label", "toxic", "family")
+    rows = frame("doc_id int, text string", cells)
+    rows = with_clashing_columns(rows, "label", "toxic", "family")
     labels = frame(LABELS, [(0, 0), (1, None), (None, 1), (8, 1), (8, 1)])
     found = scored(train_toxicity(rows, labels, known_terms=["Snerd*"]), rows)
     assert [row.score >= 0.5 for row in found] == [False] * 9 + [True] * 2
