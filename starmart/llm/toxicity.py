@@ -45,8 +45,9 @@ _INNER_MARKS = _QUOTES + "!@$*…¡¿"
 _SEPARATORS = bytes(code for code in NOT_ALPHANUMERIC if chr(code) not in _INNER_MARKS)
 _STEM_LENGTHS = (3, 4, 5, 6)
 _LONGEST_TERM = 40
-# A term must make "9 in 10 of its documents are toxic" this much likelier than chance, in nats.
-_TOXIC_SHARE, _MIN_EVIDENCE = 0.9, 6.0
+# It must be this much likelier than chance, in nats, that a term multiplies the odds of a toxic
+# document by one of these factors.
+_MIN_EVIDENCE, _ODDS_FACTORS = 6.0, (5, 70)
 # Coefficients of 1, abuse, its density, the strongest hit and quotation, before any labels.
 _PRIOR = np.array([-5.0, 1.5, 2.0, 2.0, 0.0])
 _HITS = "n_words bigint, kinds array<int>, abuse array<double>, quotation array<double>"
@@ -124,7 +125,7 @@ def train_toxicity(
         toxic=F.count_if(F.col("label") >= 0.5),
         count=F.count("*"),
     )
-    base_rate = min((measured["toxic"] + 1) / (measured["count"] + 2), 0.5)
+    base_rate = (measured["toxic"] + 1) / (measured["count"] + 2)
     known = list(dict.fromkeys(term.lower() for term in known_terms))
     learned = _learn_terms(examples, base_rate, max_terms)
     terms = list(dict.fromkeys([*known, *learned]))
@@ -143,7 +144,7 @@ def train_toxicity(
     def weights(kinds: np.ndarray, left_out: np.ndarray | int) -> np.ndarray:
         term, is_exact = kinds // 2, kinds % 2 == 0
         toxic, clean = frequencies[:, term] - left_out * is_exact
-        is_supported = _evidence(toxic, clean, base_rate) >= _MIN_EVIDENCE
+        is_supported = np.maximum(*_evidence(toxic, clean, base_rate)) >= _MIN_EVIDENCE
         expected = np.where(term < len(known), 1, is_supported * toxic / (toxic + clean + 1))
         toxic, clean = counts[:, kinds] - left_out
         observed = (toxic + expected * np.where(is_exact, 1, 0.9)) / (toxic + clean + 1)
@@ -206,16 +207,18 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return sketched.groupBy("family", "label").agg(F.min("text").alias("text"))
 
 
-def _evidence(toxic: Column | np.ndarray, clean: Column | np.ndarray, base_rate: float):
-    """The log likelihood ratio that a term of so many toxic and clean documents is abusive."""
-    per_toxic, per_clean = _TOXIC_SHARE / base_rate, (1 - _TOXIC_SHARE) / (1 - base_rate)
-    return toxic * math.log(per_toxic) + clean * math.log(per_clean)
+def _evidence[T: (Column, np.ndarray)](toxic: T, clean: T, base_rate: float) -> list[T]:
+    """For each of the `_ODDS_FACTORS`, the log likelihood ratio of a term's document counts."""
+    return [
+        toxic * math.log(factor) - (toxic + clean) * math.log1p(base_rate * (factor - 1))
+        for factor in _ODDS_FACTORS
+    ]
 
 
 def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, tuple]:
     """The best-supported words and stems with their toxic and clean documents, the surest first."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    evidence = _evidence(toxic, clean, base_rate)
+    evidence = F.greatest(*_evidence(toxic, clean, base_rate))
     supported = (
         map_portions(examples, _document_frequencies, "term string, toxic bigint, clean bigint")
         .groupBy("term")

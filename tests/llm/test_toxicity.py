@@ -91,6 +91,13 @@ def test_held_out_abuse_is_caught_even_if_misspelled_and_quotation_is_not(spark)
     assert quoted.quotation > quoted.abuse and abuse.abuse > abuse.quotation
 
 
+def test_a_term_that_clean_documents_also_use_counts_by_its_density(spark):
+    truth = [number % 10 == 0 for number in range(1500)]
+    texts = [salted(n, ["snerdle"] * (5 if toxic else n % 4 == 1)) for n, toxic in enumerate(truth)]
+    model = train_toxicity(documents(texts), frame(LABELS, enumerate(map(int, truth[:1200]))))
+    assert [row.score >= 0.5 for row in scored(model, documents(texts[1200:]))] == truth[1200:]
+
+
 def test_known_terms_odd_rows_clashing_columns_and_empty_tables(spark):
     long = sentences(1, 90_000) + " snerdle"
     cells = [*enumerate([*ODD_TEXTS, long]), (8, "you SNERDLES"), (8, "you SNERDLES"), (None, "'")]
