@@ -120,6 +120,11 @@ def _carry_overs(
     functions: dict[str, SlicedFunction],
 ) -> DataFrame:
     """One row per slice of each group that spans several slices."""
+    if partition_by:
+        group = F.struct(SLICE, *partition_by)
+        outer = sliced.groupBy(SLICE).agg(F.explode(F.array(F.min(group), F.max(group))))
+        edges = F.broadcast(outer.toDF(SLICE, "_edge").drop(SLICE))
+        sliced = sliced.join(edges, group == F.col("_edge"), "left_semi")
     across = Window.partitionBy(*partition_by).orderBy(SLICE)
     summaries = sliced.groupBy(SLICE, *partition_by).agg(
         *(how.summarize(order_by).alias(name) for name, how in functions.items())
