@@ -1,5 +1,6 @@
 """Token ids for a batch of texts, from a file of the ``tokenizers`` library."""
 
+import string
 from itertools import batched, chain
 
 import numpy as np
@@ -7,14 +8,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starmart.llm.arrays import ArrowColumn, from_lists, offsets_of, to_lists
-from starmart.llm.words import split_words
+from starmart.llm.arrays import ArrowColumn, from_binaries, from_lists, offsets_of, to_lists
+from starmart.llm.words import Words, split_words
 
+_IDS = pa.list_(pa.int32())
 _CACHED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _MARKER = b"\x01"
+# 1 for a letter and 2 for a mark that is cut from the letter before it, so "so." and "so," share
+# "so".
+_CUT_CLASSES = bytes(
+    (chr(code) in string.ascii_letters) + 2 * (chr(code) in '!"#$%&)*,.:;?') for code in range(256)
+)
 # Tells whether a tokenizer gives a word the same ids whatever white space and words surround it.
-_PROBE = " The  cat's\tcat\r\n\n(12.5%) ́é, of the\x0bend\x0c ".encode()
+_PROBE = " The. Cat!? dog$$ cat's\tcat\r\n\n(12.5%) ́é, of the\x0bend\x0c ".encode()
 
 
 class Encoder:
@@ -28,16 +35,22 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._marker_ids = self._ids(_MARKER)
-        self._is_word_wise = self._ids(_PROBE) == [*chain(*map(self._ids, _PROBE.split()))]
+        probe = _split(pa.array([_PROBE]))
+        words = probe.vocabulary.take(probe.ids).to_pylist()
+        self._is_word_wise = self._ids(_PROBE) == [*chain(*map(self._ids, words))]
+        self._only_lowers_letters = all(
+            self._ids(word) == self._plain_ids(word) for word in words if word.isalpha()
+        )
         self._known_words = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._known_ids = pa.array([], _IDS)
 
     def encode(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null UTF-8 texts as a ragged array. Broken bytes read as U+FFFD."""
         if not self._is_word_wise:
             return from_lists(self._each_alone(texts.to_pylist()))
-        words = split_words(texts, lower=False)
+        words = _split(texts)
         ids, word_offsets = from_lists(self._ids_of_words(words.vocabulary).take(words.ids))
         return ids, word_offsets[words.offsets]
 
@@ -46,11 +59,19 @@ class Encoder:
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         unknown = np.flatnonzero(entries < 0)
+        new = words.take(unknown).to_numpy(zero_copy_only=False)
+        is_plain = np.fromiter(map(bytes.isalpha, new), bool, len(new)) & self._only_lowers_letters
+        unknown = np.append(unknown[is_plain], unknown[~is_plain])
         entries[unknown] = len(places) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        groups = batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        all_ids = pa.concat_arrays([self._known_ids, *map(self._in_one_call, groups)])
-        all_words = pa.concat_arrays([self._known_words, new_words])
+        plain, others = (batched(new[chosen], _WORDS_PER_CALL) for chosen in (is_plain, ~is_plain))
+        all_ids = pa.concat_arrays(
+            [
+                self._known_ids,
+                *(pa.array(list(map(self._plain_ids, group)), _IDS) for group in plain),
+                *map(self._in_one_call, others),
+            ]
+        )
+        all_words = pa.concat_arrays([self._known_words, words.take(unknown)])
         # Frequent words are met early, so a full cache keeps its older half.
         is_full = all_words.nbytes + all_ids.nbytes > _CACHED_BYTES
         kept = len(all_words) // 2 if is_full else len(all_words)
@@ -67,7 +88,17 @@ class Encoder:
         return to_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
 
     def _each_alone(self, texts: list[bytes] | tuple[bytes, ...]) -> pa.Array:
-        return pa.array([self._ids(text) for text in texts], self._known_ids.type)
+        return pa.array([self._ids(text) for text in texts], _IDS)
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+    def _plain_ids(self, word: bytes) -> list[int]:
+        """The ids of a word of ASCII letters, straight from the tokenizer's model."""
+        return [token.id for token in self._model.tokenize(word.lower().decode())]
+
+
+def _split(texts: ArrowColumn) -> Words:
+    classes = np.frombuffer(from_binaries(texts)[0].tobytes().translate(_CUT_CLASSES), np.uint8)
+    cuts = np.flatnonzero((classes[:-1] == 1) & (classes[1:] == 2)) + 1
+    return split_words(texts, lower=False, cuts=cuts)

@@ -16,7 +16,7 @@ from starmart.llm.lm_scoring import score_texts
 from starmart.llm.mixing import schedule_sources
 from starmart.llm.quality import train_quality
 from starmart.llm.repeats import remove_repeats
-from starmart.llm.token_files import read_token_files, token_manifest, write_token_files
+from starmart.llm.token_files import token_manifest, write_token_files
 from starmart.llm.top_k import quantized, top_inner_products
 from starmart.llm.toxicity import train_toxicity
 from starmart.runtime import scratch_folder
@@ -66,7 +66,7 @@ def store_and_list_tokens(documents: DataFrame, folder: str | None = None) -> Da
     write_token_files(documents, target, f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_ID)
     if not folder:
         Storage(spark, target).remove_at_exit()
-    return token_manifest(read_token_files(spark, target))
+    return token_manifest(spark, target)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,16 @@ stores both, and the list lengths, with integer run-length encoding. Every group
 lowest and highest id in the row index, and a Bloom filter of its ids.
 """
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs, orc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,15 +60,16 @@ def write_token_files(
     """Tokenize ``doc_id`` and ``text`` into a new ``folder``; other columns are ignored.
 
     A null or empty text is just ``end_id``, and no text is cut. Every row is written: null ids come
-    first, and rows that share an id follow each other in the order of a hash of their text. An empty
-    table gives a readable folder without rows. Files appear through Spark's commit protocol, so a
-    lost executor leaves none half written.
+    first, and rows that share an id follow each other in the order of a hash of their text. An
+    empty table gives a readable folder without rows. Files appear through Spark's commit protocol,
+    so a lost executor leaves none half written.
     """
     rows = documents.select(id_column(), text_bytes())
     order = ["doc_id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     options = {
         "compression": "zstd",
+        "orc.compression.zstd.level": 1,
         "orc.stripe.size": stripe_bytes,
         "orc.rows.between.memory.checks": 256,
         "orc.row.index.stride": rows_per_index_entry,
@@ -87,30 +91,52 @@ def read_token_files(
     return stored if doc_ids is None else stored.where(F.col("doc_id").isin(list(doc_ids)))
 
 
-def token_manifest(tokens: DataFrame) -> DataFrame:
+def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Where each stored document lies in the stream of all ids, and a checksum of it.
 
     Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as
-    little-endian 32-bit integers. ``tokens`` comes straight from `read_token_files`.
+    little-endian 32-bit integers. The stripes are dealt to tasks, which read them with Arrow as a
+    trainer would; so the folder must be on a file system that Arrow can open.
     """
-    place = F.struct(
-        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    schema = "doc_id bigint, n_tokens bigint, ids_crc32 bigint, "
-    schema += "place struct<file: int, split: bigint, row: bigint>"
+    schema = "doc_id bigint, n_tokens bigint, ids_crc32 bigint, file int, stripe int, row int"
     as_table = table_maker(schema)
 
+    def count_stripes(paths: pa.Array) -> pa.Array:
+        counts = []
+        for path in paths.to_pylist():
+            with _opened(path) as file:
+                counts.append(orc.ORCFile(file).nstripes)
+        return pa.array(counts, pa.int32())
+
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, offsets = from_lists(batch["ids"])
-            checksums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in pairwise(offsets)]
-            measures = {"n_tokens": np.diff(offsets), "ids_crc32": checksums}
-            summary = as_table({"doc_id": batch["doc_id"], "place": batch["place"], **measures})
-            yield from summary.to_batches()
-
-    summaries = pin(tokens.withColumn("place", place).mapInArrow(summarize, schema))
-    placed = sliced_window(summaries, [], ["place"], stop=running_sum("n_tokens"))
+        for place in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with _opened(place["path"]) as file:
+                rows = orc.ORCFile(file).read_stripe(place["stripe"])
+            ids, offsets = from_lists(rows["ids"])
+            summary = {
+                "doc_id": rows["doc_id"],
+                "n_tokens": np.diff(offsets),
+                "ids_crc32": [zlib.crc32(ids[a:b].astype("<u4")) for a, b in pairwise(offsets)],
+                "row": np.arange(len(rows)),
+                **{name: np.full(len(rows), place[name]) for name in ("file", "stripe")},
+            }
+            yield from as_table(summary).to_batches()
+
+    stripes = (
+        spark.read.format("binaryFile")
+        .load(folder)
+        .select("path", F.arrow_udf(count_stripes, "int")("path").alias("count"))
+        .withColumn("stripe", F.explode(F.sequence(F.lit(0), "count")))
+        .where("stripe < count")
+        .withColumn("file", F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("int"))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file", "stripe")
+    )
+    summaries = pin(stripes.mapInArrow(summarize, schema))
+    placed = sliced_window(summaries, [], ["file", "stripe", "row"], stop=running_sum("n_tokens"))
     start = (F.col("stop") - F.col("n_tokens")).alias("start")
     return placed.select("doc_id", start, "n_tokens", "ids_crc32")
+
+
+def _opened(hadoop_path: str) -> pa.NativeFile:
+    files, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(hadoop_path, safe="/:@")))
+    return files.open_input_file(path)

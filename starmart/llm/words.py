@@ -40,15 +40,23 @@ class Words:
         return np.diff(self.offsets)
 
 
-def split_words(texts: ArrowColumn, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
-    """A word is a longest run of bytes that are not ``separators``. A null text has none."""
+def split_words(
+    texts: ArrowColumn,
+    separators: bytes = WHITE_SPACE,
+    lower: bool = True,
+    cuts: np.ndarray | None = None,
+) -> Words:
+    """A word is a longest run of bytes that are not ``separators``. A null text has none.
+
+    ``cuts`` are further places in the concatenated texts at which words are divided.
+    """
     data, text_offsets = from_binaries(texts)
     content = data.tobytes()
     flags = bytes(code not in separators for code in range(256))
     in_word = np.frombuffer(content.translate(flags), bool)
     is_edge = np.ones(len(data) + 1, bool)
     np.not_equal(in_word[1:], in_word[:-1], out=is_edge[1:-1])
-    is_edge[text_offsets] = True
+    is_edge[text_offsets if cuts is None else np.append(text_offsets, cuts)] = True
     starts = np.flatnonzero(is_edge[:-1] & in_word)
     stops = np.flatnonzero(is_edge[1:] & in_word) + 1
     letters = np.frombuffer(content.translate(_LOWER_CASE if lower else None, separators), np.uint8)

@@ -43,7 +43,7 @@ def test_files_hold_all_rows_in_the_order_of_their_ids(spark, tmp_path, as_if_la
     texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(100))]
     rows = [(None, "no id"), (-3, "twice"), (-3, "twice"), *enumerate(texts)]
     shuffled = frame("doc_id bigint, text string", random.Random(1).sample(rows, len(rows)))
-    folder = str(tmp_path / "tokens")
+    folder = str(tmp_path / "all tokens")
     write_token_files(with_clashing_columns(shuffled, "ids", "start"), folder, tokenizer_file(), 1)
 
     ids = encoded([text for _, text in rows], tokenizer_file())
@@ -51,7 +51,7 @@ def test_files_hold_all_rows_in_the_order_of_their_ids(spark, tmp_path, as_if_la
     assert len(files) > 1
     assert [row["ids"] for file in files for row in orc.read_table(file).to_pylist()] == ids
     starts = accumulate(map(len, ids), initial=0)
-    manifest = token_manifest(read_token_files(spark, folder)).orderBy("start").collect()
+    manifest = token_manifest(spark, folder).orderBy("start").collect()
     assert manifest == [
         (doc_id, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own)))
         for (doc_id, _), start, own in zip(rows, starts, ids)
@@ -76,4 +76,4 @@ def test_stripes_are_read_in_parallel_and_skipped_by_id(spark, tmp_path):
 
 def test_an_empty_table_gives_readable_files(spark, tmp_path):
     write_token_files(documents([]), str(tmp_path / "none"), tokenizer_file(), 1)
-    assert token_manifest(read_token_files(spark, str(tmp_path / "none"))).collect() == []
+    assert token_manifest(spark, str(tmp_path / "none")).collect() == []
