@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.changes import accept_changes
 from starmart.operators.calendars import calendar_spanning
-from starmart.operators.cleaning import latest_changes, typed, without_nulls
+from starmart.operators.cleaning import CHANGE_ORDER, latest_changes, typed, without_nulls
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import following, position, previous, sliced_window
 from starmart.runtime import literal_rows, spool, union_all
@@ -16,6 +16,8 @@ from starmart.sources.warehouse import Warehouse
 from starmart.stars import CUSTOMERS, SALES, derive
 
 UNKNOWN_CUSTOMER_KEY = 0
+# The columns that the stream of updates adds to the customer dimension.
+LAST_CHANGE = {"last_change_id": "bigint", "last_changed_at": "timestamp_ntz"}
 
 _ATTRIBUTES = ("customer_name", "region", "join_date")
 
@@ -70,7 +72,10 @@ def merge_customer_updates(
     state = F.struct(*_ATTRIBUTES)
     stored = warehouse.read(table.name).withColumn("old", state)
     accepted = typed(accept_changes(warehouse, table, updates), table)
-    latest = accepted.select(table.key, state.alias("new"))
+    latest = accepted.select(table.key, state.alias("new"), *CHANGE_ORDER)
+    joined = stored.join(latest, table.key, "full")
+    if LAST_CHANGE.keys() <= table.columns.keys():
+        joined = _after_streamed_updates(joined)
     # Structs compare field by field with nulls equal; only an absent struct makes the test null.
     outcome = (
         F.when(F.isnull("old"), "inserted")
@@ -78,14 +83,24 @@ def merge_customer_updates(
         .otherwise("unchanged")
     )
     merged = spool(
-        stored.join(latest, table.key, "full")
-        .withColumns({name: F.coalesce("new", "old")[name] for name in _ATTRIBUTES})
-        .select(*table.source_columns, outcome.alias("outcome"))
+        joined.withColumns({name: F.coalesce("new", "old")[name] for name in _ATTRIBUTES})
+        .withColumn("outcome", outcome)
+        .select(*table.source_columns, "outcome")
     )
     warehouse.replace(table, derive(merged, table.enriched, as_of))
     return warehouse.read(table.name).join(merged.select(table.key, "outcome"), table.key)
 
 
+def _after_streamed_updates(joined: DataFrame) -> DataFrame:
+    """Keep a ``new`` state only if it is later than the last streamed one, and note it as such."""
+    is_later = F.expr("(changed_at, change_id) > (last_changed_at, last_change_id)")
+    noted = {
+        name: F.when(is_later, F.col(name.removeprefix("last_"))).otherwise(F.col(name))
+        for name in LAST_CHANGE
+    }
+    return joined.withColumns({"new": F.when(is_later, F.col("new")), **noted})
+
+
 def store_customer_history(warehouse: Warehouse, customers: DataFrame, updates: DataFrame) -> None:
     """Write every version of each customer with its period of validity (a type 2 dimension).
 

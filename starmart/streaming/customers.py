@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.jobs.dimensions import LAST_CHANGE
 from starmart.operators.cleaning import first_per_key, typed
 from starmart.runtime import union_all
 from starmart.sources.warehouse import Warehouse, parts_touched
@@ -13,8 +14,6 @@ from starmart.stars import CUSTOMERS, derive
 from starmart.streaming import feeds
 from starmart.streaming.feeds import CATCH_UP, Pace
 
-_LAST_CHANGE = {"last_change_id": "bigint", "last_changed_at": "timestamp_ntz"}
-
 
 def start_customer_upsert(
     warehouse: Warehouse, input_folder: str, progress_folder: str, pace: Pace = CATCH_UP
@@ -26,10 +25,10 @@ def start_customer_upsert(
     also divided into buckets by id, and a batch rewrites only those that it touches.
     """
     declared = warehouse.declaration(CUSTOMERS.name)
-    table = replace(declared, columns={**declared.columns, **_LAST_CHANGE}, bucket_of=declared.key)
+    table = replace(declared, columns={**declared.columns, **LAST_CHANGE}, bucket_of=declared.key)
     if table != declared:
         table = feeds.with_buckets(warehouse.spark, table, pace)
-        never_changed = {name: F.lit(None) for name in _LAST_CHANGE if name not in declared.columns}
+        never_changed = {name: F.lit(None) for name in LAST_CHANGE if name not in declared.columns}
         warehouse.replace(table, warehouse.read(table.name).withColumns(never_changed))
     newest_first = [F.desc_nulls_last("last_changed_at"), F.desc_nulls_last("last_change_id")]
 

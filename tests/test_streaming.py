@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.jobs.dimensions import merge_customer_updates
 from starmart.sources.warehouse import Warehouse
 from starmart.stars import ENRICHED, SALES
 from starmart.streaming import corrections, customers, production, sales
@@ -85,6 +86,10 @@ def test_an_old_update_that_arrives_late_does_not_win(warehouse, inbox, progress
     stored = rows_of(warehouse.read("dim_customers"), "customer_name", "region", "last_change_id")
     assert stored == [("Bo", "South", None), ("New", None, 1)]
 
+    updates = [(*older, None, None), (3, moment("2024-01-01"), 2, "Merged", None, None)]
+    merged = merge_customer_updates(warehouse, frame("customer_updates", updates))
+    assert rows_of(merged, "customer_name", "last_change_id") == [("Merged", 3), ("New", 1)]
+
 
 def test_a_correction_waits_for_its_sale_and_then_expires(warehouse, tmp_path, inbox, progress):
     changes = str(tmp_path / "changes")
