@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import from_binaries, row_sums, run_starts, to_binaries
-from starmart.llm.tasks import PORTION_BYTES, Columns, map_groups, map_portions, table_maker
+from starmart.llm.tasks import Columns, map_groups, map_portions, table_maker
 from starmart.runtime import pin_and_measure
 
+BLOCK_BYTES = 4 << 20
+
 # Gives a block's distinct 64-bit hashes in ascending order, and a count or a row of counts for
 # each.
 KeyCounter = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
@@ -72,7 +74,7 @@ class Blocks:
         return self.packed.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(run, schema)
 
 
-def cut_into_blocks(rows: DataFrame, block_bytes: int = PORTION_BYTES) -> Blocks:
+def cut_into_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Pack rows with a ``text`` as they come, without a shuffle; no key can make a block large."""
     packed = map_portions(rows, _pack, "rows binary", block_bytes)
     numbered = packed.withColumn("block", F.monotonically_increasing_id())

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
 from starmart.llm.arrays import offsets_of, ranges, row_sums, scramble, tally, to_binaries
-from starmart.llm.blocks import cut_into_blocks, totals_in
+from starmart.llm.blocks import BLOCK_BYTES, cut_into_blocks, totals_in
 from starmart.llm.segments import Segments, index_counts, list_entries, partition, sets_with_company
 from starmart.llm.shingles import shingle_sets
-from starmart.llm.tasks import PORTION_BYTES, Columns, id_column, map_groups, text_bytes
+from starmart.llm.tasks import Columns, id_column, map_groups, text_bytes
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup
 from starmart.runtime import spool, spool_and_measure
@@ -65,7 +65,7 @@ NEAR_DUPLICATE = Similarity()
 
 
 def similar_pairs(
-    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE, block_bytes: int = PORTION_BYTES
+    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE, block_bytes: int = BLOCK_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between distinct sets, and which set each document has.
 
@@ -80,7 +80,7 @@ def similar_pairs(
 
 
 def near_duplicate_classes(
-    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE, block_bytes: int = PORTION_BYTES
+    documents: DataFrame, similarity: Similarity = NEAR_DUPLICATE, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 

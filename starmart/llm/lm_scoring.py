@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import from_binaries, row_sums
-from starmart.llm.blocks import Blocks, cut_into_blocks, totals_in, unpack
+from starmart.llm.blocks import BLOCK_BYTES, Blocks, cut_into_blocks, totals_in, unpack
 from starmart.llm.context_mixing import ContextMixer, Counters
 from starmart.llm.spelling import Spelling
-from starmart.llm.tasks import PORTION_BYTES, Columns, id_column, sum_over_partitions, text_bytes
+from starmart.llm.tasks import Columns, id_column, sum_over_partitions, text_bytes
 from starmart.runtime import pin_and_measure
 
 _SCORES = (
@@ -35,7 +35,7 @@ def score_texts(
     table_bits: int = 20,
     token_weight: float = 0.1,
     tuning_texts: int = 500,
-    block_bytes: int = PORTION_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score the whole ``text`` of all rows.
 

@@ -32,7 +32,7 @@ from starmart.llm.arrays import (
     to_structs,
     whole,
 )
-from starmart.llm.blocks import cut_into_blocks, totals_in
+from starmart.llm.blocks import BLOCK_BYTES, cut_into_blocks, totals_in
 from starmart.llm.prefix_free import (
     MIN_DEPTH,
     Parse,
@@ -41,7 +41,7 @@ from starmart.llm.prefix_free import (
     parse_texts,
     trigger_width,
 )
-from starmart.llm.tasks import PORTION_BYTES, Columns, id_column, map_groups, text_bytes
+from starmart.llm.tasks import Columns, id_column, map_groups, text_bytes
 
 _BUCKETS_PER_BLOCK = 4
 _PHRASES = (
@@ -57,7 +57,7 @@ _RESULT = (
 def remove_repeats(
     documents: DataFrame,
     min_bytes: int = 200,
-    block_bytes: int = PORTION_BYTES,
+    block_bytes: int = BLOCK_BYTES,
     crowded_above: int = 4096,
 ) -> DataFrame:
     """Remove each byte of a ``text`` that lies in ``min_bytes`` bytes that also start elsewhere.

@@ -1,13 +1,13 @@
 """Ways to hand Spark rows to NumPy code in portions of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,8 +17,9 @@ from starmart.llm.arrays import offsets_of, run_starts
 Columns = Mapping[str, Any]
 
 # The text that a task works on at a time. Its arrays take some thirty times as much memory.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 256
 _STRIPE_VALUES = 1 << 15
 
@@ -40,25 +41,38 @@ def table_maker(schema: str) -> Callable[[Columns], pa.Table]:
 
 
 def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.Table]:
-    """The same rows in tables of at most ``size`` bytes of ``text`` plus one row, none empty."""
-    for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
-        offsets = offsets_of(lengths + _ROW_BYTES)
-        count = -(-offsets[-1] // size)
-        cuts = np.flatnonzero(run_starts(offsets[:-1] * count // max(offsets[-1], 1)))
-        for start, stop in pairwise([*cuts, batch.num_rows]):
-            yield pa.Table.from_batches([batch[start:stop]])
+    """The same rows in non-empty tables of about ``size`` bytes of ``text``; no row is divided."""
+    pending = []
+    for batch in chain(batches, [None]):
+        pending += [batch] if batch is not None and batch.num_rows else []
+        if pending and (batch is None or 4 * sum(held.nbytes for held in pending) >= 3 * size):
+            rows, pending = pa.Table.from_batches(pending), []
+            offsets = offsets_of(pc.binary_length(rows["text"]).to_numpy() + _ROW_BYTES)
+            count = max(round(offsets[-1] / size), 1)
+            cuts = np.flatnonzero(run_starts(offsets[:-1] * count // offsets[-1]))
+            yield from (rows[start:stop] for start, stop in pairwise([*cuts, len(rows)]))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a limit, have Spark send no more than a portion at a time.
+
+    A batch is held several times outside the heap, and by default one of texts has 64 MB.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, PORTION_BYTES)
 
 
 def map_portions(
     rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str, size: int = PORTION_BYTES
 ) -> DataFrame:
     """The rows that ``work`` makes of each of the `portions`."""
+    _limit_batches(rows.sparkSession)
     as_table = table_maker(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, size):
             yield from as_table(work(portion)).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -70,6 +84,7 @@ def portion_udf(
 
     The other columns of the frame stay in the JVM, whatever their names and types.
     """
+    _limit_batches(SparkSession.active())
     as_table, names = table_maker(schema), list(inputs)
 
     def run(*columns: pa.Array) -> pa.Array:
