@@ -45,9 +45,8 @@ _INNER_MARKS = _QUOTES + "!@$*…¡¿"
 _SEPARATORS = bytes(code for code in NOT_ALPHANUMERIC if chr(code) not in _INNER_MARKS)
 _STEM_LENGTHS = (3, 4, 5, 6)
 _LONGEST_TERM = 40
-# It must be this much likelier than chance, in nats, that a term multiplies the odds of a toxic
-# document by one of these factors.
-_MIN_EVIDENCE, _ODDS_FACTORS = 6.0, (5, 70)
+# A term's evidence is for it multiplying the odds of a toxic document by one of these factors.
+_ODDS_FACTORS = (5, 70)
 # Coefficients of 1, abuse, its density, the strongest hit and quotation, before any labels.
 _PRIOR = np.array([-5.0, 1.5, 2.0, 2.0, 0.0])
 _HITS = "n_words bigint, kinds array<int>, abuse array<double>, quotation array<double>"
@@ -127,7 +126,9 @@ def train_toxicity(
     )
     base_rate = (measured["toxic"] + 1) / (measured["count"] + 2)
     known = list(dict.fromkeys(term.lower() for term in known_terms))
-    learned = _learn_terms(examples, base_rate, max_terms)
+    # More examples hold more words, and so more that look abusive by chance.
+    min_evidence = max(6.0, 1.5 * math.log1p(measured["count"]) - 2.5)
+    learned = _learn_terms(examples, base_rate, min_evidence, max_terms)
     terms = list(dict.fromkeys([*known, *learned]))
     frequencies = np.array([learned.get(term, (1, 1)) for term in terms]).reshape(-1, 2).T
     lexicon, kind_count = Lexicon(terms, max_edits), 2 * len(terms)
@@ -144,7 +145,7 @@ def train_toxicity(
     def weights(kinds: np.ndarray, left_out: np.ndarray | int) -> np.ndarray:
         term, is_exact = kinds // 2, kinds % 2 == 0
         toxic, clean = frequencies[:, term] - left_out * is_exact
-        is_supported = np.maximum(*_evidence(toxic, clean, base_rate)) >= _MIN_EVIDENCE
+        is_supported = np.maximum(*_evidence(toxic, clean, base_rate)) >= min_evidence
         expected = np.where(term < len(known), 1, is_supported * toxic / (toxic + clean + 1))
         toxic, clean = counts[:, kinds] - left_out
         observed = (toxic + expected * np.where(is_exact, 1, 0.9)) / (toxic + clean + 1)
@@ -215,7 +216,9 @@ def _evidence[T: (Column, np.ndarray)](toxic: T, clean: T, base_rate: float) ->
     ]
 
 
-def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, tuple]:
+def _learn_terms(
+    examples: DataFrame, base_rate: float, min_evidence: float, max_terms: int
+) -> dict[str, tuple[int, int]]:
     """The best-supported words and stems with their toxic and clean documents, the surest first."""
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = F.greatest(*_evidence(toxic, clean, base_rate))
@@ -223,7 +226,7 @@ def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[
         map_portions(examples, _document_frequencies, "term string, toxic bigint, clean bigint")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((evidence >= _MIN_EVIDENCE) & F.length("term").between(2, _LONGEST_TERM))
+        .where((evidence >= min_evidence) & F.length("term").between(2, _LONGEST_TERM))
         .orderBy(evidence.desc(), "term")
         .take(max_terms)
     )
