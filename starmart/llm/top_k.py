@@ -20,7 +20,7 @@ from starmart.llm.tasks import Columns, id_column, table_maker
 from starmart.runtime import pin_and_measure
 
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
-_SCORES_AT_ONCE = 1 << 20
+_QUERIES_AT_ONCE, _SCORES_AT_ONCE = 1 << 10, 1 << 20
 _INT64 = np.iinfo(np.int64)
 
 
@@ -48,8 +48,8 @@ def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    shard_rows: int = 1 << 15,
-    block_rows: int = 1 << 10,
+    shard_rows: int = 1 << 14,
+    block_rows: int = 1 << 14,
 ) -> DataFrame:
     """The ``k`` best candidates of each query; both have ``vec_id`` and an integer ``vector``.
 
@@ -155,12 +155,12 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Columns:
     shard = shard.sort_by("vec_id")
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     own_rows = np.where(np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
-    leaders = threshold_search(*_matrices(block, shard), own_rows, k)
-    return {
-        "query_id": query_ids[leaders.query],
-        "vec_id": ids[leaders.row],
-        "score": leaders.score.astype(np.int64),
-    }
+    (queries, vectors), found = _matrices(block, shard), [np.zeros((3, 0), np.int64)]
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        best = threshold_search(queries[some], vectors, own_rows[some], k)
+        found.append([query_ids[some][best.query], ids[best.row], best.score.astype(np.int64)])
+    return dict(zip(("query_id", "vec_id", "score"), np.hstack(found), strict=True))
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
