@@ -1,18 +1,20 @@
 """Token ids for a batch of texts, from a file of the ``tokenizers`` library."""
 
 import string
-from itertools import batched, chain
+from collections.abc import Iterator
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starmart.llm.arrays import ArrowColumn, from_binaries, from_lists, offsets_of, to_lists
+from starmart.llm.arrays import ArrowColumn, from_binaries, from_lists, run_starts, to_lists
 from starmart.llm.words import Words, split_words
 
 _IDS = pa.list_(pa.int32())
 _CACHED_BYTES = 64 << 20
+_SLICE_BYTES = 1 << 19
 _WORDS_PER_CALL = 256
 _MARKER = b"\x01"
 # 1 for a letter and 2 for a mark that is cut from the letter before it, so "so." and "so," share
@@ -46,13 +48,21 @@ class Encoder:
         self._known_words = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], _IDS)
 
-    def encode(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null UTF-8 texts as a ragged array. Broken bytes read as U+FFFD."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of UTF-8 texts, as a ragged array per slice. Broken bytes read as U+FFFD."""
+        starts = np.flatnonzero(run_starts(from_binaries(texts)[1][:-1] // _SLICE_BYTES))
+        slices = [texts[start:stop] for start, stop in pairwise([*starts, len(texts)])]
         if not self._is_word_wise:
-            return from_lists(self._each_alone(texts.to_pylist()))
-        words = _split(texts)
-        ids, word_offsets = from_lists(self._ids_of_words(words.vocabulary).take(words.ids))
-        return ids, word_offsets[words.offsets]
+            yield from (from_lists(self._each_alone(own.to_pylist())) for own in slices)
+            return
+        # Slices are split within the processor's cache, and share one look-up of their words.
+        split = [(words.vocabulary, words.ids, words.offsets) for words in map(_split, slices)]
+        merged = pa.concat_arrays([vocabulary for vocabulary, _, _ in split]).dictionary_encode()
+        known, entries = self._ids_of_words(merged.dictionary), merged.indices
+        for vocabulary, words, offsets in split:
+            ids, word_offsets = from_lists(known.take(entries[: len(vocabulary)]).take(words))
+            entries = entries[len(vocabulary) :]
+            yield ids, word_offsets[offsets]
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()

@@ -18,7 +18,7 @@ from pyarrow import fs, orc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import from_lists, to_lists
+from starmart.llm.arrays import from_lists, to_lists, whole
 from starmart.llm.encoding import Encoder
 from starmart.llm.tasks import Columns, id_column, map_portions, table_maker, text_bytes
 from starmart.operators.ordered import running_sum, sliced_window
@@ -41,9 +41,11 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFram
     def encode(rows: pa.Table) -> Columns:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        ids, offsets = shared.value["encoder"].encode(rows["text"])
-        ended = np.insert(ids, offsets[1:], end_id)
-        return {"doc_id": rows["doc_id"], "ids": to_lists(ended, offsets + np.arange(len(offsets)))}
+        ended = [
+            to_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+            for ids, offsets in shared.value["encoder"].encode(whole(rows["text"]))
+        ]
+        return {"doc_id": rows["doc_id"], "ids": pa.chunked_array(ended)}
 
     return map_portions(documents.select(id_column(), text_bytes()), encode, SCHEMA, _PORTION_BYTES)
 
