@@ -20,6 +20,7 @@ from starmart.llm.blocks import BLOCK_BYTES, Blocks, cut_into_blocks, totals_in,
 from starmart.llm.context_mixing import ContextMixer, Counters
 from starmart.llm.spelling import Spelling
 from starmart.llm.tasks import Columns, id_column, sum_over_partitions, text_bytes
+from starmart.llm.words import hash_words
 from starmart.runtime import pin_and_measure
 
 _SCORES = (
@@ -72,7 +73,7 @@ def score_texts(
 
     def score(_: int, rows: pa.Table, answers: pa.Table) -> Columns:
         spelling = Spelling(rows["text"])
-        seen = totals_in(answers)[np.unique_inverse(spelling.hashes)[1]]
+        seen = totals_in(answers)[np.unique_inverse(hash_words(spelling.vocabulary))[1]]
         events = spelling.events()
         by_bytes = -events.token_sums(mixer.costs(events.distinct))
         with np.errstate(divide="ignore"):
@@ -134,6 +135,6 @@ def _tuning_sample(rows: DataFrame, text_count: int, size: int) -> np.ndarray:
 def _training_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All tokens of a block, each with its occurrences in the training rows."""
     spelling = Spelling(rows["text"])
-    keys, places = np.unique_inverse(spelling.hashes)
+    keys, places = np.unique_inverse(hash_words(spelling.vocabulary))
     is_training = np.repeat(~rows["held_out"].to_numpy(), np.diff(spelling.offsets))
     return keys, np.bincount(places[spelling.tokens[is_training]], minlength=len(keys))

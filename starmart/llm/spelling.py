@@ -17,9 +17,11 @@ from starmart.llm.arrays import (
     offsets_of,
     ranges,
     row_sums,
+    run_starts,
+    scramble,
     sliding_words,
 )
-from starmart.llm.words import hash_words, split_words
+from starmart.llm.words import split_words
 
 CONTEXTS = 6
 
@@ -31,8 +33,8 @@ class Spelling:
     """The tokens of some texts and the events that spell them.
 
     Attributes:
-        hashes: A hash of each distinct token.
-        lengths: The bytes of each distinct token.
+        vocabulary: The distinct tokens.
+        lengths: The bytes of each.
         tokens: The tokens in reading order, as places in those two.
         offsets: Which tokens belong to which text.
     """
@@ -41,10 +43,10 @@ class Spelling:
         words = split_words(texts)
         nothing, space, end = (pa.scalar(mark, pa.large_binary()) for mark in (b"", b" ", b"\n"))
         spaced = pc.binary_join_element_wise(words.vocabulary, nothing, space)
-        vocabulary = pa.concat_arrays([spaced, pa.array([end])])
-        self._letters, self._starts = from_binaries(vocabulary)
-        self.hashes, self.lengths = hash_words(vocabulary), np.diff(self._starts)
-        self.tokens = np.insert(words.ids, words.offsets[1:], len(spaced)).astype(np.int64)
+        self.vocabulary = pa.concat_arrays([spaced, pa.array([end])])
+        self._letters, self._starts = from_binaries(self.vocabulary)
+        self.lengths = np.diff(self._starts)
+        self.tokens = np.insert(words.ids, words.offsets[1:], len(spaced))
         self.offsets = offsets_of(words.counts + 1)
 
     def events(self) -> "Events":
@@ -55,50 +57,50 @@ class Spelling:
         in_word = windows >> unknown_bits << unknown_bits | np.minimum(place, 15)
 
         onset_lengths = np.minimum(self.lengths, _ONSET)
-        cues = self._cues()
+        cues = self._cues(scramble(in_word[self._starts[1:] - 1]) >> 32 << 8)
         onset_ends = in_word[self._starts[:-1] + onset_lengths - 1]
-        onsets = pa.array(onset_ends[self.tokens] | cues).dictionary_encode()
-        example = np.empty(len(onsets.dictionary), np.int64)
-        example[onsets.indices.to_numpy()] = np.arange(len(self.tokens))
+        example, onsets = _distinct(onset_ends.take(self.tokens) | cues)
         word = self.tokens[example]
         cued = in_word[ranges(self._starts[word], onset_lengths[word])]
         cued |= np.repeat(cues[example], onset_lengths[word])
         return Events(
             np.append(cued, in_word[place >= _ONSET]),
             np.append(onset_lengths[word], self.lengths - onset_lengths),
-            np.stack([onsets.indices.to_numpy(), len(word) + self.tokens]),
+            (onsets, self.tokens + len(word)),
         )
 
-    def _cues(self) -> np.ndarray:
-        """For each token, a hash of the latest short one; the end token counts as short."""
+    def _cues(self, hashes: np.ndarray) -> np.ndarray:
+        """For each token, the hash of the latest short one; the end token counts as short."""
         previous = np.roll(self.tokens, 1)
-        is_short = (self.lengths <= _SHORT_TOKEN)[previous]
-        latest = previous[np.maximum.accumulate(np.arange(len(previous)) * is_short)]
-        return (self.hashes >> 32 << 8)[latest]
+        after_short = np.flatnonzero((self.lengths <= _SHORT_TOKEN).take(previous))
+        return np.repeat(hashes[previous[after_short]], np.diff(after_short, append=len(previous)))
 
 
 class Events:
     """The ``distinct`` events of a `Spelling`, whose every token is an onset and a rest."""
 
-    def __init__(self, events: np.ndarray, piece_lengths: np.ndarray, token_pieces: np.ndarray):
-        coded = pa.array(events).dictionary_encode()
-        self.distinct: np.ndarray = coded.dictionary.to_numpy()
-        self._entries = coded.indices.to_numpy()
+    def __init__(
+        self, events: np.ndarray, piece_lengths: np.ndarray, token_pieces: tuple[np.ndarray, ...]
+    ):
+        examples, self._entries = _distinct(events)
+        self.distinct: np.ndarray = events[examples]
         self._piece_lengths, self._token_pieces = piece_lengths, token_pieces
 
     def occurrences(self) -> np.ndarray:
         """How often each distinct event happens."""
-        uses = np.bincount(self._token_pieces.ravel(), minlength=len(self._piece_lengths))
-        return np.bincount(self._entries, np.repeat(uses, self._piece_lengths)).astype(np.int64)
+        size = len(self._piece_lengths)
+        uses = sum(np.bincount(pieces, minlength=size) for pieces in self._token_pieces)
+        times = np.repeat(uses.astype(float), self._piece_lengths)
+        return np.bincount(self._entries, times).astype(np.int64)
 
     def token_sums(self, values: np.ndarray) -> np.ndarray:
         """For each token in reading order, the sum of the ``values`` of its events."""
-        pieces = row_sums(values[self._entries], offsets_of(self._piece_lengths), float)
-        return pieces[self._token_pieces].sum(axis=0)
+        sums = row_sums(values.take(self._entries), offsets_of(self._piece_lengths), float)
+        return np.add(*map(sums.take, self._token_pieces))
 
     def in_reading_order(self) -> np.ndarray:
         """One event per byte."""
-        pieces = self._token_pieces.T.ravel()
+        pieces = np.column_stack(self._token_pieces).ravel()
         places = ranges(offsets_of(self._piece_lengths)[pieces], self._piece_lengths[pieces])
         return self.distinct[self._entries[places]]
 
@@ -123,3 +125,12 @@ def contexts_of(events: np.ndarray) -> np.ndarray:
             np.where(is_onset, known >> 8, letters >> 8 << 8 | 255),
         ]
     )
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct value, and for every value the number of its distinct one."""
+    order = np.argsort(values)
+    is_first = run_starts(values.take(order))
+    numbers = np.empty(len(values), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return order.compress(is_first), numbers

@@ -122,13 +122,17 @@ def sum_over_partitions(
                 packed = pa.compress(sums.tobytes(), "zstd", asbytes=True)
                 yield from as_table({"stripe": [stripe], "sums": [packed]}).to_batches()
 
-    def add_stripes(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        totals = {}
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
             for stripe, packed in zip(batch["stripe"].to_pylist(), batch["sums"], strict=True):
-                sums = np.frombuffer(pa.decompress(packed.as_buffer(), stripe_bytes, "zstd"), dtype)
-                totals[stripe] = totals.get(stripe, 0) + sums
-        return totals
+                sums = pa.decompress(packed.as_buffer(), stripe_bytes, "zstd")
+                yield stripe, np.frombuffer(sums, dtype)
+
+    def add_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for stripe, sums in unpack(batches):
+            totals[stripe] = totals.get(stripe, 0) + sums
+        yield from pack(totals.items())
 
     def add_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape, dtype)
@@ -136,12 +140,8 @@ def sum_over_partitions(
             add_to(sums.reshape(-1)[:size], batch)
         yield from pack(enumerate(sums))
 
-    summed = (
-        rows.mapInArrow(add_batches, schema)
-        .repartition("stripe")
-        .mapInArrow(lambda batches: pack(add_stripes(batches).items()), schema)
-    )
+    by_stripe = rows.mapInArrow(add_batches, schema).repartition("stripe")
     total = np.zeros(shape, dtype)
-    for stripe, sums in add_stripes(summed.toArrow().to_batches()).items():
+    for stripe, sums in unpack(by_stripe.mapInArrow(add_stripes, schema).toArrow().to_batches()):
         total[stripe] = sums
     return total.reshape(-1)[:size]
