@@ -31,7 +31,7 @@ def clean_tables(landed: Landed, star: Star) -> dict[str, DataFrame]:
 
 def raw_files(landed: Landed, star: Star) -> str:
     """A new folder with the star's raw exports as CSV files."""
-    # A CSV file is read by one task. Rebalancing evens out their sizes, whatever the source's were.
+    # A file with line breaks in its fields is read by one task, so the files get even sizes.
     files = {
         table.source_name: landed.raw(table).hint("rebalance", ROW_NO).drop("received_at")
         for table in star.tables

@@ -27,6 +27,7 @@ from tests.frames import (
     sale,
     stock,
 )
+from tests.stops import stopping_at
 
 RAW_FILES = {
     "customers.csv": (
@@ -77,6 +78,13 @@ def test_rebuilding_empties_one_star_and_leaves_the_others(spark, warehouse):
     )
 
 
+def test_facts_are_dropped_before_their_dimensions(spark, warehouse):
+    stock(warehouse, [sale(1)])
+    with stopping_at("drop", SALES.name, after_writing=True):
+        rebuild_star(spark, RETAIL, warehouse.location)
+    assert warehouse.table_names() == ["dim_customers", "dim_products"]
+
+
 def test_preparation_accounts_for_every_row_and_is_idempotent(spark, raw_folder, tmp_path):
     once, twice = tmp_path / "once", tmp_path / "twice"
     assert rows_of(prepare_files(spark, RETAIL, raw_folder, str(once))) == [
