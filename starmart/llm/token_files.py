@@ -1,8 +1,8 @@
 """Tokenized documents as ORC files that a trainer can read by stripe or look up by document id.
 
-The files hold ``doc_id`` and ``ids`` in ascending order of ``doc_id``, within and across files. ORC
-stores both, and the list lengths, with integer run-length encoding. Every group of rows has its
-lowest and highest id in the row index, and a Bloom filter of its ids.
+The files hold ``doc_id`` and ``ids`` in ascending order of ``doc_id``, within files and by their
+paths. ORC stores both, and the list lengths, with integer run-length encoding. Every group of rows
+has its lowest and highest id in the row index, and a Bloom filter of its ids.
 """
 
 import re
@@ -15,22 +15,26 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs, orc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import from_lists, to_lists, whole
 from starmart.llm.encoding import Encoder
 from starmart.llm.tasks import Columns, id_column, map_portions, table_maker, text_bytes
-from starmart.operators.ordered import running_sum, sliced_window
-from starmart.runtime import pin
+from starmart.operators.ordered import position, previous, running_sum, sliced_window
+from starmart.runtime import pin, pin_and_measure
 
 SCHEMA = "doc_id bigint, ids array<int>"
 
 _PORTION_BYTES = 8 << 20
+_BROADCAST_SPLITS = 1 << 20
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each whole ``text``, then ``end_id``; rows keep their order.
+def tokenize(
+    documents: DataFrame, tokenizer_file: str, end_id: int, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The integer ``keys`` of each row, and the ``ids`` of its whole ``text``, then ``end_id``.
 
     ``tokenizer_file`` is read where this is called, and executors need no copy of it.
     """
@@ -45,9 +49,11 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFram
             to_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
             for ids, offsets in shared.value["encoder"].encode(whole(rows["text"]))
         ]
-        return {"doc_id": rows["doc_id"], "ids": pa.chunked_array(ended)}
+        return {**{key: rows[key] for key in keys}, "ids": pa.chunked_array(ended)}
 
-    return map_portions(documents.select(id_column(), text_bytes()), encode, SCHEMA, _PORTION_BYTES)
+    schema = "".join(f"{key} bigint, " for key in keys) + "ids array<int>"
+    rows = documents.select(*map(id_column, keys), text_bytes())
+    return map_portions(rows, encode, schema, _PORTION_BYTES)
 
 
 def write_token_files(
@@ -62,13 +68,12 @@ def write_token_files(
     """Tokenize ``doc_id`` and ``text`` into a new ``folder``; other columns are ignored.
 
     A null or empty text is just ``end_id``, and no text is cut. Every row is written: null ids come
-    first, and rows that share an id follow each other in the order of a hash of their text. An
-    empty table gives a readable folder without rows. Files appear through Spark's commit protocol,
-    so a lost executor leaves none half written.
+    first, and rows that share an id follow each other. An empty table gives a readable folder
+    without rows. Files appear through Spark's commit protocol, so a lost executor leaves none half
+    written. Texts are shuffled by id unless their files already divide them that way.
     """
-    rows = documents.select(id_column(), text_bytes())
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    tokens = tokenize(_in_shards(documents), tokenizer_file, end_id, ["shard", "doc_id"])
+    named = tokens.withColumn("shard", F.format_string("%08d", "shard"))
     options = {
         "compression": "zstd",
         "orc.compression.zstd.level": 1,
@@ -78,7 +83,8 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": false_positive_rate,
     }
-    tokenize(ordered, tokenizer_file, end_id).write.options(**options).orc(folder)
+    ordered = named.sortWithinPartitions("shard", "doc_id", "ids")
+    ordered.write.options(**options).orc(folder, partitionBy="shard")
 
 
 def read_token_files(
@@ -89,7 +95,7 @@ def read_token_files(
     Spark splits large files between stripes, so they are read in parallel. A filter on ``doc_id``
     reaches the reader, which skips stripes and row groups by their statistics and Bloom filters.
     """
-    stored = spark.read.schema(SCHEMA).orc(folder)
+    stored = spark.read.schema(SCHEMA).orc(folder, recursiveFileLookup=True)
     return stored if doc_ids is None else stored.where(F.col("doc_id").isin(list(doc_ids)))
 
 
@@ -126,11 +132,11 @@ def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
     stripes = (
         spark.read.format("binaryFile")
-        .load(folder)
+        .load(folder, recursiveFileLookup=True)
         .select("path", F.arrow_udf(count_stripes, "int")("path").alias("count"))
         .withColumn("stripe", F.explode(F.sequence(F.lit(0), "count")))
         .where("stripe < count")
-        .withColumn("file", F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("int"))
+        .withColumn("file", F.regexp_extract("path", r"shard=(\d+)/[^/]*$", 1).cast("int"))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file", "stripe")
     )
     summaries = pin(stripes.mapInArrow(summarize, schema))
@@ -139,6 +145,42 @@ def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", start, "n_tokens", "ids_crc32")
 
 
+def _in_shards(documents: DataFrame) -> DataFrame:
+    """The rows with a ``shard`` number. A shard is a range of ids, and lies in one partition."""
+    if (in_place := _shards_in_place(documents)) is not None:
+        return in_place
+    rows = documents.select(id_column(), text_bytes())
+    by_range = rows.repartitionByRange("doc_id", F.xxhash64("text"))
+    return by_range.withColumn("shard", F.spark_partition_id())
+
+
+def _shards_in_place(documents: DataFrame) -> DataFrame | None:
+    """The splits of the input files as shards, if a scan of the ids shows that none overlap."""
+    file = F.input_file_name()
+    split = F.when(file != "", F.xxhash64(file, F.input_file_block_start())).alias("split")
+    rows = documents.select(id_column(), text_bytes(), F.spark_partition_id().alias("task"))
+    try:
+        located = rows.select("doc_id", F.col("task").alias("reader"), split)
+    except AnalysisException:
+        # Spark cannot name the file of a row that comes from a join.
+        return None
+    ranges = located.groupBy("reader", "split").agg(
+        F.min("doc_id").alias("low"),
+        F.max("doc_id").alias("high"),
+        F.bool_or(F.isnull("doc_id")).alias("has_null"),
+    )
+    shards, measured = pin_and_measure(
+        sliced_window(ranges, [], ["low", "reader"], shard=position(), before=previous("high")),
+        count=F.count("*"),
+        unfit=F.count_if(F.expr("split IS NULL OR has_null OR before >= low")),
+    )
+    if measured["unfit"] or measured["count"] > _BROADCAST_SPLITS:
+        return None
+    in_range = F.expr("task = reader AND doc_id BETWEEN low AND high")
+    shard = F.coalesce("shard", F.raise_error("the documents changed between two reads"))
+    return rows.join(F.broadcast(shards), in_range, "left").withColumn("shard", shard)
+
+
 def _opened(hadoop_path: str) -> pa.NativeFile:
     files, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(hadoop_path, safe="/:@")))
     return files.open_input_file(path)

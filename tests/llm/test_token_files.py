@@ -5,6 +5,8 @@ import zlib
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
@@ -47,7 +49,7 @@ def test_files_hold_all_rows_in_the_order_of_their_ids(spark, tmp_path, as_if_la
     write_token_files(with_clashing_columns(shuffled, "ids", "start"), folder, tokenizer_file(), 1)
 
     ids = encoded([text for _, text in rows], tokenizer_file())
-    files = sorted(Path(folder).glob("*.orc"))
+    files = sorted(Path(folder).rglob("*.orc"))
     assert len(files) > 1
     assert [row["ids"] for file in files for row in orc.read_table(file).to_pylist()] == ids
     starts = accumulate(map(len, ids), initial=0)
@@ -58,12 +60,31 @@ def test_files_hold_all_rows_in_the_order_of_their_ids(spark, tmp_path, as_if_la
     ]
 
 
+@pytest.mark.parametrize("layout", ["ordered", "overlapping", "shuffled", "joined"])
+def test_stored_documents_are_shuffled_only_if_need_be(spark, tmp_path, layout):
+    (tmp_path / "in").mkdir()
+    for name, first in zip("bca", (0, 10, 20), strict=True):
+        ids = range(first // 10, 30, 3) if layout == "overlapping" else range(first, first + 10)
+        rows = pa.table({"doc_id": ids[::-1], "text": [prose(n, n) for n in ids[::-1]]})
+        pq.write_table(rows, tmp_path / f"in/{name}.parquet")
+    stored, folder = spark.read.parquet(str(tmp_path / "in")), tmp_path / "out"
+    derived = {"shuffled": stored.repartition(4), "joined": stored.join(stored, "doc_id", "semi")}
+    write_token_files(derived.get(layout, stored), str(folder), tokenizer_file(), 1)
+
+    files = [orc.read_table(file)["ids"].to_pylist() for file in sorted(folder.rglob("*.orc"))]
+    expected = encoded([prose(n, n) for n in range(30)], tokenizer_file())
+    assert sum(files, []) == expected
+    assert len(files) == (3 if layout == "ordered" else 1)
+    starts = accumulate(map(len, expected[:-1]), initial=0)
+    assert rows_of(token_manifest(spark, str(folder)), "doc_id", "start") == list(enumerate(starts))
+
+
 def test_stripes_are_read_in_parallel_and_skipped_by_id(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     rows = spark.range(0, 40_000, 2).selectExpr("id AS doc_id", "sha1(string(id)) AS text")
     options = {"stripe_bytes": 100_000, "rows_per_index_entry": 1000}
     write_token_files(rows.coalesce(1), folder, tokenizer_file(), 1, **options)
-    files = list(Path(folder).glob("*.orc"))
+    files = list(Path(folder).rglob("*.orc"))
     assert sum(orc.ORCFile(file).nstripes for file in files) > len(files)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         tasks = read_token_files(spark, folder).selectExpr("spark_partition_id()").distinct()
