@@ -1,8 +1,9 @@
 """Token ids for a batch of texts, from a file of the ``tokenizers`` library."""
 
+import re
 import string
-from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +14,20 @@ from starmart.llm.arrays import ArrowColumn, from_binaries, from_lists, run_star
 from starmart.llm.words import Words, split_words
 
 _IDS = pa.list_(pa.int32())
-_CACHED_BYTES = 64 << 20
+_CACHED_BYTES, _CACHED_CHUNKS = 64 << 20, 256
 _SLICE_BYTES = 1 << 19
 _WORDS_PER_CALL = 256
 _MARKER = b"\x01"
+# A plain word has only letters of Latin-1, which no normalization joins or reorders.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(192, 256))))
+_PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]+")
 # 1 for a letter and 2 for a mark that is cut from the letter before it, so "so." and "so," share
 # "so".
 _CUT_CLASSES = bytes(
     (chr(code) in string.ascii_letters) + 2 * (chr(code) in '!"#$%&)*,.:;?') for code in range(256)
 )
 # Tells whether a tokenizer gives a word the same ids whatever white space and words surround it.
-_PROBE = " The. Cat!? dog$$ cat's\tcat\r\n\n(12.5%) ́é, of the\x0bend\x0c ".encode()
+_PROBE = " The. Cat!? Émile süß dog$$ cat's\tcat\r\n\n(12.5%) ́é, of the\x0bend\x0c ".encode()
 
 
 class Encoder:
@@ -37,16 +41,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
         self._marker_ids = self._ids(_MARKER)
         probe = _split(pa.array([_PROBE]))
         words = probe.vocabulary.take(probe.ids).to_pylist()
         self._is_word_wise = self._ids(_PROBE) == [*chain(*map(self._ids, words))]
-        self._only_lowers_letters = all(
-            self._ids(word) == self._plain_ids(word) for word in words if word.isalpha()
-        )
-        self._known_words = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], _IDS)
+        self._spellings = {ord(letter): self._as_model_input(letter) for letter in _PLAIN_LETTERS}
+        plain = list(filter(_PLAIN_WORD.fullmatch, map(bytes.decode, words)))
+        self._is_letter_wise = self._straight(plain) == self._each_alone(map(str.encode, plain))
+        self._known = pa.schema({"word": pa.large_binary(), "ids": _IDS}).empty_table()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of UTF-8 texts, as a ragged array per slice. Broken bytes read as U+FFFD."""
@@ -65,28 +67,32 @@ class Encoder:
             yield ids, word_offsets[offsets]
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        unknown = np.flatnonzero(entries < 0)
+        places = pc.index_in(self._known["word"], words)
+        known = places.drop_null().to_numpy()
+        unknown = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
         new = words.take(unknown).to_numpy(zero_copy_only=False)
-        is_plain = np.fromiter(map(bytes.isalpha, new), bool, len(new)) & self._only_lowers_letters
+        texts = [word.decode(errors="replace") for word in new]
+        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, texts)), bool, len(texts))
+        is_plain &= self._is_letter_wise
         unknown = np.append(unknown[is_plain], unknown[~is_plain])
-        entries[unknown] = len(places) + np.arange(len(unknown))
-        plain, others = (batched(new[chosen], _WORDS_PER_CALL) for chosen in (is_plain, ~is_plain))
-        all_ids = pa.concat_arrays(
+        new_ids = pa.chunked_array(
             [
-                self._known_ids,
-                *(pa.array(list(map(self._plain_ids, group)), _IDS) for group in plain),
-                *map(self._in_one_call, others),
-            ]
-        )
-        all_words = pa.concat_arrays([self._known_words, words.take(unknown)])
+                *map(self._straight, batched(compress(texts, is_plain.tolist()), _WORDS_PER_CALL)),
+                *map(self._in_one_call, batched(new[~is_plain], _WORDS_PER_CALL)),
+            ],
+            _IDS,
+        ).combine_chunks()
+        found = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        self._remember(pa.table({"word": words.take(unknown), "ids": new_ids}))
+        entries = np.empty(len(words), np.int32)
+        entries[np.append(known, unknown)] = np.arange(len(words))
+        return found.take(entries)
+
+    def _remember(self, new: pa.Table) -> None:
+        known = pa.concat_tables([self._known, new])
         # Frequent words are met early, so a full cache keeps its older half.
-        is_full = all_words.nbytes + all_ids.nbytes > _CACHED_BYTES
-        kept = len(all_words) // 2 if is_full else len(all_words)
-        self._known_words, self._known_ids = all_words[:kept], all_ids[:kept]
-        return all_ids.take(entries)
+        known = known[: len(known) // 2] if known.nbytes > _CACHED_BYTES else known
+        self._known = known.combine_chunks() if known["word"].num_chunks > _CACHED_CHUNKS else known
 
     def _in_one_call(self, words: tuple[bytes, ...]) -> pa.Array:
         """Encode words with a marker after each, and cut the ids at the marker's."""
@@ -97,15 +103,23 @@ class Encoder:
             return self._each_alone(words)
         return to_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
 
-    def _each_alone(self, texts: list[bytes] | tuple[bytes, ...]) -> pa.Array:
+    def _each_alone(self, texts: Iterable[bytes]) -> pa.Array:
         return pa.array([self._ids(text) for text in texts], _IDS)
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
-    def _plain_ids(self, word: bytes) -> list[int]:
-        """The ids of a word of ASCII letters, straight from the tokenizer's model."""
-        return [token.id for token in self._model.tokenize(word.lower().decode())]
+    def _straight(self, words: Iterable[str]) -> pa.Array:
+        """The ids of plain words from the tokenizer's model, which is three times as fast."""
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        ids = [[token.id for token in tokenize(word.translate(spellings))] for word in words]
+        return pa.array(ids, _IDS)
+
+    def _as_model_input(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        pieces = [(letter, None)] if splitter is None else splitter.pre_tokenize_str(letter)
+        return "".join(piece for piece, _ in pieces)
 
 
 def _split(texts: ArrowColumn) -> Words:

@@ -61,7 +61,7 @@ def write_token_files(
     folder: str,
     tokenizer_file: str,
     end_id: int,
-    stripe_bytes: int = 16 << 20,
+    stripe_bytes: int = 4 << 20,
     rows_per_index_entry: int = 1000,
     false_positive_rate: float = 0.01,
 ) -> None:

@@ -34,7 +34,7 @@ def rows_scanned(result):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(spark, name):
     draw = random.Random(2)
-    pieces = [*"aBz.,!'s|<>19 \t\n\x0b\x01\x1c\x85 ́ΣİéÅ字😀", "<|endoftext|>", "'ll", " the"]
+    pieces = [*"aBz.,!'s|<>19 \t\n\x0b\x01\x1c\x85 ́ΣİéÉßÿ×Å字😀", "<|endoftext|>", "'ll", " the"]
     noise = ["".join(draw.choices(pieces, k=40)) for _ in range(400)]
     texts = [*ODD_TEXTS, *noise, "<|ENDOFTEXT|>", prose(1, 30_000), "x" * 5000]
     found = rows_of(tokenize(documents(texts).repartition(20), tokenizer_file(name), 1))
