@@ -3,7 +3,8 @@
 A byte is a few binary decisions, the bits of its Huffman code. For each decision, several hashed
 contexts look up how often it went either way. A mixer adds their log-odds with a set of weights
 that a gate chooses by how familiar each context is, and an adaptive map refines the sum. Weights
-and map are learned online: predict, take a gradient step, and only then count what was seen.
+and map are learned online: predict a decision from the counts of all others, and take a gradient
+step. Shards of the text learn side by side, and what they learned is averaged.
 
 See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005).
 """
@@ -23,7 +24,10 @@ _GATING_CONTEXTS = 3
 _FAMILIARITY = (2, 8, 40, 400)
 _GATES = (len(_FAMILIARITY) + 1) ** _GATING_CONTEXTS
 _REFINER_STEPS = 32
-_EVENTS_AT_ONCE, _EVENTS_PER_STEP = 1 << 14, 1 << 11
+_EVENTS_AT_ONCE = 1 << 14
+_STEPS_PER_SHARD = 512
+# Equal events are learned from together, but so few at a time that they spread over the steps.
+_REPEATS_AT_ONCE = 32
 _LEARNING_RATE = 0.05
 
 
@@ -63,19 +67,56 @@ class Counters:
             yield places, hashes.view(np.int64) + self._origins, depths
 
 
+class Learner:
+    """Learns the parameters, which are the gated weights followed by the cells of the map."""
+
+    def __init__(self, counters: Counters, counts: np.ndarray):
+        self._counters = counters
+        self._familiarity = _familiarity(counts, left_out=1)
+        # By slot and bit, the log-odds without the very decision that is to be predicted.
+        zeros, ones = counts[::2], counts[1::2]
+        self._log_odds = np.empty(len(counts), np.float32)
+        self._log_odds[::2] = _log_odds(zeros - (zeros > 0), ones)
+        self._log_odds[1::2] = _log_odds(zeros, ones - (ones > 0))
+
+    def learn(self, events: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parameters after one pass over a shard, and how many decisions used each.
+
+        The shard has each of the ``events`` so many ``times``, all of which the counts include.
+        """
+        parameters = starting_parameters()
+        uses = np.zeros(len(parameters))
+        weights, refinements = _parts(parameters)
+        weight_effort, refiner_effort = _parts(np.ones_like(parameters))
+        weight_uses, refiner_uses = _parts(uses)
+        visits = -(-times // _REPEATS_AT_ONCE)
+        order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events)), visits))
+        events, times = events[order], (times / visits).astype(np.float32)[order]
+        step_size = len(events) // _STEPS_PER_SHARD + 1
+        for places, slots, depths in self._counters.decisions(events, step_size):
+            event = np.concatenate([np.arange(len(steps)) for steps in depths])
+            steps, repeats = np.concatenate(depths), times.take(places).take(event)
+            bits = (steps & 1).astype(np.float32)
+            gates = _gates(self._familiarity.take(slots[-_GATING_CONTEXTS:])).take(event)
+            inputs = self._log_odds.take((2 * slots).take(event, axis=1) + steps)
+            mixed, cells = _mix(inputs, weights.take(gates, axis=1), steps >> 1)
+            error = repeats * (bits - 1 / (1 + np.exp(-mixed)))
+            for own_weights, effort, own in zip(weights, weight_effort, inputs, strict=True):
+                _adapt(own_weights, effort, gates, error * own)
+            error = repeats * (bits - 1 / (1 + np.exp(-mixed - refinements.take(cells))))
+            _adapt(refinements, refiner_effort, cells, error)
+            weight_uses += np.bincount(gates, repeats, _GATES)
+            refiner_uses += np.bincount(cells, repeats, len(refinements))
+        return parameters, uses
+
+
 class ContextMixer:
     """The trained model. Once built it does not change, so a text's cost depends on no other."""
 
-    def __init__(self, counters: Counters, counts: np.ndarray, tuning: np.ndarray):
-        """Learn the weights online from ``tuning``, a run of events that ``counts`` include."""
+    def __init__(self, counters: Counters, counts: np.ndarray, parameters: np.ndarray):
         self._counters = counters
-        totals = (counts[::2] + counts[1::2]).reshape(CONTEXTS, -1)
-        typical = np.array([[np.median(table) + 0.5] for table in totals])
-        self._familiarity = _familiarity(totals, typical).ravel()
-        self._weights = np.full((CONTEXTS, _GATES), 1.2 / CONTEXTS, np.float32)
-        self._refinements = np.zeros(_NODES * _REFINER_STEPS, np.float32)
-        counters.count(counts, tuning, np.full(len(tuning), -1))
-        self._learn(counts, typical, tuning)
+        self._familiarity = _familiarity(counts)
+        self._weights, self._refinements = _parts(parameters)
         self._log_odds = _log_odds(counts[::2], counts[1::2])
 
     def costs(self, events: np.ndarray) -> np.ndarray:
@@ -93,22 +134,18 @@ class ContextMixer:
             costs[places] = np.log(odds_against)
         return costs
 
-    def _learn(self, counts: np.ndarray, typical: np.ndarray, tuning: np.ndarray) -> None:
-        zeros, ones = counts[::2], counts[1::2]
-        weight_effort, refiner_effort = np.ones_like(self._weights), np.ones_like(self._refinements)
-        for _, slots, depths in self._counters.decisions(tuning, _EVENTS_PER_STEP):
-            event = np.concatenate([np.arange(len(steps)) for steps in depths])
-            nodes, bits = np.divmod(np.concatenate(depths), 2)
-            familiarity = _familiarity(zeros[slots] + ones[slots], typical)
-            gates, slots = _gates(familiarity[-_GATING_CONTEXTS:])[event], slots[:, event] + nodes
-            inputs = _log_odds(zeros[slots], ones[slots])
-            mixed, cells = _mix(inputs, self._weights[:, gates], nodes)
-            error = bits - 1 / (1 + np.exp(-mixed))
-            for weights, effort, own in zip(self._weights, weight_effort, inputs, strict=True):
-                _adapt(weights, effort, gates, error * own)
-            error = bits - 1 / (1 + np.exp(-mixed - self._refinements[cells]))
-            _adapt(self._refinements, refiner_effort, cells, error)
-            np.add.at(counts, (2 * slots + bits).ravel(), 1)
+
+def starting_parameters() -> np.ndarray:
+    """Equal weights, and a map that changes nothing."""
+    parameters = np.zeros(CONTEXTS * _GATES + _NODES * _REFINER_STEPS, np.float32)
+    parameters[: CONTEXTS * _GATES] = 1.2 / CONTEXTS
+    return parameters
+
+
+def _parts(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of the weights, by context and gate, and of the map."""
+    weights, refinements = np.split(parameters, [CONTEXTS * _GATES])
+    return weights.reshape(CONTEXTS, _GATES), refinements
 
 
 def _huffman_paths(weights: np.ndarray) -> list[list[int]]:
@@ -128,9 +165,12 @@ def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones.astype(np.float32) + 0.3) / (zeros.astype(np.float32) + 0.3))
 
 
-def _familiarity(totals: np.ndarray, typical: np.ndarray) -> np.ndarray:
-    """From 0 to 3, how far a context's count stands out from the collisions in its table."""
-    return sum((totals >= factor * typical).view(np.uint8) for factor in _FAMILIARITY)
+def _familiarity(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """From 0 to 4, how far each slot's count stands out from the collisions in its table."""
+    totals = (counts[::2] + counts[1::2]).reshape(CONTEXTS, -1)
+    typical = np.array([[np.median(table) + 0.5] for table in totals])
+    levels = ((totals >= factor * typical + left_out).view(np.uint8) for factor in _FAMILIARITY)
+    return sum(levels).ravel()
 
 
 def _gates(familiarity: np.ndarray) -> np.ndarray:

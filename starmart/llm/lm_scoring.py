@@ -5,10 +5,12 @@ bounded size and go to every task. The count of every distinct token grows with
 stays in the cluster, and each block of documents is told the counts of its own tokens. A token's
 probability is that of its bytes under the mixer, refined by its share of the training tokens, which
 keeps the long tail of words that the hashed counters blur.
+
+The mixer's weights and map are then learned in the tasks, again from all training documents.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,16 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import from_binaries, row_sums
 from starmart.llm.blocks import BLOCK_BYTES, Blocks, cut_into_blocks, totals_in, unpack
-from starmart.llm.context_mixing import ContextMixer, Counters
+from starmart.llm.context_mixing import ContextMixer, Counters, Learner, starting_parameters
 from starmart.llm.spelling import Spelling
-from starmart.llm.tasks import Columns, id_column, sum_over_partitions, text_bytes
+from starmart.llm.tasks import (
+    Columns,
+    id_column,
+    map_groups,
+    sum_over_partitions,
+    table_maker,
+    text_bytes,
+)
 from starmart.llm.words import hash_words
 from starmart.runtime import pin_and_measure
 
@@ -27,7 +36,7 @@ _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double, bits_per_byte double"
 )
-_LONGEST_TUNING_TEXT = 1 << 14
+_SHARD_BYTES = 4 << 20
 
 
 def score_texts(
@@ -35,7 +44,6 @@ def score_texts(
     held_out: Column,
     table_bits: int = 20,
     token_weight: float = 0.1,
-    tuning_texts: int = 500,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score the whole ``text`` of all rows.
@@ -49,8 +57,8 @@ def score_texts(
       has one space and the end is one byte.
 
     Each context has ``2 ** table_bits`` counters, and ``token_weight`` is the share of the token
-    counts in a probability. The mixer's weights, unlike the counts, are learned from a sample: at
-    most ``tuning_texts`` distinct training texts of up to 16 KB.
+    counts in a probability. Every training text, whatever its length, adds to the counts and
+    trains the mixer, and the model does not depend on how the rows are partitioned.
 
     A null text is empty and has just the end token. A null ``held_out`` is false. Ids are only
     carried along, so they may be null, and repeated rows count repeatedly. Other columns are
@@ -61,10 +69,12 @@ def score_texts(
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     rows = documents.select(id_column(), text_bytes(), is_held_out)
     blocks = cut_into_blocks(rows, block_bytes)
-    byte_counts, text_count = _count_bytes(blocks)
+    byte_counts = _count_bytes(blocks)
     counters = Counters(byte_counts, table_bits)
     counts, train_tokens = _count_decisions(blocks, counters)
-    mixer = ContextMixer(counters, counts, _tuning_sample(rows, text_count, tuning_texts))
+    shards = int(byte_counts.sum()) // _SHARD_BYTES + 1
+    parameters = _learn_parameters(blocks, Learner(counters, counts), shards)
+    mixer = ContextMixer(counters, counts, parameters)
     token_counts, measured = pin_and_measure(
         blocks.count_keys(_training_counts, exact=True), distinct=F.zeroifnull(F.sum("n_keys"))
     )
@@ -100,16 +110,15 @@ def _training_texts(packed: pa.RecordBatch) -> Iterator[pa.ChunkedArray]:
     return (rows["text"].filter(~rows["held_out"].to_numpy()) for _, rows in unpack(packed))
 
 
-def _count_bytes(blocks: Blocks) -> tuple[np.ndarray, int]:
-    """How often each byte occurs in the lower-cased training texts, and the number of these."""
+def _count_bytes(blocks: Blocks) -> np.ndarray:
+    """How often each byte occurs in the lower-cased training texts."""
 
     def add_to(sums: np.ndarray, packed: pa.RecordBatch) -> None:
         for texts in _training_texts(packed):
             data = np.frombuffer(from_binaries(texts)[0].tobytes().lower(), np.uint8)
-            sums += np.append(np.bincount(data, minlength=256), len(texts))
+            sums += np.bincount(data, minlength=256)
 
-    sums = sum_over_partitions(blocks.packed, add_to, 257, np.int64)
-    return sums[:-1], int(sums[-1])
+    return sum_over_partitions(blocks.packed, add_to, 256, np.int64)
 
 
 def _count_decisions(blocks: Blocks, counters: Counters) -> tuple[np.ndarray, int]:
@@ -125,11 +134,45 @@ def _count_decisions(blocks: Blocks, counters: Counters) -> tuple[np.ndarray, in
     return sums[:-1], int(sums[-1])
 
 
-def _tuning_sample(rows: DataFrame, text_count: int, size: int) -> np.ndarray:
-    is_drawn = F.pmod(F.xxhash64("text"), max(text_count, 1)) < 2 * size
-    drawn = rows.where(~F.col("held_out") & is_drawn & (F.length("text") <= _LONGEST_TUNING_TEXT))
-    sample = drawn.select("text").distinct().orderBy(F.xxhash64("text")).limit(size)
-    return Spelling(sample.toArrow()["text"]).events().in_reading_order()
+def _learn_parameters(blocks: Blocks, learner: Learner, shards: int) -> np.ndarray:
+    """The mean of what the shards learn, each counting by how often it used a parameter.
+
+    A text's hash decides its shard, so the layout of the input has no say in the result.
+    """
+
+    def learn(rows: pa.Table) -> Columns:
+        rows = rows.group_by("text", use_threads=False).aggregate([("copies", "sum")])
+        spelling = Spelling(rows["text"])
+        events = spelling.events()
+        copies = np.repeat(rows["copies_sum"].to_numpy(), np.diff(spelling.offsets))
+        values, uses = learner.learn(events.distinct, events.occurrences(copies))
+        used = np.flatnonzero(uses)
+        return {"place": used, "value": values[used], "uses": uses[used]}
+
+    dealt = _counted_texts(blocks).withColumn("shard", F.pmod(F.xxhash64("text"), shards))
+    means = (
+        map_groups(dealt, ["shard"], learn, "place int, value double, uses double")
+        .groupBy("place")
+        .agg(F.expr("sum(value * uses) / sum(uses)").alias("value"))
+        .toArrow()
+    )
+    parameters = starting_parameters()
+    parameters[means["place"].to_numpy()] = means["value"].to_numpy()
+    return parameters
+
+
+def _counted_texts(blocks: Blocks) -> DataFrame:
+    """Each block's distinct training texts, so that a much-copied one does not crowd its shard."""
+    schema = "text binary, copies bigint"
+    as_table = table_maker(schema)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in batches:
+            for texts in _training_texts(packed):
+                distinct, copies = texts.value_counts().flatten()
+                yield from as_table({"text": distinct, "copies": copies}).to_batches()
+
+    return blocks.packed.mapInArrow(count, schema)
 
 
 def _training_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

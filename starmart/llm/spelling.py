@@ -86,10 +86,10 @@ class Events:
         self.distinct: np.ndarray = events[examples]
         self._piece_lengths, self._token_pieces = piece_lengths, token_pieces
 
-    def occurrences(self) -> np.ndarray:
-        """How often each distinct event happens."""
+    def occurrences(self, copies: np.ndarray | None = None) -> np.ndarray:
+        """How often each distinct event happens, if each token stands for so many ``copies``."""
         size = len(self._piece_lengths)
-        uses = sum(np.bincount(pieces, minlength=size) for pieces in self._token_pieces)
+        uses = sum(np.bincount(pieces, copies, size) for pieces in self._token_pieces)
         times = np.repeat(uses.astype(float), self._piece_lengths)
         return np.bincount(self._entries, times).astype(np.int64)
 

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.context_mixing import ContextMixer, Counters
+from starmart.llm import lm_scoring
+from starmart.llm.context_mixing import ContextMixer, Counters, Learner
 from starmart.llm.lm_scoring import score_texts
-from starmart.llm.spelling import Spelling, bytes_of
+from starmart.llm.spelling import CONTEXTS, Spelling, bytes_of
 from tests.frames import frame, rows_of
 from tests.llm.texts import ODD_TEXTS, by_id, documents, sentences, with_clashing_columns
 
@@ -25,12 +26,19 @@ def events_of(texts):
 
 
 @pytest.fixture(scope="module")
-def mixer():
+def counted():
     events = events_of(TRAINING)
     counters = Counters(np.bincount(bytes_of(events.in_reading_order()), minlength=256), 16)
     counts = np.zeros(counters.size, np.int64)
     counters.count(counts, events.distinct, events.occurrences())
-    return ContextMixer(counters, counts, events_of(TRAINING[:100]).in_reading_order())
+    return events, counters, counts
+
+
+@pytest.fixture(scope="module")
+def mixer(counted):
+    events, counters, counts = counted
+    parameters, _ = Learner(counters, counts).learn(events.distinct, events.occurrences())
+    return ContextMixer(counters, counts, parameters)
 
 
 def test_events_spell_the_texts():
@@ -80,6 +88,25 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark):
     assert fewer[300].score == pytest.approx(found[300].score, rel=1e-6)
 
 
+def test_every_counted_decision_trains_a_weight_per_context_and_a_cell_of_the_map(counted):
+    events, counters, counts = counted
+    _, uses = Learner(counters, counts).learn(events.distinct, events.occurrences())
+    assert uses.sum() == pytest.approx(counts.sum() / CONTEXTS * (CONTEXTS + 1))
+
+
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 100_000])
+def test_long_texts_train_the_mixer_as_well_as_short_ones(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(lm_scoring, "_SHARD_BYTES", shard_bytes, raising=False)
+
+    def cost_after(training):
+        rows = documents([sentences(1000, 2000), *training])
+        return by_id(score_texts(rows, F.col("doc_id") == 0, 16, token_weight=0))[0].bits_per_byte
+
+    joined = [" ".join(TRAINING[start::6]) for start in range(6)]
+    assert min(map(len, joined)) > 30_000
+    assert cost_after(joined) == pytest.approx(cost_after(TRAINING), rel=0.01)
+
+
 def test_odd_rows_clashing_columns_and_no_training_rows(spark):
     rows = frame("doc_id bigint, text string", [(None, "a b"), (1, "a"), (1, "a"), (2, None)])
     rows = with_clashing_columns(rows, "held_out", "score", "block")
