@@ -3,12 +3,14 @@
 See Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line's ratio is
 its characters outside links per tag; what the markup declares as furniture or comments counts as no
 text. The ratios are smoothed with a Gaussian and split in two clusters. The dense cluster marks the
-content, and its region is then widened to the element that holds most of it, so that headings and
-short paragraphs of the article stay. Pages are independent, so nothing is shuffled.
+content on every page: the container with the most dense text and all its dense siblings, where
+article and headline markup only add weight. Their headings and short paragraphs stay, and sparse
+blocks around them go. Pages are independent, so nothing is shuffled.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,12 @@ from starmart.llm.tasks import Columns, portion_udf, text_bytes
 # Sparse lines only break ties. Text counts for more where the markup calls it the main content, and
 # where it stands beside the headline.
 _SPARSE_WEIGHT, _MAIN_WEIGHT, _HEADLINE_WEIGHT = 0.05, 3, 3
-# A region grows to an ancestor if elements like its own add this share of text at this density.
+# Smoothing lifts a stray line beside the content just into the dense cluster, so a container is
+# dense as a whole only if its mean ratio reaches this share of the cluster's.
+_DENSE_LEVEL = 0.75
+# Siblings that are not dense as a whole still join if they add this share of text at this density.
 _SIBLING_SHARE, _SIBLING_DENSITY = 0.25, 0.15
+_TABLE_PARTS = frozenset("table tbody td th thead tr".split())
 
 
 def main_text(html_column: str = "html", sigma: float = 1.0) -> Column:
@@ -46,9 +52,8 @@ def article_of(html: str, sigma: float = 1.0) -> str:
     if not chars.any():
         return ""
     tags = np.array([max(line.tags, 1) for line in lines])
-    is_dense = dense_cluster(smoothed(np.log1p(chars / tags), sigma)) & (chars > 0)
-    region = _region(lines, np.stack([chars, tags]) * np.where(is_dense, 1, _SPARSE_WEIGHT))
-    return " ".join(line.text for line in _lines_of(region, lines))
+    ratios = smoothed(np.log1p(chars / tags), sigma)
+    return " ".join(line.text for line in _content(lines, chars, tags, ratios))
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -76,45 +81,84 @@ def _prose_chars(line: Line) -> int:
     return max(len(line.text) - line.link_chars, 0) if _is_own(line) else 0
 
 
-def _region(lines: list[Line], weighted: np.ndarray) -> Element:
-    """The element that holds the content, given each line's weighted characters and tags."""
+def _content(
+    lines: list[Line], chars: np.ndarray, tags: np.ndarray, ratios: np.ndarray
+) -> Iterator[Line]:
+    """The lines that the dense cluster of the smoothed ``ratios`` selects."""
+    in_cluster = dense_cluster(ratios)
+    is_dense = in_cluster & (chars > 0)
     homes = [line.element.article or line.element.container for line in lines]
+    markup = np.array([_MAIN_WEIGHT**home.is_main for home in homes])
+    weighted = np.stack([chars * markup, tags]) * np.where(is_dense, 1, _SPARSE_WEIGHT)
+    above = ratios - _DENSE_LEVEL * ratios[in_cluster].mean()
     titled = {home for home, line in zip(homes, lines, strict=True) if _is_headline(line)}
-    votes = Counter()
-    for home, chars in zip(homes, weighted[0].tolist(), strict=True):
-        votes[home] += chars * _MAIN_WEIGHT**home.is_main * _HEADLINE_WEIGHT ** (home in titled)
-    declared = [home for home in votes if home.article and home in titled]
-    region = outer = max(declared or votes, key=votes.get)
-    is_alike = [home.path == region.path for home in homes]
-    sums = np.cumsum(np.column_stack([np.zeros(2), weighted * is_alike]), axis=1)
+    votes, margins = Counter(), Counter()
+    for home, vote, margin in zip(homes, weighted[0].tolist(), above.tolist(), strict=True):
+        votes[home] += vote * _HEADLINE_WEIGHT ** (home in titled)
+        margins[home] += margin
+    core = max(votes, key=votes.get)
+    in_dense_home = (chars > 0) & [margins[home] >= 0 for home in homes]
+    near = {
+        home
+        for home in compress(homes, in_dense_home)
+        if home.parent is core.parent or home is core.parent
+    }
+    is_sibling = np.array([home.path == core.path or home in near for home in homes])
+    region = _region(core, np.vstack([weighted, in_dense_home]) * is_sibling)
+    is_member = is_sibling | [line.element.article is region.article for line in lines]
+    is_member[: region.first_line] = is_member[region.end_line :] = False
+    return _lines_of(region, lines, is_member & _supported(region, lines, is_dense & is_member))
+
+
+def _region(core: Element, siblings: np.ndarray) -> Element:
+    """The element around the content, given the siblings' characters, tags and dense lines."""
+    sums = np.cumsum(np.column_stack([np.zeros(3), siblings]), axis=1)
 
     def totals(element: Element) -> np.ndarray:
-        return sums[:, min(element.end_line, len(lines))] - sums[:, element.first_line]
+        return sums[:, min(element.end_line, siblings.shape[1])] - sums[:, element.first_line]
 
-    while outer.parent and not region.article:
-        outer = outer.parent
-        own_chars, own_tags = totals(region)
-        more_chars, more_tags = totals(outer) - totals(region)
+    region = outer = core
+    while outer := outer.parent:
+        own_chars, own_tags, _ = own = totals(region)
+        more_chars, more_tags, more_dense = totals(outer) - own
         is_as_dense = more_chars * own_tags >= _SIBLING_DENSITY * own_chars * more_tags
-        if is_as_dense and more_chars >= _SIBLING_SHARE * own_chars and region not in titled:
+        if more_dense or is_as_dense and more_chars >= _SIBLING_SHARE * own_chars:
             region = outer
     return region
 
 
+def _supported(region: Element, lines: list[Line], is_dense: np.ndarray) -> np.ndarray:
+    """Headlines, and the lines between dense ones or in the same kind of container as one."""
+    dense = np.flatnonzero(is_dense)
+    if not len(dense):
+        return np.ones(len(lines), bool)
+    paths = [_outside_tables(line.element.container, region).path for line in lines]
+    kinds = {region.path, *compress(paths, is_dense)}
+    is_supported = np.array([path in kinds for path in paths]) | list(map(_is_headline, lines))
+    is_supported[dense[0] : dense[-1]] = True
+    return is_supported
+
+
+def _outside_tables(container: Element, region: Element) -> Element:
+    """Table cells are sparse by nature, so they share the fate of the text around the table."""
+    while container.tag in _TABLE_PARTS and container is not region:
+        container = container.parent.container
+    return container
+
+
 def _is_headline(line: Line) -> bool:
     return line.element.is_title and _is_own(line)
 
 
-def _lines_of(region: Element, lines: list[Line]) -> Iterator[Line]:
-    """A region's own lines with any headline just above, but no menus and no nested articles."""
+def _lines_of(region: Element, lines: list[Line], is_chosen: np.ndarray) -> Iterator[Line]:
+    """A region's chosen lines with any headline just above, but no menus."""
     has_headline_above = region.first_line > 0 and _is_headline(lines[region.first_line - 1])
     held = lines[region.first_line : region.end_line]
     if has_headline_above and not any(map(_is_headline, held)):
         yield lines[region.first_line - 1]
     # A link between two paragraphs belongs to the article. In a run, or at its edge, it is a menu.
     has_prose = [False, *(_prose_chars(line) > line.link_chars // 4 for line in held), False]
-    for place, line in enumerate(held, 1):
+    for place, line in compress(enumerate(held, 1), is_chosen[region.first_line :]):
         is_text = has_prose[place] or has_prose[place - 1] and has_prose[place + 1]
-        is_nested = line.element.article is not region.article
-        if (is_text or _is_headline(line)) and _is_own(line) and not is_nested:
+        if (is_text or _is_headline(line)) and _is_own(line):
             yield line

@@ -40,6 +40,31 @@ def test_only_the_article_is_left_in_many_layouts(body):
     assert article_of(page) == " ".join(BLOCKS)
 
 
+@pytest.mark.parametrize("outer", ["main", "article", "div"])
+@pytest.mark.parametrize("inner", ["section", "div", "article"])
+@pytest.mark.parametrize("words", [(60, 60, 60), (600, 50, 50)])
+def test_an_article_of_several_sections_is_kept_whole(outer, inner, words):
+    parts = [[prose(n, size), prose(n + 10, size)] for n, size in enumerate(words)]
+    first, second, third = ("".join(f"<p>{block}</p>" for block in part) for part in parts)
+    page = (
+        f"{MENU}<{outer}><{inner}><h1>A title</h1>{first}</{inner}><{inner}>{second}</{inner}>"
+        f"<{inner} class=last>{third}</{inner}></{outer}>{MENU}"
+    )
+    assert article_of(page) == " ".join(["A title", *sum(parts, [])])
+
+
+def test_density_outweighs_the_markup_of_a_teaser():
+    teaser = "<article><h1>Elsewhere</h1><p>Read on.</p></article>"
+    assert article_of(f"{teaser}{MENU}<div>{STORY}</div>") == " ".join(BLOCKS)
+
+
+def test_sparse_blocks_at_the_edge_of_an_article_go_but_its_tables_stay():
+    table = "<table><tr><td>1<td>2<tr><td>3<td>4</table>"
+    badges = "<div>" + "<div><i></i><b>12</b></div>" * 6 + "</div>"
+    page = f"{MENU}<article>{STORY}{table}{badges}</article>"
+    assert article_of(page) == " ".join([*BLOCKS, "1 2 3 4"])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b \n &#233;&nbsp;<b>c</b>d<br>e <a href=x>link</a> and &lt;p&gt;<p><b>f<p>g"
     assert article_of(page) == "a&b é cd e link and <p> f g"
