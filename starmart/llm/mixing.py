@@ -6,6 +6,10 @@ of a source of weight ``w`` is released at slot ``floor(j / w)`` and is due befo
 all deadlines, so after any number of slots each source is less than one block from its share. See
 Baruah, Cohen, Plaxton and Varvel, "Proportionate Progress" (1996).
 
+Sources of equal size have equal default weights, and so equal release times and deadlines. They are
+the members of one *stream* and take its turns in rotation, each with its own full quota. A corpus
+of ``n`` blocks has fewer than ``sqrt(2 * n)`` different sizes, however many sources it has.
+
 With weights that are multiples of ``1 / period`` the schedule repeats after ``period`` slots. One
 period is laid out and broadcast, and every document computes its own slot from that.
 """
@@ -15,17 +19,24 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
-from starmart.operators.ordered import running_sum, sliced_window
-from starmart.runtime import literal_rows, pin
+from starmart.operators.ordered import position, running_sum, sliced_window
+from starmart.runtime import literal_rows, pin, spool
+
+_TURNS = "stream bigint, turn bigint, release bigint, deadline bigint, slot bigint"
 
-MAX_STREAMS = 4096
 
-_TURNS = "stream int, turn bigint, release bigint, deadline bigint, slot bigint"
+class _Stream(NamedTuple):
+    """So many sources, each with so many blocks and this relative weight."""
+
+    members: int
+    blocks: int
+    target: Fraction
 
 
 def schedule_sources(
@@ -40,8 +51,8 @@ def schedule_sources(
 
     ``weights`` are the sources' relative shares of the text. A source that they omit stays out of
     the mix, and a source without documents is ignored. By default each source keeps its size, but
-    those above the typical size are damped by a square root; the smallest sources beyond
-    `MAX_STREAMS` then share one weight. Weights are rounded to multiples of ``1 / max_period``.
+    those above the typical size are damped by a square root. There may be any number of sources.
+    Weights are rounded to multiples of ``1 / max_period``.
 
     The mix is as long as it can be before a source would be read more than ``max_epochs`` times.
     Should rounding make a source run out a little earlier, its remaining slots stay empty.
@@ -66,33 +77,30 @@ def schedule_sources(
             F.sum(F.greatest(F.length("text"), F.lit(1))).alias("n_chars")
         )
     )
-    names = _largest_sources(sized) if weights is None else [n for n in weights if weights[n]]
-    streams = _number_streams(sized, names)
-    totals = streams.groupBy("stream").agg(F.sum("n_chars")).collect()
-    blocks = {stream: -(-chars // block_chars) for stream, chars in sorted(totals)}
-    if weights is None:
-        targets = _damped(blocks)
-    else:
-        targets = {s: Fraction(str(weights[name])) for s, name in enumerate(names) if s in blocks}
-    turns = dict(zip(targets, whole_turns(list(targets.values()), max_period), strict=True))
-    period = sum(turns.values())
-    lasts = [blocks[stream] * max_epochs / target for stream, target in targets.items()]
-    length = math.floor(min(lasts, default=0) * sum(targets.values()))
-
-    # Both tables are bounded: one by the number of streams, the other by the period.
-    quotas = [(stream, count, blocks[stream]) for stream, count in turns.items()]
-    quotas = literal_rows(spark, quotas, "stream int, turns bigint, blocks bigint")
-    one_period = literal_rows(spark, earliest_deadline_first(turns), _TURNS)
+    sources = sized.groupBy("source").agg(F.sum("n_chars").alias("size"))
+    sources = sources.withColumn("blocks", F.expr(f"(size - 1) div {block_chars} + 1"))
+    sources, streams = _by_size(sources) if weights is None else _by_weight(sources, weights)
+    members = {number: stream.members for number, stream in streams.items()}
+    turns = dict(zip(streams, _whole_turns(list(streams.values()), max_period), strict=True))
+    period = sum(turns[number] * members[number] for number in streams)
+    total = sum(stream.target * stream.members for stream in streams.values())
+    lasts = [stream.blocks * max_epochs / stream.target for stream in streams.values()]
+    length = math.floor(min(lasts, default=0) * total)
+
+    quotas = [(number, turns[number], members[number]) for number in streams]
+    quotas = literal_rows(spark, quotas, "stream bigint, turns bigint, members bigint")
+    one_period = literal_rows(spark, earliest_deadline_first(turns, members), _TURNS)
 
     shuffled = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
     start = F.col("stop") - F.col("n_chars")
     lap = F.expr("block div turns") * period
     return (
-        sliced_window(streams, ["stream"], shuffled, stop=running_sum("n_chars"))
+        sliced_window(sized, ["source"], shuffled, stop=running_sum("n_chars"))
+        .join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name"), "left")
         .join(F.broadcast(quotas), "stream", "left")
         .withColumns({"start": start, "epoch": F.explode(F.lit(list(range(max_epochs))))})
         .withColumn("block", F.expr(f"epoch * blocks + start div {block_chars}"))
-        .withColumn("turn", F.col("block") % F.col("turns"))
+        .withColumn("turn", F.expr("block % turns * members + member"))
         .join(F.broadcast(one_period), ["stream", "turn"], "left")
         .select(
             *("doc_id", "source", "n_chars", "epoch", "start", "block"),
@@ -115,44 +123,65 @@ def in_mixed_order(documents: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def whole_turns(weights: Sequence[Fraction], max_period: int) -> list[int]:
-    """Each weight's slots in a period: exact if the period allows, else rounded and at least 1."""
-    total = sum(weights)
-    shares = [weight / total for weight in weights]
+def _whole_turns(streams: Sequence[_Stream], max_period: int) -> list[int]:
+    """Each member's slots in a period: exact if the period allows, else rounded and at least 1."""
+    total = sum(stream.target * stream.members for stream in streams)
+    shares = [stream.target / total for stream in streams]
     period = min(math.lcm(*(share.denominator for share in shares)), max_period)
     return [max(1, round(share * period)) for share in shares]
 
 
-def earliest_deadline_first(turns: Mapping[int, int]) -> Iterator[tuple[int, int, int, int, int]]:
-    """One period as (stream, turn, release, deadline, slot). Ties go to the lower stream."""
-    period = sum(turns.values())
+def earliest_deadline_first(
+    turns: Mapping[int, int], members: Mapping[int, int] | None = None
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """One period as (stream, turn, release, deadline, slot). Ties go to the lower stream.
+
+    Each of a stream's ``members``, by default one, has that stream's number of ``turns``.
+    """
+    members = members or dict.fromkeys(turns, 1)
+    period = sum(turns[stream] * members[stream] for stream in turns)
     waiting, released = sorted((0, stream, 0) for stream in turns), []
     for slot in range(period):
         while waiting and waiting[0][0] <= slot:
             release, stream, turn = heapq.heappop(waiting)
-            deadline = -(-(turn + 1) * period // turns[stream])
+            deadline = -(-(turn // members[stream] + 1) * period // turns[stream])
             heapq.heappush(released, (deadline, stream, turn, release))
         deadline, stream, turn, release = heapq.heappop(released)
-        heapq.heappush(waiting, ((turn + 1) * period // turns[stream], stream, turn + 1))
+        next_release = (turn + 1) // members[stream] * period // turns[stream]
+        heapq.heappush(waiting, (next_release, stream, turn + 1))
         yield stream, turn, release, deadline, slot
 
 
-def _largest_sources(sized: DataFrame) -> list[str | None]:
-    totals = sized.groupBy("source").agg(F.sum("n_chars").alias("n_chars"))
-    return [row.source for row in totals.orderBy(F.desc("n_chars"), "source").take(MAX_STREAMS)]
+def _by_size(sources: DataFrame) -> tuple[DataFrame, dict[int, _Stream]]:
+    """The sources with their ``stream`` and ``member``, the largest first, and the streams."""
+    ranked = sliced_window(sources, ["blocks"], [-F.col("size"), "source"], place=position())
+    ranked = spool(ranked.selectExpr("source", "blocks", "-blocks stream", "place - 1 member"))
+    members = dict(ranked.groupBy("blocks").count().collect())
+    targets = _damped(members)
+    return ranked, {-size: _Stream(count, size, targets[size]) for size, count in members.items()}
+
 
+def _by_weight(
+    sources: DataFrame, weights: Mapping[str | None, float]
+) -> tuple[DataFrame, dict[int, _Stream]]:
+    """Like `_by_size`, with a stream for each source that has a weight."""
+    names = [name for name in weights if weights[name]]
+    numbers = literal_rows(sources.sparkSession, enumerate(names), "stream bigint, name string")
+    named = sources.join(F.broadcast(numbers), F.expr("source <=> name"))
+    named = spool(named.selectExpr("source", "blocks", "stream", "0 member"))
+    return named, {
+        row.stream: _Stream(1, row.blocks, Fraction(str(weights[row.source])))
+        for row in named.collect()
+    }
 
-def _number_streams(sized: DataFrame, names: Sequence[str | None]) -> DataFrame:
-    """Add the ``stream`` of each row: the place of its source in ``names``, or one past them."""
-    numbers = literal_rows(sized.sparkSession, enumerate(names), "stream int, name string")
-    named = sized.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name")), "left")
-    return named.drop("name").fillna({"stream": len(names)})
 
+def _damped(members: Mapping[int, int]) -> dict[int, Fraction]:
+    """The target for each size, given its number of sources.
 
-def _damped(blocks: Mapping[int, int]) -> dict[int, Fraction]:
-    """Sizes with a square root beyond the typical one, that of the source of the median block."""
-    sizes = sorted(blocks.values())
-    half = sum(sizes) / 2
-    reached = zip(sizes, accumulate(sizes), strict=True)
-    typical = next((size for size, so_far in reached if so_far >= half), 0)
-    return {s: Fraction(min(size, math.isqrt(size * typical))) for s, size in blocks.items()}
+    It grows by a square root beyond the typical size, that of the source of the median block.
+    """
+    sizes = sorted(members)
+    held = [size * members[size] for size in sizes]
+    total, reached = sum(held), zip(sizes, accumulate(held), strict=True)
+    typical = next((size for size, so_far in reached if 2 * so_far >= total), 0)
+    return {size: Fraction(min(size, math.isqrt(size * typical))) for size in sizes}

@@ -5,7 +5,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm import mixing
 from starmart.llm.mixing import earliest_deadline_first, in_mixed_order, schedule_sources
 from tests.frames import frame, rows_of
 from tests.llm.texts import with_clashing_columns
@@ -57,13 +56,23 @@ def test_a_short_source_is_repeated_up_to_its_epochs(spark):
     assert rows_of(used) == [("a", 0, 30), ("b", 0, 10), ("b", 1, 10), ("b", 2, 10)]
 
 
-def test_default_weights_damp_only_an_oversized_source(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_STREAMS", 6)
+def test_default_weights_damp_only_an_oversized_source(spark):
     rows = corpus(hot=160, a=40, b=40, c=40, d=40, e=40, tiny=1, small=2)
     used = schedule_sources(rows, block_chars=10).where("in_mix").groupBy("source").count()
     assert dict(rows_of(used)) == {"hot": 80, **dict.fromkeys("abcde", 40), "tiny": 1, "small": 2}
 
 
+def test_each_of_thousands_of_sources_has_its_own_quota_and_deadlines(spark):
+    rows = corpus(hot=200, **{f"site{number}": 2 for number in range(6000)})
+    mixed = schedule_sources(rows, block_chars=10).where("in_mix").collect()
+    quotas = Counter(row.source for row in mixed)
+    assert quotas == {"hot": 20, **{f"site{number}": 2 for number in range(6000)}}
+    assert sorted(row.slot for row in mixed) == list(range(12_020))
+    for row in mixed:
+        gap = 12_020 // quotas[row.source]
+        assert row.block * gap == row.release <= row.slot < row.deadline == (row.block + 1) * gap
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     odd = [(None, "a", None), (1, None, ""), (2, "a", "x"), (2, "a", "x"), (3, "a", "y" * 10**6)]
     rows = with_clashing_columns(frame(DOCUMENTS, odd), "slot", "start", "n_chars", "in_mix", "doc")
