@@ -11,24 +11,30 @@ the members of one *stream* and take its turns in rotation, each with its own fu
 of ``n`` blocks has fewer than ``sqrt(2 * n)`` different sizes, however many sources it has.
 
 With weights that are multiples of ``1 / period`` the schedule repeats after ``period`` slots. One
-period is laid out and broadcast, and every document computes its own slot from that.
+task streams a period into a table, holding only an entry per stream, and every document looks up its
+own slot there. Weights are never rounded.
 """
 
 import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, batched, islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
+from starmart.llm.tasks import table_maker
 from starmart.operators.ordered import position, running_sum, sliced_window
 from starmart.runtime import literal_rows, pin, spool
 
 _TURNS = "stream bigint, turn bigint, release bigint, deadline bigint, slot bigint"
+_SLOTS_AT_ONCE = 1 << 16
+_ENDLESS = (1 << 63) - 1
 
 
 class _Stream(NamedTuple):
@@ -44,7 +50,6 @@ def schedule_sources(
     weights: Mapping[str | None, float] | None = None,
     block_chars: int = 8192,
     max_epochs: int = 1,
-    max_period: int = 1 << 16,
     seed: int = 0,
 ) -> DataFrame:
     """Give each document (``doc_id``, ``source``, ``text``) its place in the mix.
@@ -52,23 +57,22 @@ def schedule_sources(
     ``weights`` are the sources' relative shares of the text. A source that they omit stays out of
     the mix, and a source without documents is ignored. By default each source keeps its size, but
     those above the typical size are damped by a square root. There may be any number of sources.
-    Weights are rounded to multiples of ``1 / max_period``.
 
     The mix is as long as it can be before a source would be read more than ``max_epochs`` times.
-    Should rounding make a source run out a little earlier, its remaining slots stay empty.
 
     Returns a row per document and epoch: ``doc_id``, ``source``, ``n_chars``, ``epoch``, ``start``
     (the characters of its source before it), the ``block`` in which it starts, that block's
     ``release``, ``deadline`` and ``slot``, and ``in_mix``. Read in the order of ``slot`` and
     ``start``. Every document has a row for epoch 0; those left over have ``in_mix`` false, and
-    those of omitted sources also have no block and no slot.
+    those of omitted sources also have no block and no slot. Given ``weights`` may have a period far
+    longer than the mix; left-over blocks beyond both the mix and slot 65,536 then have no times.
 
     Null is a source and an id like any other. A null or empty text counts as one character, and a
     long text fills several blocks. Rows that share id and source are placed together, as one row.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if min(block_chars, max_epochs, max_period) < 1:
-        raise ValueError("block_chars, max_epochs and max_period must be at least 1")
+    if min(block_chars, max_epochs) < 1:
+        raise ValueError("block_chars and max_epochs must be at least 1")
     if weights is not None and not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     spark = documents.sparkSession
@@ -81,19 +85,21 @@ def schedule_sources(
     sources = sources.withColumn("blocks", F.expr(f"(size - 1) div {block_chars} + 1"))
     sources, streams = _by_size(sources) if weights is None else _by_weight(sources, weights)
     members = {number: stream.members for number, stream in streams.items()}
-    turns = dict(zip(streams, _whole_turns(list(streams.values()), max_period), strict=True))
+    turns = dict(zip(streams, _whole_turns(list(streams.values())), strict=True))
     period = sum(turns[number] * members[number] for number in streams)
     total = sum(stream.target * stream.members for stream in streams.values())
     lasts = [stream.blocks * max_epochs / stream.target for stream in streams.values()]
     length = math.floor(min(lasts, default=0) * total)
 
-    quotas = [(number, turns[number], members[number]) for number in streams]
+    slots = min(period, max(length, _SLOTS_AT_ONCE))
+    one_period = _lay_out(spark, turns, members, slots)
+    # If the mix ends within the first period, no source starts its turns over.
+    quotas = [(n, turns[n] if slots == period else _ENDLESS, members[n]) for n in streams]
     quotas = literal_rows(spark, quotas, "stream bigint, turns bigint, members bigint")
-    one_period = literal_rows(spark, earliest_deadline_first(turns, members), _TURNS)
 
     shuffled = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
     start = F.col("stop") - F.col("n_chars")
-    lap = F.expr("block div turns") * period
+    lap = F.expr("block div turns") * slots
     return (
         sliced_window(sized, ["source"], shuffled, stop=running_sum("n_chars"))
         .join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name"), "left")
@@ -101,7 +107,7 @@ def schedule_sources(
         .withColumns({"start": start, "epoch": F.explode(F.lit(list(range(max_epochs))))})
         .withColumn("block", F.expr(f"epoch * blocks + start div {block_chars}"))
         .withColumn("turn", F.expr("block % turns * members + member"))
-        .join(F.broadcast(one_period), ["stream", "turn"], "left")
+        .join(one_period, ["stream", "turn"], "left")
         .select(
             *("doc_id", "source", "n_chars", "epoch", "start", "block"),
             *((lap + F.col(time)).alias(time) for time in ("release", "deadline", "slot")),
@@ -123,12 +129,26 @@ def in_mixed_order(documents: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def _whole_turns(streams: Sequence[_Stream], max_period: int) -> list[int]:
-    """Each member's slots in a period: exact if the period allows, else rounded and at least 1."""
+def _whole_turns(streams: Sequence[_Stream]) -> list[int]:
+    """Each member's slots in the shortest period that gives all their exact shares."""
     total = sum(stream.target * stream.members for stream in streams)
     shares = [stream.target / total for stream in streams]
-    period = min(math.lcm(*(share.denominator for share in shares)), max_period)
-    return [max(1, round(share * period)) for share in shares]
+    period = math.lcm(*(share.denominator for share in shares))
+    return [int(share * period) for share in shares]
+
+
+def _lay_out(
+    spark: SparkSession, turns: Mapping[int, int], members: Mapping[int, int], slots: int
+) -> DataFrame:
+    """The first ``slots`` of `earliest_deadline_first` as a table."""
+    as_table = table_maker(_TURNS)
+
+    def run(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("stream", "turn", "release", "deadline", "slot")
+        for rows in batched(islice(earliest_deadline_first(turns, members), slots), _SLOTS_AT_ONCE):
+            yield from as_table(dict(zip(names, np.array(rows).T, strict=True))).to_batches()
+
+    return spool(spark.range(1, numPartitions=1).mapInArrow(run, _TURNS))
 
 
 def earliest_deadline_first(

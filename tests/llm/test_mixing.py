@@ -73,6 +73,26 @@ def test_each_of_thousands_of_sources_has_its_own_quota_and_deadlines(spark):
         assert row.block * gap == row.release <= row.slot < row.deadline == (row.block + 1) * gap
 
 
+def test_a_tiny_source_keeps_its_exact_share_of_a_long_mix(spark):
+    large = [(-1, "a", "x" * 163_840), (-2, "b", "x" * 163_840)]
+    rows = frame(DOCUMENTS, [*large, *((number, "tiny", "x") for number in range(7))])
+    tiny = schedule_sources(rows, block_chars=1).where("source = 'tiny'")
+    total = 2 * 163_840 + 7
+    expected = [(n, n * total // 7, -(-(n + 1) * total // 7), True) for n in range(7)]
+    timely = tiny.where("release <= slot AND slot < deadline")
+    assert rows_of(timely, "block", "release", "deadline", "in_mix") == expected
+
+
+def test_weights_whose_period_is_far_longer_than_the_mix_are_met(spark):
+    weights = {"a": 1 / 3, "b": 1 / 7, "c": 1e-30}
+    schedule = schedule_sources(corpus(a=70, b=70, c=2), weights, block_chars=10).collect()
+    mixed = sorted((row.slot, row.source) for row in schedule if row.in_mix)
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    assert len(schedule) == 142
+    assert [slot for slot, _ in mixed] == list(range(70 * sum(exact.values()) // exact["a"]))
+    assert largest_lag([source for _, source in mixed], exact) < 1
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     odd = [(None, "a", None), (1, None, ""), (2, "a", "x"), (2, "a", "x"), (3, "a", "y" * 10**6)]
     rows = with_clashing_columns(frame(DOCUMENTS, odd), "slot", "start", "n_chars", "in_mix", "doc")
