@@ -15,7 +15,7 @@ from starmart.llm.arrays import from_binaries, offsets_by_row, offsets_of, range
 
 STEM_MARK = "*"
 
-_CHARACTERS_PER_EDIT = 5
+_CHARACTERS_PER_EDIT = 4
 _WORDS_AT_ONCE = 4096
 _END, _FOREIGN = 0, 1
 
@@ -24,7 +24,7 @@ class Lexicon:
     """Finds the term that a word spells or misspells.
 
     A term that ends in `STEM_MARK` matches any word that begins like it. A term allows one edit
-    (an insertion, deletion or substitution) per five characters, up to ``max_edits``.
+    (an insertion, deletion or substitution) per four characters, up to ``max_edits``.
     """
 
     def __init__(self, terms: Sequence[str], max_edits: int):

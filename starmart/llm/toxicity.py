@@ -3,7 +3,7 @@
 The lexicon is learned: it holds the words and stems that toxic documents use and others hardly do.
 Every distinct word of a batch is looked up with a Levenshtein automaton (see `lexicon`). A hit
 weighs as much as that term, or its misspellings, proved reliable in the labelled documents, which
-silences harmless words that happen to lie one edit from a term. The window around a hit splits this
+silences harmless words that happen to lie close to a term. The window around a hit splits this
 weight between abuse and quotation, and a logistic model turns the sums into a probability.
 """
 
@@ -107,7 +107,7 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     known_terms: Sequence[str] = (),
-    max_edits: int = 1,
+    max_edits: int = 2,
     window_words: int = 6,
     max_labelled: int = 50_000,
     max_terms: int = 5000,

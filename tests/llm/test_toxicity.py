@@ -30,7 +30,7 @@ def closest(word, terms, max_edits):
         spelling = term.rstrip("*")
         forms = [word[:end] for end in range(len(word) + 1)] if term.endswith("*") else [word]
         edits = min(distance(form, spelling) for form in forms)
-        if edits <= min(max_edits, len(spelling) // 5):
+        if edits <= min(max_edits, len(spelling) // 4):
             found.append((edits, number))
     return min(found, default=None)
 
@@ -91,6 +91,20 @@ def test_held_out_abuse_is_caught_even_if_misspelled_and_quotation_is_not(spark)
     assert quoted.quotation > quoted.abuse and abuse.abuse > abuse.quotation
 
 
+def test_short_terms_allow_an_edit_and_long_ones_two_while_neighbours_stay_harmless(spark):
+    truth = [number % 7 == 0 for number in range(600)]
+    insults, neighbours = ["zwyx", "gromwick"], ["zwyq", "gromwiqq"]
+    texts = [salted(n, [insults[n % 2]] if toxic else []) for n, toxic in enumerate(truth)]
+    labels = frame(LABELS, enumerate(map(int, truth)))
+    masked = documents([f"You are a {word}!" for word in ("zw*x", "z3yx", "gormwick", "g**mwick")])
+    assert all(row.score > 0.5 for row in scored(train_toxicity(documents(texts), labels), masked))
+
+    texts = [f"{text} {neighbours[n % 2]}" for n, text in enumerate(texts)]
+    model = train_toxicity(documents(texts), labels)
+    found = scored(model, documents([f"You are a {word}!" for word in insults + neighbours]))
+    assert [row.score > 0.5 for row in found] == [True, True, False, False]
+
+
 def test_a_term_that_clean_documents_also_use_counts_by_its_density(spark):
     truth = [number % 10 == 0 for number in range(1500)]
     texts = [salted(n, ["snerdle"] * (5 if toxic else n % 4 == 1)) for n, toxic in enumerate(truth)]
