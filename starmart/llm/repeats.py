@@ -3,8 +3,9 @@
 The suffix order comes from a prefix-free parse (see `prefix_free`), in three passes over blocks:
 
 1. Count the triggers. A phrase whose trigger occurs once starts no repeat and needs no sorting.
-2. Send each block's other distinct phrases to a bucket by their trigger. There the suffix arrays of
-   dictionary and parse combine into the order of the windows, in which equal ones are neighbours.
+2. Send each block's other distinct phrases to a bucket by their trigger. There the dictionary's
+   suffix array and a sort of the bytes after each phrase, which replaces the suffix array of the
+   parse, combine into the order of the windows, in which equal ones are neighbours.
 3. Send the repeated windows back, and cut them out of the texts.
 
 The more repetitive a block is, the less it sends. A trigger so common that it would crowd a bucket
