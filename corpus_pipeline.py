@@ -1,9 +1,10 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and tokenize.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return rows of ``documents`` with their columns unchanged. The
-operators' docstrings say what happens to null, empty and repeated rows; other columns pass through,
-and an empty table gives an empty result.
+input tables. All but the last return rows of ``documents`` with their columns unchanged; mixing
+adds each document's place in the mix, which the token files follow. The operators' docstrings say
+what happens to null, empty and repeated rows; other columns pass through, and an empty table gives
+an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_contamination
 from starmart.llm.jaccard import drop_near_duplicates
-from starmart.llm.mixing import in_mixed_order, schedule_sources
+from starmart.llm.mixing import MIX_ORDER, in_mixed_order, schedule_sources
 from starmart.llm.quality import train_quality
 from starmart.llm.queries import read_table, store_and_list_tokens
 from starmart.runtime import spool
@@ -37,14 +38,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, and drop what an oversized one has beyond its target weight."""
-    return in_mixed_order(docs, schedule_sources(docs))
+    return in_mixed_order(docs, schedule_sources(docs), with_places=True)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write the token ids as ORC files, and return each document's place and checksum in them."""
-    return store_and_list_tokens(docs, folder)
+    """Write the token ids as ORC files, and return each document's place and checksum in them.
+
+    The files follow the order of the mix, or that of the ids if the documents were not mixed.
+    """
+    return store_and_list_tokens(docs, folder, [name for name in MIX_ORDER if name in docs.columns])
 
 
 STAGES = [

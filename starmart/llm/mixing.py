@@ -32,6 +32,9 @@ from starmart.llm.tasks import table_maker
 from starmart.operators.ordered import position, running_sum, sliced_window
 from starmart.runtime import literal_rows, pin, spool
 
+# The columns that hold a document's place in the mix, in the order to sort by.
+MIX_ORDER = ("mix_slot", "mix_start")
+
 _TURNS = "stream bigint, turn bigint, release bigint, deadline bigint, slot bigint"
 _SLOTS_AT_ONCE = 1 << 16
 _ENDLESS = (1 << 63) - 1
@@ -117,15 +120,25 @@ def schedule_sources(
     )
 
 
-def in_mixed_order(documents: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The rows of the documents that a schedule puts in the mix, in its order, once per epoch."""
+def in_mixed_order(
+    documents: DataFrame, schedule: DataFrame, with_places: bool = False
+) -> DataFrame:
+    """The rows of the documents that a schedule puts in the mix, in its order, once per epoch.
+
+    The order of rows is lost when they are shuffled, or stored and read again. ``with_places`` adds
+    the columns `MIX_ORDER`, by which later steps can restore it.
+    """
+    added = dict(zip(MIX_ORDER, ("place.slot", "place.start"), strict=True)) if with_places else {}
     places = schedule.where("in_mix").alias("place")
     is_placed = F.expr("doc.doc_id <=> place.doc_id AND string(doc.source) <=> place.source")
     return (
         documents.alias("doc")
         .join(places, is_placed)
         .orderBy("place.slot", "place.start")
-        .select(*(f"doc.{quoted(name)}" for name in documents.columns))
+        .select(
+            *(f"doc.{quoted(name)}" for name in documents.columns if name not in added),
+            *(F.col(place).alias(name) for name, place in added.items()),
+        )
     )
 
 

@@ -5,6 +5,7 @@
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,14 +57,18 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_and_list_tokens(read_table(spark, data_dir, "documents"))
 
 
-def store_and_list_tokens(documents: DataFrame, folder: str | None = None) -> DataFrame:
+def store_and_list_tokens(
+    documents: DataFrame, folder: str | None = None, order_by: Sequence[str] = ()
+) -> DataFrame:
     """The manifest of token files written with the `TOKENIZER` in ``$TOKENIZER_DIR``.
 
     Without a ``folder`` the files go to shared scratch space, and last as long as the application.
+    The documents are written in the order of any ``order_by`` columns, and then of their ids.
     """
     spark = documents.sparkSession
     target = folder or scratch_folder(spark, "tokens")
-    write_token_files(documents, target, f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_ID)
+    tokenizer_file = f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}"
+    write_token_files(documents, target, tokenizer_file, END_ID, order_by=order_by)
     if not folder:
         Storage(spark, target).remove_at_exit()
     return token_manifest(spark, target)

@@ -1,8 +1,9 @@
 """Tokenized documents as ORC files that a trainer can read by stripe or look up by document id.
 
-The files hold ``doc_id`` and ``ids`` in ascending order of ``doc_id``, within files and by their
-paths. ORC stores both, and the list lengths, with integer run-length encoding. Every group of rows
-has its lowest and highest id in the row index, and a Bloom filter of its ids.
+The files hold ``doc_id`` and ``ids`` in ascending order of ``doc_id``, or in another given order,
+within files and by their paths. ORC stores both, and the list lengths, with integer run-length
+encoding. Every group of rows has its lowest and highest id in the row index, and a Bloom filter of
+its ids.
 """
 
 import re
@@ -64,6 +65,7 @@ def write_token_files(
     stripe_bytes: int = 4 << 20,
     rows_per_index_entry: int = 1000,
     false_positive_rate: float = 0.01,
+    order_by: Sequence[str] = (),
 ) -> None:
     """Tokenize ``doc_id`` and ``text`` into a new ``folder``; other columns are ignored.
 
@@ -71,8 +73,12 @@ def write_token_files(
     first, and rows that share an id follow each other. An empty table gives a readable folder
     without rows. Files appear through Spark's commit protocol, so a lost executor leaves none half
     written. Texts are shuffled by id unless their files already divide them that way.
+
+    ``order_by`` names integer columns that decide the order before ``doc_id`` does, such as a
+    document's place in a mix. They are not stored.
     """
-    tokens = tokenize(_in_shards(documents), tokenizer_file, end_id, ["shard", "doc_id"])
+    keys = ["shard", *order_by, "doc_id"]
+    tokens = tokenize(_in_shards(documents, order_by), tokenizer_file, end_id, keys)
     named = tokens.withColumn("shard", F.format_string("%08d", "shard"))
     options = {
         "compression": "zstd",
@@ -83,7 +89,7 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": false_positive_rate,
     }
-    ordered = named.sortWithinPartitions("shard", "doc_id", "ids")
+    ordered = named.sortWithinPartitions(*keys, "ids")
     ordered.write.options(**options).orc(folder, partitionBy="shard")
 
 
@@ -145,12 +151,12 @@ def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", start, "n_tokens", "ids_crc32")
 
 
-def _in_shards(documents: DataFrame) -> DataFrame:
-    """The rows with a ``shard`` number. A shard is a range of ids, and lies in one partition."""
-    if (in_place := _shards_in_place(documents)) is not None:
+def _in_shards(documents: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+    """The rows with a ``shard`` number. A shard is a range of the order, in one partition."""
+    if not order_by and (in_place := _shards_in_place(documents)) is not None:
         return in_place
-    rows = documents.select(id_column(), text_bytes())
-    by_range = rows.repartitionByRange("doc_id", F.xxhash64("text"))
+    rows = documents.select(*map(id_column, order_by), id_column(), text_bytes())
+    by_range = rows.repartitionByRange(*order_by, "doc_id", F.xxhash64("text"))
     return by_range.withColumn("shard", F.spark_partition_id())
 
 

@@ -1,9 +1,11 @@
 import corpus_pipeline
+from starmart.llm.mixing import schedule_sources
 from starmart.runtime import spool
 from tests.frames import frame, rows_of
 from tests.llm.texts import prose, sentences, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+PLACE = [("mix_slot", "bigint"), ("mix_start", "bigint")]
 ITEM = sentences(999, 30)
 
 
@@ -28,9 +30,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     write_tables(tmp_path, docs, [(number, int(number < 300)) for number in range(0, 340, 2)])
 
     dropped = []
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+    for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = spool(stage(spark, docs, str(tmp_path)))
-        assert kept.dtypes == docs.dtypes
+        assert kept.dtypes == docs.dtypes + (PLACE if name == "mixing" else [])
         dropped.append(ids(docs) - ids(kept))
         docs = kept
     assert dropped[:3] == [set(range(300, 340)), {340, 341}, {342}]
@@ -38,11 +40,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert ids(corpus_pipeline.write_tokens(spark, docs, str(tmp_path))) == ids(docs)
 
 
+def test_the_token_files_follow_the_mix(spark, tmp_path, as_if_large):
+    docs = frame(DOCUMENTS, [(n, sentences(n, 200), "xx", "abc"[n // 40], 0) for n in range(120)])
+    mixed = spool(corpus_pipeline.mix_sources(spark, docs, str(tmp_path))).repartition(3)
+    manifest = corpus_pipeline.write_tokens(spark, mixed, str(tmp_path))
+    written = [doc_id for _, doc_id in rows_of(manifest, "start", "doc_id")]
+    scheduled = rows_of(schedule_sources(docs).where("in_mix"), "slot", "start", "doc_id")
+    assert written == [doc_id for _, _, doc_id in scheduled]
+    assert {doc_id // 40 for doc_id in written[:30]} == {0, 1, 2}
+
+
 def test_null_and_repeated_rows_pass_through(spark, tmp_path):
     rows = [(None,) * 5, (1, "", None, "s", 0), *[(2, "a b", "xx", None, 3)] * 2]
     write_tables(tmp_path, frame(DOCUMENTS, rows), [])
     found = corpus_pipeline.run(spark, str(tmp_path))
-    assert rows_of(found, "doc_id", "start", "n_tokens") == [(1, 1, 1), (2, 2, 3), (None, 0, 1)]
+    assert rows_of(found, "doc_id", "start", "n_tokens") == [(1, 4, 1), (2, 1, 3), (None, 0, 1)]
 
 
 def test_an_empty_corpus(spark, tmp_path):
