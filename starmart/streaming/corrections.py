@@ -1,14 +1,16 @@
 """Pair arriving corrections with the sales that they change, and expose those that find none."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.cells import to_number
-from starmart.operators.cleaning import without_nulls
-from starmart.runtime import literal_rows, pin_and_measure
+from starmart.operators.cleaning import first_per_key, without_nulls
+from starmart.runtime import literal_rows, pin, pin_and_measure, union_all
 from starmart.schema import Table
 from starmart.sources.landed import SCHEMAS
 from starmart.sources.warehouse import Warehouse
@@ -29,38 +31,45 @@ CORRECTION_AUDIT = Table(
         "new_amount": "double",
     },
 )
+# The sales and the corrections that rows still to come may match. ``at`` is when they came.
+AUDIT_BACKLOG = Table(
+    "audit_backlog",
+    {
+        "is_sale": "boolean",
+        "at": "timestamp_ntz",
+        "transaction_id": "bigint",
+        "sale_amount": "string",
+        "row_no": "bigint",
+        "change_id": "bigint",
+        "is_void": "boolean",
+        "is_matched": "boolean",
+    },
+)
 
 _CORRECTIONS = "sale_corrections"
 _END_OF_FEED = "end-of-feed"
 _IN_TIME = "changed_at BETWEEN received_at - interval 24 hours AND received_at + interval 14 days"
-# The same period on the watermarked clocks, which tells Spark when a row can leave the state. The
-# margin covers daylight saving, which Spark applies when it adds an interval to these.
-_IN_STATE = "change_clock BETWEEN sale_clock - interval 2 days AND sale_clock + interval 15 days"
-
-
-def _clock(local_time: str) -> Column:
-    """A zoneless time as the timestamp that a watermark needs, whatever the session's zone."""
-    in_utc = F.concat(F.col(local_time).cast("string"), F.lit("Z")).cast("timestamp")
-    # Watermarks start in 1970, and would drop anything older as late.
-    return F.greatest(in_utc, F.timestamp_seconds(F.lit(1)))
+_LATEST = {"latest_sale": "is_sale", "latest_change": "NOT is_sale"}
 
 
-def _audited(corrections: DataFrame) -> DataFrame:
+def _audited(corrections: DataFrame, *others: str) -> DataFrame:
     new_amount = F.when(F.col("is_void"), 0.0).otherwise(to_number("sale_amount"))
-    return corrections.select(
-        "change_id", "changed_at", "transaction_id", "is_void", new_amount.alias("new_amount")
-    )
+    names = ("change_id", "changed_at", "transaction_id", "is_void", *others)
+    return corrections.select(*names, new_amount.alias("new_amount"))
 
 
-def _matchable(sales: DataFrame) -> DataFrame:
+def _matchable(sales: DataFrame, *others: Column) -> DataFrame:
     return without_nulls(sales, "transaction_id").select(
-        "row_no",
-        "received_at",
-        F.col("transaction_id").alias("sale_id"),
-        to_number("sale_amount").alias("old_amount"),
+        "row_no", "received_at", F.col("transaction_id").alias("sale_id"), "sale_amount", *others
     )
 
 
+def _paired(changes: DataFrame, sales: DataFrame, how: str) -> DataFrame:
+    # Few sales are ever corrected, so their amounts are read only after the join.
+    pairs = changes.join(sales, F.expr(f"transaction_id = sale_id AND {_IN_TIME}"), how)
+    return pairs.withColumn("old_amount", to_number("sale_amount"))
+
+
 def start_correction_audit(
     warehouse: Warehouse,
     sales_folder: str,
@@ -68,7 +77,6 @@ def start_correction_audit(
     progress_folder: str,
     pace: Pace = CATCH_UP,
     max_disorder: str = "1 hour",
-    lane_count: int = 4,
 ) -> StreamingQuery:
     """Append to ``correction_audit`` each match of a correction with a row of its transaction.
 
@@ -77,47 +85,75 @@ def start_correction_audit(
     spans about two weeks. A row that comes more than ``max_disorder`` out of time order cannot
     enter the state; `close_correction_audit` finds its matches.
 
-    The join is salted: the rows of one transaction are spread over ``lane_count`` keys of the
-    state. That number must stay the same for as long as the progress folder is used.
+    Each batch is joined as a whole, where adaptive execution can split a hot transaction. Only the
+    rows that may still find a match afterwards enter the state, the table ``audit_backlog``.
     """
     spark = warehouse.spark
     warehouse.create(CORRECTION_AUDIT)
+    warehouse.create(AUDIT_BACKLOG)
     if _END_OF_FEED in warehouse.parts(CORRECTION_AUDIT.name):
         no_entries = literal_rows(spark, [], CORRECTION_AUDIT.ddl)
         warehouse.write_part(CORRECTION_AUDIT, _END_OF_FEED, no_entries)
 
-    sales = (
-        _matchable(feeds.read_feed(spark, sales_folder, SALES.source, pace))
-        .withColumn("sale_lane", F.pmod(F.xxhash64("row_no"), lane_count))
-        .withColumn("sale_clock", _clock("received_at"))
-        .withWatermark("sale_clock", max_disorder)
-    )
-    # A correction visits every lane. One without a transaction cannot match, and takes its own.
-    lanes = F.when(F.isnull("transaction_id"), F.array("change_id")).otherwise(
-        F.lit(list(range(lane_count)))
+    sales = feeds.read_feed(spark, sales_folder, SALES.source, pace)
+    corrections = feeds.read_feed(spark, corrections_folder, _CORRECTIONS, pace)
+    shared = ("transaction_id", "sale_amount")
+    both = union_all(
+        [
+            without_nulls(sales, "transaction_id").selectExpr(
+                "true AS is_sale", "received_at AS at", *shared, "row_no"
+            ),
+            corrections.selectExpr(
+                "false AS is_sale", "changed_at AS at", *shared, "change_id", "is_void"
+            ),
+        ]
     )
-    corrections = (
-        _audited(feeds.read_feed(spark, corrections_folder, _CORRECTIONS, pace))
-        .withColumn("change_clock", _clock("changed_at"))
-        .withWatermark("change_clock", max_disorder)
-        .dropDuplicates(["change_id", "change_clock"])
-        .select("*", F.array_size(lanes).alias("lanes"), F.explode(lanes).alias("lane"))
+    return feeds.start(both, partial(_audit_batch, warehouse, max_disorder), progress_folder, pace)
+
+
+def _audit_batch(warehouse: Warehouse, max_disorder: str, rows: DataFrame, batch: str) -> None:
+    """Write a batch's findings, then the backlog, which marks the batch as done."""
+    if feeds.is_applied(warehouse, AUDIT_BACKLOG, batch):
+        return
+    at, before = F.col("at"), warehouse.properties(AUDIT_BACKLOG.name)
+    times = [
+        F.greatest(F.max(F.when(F.expr(feed), at)), _time(before.get(name))).cast("string")
+        for name, feed in _LATEST.items()
+    ]
+    latest = dict(zip(_LATEST, rows.agg(*times).first(), strict=True))
+    in_order = rows.where(at >= F.coalesce(_watermark(before, max_disorder), at))
+    backlog = warehouse.read(AUDIT_BACKLOG.name).withColumn("is_new", F.lit(False))
+    present = union_all([backlog, in_order.withColumn("is_new", F.lit(True))])
+    sales = present.where("is_sale")
+    changes = pin(first_per_key(present.where("NOT is_sale"), ["change_id", "at"], ["is_new"]))
+
+    pairs = _paired(
+        _audited(changes.withColumn("changed_at", at), "is_new"),
+        _matchable(sales.withColumn("received_at", at), F.col("is_new").alias("is_new_sale")),
+        "inner",
     )
-    same_sale = "transaction_id = sale_id AND lane = sale_lane"
-    visits = corrections.join(sales, F.expr(f"{same_sale} AND {_IN_TIME} AND {_IN_STATE}"), "left")
-
-    def record(rows: DataFrame, batch: str) -> None:
-        # All visits of a correction expire together; it is unmatched if all came back empty.
-        findings = (
-            rows.groupBy(*CORRECTION_AUDIT.columns, "lanes")
-            .count()
-            .where(F.col("row_no").isNotNull() | (F.col("count") == F.col("lanes")))
-        )
-        warehouse.write_part(CORRECTION_AUDIT, batch, findings)
-
-    return feeds.start(
-        visits.select(*CORRECTION_AUDIT.columns, "lanes"), record, progress_folder, pace
+    matches = pin(pairs.where("is_new OR is_new_sale").select(*CORRECTION_AUDIT.columns))
+    found = matches.select("change_id", F.lit(True).alias("is_found")).distinct()
+    changes = changes.join(found, "change_id", "left").withColumn(
+        "is_matched", F.coalesce("is_found", "is_matched", F.lit(False))
     )
+    last_chance = F.expr("if(is_sale, at + interval 14 days, at + interval 24 hours)")
+    is_over = F.coalesce(last_chance < _watermark(latest, max_disorder), F.lit(False))
+    unmatched = _audited(changes.where(is_over & ~F.col("is_matched")).withColumn("changed_at", at))
+    warehouse.write_part(CORRECTION_AUDIT, batch, union_all([matches, unmatched]))
+    waiting = union_all([sales, changes]).where(~is_over)
+    warehouse.replace(AUDIT_BACKLOG, waiting, last_batch=batch, **latest)
+
+
+def _watermark(latest: Mapping[str, str | None], max_disorder: str) -> Column:
+    """The time that both feeds have moved past, or null while one of them has had no rows."""
+    sale, change = (_time(latest.get(name)) for name in _LATEST)
+    slower = F.when(sale <= change, sale).when(change < sale, change)
+    return slower - F.lit(max_disorder).cast("interval")
+
+
+def _time(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def close_correction_audit(
@@ -136,7 +172,7 @@ def close_correction_audit(
     changes = _audited(reader.schema(SCHEMAS[_CORRECTIONS]).parquet(corrections_folder)).distinct()
     entry = F.struct("change_id", "row_no").alias("entry")
     missing, measured = pin_and_measure(
-        changes.join(sales, F.expr(f"transaction_id = sale_id AND {_IN_TIME}"), "left")
+        _paired(changes, sales, "left")
         .select(*CORRECTION_AUDIT.columns, entry)
         .join(warehouse.read_without(name, _END_OF_FEED).select(entry), "entry", "left_anti"),
         late_matches=F.count("row_no"),

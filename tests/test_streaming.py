@@ -164,3 +164,32 @@ def test_each_alert_is_raised_once(warehouse, inbox, progress, after_writing, mo
     production.start_maintenance_alerts(warehouse, inbox, progress).awaitTermination()
     alerts = rows_of(warehouse.read(production.MAINTENANCE_ALERTS.name))
     assert alerts == [(1, 1, 1, 1, 500.0), (1, 2, 5, 3, 480.0)]
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_only_rows_that_can_still_match_are_kept(
+    warehouse, tmp_path, inbox, progress, after_writing
+):
+    changes = str(tmp_path / "changes")
+
+    def run():
+        corrections.start_correction_audit(warehouse, inbox, changes, progress).awaitTermination()
+
+    old = [raw_sale(n, n, at="2024-01-01") for n in range(50)]
+    recent = [raw_sale(50, 50, at="2024-02-16"), raw_sale(51, 51, at="2024-03-01")]
+    arrive(inbox, "raw_sales", old + recent)
+    first = [correction(1, "2024-01-02", 1), correction(2, "2024-03-01", 51)]
+    arrive(changes, "sale_corrections", first)
+    with stopping_at("replace", "audit_backlog", after_writing):
+        run()
+    run()
+    kept = rows_of(warehouse.read("audit_backlog"), "row_no", "change_id")
+    assert kept == [(50, None), (51, None), (None, 2)]
+
+    later = [raw_sale(52, 51, at="2024-03-02"), raw_sale(53, 9, at="2024-05-01")]
+    arrive(inbox, "raw_sales", later)
+    second = [correction(3, "2024-03-01", 50), correction(4, "2024-03-01 00:00:01", 50)]
+    arrive(changes, "sale_corrections", [first[1], *second, correction(5, "2024-05-01", 9)])
+    run()
+    audit = rows_of(warehouse.read(corrections.CORRECTION_AUDIT.name), "change_id", "row_no")
+    assert audit == [(1, 1), (2, 51), (2, 52), (3, 50), (4, None), (5, 53)]
