@@ -7,7 +7,11 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import quoted
+from starmart.runtime import pin_and_measure
+
 _KEY_CELLS = 64
+_BROADCAST_BYTES = 32 << 20
 
 
 def lookup(
@@ -25,6 +29,17 @@ def lookup(
     return rows.join(per_key.withColumns(same_key), keys, how).withColumns(same_key)
 
 
+def pin_keys(keys: DataFrame) -> DataFrame:
+    """Pin some exceptional keys, and have them broadcast if they turn out to be few.
+
+    Adaptive execution would find that out only after shuffling the rows that they are joined to.
+    """
+    texts = [quoted(name) for name, kind in keys.dtypes if kind in ("string", "binary")]
+    width = sum((F.zeroifnull(F.octet_length(n)) for n in texts), F.lit(16 + 8 * len(keys.columns)))
+    pinned, measured = pin_and_measure(keys, size=F.zeroifnull(F.sum(width)))
+    return F.broadcast(pinned) if measured["size"] <= _BROADCAST_BYTES else pinned
+
+
 def keys_near(stored: DataFrame, batch: DataFrame, key: str, *others: str) -> DataFrame:
     """The stored keys, with any ``others`` columns, in the ranges where a batch has keys.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
 from starmart.operators.cleaning import ROW_NO, missing_as_null, without_nulls
-from starmart.operators.joins import lookup
-from starmart.runtime import spool
+from starmart.operators.joins import lookup, pin_keys
+from starmart.runtime import spool, union_all
 from starmart.schema import Star, Table
 
 IS_ORPHAN = "is_orphan"
@@ -36,11 +36,45 @@ def flag_orphans(rows: DataFrame, parents: ParentKeys) -> DataFrame:
     return joined.selectExpr(*map(quoted, rows.columns), f"{dangling or 'false'} AS {IS_ORPHAN}")
 
 
-def without_orphans(rows: DataFrame, parents: ParentKeys) -> DataFrame:
-    """The rows whose foreign keys are all either null or known."""
+def flag_unknown_ids(rows: DataFrame, parents: ParentKeys) -> DataFrame:
+    """Add ``_unknown_<name>`` for each foreign key: whether it is not null and has no parent.
+
+    Only distinct ids are shuffled to meet the parents. While few of them are unknown, the rows stay
+    where they are, however large the parents. They are read once more for each foreign key, and
+    must be the same each time.
+    """
+    if not parents:
+        return rows
+    unknown = pin_keys(
+        union_all(
+            without_nulls(rows, name).select(quoted(name)).distinct().join(ids, name, "left_anti")
+            for name, ids in parents.items()
+        )
+    )
+    joined, flags = rows, {name: quoted(f"_unknown_{name}") for name in parents}
+    for name, flag in flags.items():
+        ids = without_nulls(unknown, name).selectExpr(quoted(name), f"true AS {flag}")
+        joined = lookup(joined, ids, name)
+    found = (f"{flag} IS NOT NULL AS {flag}" for flag in flags.values())
+    return joined.selectExpr(*map(quoted, rows.columns), *found)
+
+
+def flag_orphans_in_place(rows: DataFrame, parents: ParentKeys) -> DataFrame:
+    """`flag_orphans` by way of `flag_unknown_ids`, for rows that are cheap to read again."""
+    dangling = " OR ".join(quoted(f"_unknown_{name}") for name in parents) or "false"
+    flagged = flag_unknown_ids(rows, parents)
+    return flagged.selectExpr(*map(quoted, rows.columns), f"{dangling} AS {IS_ORPHAN}")
+
+
+def without_orphans(rows: DataFrame, parents: ParentKeys, in_place: bool = False) -> DataFrame:
+    """The rows whose foreign keys are all either null or known.
+
+    ``in_place`` suits rows that are cheap to read again; see `flag_orphans_in_place`.
+    """
     if not parents:
         return rows
-    return flag_orphans(rows, parents).where(f"NOT {IS_ORPHAN}").drop(IS_ORPHAN)
+    flag = flag_orphans_in_place if in_place else flag_orphans
+    return flag(rows, parents).where(f"NOT {IS_ORPHAN}").drop(IS_ORPHAN)
 
 
 def with_drop_reason(raw: DataFrame, key: str, parents: ParentKeys) -> DataFrame:
@@ -66,7 +100,7 @@ def count_violations(
 ) -> DataFrame:
     """One row that counts a batch's rows, and those that would break a key of each kind."""
     per_key = (
-        flag_orphans(batch, parents)
+        flag_orphans_in_place(batch, parents)
         .groupBy(key)
         .agg(F.count("*").alias("_copies"), F.count_if(IS_ORPHAN).alias("_orphans"))
         .join(stored_keys.select(key, F.lit(True).alias("_stored")), key, "left")

@@ -147,7 +147,8 @@ def guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
     spooled = run_together(spark, [partial(spool, landed.prepared(t)) for t in RETAIL.tables])
     first_rows = dict(zip(RETAIL.table_names, spooled))
     parents = parent_keys(RETAIL, SALES, first_rows)
-    clean = first_rows | {SALES.name: without_orphans(first_rows[SALES.name], parents)}
+    clean_sales = without_orphans(first_rows[SALES.name], parents, in_place=True)
+    clean = first_rows | {SALES.name: clean_sales}
 
     outcomes = []
     for attempt, batches in enumerate([every_row, first_rows, clean, clean], start=1):
