@@ -11,9 +11,9 @@ from starmart.functions.cells import to_number
 from starmart.functions.measures import from_hundredths, sum_hundredths
 from starmart.jobs.quarantine import quarantine
 from starmart.operators import keys
-from starmart.operators.cleaning import ROW_NO, typed
-from starmart.operators.joins import keys_near
-from starmart.runtime import literal_rows, pin_and_measure, run_together
+from starmart.operators.cleaning import ROW_NO, typed, without_nulls
+from starmart.operators.joins import keys_near, lookup, pin_keys
+from starmart.runtime import literal_rows, pin, run_together, union_all
 from starmart.schema import Table
 from starmart.sources.warehouse import Warehouse
 from starmart.stars import SALES, derive
@@ -46,16 +46,35 @@ def admit_sales(
     Rows without an id and orphans are quarantined under the name ``batch``. Ids that are stored, or
     listed in ``also_known``, are skipped, so repeating a stopped call doubles nothing. The counts
     come with ``inserted_cents``, the revenue that was added.
+
+    The checks shuffle ids and the few rows in doubt; all others go straight to the fact. ``raw`` is
+    read several times for that, and must give the same rows each time.
     """
     fact = warehouse.declaration(SALES.name)
     key, reason, copies = F.col(fact.key), F.col(keys.REASON), F.col("_copies")
     known = warehouse.read(fact.name).select(fact.key)
     if also_known is not None:
-        known = known.union(also_known.select(fact.key)).distinct()
+        known = known.union(also_known.select(fact.key))
+
+    def ids_seen_twice() -> DataFrame:
+        nearby = keys_near(known, raw, fact.key).withColumn("_known", F.lit(True))
+        return pin_keys(
+            union_all([without_nulls(raw, fact.key).select(fact.key), nearby])
+            .groupBy(key)
+            .agg(F.count("*").alias("seen"), F.count("_known").alias("stored"))
+            .where("seen > greatest(stored, 1)")
+            .select(key, (F.col("stored") > 0).alias("_known"))
+        )
+
+    flag_orphans = partial(keys.flag_orphans_in_place, raw, warehouse.parent_keys(fact))
+    marked = lookup(*run_together(warehouse.spark, [flag_orphans, ids_seen_twice]), fact.key)
+    in_doubt = key.isNull() | F.isnotnull("_known") | F.col(keys.IS_ORPHAN)
+    first_row = F.min_by(F.struct(*marked.columns), ROW_NO)
     # Rows without an id do not repeat each other, so each one is a group of its own.
     first_rows = (
-        raw.groupBy(key, F.when(key.isNull(), F.col(ROW_NO)))
-        .agg(F.min_by(F.struct(*raw.columns), ROW_NO).alias("row"), F.count("*").alias("_copies"))
+        marked.where(in_doubt)
+        .groupBy(key, F.when(key.isNull(), F.col(ROW_NO)))
+        .agg(first_row.alias("row"), F.count("*").alias("_copies"))
         .select("row.*", copies)
     )
     fate = (
@@ -64,20 +83,23 @@ def admit_sales(
         .when(F.col(keys.IS_ORPHAN), keys.ORPHAN)
         .otherwise(_INSERTED)
     )
-    judged, counts = pin_and_measure(
-        keys.flag_orphans(first_rows, warehouse.parent_keys(fact))
-        .join(keys_near(known, raw, fact.key).withColumn("_known", F.lit(True)), fact.key, "left")
-        .select(*raw.columns, copies, fate.alias(keys.REASON)),
-        rows_in=F.sum(copies),
-        null_id_rows=F.count_if(reason == keys.NULL_ID),
-        known_rows=F.sum(F.when(reason == _KNOWN, copies)),
-        repeated_rows=F.sum(F.when(reason != _KNOWN, copies - 1)),
-        orphan_rows=F.count_if(reason == keys.ORPHAN),
-        inserted_rows=F.count_if(reason == _INSERTED),
-        inserted_cents=sum_hundredths(F.when(reason == _INSERTED, to_number("sale_amount"))),
+    doubtful = pin(first_rows.select(*raw.columns, copies, fate.alias(keys.REASON)))
+    plain = marked.where(~in_doubt).select(
+        *raw.columns, F.lit(1).alias("_copies"), F.lit(_INSERTED).alias(keys.REASON)
     )
+    judged = doubtful.unionByName(plain)
+    figures = {
+        "rows_in": F.sum(copies),
+        "null_id_rows": F.count_if(reason == keys.NULL_ID),
+        "known_rows": F.sum(F.when(reason == _KNOWN, copies)),
+        "repeated_rows": F.sum(F.when(reason != _KNOWN, copies - 1)),
+        "orphan_rows": F.count_if(reason == keys.ORPHAN),
+        "inserted_rows": F.count_if(reason == _INSERTED),
+        "inserted_cents": sum_hundredths(F.when(reason == _INSERTED, to_number("sale_amount"))),
+    }
+    counts = dict(zip(figures, judged.agg(*figures.values()).first(), strict=True))
     inserted = derive(typed(judged.where(reason == _INSERTED), fact), fact.enriched)
-    refused = judged.where(reason.isin(keys.NULL_ID, keys.ORPHAN)).drop(copies)
+    refused = doubtful.where(reason.isin(keys.NULL_ID, keys.ORPHAN)).drop(copies)
     run_together(
         warehouse.spark,
         [
