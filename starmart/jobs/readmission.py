@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.jobs.rebuild import row_counts
-from starmart.operators.joins import keys_near, lookup
-from starmart.runtime import pin_and_measure, run_together, union_all
+from starmart.operators.joins import keys_near, pin_keys
+from starmart.operators.keys import flag_unknown_ids
+from starmart.runtime import run_together, spool, union_all
 from starmart.schema import Table
 from starmart.sources.warehouse import RowCountError, Warehouse
 from starmart.stars import CUSTOMERS, SALES, derive
@@ -32,7 +33,8 @@ def run_cycle(
 
     Both have one row per id, and no sale comes in two cycles. Repeating a cycle, also after a stop,
     doubles nothing. Raises `RowCountError` unless stored and waiting sales add up to those
-    delivered.
+    delivered. The checks shuffle only ids, so ``sales`` is read several times and must give the
+    same rows each time.
     """
     key, dimension = SALES.key, warehouse.declaration(CUSTOMERS.name)
     newcomers = customers.join(warehouse.read(dimension.name), dimension.key, "left_anti")
@@ -41,28 +43,28 @@ def run_cycle(
     held = warehouse.read(HELD_SALES.name).drop("reason")
     waiting = held.join(warehouse.read(RELEASED_SALES.name), key, "left_anti")
     offered = union_all([waiting, sales.select(*SALES.columns)])
-    marks = {f"has_{name}": ids for name, ids in warehouse.parent_keys(SALES).items()}
-    marks["is_stored"] = keys_near(warehouse.read(SALES.name), offered, key)
-    marks["is_held"] = held.select(key)
-    for mark, ids in marks.items():
-        offered = lookup(offered, ids.withColumn(mark, F.lit(True)), ids.columns)
-    no_customer, no_product = (F.isnotnull(n) & F.isnull(f"has_{n}") for n in SALES.foreign_keys)
+
+    no_customer, no_product = (F.col(f"_unknown_{name}") for name in SALES.foreign_keys)
     reason = F.when(no_customer & no_product, "both").when(no_customer, "customer")
-    judged, measured = pin_and_measure(
-        offered.withColumn("reason", reason.when(no_product, "product")),
-        delivered=F.count_if(F.isnull("held_in")),
+    judged = flag_unknown_ids(offered, warehouse.parent_keys(SALES)).withColumn(
+        "reason", reason.when(no_product, "product")
     )
 
-    to_store = judged.where("reason IS NULL AND is_stored IS NULL")
-    to_hold = judged.where("reason IS NOT NULL AND is_held IS NULL")
-    to_release = judged.where("reason IS NULL AND held_in IS NOT NULL")
+    to_release = spool(judged.where("reason IS NULL AND held_in IS NOT NULL").select(key))
+    # Released ids are few but may span the whole fact, so they are looked for apart from new ones.
+    fact = warehouse.read(SALES.name)
+    stored = union_all(
+        keys_near(fact, ids, key).join(ids, key, "left_semi") for ids in (to_release, sales)
+    )
+    to_store = judged.where("reason IS NULL").join(pin_keys(stored), key, "left_anti")
+    to_hold = judged.where("reason IS NOT NULL AND held_in IS NULL").join(held, key, "left_anti")
     writes = {
         SALES.name: derive(to_store, warehouse.declaration(SALES.name).enriched),
         HELD_SALES.name: to_hold.withColumn("held_in", F.lit(cycle)),
     }
     run_together(warehouse.spark, [partial(warehouse.append, *write) for write in writes.items()])
     warehouse.append(RELEASED_SALES.name, to_release.withColumn("released_in", F.lit(cycle)))
-    _verify(warehouse, {cycle.isoformat(): measured["delivered"]})
+    _verify(warehouse, {cycle.isoformat(): sales.count()})
 
 
 def quarantine_history(warehouse: Warehouse) -> DataFrame:
